@@ -1,0 +1,134 @@
+"""Play a stored log back as a stream, to backfill or reprocess with the code that runs live.
+
+The log is cut into segments of bounded size along its arrival order. Segments are handed to the
+queries one at a time, and after each the queries stop and later resume from their checkpoints.
+"""
+
+import json
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import timedelta
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import TimestampNTZType
+
+from martkit.functions.dates import interval, to_instant
+from martkit.operators.joins import union_all
+from martkit.plans.skew import range_number
+from martkit.session import shuffle_partitions
+from martkit.sources import files
+from martkit.sources.tables import Store, Table
+from martkit.streaming.event_time import HEARTBEAT
+from martkit.streaming.sources import drain, file_stream
+
+# Session setting for the most rows that a segment should hold.
+SEGMENT_ROWS_SETTING = "spark.martkit.replay.segmentRows"
+DEFAULT_SEGMENT_ROWS = 50_000_000
+
+_SEGMENT = "segment"
+_ROWS_PER_STATE_PARTITION = 5_000
+
+
+@dataclass(frozen=True)
+class Log:
+    """Stored rows, and the non-null number or timestamp column that gives their arrival order."""
+
+    rows: DataFrame
+    arrival: str
+
+    def position(self) -> Column:
+        """Return the arrival order as a number."""
+        if isinstance(self.rows.schema[self.arrival].dataType, TimestampNTZType):
+            return F.unix_micros(to_instant(self.arrival)).cast("double")
+        return F.col(self.arrival).cast("double")
+
+    def clock_skew(self, event_time: str) -> timedelta:
+        """Measure how far a producer's clock ever ran ahead of arrival.
+
+        Such a row moves the watermark on early, so a watermark must allow this much extra delay.
+        """
+        lead = self.rows.agg(F.max(F.col(event_time) - F.col(self.arrival))).first()[0]
+        return max(lead or timedelta(0), timedelta(0))
+
+    def with_heartbeat(self, event_time: str, silence: timedelta) -> Self:
+        """End the log with a heartbeat that says ``silence`` has passed since its last event.
+
+        A watermark moves only with data, so the last windows of a finite log would never close.
+        """
+        last = F.greatest(F.max(event_time), F.max(self.arrival)) + interval(silence)
+        heartbeat = self.rows.agg(
+            last.alias(event_time), last.alias(self.arrival), F.lit(True).alias(HEARTBEAT)
+        )
+        return replace(self, rows=union_all([self.rows, heartbeat.dropna()]))
+
+
+class Replay:
+    """Streams over ``logs`` that advance together, in at least ``min_segments`` steps.
+
+    Its files lie in ``store``. A replay that was interrupted continues where it stopped.
+    """
+
+    def __init__(self, store: Store, logs: Sequence[Log], min_segments: int = 2) -> None:
+        self._spark = store.spark
+        self._tables = [store.table(f"replay/log_{n}", _SEGMENT) for n in range(len(logs))]
+        if not self._tables[-1].exists():
+            self._cut(logs, min_segments)
+        notes = self._tables[-1].notes()
+        self.segments: int = notes["segments"]
+        self.segment_rows: int = notes["segment_rows"]
+        self.streams = [
+            self._open(table, log) for table, log in zip(self._tables, logs, strict=True)
+        ]
+
+    def play(self, writers: Sequence[DataStreamWriter]) -> None:
+        """Run the writers over all segments."""
+        for segment in range(self.segments):
+            self.play_segment(segment, writers)
+
+    def play_segment(self, segment: int, writers: Sequence[DataStreamWriter]) -> None:
+        """Deliver one segment of every log and run the writers until they have caught up."""
+        for table in self._tables:
+            for folder in self._waiting(table):
+                if folder.endswith(f"/{_SEGMENT}={segment}"):
+                    files.move(self._spark, folder, f"{table.root}/inbox/{segment:06d}")
+        # Every state partition is saved after every batch, and adaptive execution cannot merge
+        # them, so their number follows the size of a batch.
+        wanted = math.ceil(self.segment_rows / _ROWS_PER_STATE_PARTITION)
+        partitions = max(1, min(wanted, shuffle_partitions(self._spark)))
+        drain(self._spark, writers, {"spark.sql.shuffle.partitions": str(partitions)})
+
+    def backlog(self) -> int:
+        """Count the rows that have not been delivered yet."""
+        waiting = [self._waiting(table) for table in self._tables]
+        return sum(self._spark.read.parquet(*folders).count() for folders in waiting if folders)
+
+    def _cut(self, logs: Sequence[Log], min_segments: int) -> None:
+        """Write the logs by segment, all cut at the same quantiles of arrival."""
+        positions = union_all([log.rows.select(log.position().alias("at")) for log in logs])
+        total = positions.count()
+        most = int(self._spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+        segments = max(min_segments, math.ceil(total / most))
+        fractions = [number / segments for number in range(1, segments)]
+        cuts = positions.approxQuantile("at", fractions, 0.01 / segments)
+        for table, log in zip(self._tables, logs, strict=True):
+            point = F.struct(log.position().alias("at"))
+            number = range_number(point, [json.dumps({"at": at}) for at in cuts], positions.schema)
+            staged = table.stage(log.rows.withColumn(_SEGMENT, number))
+            table.publish(staged, segments=segments, segment_rows=math.ceil(total / segments))
+
+    def _open(self, table: Table, log: Log) -> DataFrame:
+        inbox = f"{table.root}/inbox"
+        files.make_folder(self._spark, inbox)
+        if not table.manifest().folders:
+            # An empty log still gets one batch, so that the sinks create their tables.
+            log.rows.limit(0).write.parquet(inbox, mode="append")
+        return file_stream(self._spark, inbox, log.rows.schema)
+
+    def _waiting(self, table: Table) -> list[str]:
+        """List the folders of a log's segments that have not been delivered yet."""
+        folders = [f"{table.root}/{folder}" for folder in table.manifest().folders]
+        return [folder for folder in folders if files.exists(self._spark, folder)]
