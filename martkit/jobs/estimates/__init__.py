@@ -4,12 +4,14 @@ from martkit.jobs.estimates.fill_model import quick_fill_prediction
 from martkit.jobs.estimates.salary_model import salary_prediction
 from martkit.jobs.estimates.sketches import (
     approx_candidate_reach,
+    approx_market_breadth,
     approx_salary_quantiles,
     event_heavy_hitters,
 )
 
 __all__ = [
     "approx_candidate_reach",
+    "approx_market_breadth",
     "approx_salary_quantiles",
     "event_heavy_hitters",
     "quick_fill_prediction",

@@ -42,6 +42,19 @@ def approx_candidate_reach(
     )
 
 
+def approx_market_breadth(spark: SparkSession, data_dir: str, *, error: float = 0.02) -> DataFrame:
+    """Estimate how many employers and locations offer each title, without shuffling any of them."""
+    return (
+        read_table(spark, data_dir, "job_postings_fact")
+        .groupBy("job_title_short")
+        .agg(
+            F.count("*").alias("posting_count"),
+            F.approx_count_distinct("company_id", error).alias("approx_employers"),
+            F.approx_count_distinct("job_location", error).alias("approx_locations"),
+        )
+    )
+
+
 def approx_salary_quantiles(
     spark: SparkSession, data_dir: str, *, rank_error: float = 0.001
 ) -> DataFrame:

@@ -1,6 +1,11 @@
 """Keep and query what was true in the past."""
 
-from martkit.jobs.history.audits import bitemporal_history, daily_open_snapshot, salary_as_known
+from martkit.jobs.history.audits import (
+    bitemporal_history,
+    daily_open_snapshot,
+    salaries_as_believed,
+    salary_as_known,
+)
 from martkit.jobs.history.dimensions import (
     scd2_job_history,
     scd2_snapshot_apply,
@@ -13,6 +18,7 @@ __all__ = [
     "daily_open_snapshot",
     "feature_store_lookup",
     "point_in_time_events",
+    "salaries_as_believed",
     "salary_as_known",
     "scd2_job_history",
     "scd2_snapshot_apply",

@@ -1,13 +1,13 @@
 """What held on a past date, and what was known about it at the time."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import midnight, moment, month_start
 from martkit.jobs.common import SALARY, read_change_log
-from martkit.operators.bitemporal import bitemporal_build
+from martkit.operators.bitemporal import bitemporal_apply, bitemporal_as_of
 from martkit.operators.history import daily_snapshots
 from martkit.sources.tables import Store
 from martkit.sources.warehouse import AS_OF, read_table
@@ -17,10 +17,37 @@ HIGH_PAY = 150_000
 
 def bitemporal_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the salary table in which a correction closes a belief but never erases it."""
-    history = bitemporal_build(read_change_log(spark, data_dir, [SALARY]), "effective_date")
+    history = bitemporal_apply(read_change_log(spark, data_dir, [SALARY]), "effective_date")
     return Store(spark, out_dir).table("salary_history").overwrite(history)
 
 
+def salaries_as_believed(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    valid_at: date = date(2024, 2, 15),
+    known_at: datetime = datetime(2024, 3, 15),
+    first_built: datetime = datetime(2024, 3, 1),
+) -> DataFrame:
+    """Say what each job paid on ``valid_at`` according to what was believed at ``known_at``.
+
+    The stored history is built once, as of ``first_built``, and then only has new entries applied.
+    """
+    log = read_change_log(spark, data_dir, [SALARY])
+    table = Store(spark, out_dir).table("maintained_salary_history")
+    if not table.exists():
+        initial = bitemporal_apply(log.until(first_built), "effective_date")
+        table.overwrite(initial, covers=first_built.isoformat())
+    covered = datetime.fromisoformat(table.notes()["covers"])
+    if known_at > covered:
+        news = log.after(covered).until(known_at)
+        corrected = bitemporal_apply(news, "effective_date", table.read())
+        table.overwrite(corrected, covers=known_at.isoformat())
+    believed = bitemporal_as_of(table.read(), valid_at, known_at)
+    return believed.select("job_id", SALARY, "valid_from")
+
+
 def salary_as_known(
     spark: SparkSession, data_dir: str, *, audit_date: date = date(2024, 3, 15)
 ) -> DataFrame:

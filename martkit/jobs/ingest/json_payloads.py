@@ -1,8 +1,9 @@
 """Loads of landed JSON: single postings and pages of an API."""
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import is_true, named
@@ -14,13 +15,22 @@ from martkit.functions.documents import (
     json_string,
     with_object,
 )
-from martkit.functions.parsing import parse_date
+from martkit.functions.numbers import within
+from martkit.functions.parsing import (
+    ISO_DATE,
+    US_DATE,
+    parse_amount,
+    parse_boolean,
+    parse_date,
+    parse_integer,
+)
 from martkit.jobs.common import POSTING, read_payloads
+from martkit.operators.cleaning import Field, coerce_records
 from martkit.operators.dedup import keep_first, keep_last
 from martkit.operators.merge import append_missing
 from martkit.plans.lineage import cached
 from martkit.sources.tables import Store, Table
-from martkit.sources.warehouse import POSTING_COLUMNS, read_table
+from martkit.sources.warehouse import MAX_PLAUSIBLE_SALARY, POSTING_COLUMNS, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -64,6 +74,32 @@ def raw_json_to_fact(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store.table("postings_from_json").overwrite(latest)
 
 
+def lenient_payload_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salvage what can be read from each JSON payload, and list the fields that cannot.
+
+    Unlike the strict load, this accepts padding, thousands separators, fractions and US dates.
+    """
+
+    def text(key: str) -> Column:
+        return F.col("payload")[key].cast("string")
+
+    def salary(value: Column) -> Column:
+        return within(parse_amount(value), 0, MAX_PLAUSIBLE_SALARY)
+
+    any_date = partial(parse_date, formats=[ISO_DATE, US_DATE])
+    fields = {
+        "job_id": Field(text("id"), parse_integer, required=True),
+        "job_title_short": Field(text("title"), required=True),
+        "salary_year_avg": Field(text("salary"), salary),
+        "job_work_from_home": Field(text("remote"), parse_boolean, default=False),
+        "job_posted_date": Field(text("posted_date"), any_date, required=True),
+        "job_location": Field(text("location"), default="Unknown"),
+    }
+    landed = read_payloads(spark, data_dir, "json")
+    coerced = coerce_records(with_object(landed, "raw_payload", "payload", PAYLOAD_SCHEMA), fields)
+    return coerced.select("raw_id", *fields, F.array_join("errors", "; ").alias("errors"))
+
+
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """Return one typed row per record, with its ``position`` in the page and whether it is usable.
 

@@ -1,6 +1,7 @@
 """Reports on employers, places and skills."""
 
 from martkit.jobs.market.employers import (
+    application_weighted_salary,
     company_hiring_summary,
     cross_border_rate,
     market_set_comparison,
@@ -9,6 +10,7 @@ from martkit.jobs.market.employers import (
 from martkit.jobs.market.skills import required_skills_by_location, skill_demand, skill_pairs
 
 __all__ = [
+    "application_weighted_salary",
     "company_hiring_summary",
     "cross_border_rate",
     "market_set_comparison",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.numbers import rounded_ratio
+from martkit.functions.numbers import rounded_ratio, weighted_mean
 from martkit.jobs.common import SALARY, with_place
 from martkit.operators.joins import overall
 from martkit.sources.warehouse import read_table
@@ -109,3 +109,24 @@ def postings_without_applications(spark: SparkSession, data_dir: str) -> DataFra
             overall(applications, F.count_if(F.isnull("job_id")) == 0).alias("certain"),
         )
     )
+
+
+def application_weighted_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the pay that each title offers with the pay that its applicants go for."""
+    applications = (
+        read_table(spark, data_dir, "candidate_events")
+        .where("event_type = 'apply'")
+        .groupBy("job_id")
+        .agg(F.count_distinct("event_id").alias("applications"))
+    )
+    return (
+        read_table(spark, data_dir, "job_postings_fact")
+        .join(applications, "job_id", "left")
+        .groupBy("job_title_short")
+        .agg(
+            F.count("*").alias("posting_count"),
+            F.zeroifnull(F.sum("applications")).alias("application_count"),
+            F.avg(SALARY).alias("avg_salary"),
+            weighted_mean(SALARY, "applications").alias("applied_salary"),
+        )
+    )

@@ -110,7 +110,7 @@ def convert_to_dollars(amounts: DataFrame, rates: DataFrame, day: str) -> DataFr
         "currency_code AS original_currency", "rate_date AS conversion_date", "usd_rate"
     )
     quoted = quoted.where("original_currency != 'USD'").distinct()
-    last_quote = quoted.agg(F.max("conversion_date")).first()[0] or date.min
+    last_quote = quoted.agg(F.max("conversion_date")).first()[0] or date.max
     daily = carry_forward(quoted, ["original_currency"], "conversion_date", "_day", last_quote)
     rate = F.expr("if(original_currency = 'USD', 1, usd_rate)").cast("decimal(10,6)")
     dollars = F.round(F.col("original_value") * rate, 2).cast("decimal(28,2)")

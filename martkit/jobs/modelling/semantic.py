@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.numbers import rounded_mean
 from martkit.jobs.common import SALARY
-from martkit.operators.metrics import Metric, Percentile, cube, metric_query
+from martkit.operators.metrics import Metric, Percentile, cube, metric_query, rollup
 from martkit.sources.warehouse import read_table
 
 
@@ -30,3 +30,10 @@ def semantic_metrics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
             "job_work_from_home_totalled": "is_remote_total",
         }
     )
+
+
+def salary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the salary metrics and range by title and location, with subtotals and a total."""
+    paid = read_table(spark, data_dir, "job_postings_fact").dropna(subset=[SALARY])
+    metrics = {**salary_metrics(), "min_salary": F.min(SALARY), "max_salary": F.max(SALARY)}
+    return metric_query(paid, metrics, rollup(["job_title_short", "job_location"]))

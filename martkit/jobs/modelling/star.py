@@ -1,4 +1,4 @@
-"""The star schema of postings."""
+"""Star and snowflake schemas of postings."""
 
 from functools import partial
 
@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from martkit.jobs.common import POSTING, SALARY, with_place
 from martkit.operators.checks import ExistsIn, Unique, publish_checked
 from martkit.operators.dimensions import Dimension
+from martkit.operators.joins import union_all
+from martkit.operators.merge import insert_ignore
 from martkit.operators.timeseries import date_dimension
+from martkit.plans.lineage import materialise
 from martkit.session import run_together
 from martkit.sources.tables import Store
 from martkit.sources.warehouse import read_table
@@ -18,6 +21,10 @@ LOCATION = Dimension("location_key", ["job_location"])
 ARRANGEMENT = Dimension("arrangement_key", ["job_work_from_home", "has_salary"])
 DATE_KEY = "date_key"
 
+# The snowflake normalises locations further: a spelling lies in a state, a state in a country.
+STATE = Dimension("state_key", ["country", "state_code"])
+COUNTRY = Dimension("country_key", ["country"])
+
 
 def split_postings(
     postings: DataFrame, geocoding: DataFrame
@@ -66,3 +73,49 @@ def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None =
         "country",
         *(F.col(part).alias(f"posted_{part}") for part in ("year", "quarter", "month")),
     )
+
+
+def snowflake_salary_by_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Normalise postings into a snowflake schema, and report each title's pay by state from it.
+
+    Every spelling of a place leads to one state row, so typos no longer split the groups.
+    """
+    store = Store(spark, out_dir)
+    postings = read_table(spark, data_dir, "job_postings_fact")
+    geocoding = read_table(spark, data_dir, "location_geocoding")
+    places = materialise(with_place(LOCATION.members(postings), geocoding, *STATE.attributes))
+    tables = {
+        "fact": postings.select("job_id", TITLE.key_column(), LOCATION.key_column(), SALARY),
+        "title": TITLE.members(postings),
+        "location": places.select(LOCATION.key, "job_location", STATE.key_column()),
+        "state": STATE.members(places).select(STATE.key, "state_code", COUNTRY.key_column()),
+        "country": COUNTRY.members(places),
+    }
+    fact, titles, locations, states, countries = run_together(
+        spark,
+        *(partial(store.table(f"snowflake/{name}").overwrite, tables[name]) for name in tables),
+    )
+    geography = locations.join(states, STATE.key).join(countries, COUNTRY.key)
+    return (
+        fact.join(geography, LOCATION.key)
+        .join(titles, TITLE.key)
+        .groupBy("country", "state_code", "job_title_short")
+        .agg(F.count("*").alias("posting_count"), F.avg(SALARY).alias("avg_salary"))
+    )
+
+
+def late_employer_placeholders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Complete the employer dimension with placeholders for ids that postings use before it does.
+
+    Inner joins then lose no postings. A placeholder gives way once the real row has arrived.
+    """
+    known = read_table(spark, data_dir, "company_dim").withColumn("is_placeholder", F.lit(False))
+    sources = ("job_postings_fact", "job_postings_feed")
+    used = union_all([read_table(spark, data_dir, name).select("company_id") for name in sources])
+    placeholders = used.dropna().distinct().withColumn("is_placeholder", F.lit(True))
+    complete = insert_ignore(known, placeholders, ["company_id"])
+    return Store(spark, out_dir).table("dim_company").overwrite(complete)

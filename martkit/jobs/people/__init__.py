@@ -1,6 +1,7 @@
 """Reports on staff and candidates."""
 
 from martkit.jobs.people.candidates import (
+    candidate_daily_activity,
     candidate_sessions,
     cohort_retention,
     repeated_event_runs,
@@ -15,6 +16,7 @@ from martkit.jobs.people.staff import (
 )
 
 __all__ = [
+    "candidate_daily_activity",
     "candidate_sessions",
     "career_ladder",
     "cohort_retention",

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.numbers import percentage
@@ -24,19 +24,42 @@ def candidate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("event_id", "candidate_id", "job_id", "event_timestamp")
     )
     titles = read_table(spark, data_dir, "job_postings_fact").select("job_id", "job_title_short")
-    groups = OrderedGroups.of(views, ["candidate_id"], ["event_timestamp", "event_id"])
-    start, end = F.min("event_timestamp"), F.max("event_timestamp")
+    titled = views.distinct().join(titles, "job_id", "left")
+    start, end = F.min("first_time"), F.max("last_time")
     return (
-        sessionize(views.distinct().join(titles, "job_id", "left"), groups, SESSION_GAP)
+        sessionize(titled, ["candidate_id"], "event_timestamp", SESSION_GAP, ["job_title_short"])
         .groupBy("candidate_id", "session_no")
         .agg(
             start.alias("session_start"),
             end.alias("session_end"),
             F.datediff(end, start).alias("span_days"),
-            F.count("*").alias("view_count"),
+            F.sum("events").alias("view_count"),
             F.count_distinct("job_title_short").alias("distinct_titles"),
         )
-        .withColumn("session_no", F.col("session_no").cast("int"))
+    )
+
+
+def candidate_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each candidate's events per day and so far, beside their first day and first job."""
+    by_day = Window.partitionBy("candidate_id").orderBy("event_date")
+    return (
+        read_table(spark, data_dir, "candidate_events")
+        .dropna(subset=["candidate_id", "event_timestamp"])
+        .select("event_id", "candidate_id", "job_id", "event_timestamp")
+        .distinct()
+        .groupBy("candidate_id", F.to_date("event_timestamp").alias("event_date"))
+        .agg(
+            F.count("*").alias("events"),
+            F.min_by("job_id", F.struct("event_timestamp", "event_id")).alias("opening_job"),
+        )
+        .select(
+            "candidate_id",
+            "event_date",
+            "events",
+            F.sum("events").over(by_day).alias("events_so_far"),
+            F.first("event_date").over(by_day).alias("first_date"),
+            F.first("opening_job").over(by_day).alias("first_job_id"),
+        )
     )
 
 
@@ -82,15 +105,11 @@ def repeated_event_runs(spark: SparkSession, data_dir: str, *, min_length: int =
         .select("event_id", "candidate_id", "event_type", "event_timestamp")
     )
     groups = OrderedGroups.of(events, ["candidate_id"], ["event_timestamp", "event_id"])
-    return (
-        runs(events.distinct(), groups, "event_type")
-        .where(F.col("run_length") >= min_length)
-        .selectExpr(
-            "first.event_id AS first_event_id",
-            "candidate_id",
-            "event_type",
-            "first.event_timestamp AS run_start",
-            "last.event_timestamp AS run_end",
-            "run_length",
-        )
+    return runs(events.distinct(), groups, "event_type", min_length).selectExpr(
+        "first.event_id AS first_event_id",
+        "candidate_id",
+        "event_type",
+        "first.event_timestamp AS run_start",
+        "last.event_timestamp AS run_end",
+        "run_length",
     )

@@ -1,10 +1,10 @@
 """Hand results to dashboards, databases and other services."""
 
-from martkit.jobs.publishing.dashboards import (
+from martkit.jobs.publishing.dashboards import job_market_daily, remote_high_pay_reports
+from martkit.jobs.publishing.exports import (
     database_load_and_report,
     high_value_export,
-    job_market_daily,
-    remote_high_pay_reports,
+    postings_json_export,
 )
 from martkit.jobs.publishing.outbox import outbox_publish
 
@@ -13,5 +13,6 @@ __all__ = [
     "high_value_export",
     "job_market_daily",
     "outbox_publish",
+    "postings_json_export",
     "remote_high_pay_reports",
 ]

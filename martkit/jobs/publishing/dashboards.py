@@ -1,34 +1,21 @@
 """Tables and reports that dashboards and analysts read."""
 
 import logging
-import uuid
-from contextlib import nullcontext
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import is_true
-from martkit.functions.numbers import Banding
-from martkit.jobs.common import POSTING, SALARY, mean_salary, posted_within, remote_percentage
+from martkit.jobs.common import SALARY, mean_salary, posted_within, remote_percentage
 from martkit.operators.joins import labelled_union
 from martkit.plans.lineage import cached
-from martkit.sources.database import Database, embedded_database
 from martkit.sources.tables import Store
-from martkit.sources.text_files import write_csv
 from martkit.sources.warehouse import AS_OF, read_table
 
 logger = logging.getLogger(__name__)
 
 MAX_DAILY_DROP_PERCENT = 20
 
-HIGH_VALUE_SALARY = 120_000
-RECRUITER_BANDS = Banding(
-    [80_000, HIGH_VALUE_SALARY],
-    ["entry_level", "mid_range", "above_threshold"],
-    null_label="entry_level",
-)
-
 
 def publish_daily(store: Store, name: str, rows: DataFrame, day: date) -> DataFrame:
     """Publish one day's output with its files and row count, and warn if it shrank sharply."""
@@ -95,50 +82,3 @@ def remote_high_pay_reports(
         "by_location": by_location.withColumnRenamed("job_location", "group_value"),
     }
     return labelled_union("report", reports)
-
-
-def database_load_and_report(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    as_of: date = AS_OF,
-    jdbc_url: str | None = None,
-    table: str = "remote_postings",
-) -> DataFrame:
-    """Append well-paid remote postings to a database, and export its recent pay by location.
-
-    Without ``jdbc_url`` the job uses an embedded database, which only a local session can reach.
-    """
-    store = Store(spark, out_dir)
-    postings = read_table(spark, data_dir, "job_postings_fact").select(*POSTING)
-    with nullcontext(Database(jdbc_url)) if jdbc_url else embedded_database(spark) as database:
-        database.append(postings.where("job_work_from_home AND salary_year_avg > 100000"), table)
-        report = store.table("salary_by_location").overwrite(
-            database.read(spark, table, split_by="job_id")
-            .where(posted_within(30, as_of))
-            .groupBy("job_location")
-            .agg(mean_salary(2).alias("avg_salary"), F.count("*").alias("job_count"))
-        )
-    export = store.path(f"salary_by_location_csv/{as_of}-{uuid.uuid4()}")
-    write_csv(report, export, ["job_location", "avg_salary", "job_count"])
-    logger.info("exported the report to %s", export)
-    return report
-
-
-def high_value_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = AS_OF
-) -> DataFrame:
-    """Export the last day's postings for the recruiters' system, flagging well-paid remote ones."""
-    high_value = is_true((F.col(SALARY) >= HIGH_VALUE_SALARY) & F.col("job_work_from_home"))
-    export = (
-        read_table(spark, data_dir, "job_postings_fact")
-        .where(posted_within(1, as_of))
-        .select(
-            *POSTING,
-            high_value.alias("is_high_value_posting"),
-            RECRUITER_BANDS.of(SALARY).alias("salary_band"),
-            F.lit(as_of).alias("model_refresh_date"),
-        )
-    )
-    return Store(spark, out_dir).table("high_value_postings").overwrite(export)

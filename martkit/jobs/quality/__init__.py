@@ -7,6 +7,7 @@ from martkit.jobs.quality.catalogue import (
     lineage_impact,
 )
 from martkit.jobs.quality.data_tests import data_test_suite, schema_contract_check
+from martkit.jobs.quality.feed_health import arrival_delay_profile, log_offset_gaps
 from martkit.jobs.quality.monitors import (
     baseline_anomalies,
     daily_load_monitor,
@@ -16,6 +17,7 @@ from martkit.jobs.quality.monitors import (
 )
 
 __all__ = [
+    "arrival_delay_profile",
     "baseline_anomalies",
     "column_profile",
     "cost_attribution",
@@ -24,6 +26,7 @@ __all__ = [
     "dataset_version_record",
     "freshness_sla",
     "lineage_impact",
+    "log_offset_gaps",
     "quality_scorecard",
     "salary_drift",
     "schema_contract_check",

@@ -11,6 +11,7 @@ from martkit.jobs.salaries.trends import (
     month_over_month_salary,
     monthly_salary_pivot,
     posting_streaks,
+    quarterly_posting_crosstab,
     remote_salary_grid,
     rolling_salary,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "month_over_month_salary",
     "monthly_salary_pivot",
     "posting_streaks",
+    "quarterly_posting_crosstab",
     "remote_salary_grid",
     "rolling_salary",
     "salary_distribution",

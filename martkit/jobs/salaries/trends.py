@@ -39,6 +39,19 @@ def monthly_salary_pivot(spark: SparkSession, data_dir: str, *, year: int = 2023
     )
 
 
+def quarterly_posting_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each title's postings per year, with one column per quarter."""
+    return (
+        read_table(spark, data_dir, "job_postings_fact")
+        .dropna(subset=["job_posted_date"])
+        .withColumn("quarter", F.concat(F.lit("q"), F.quarter("job_posted_date").cast("string")))
+        .groupBy("job_title_short", F.year("job_posted_date").alias("posted_year"))
+        .pivot("quarter", ["q1", "q2", "q3", "q4"])
+        .count()
+        .fillna(0)
+    )
+
+
 def rolling_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each posting its title's running count and moving mean, and the market's weekly mean."""
     title, day = "job_title_short", "job_posted_date"

@@ -3,9 +3,11 @@
 from martkit.jobs.storage.file_layouts import (
     bucketed_sorted_layout,
     multi_axis_clustering,
+    narrow_feed_copy,
     small_file_compaction,
 )
 from martkit.jobs.storage.partitions import (
+    archive_old_postings,
     environment_subsets,
     partitioned_layout,
     residency_split,
@@ -13,9 +15,11 @@ from martkit.jobs.storage.partitions import (
 )
 
 __all__ = [
+    "archive_old_postings",
     "bucketed_sorted_layout",
     "environment_subsets",
     "multi_axis_clustering",
+    "narrow_feed_copy",
     "partitioned_layout",
     "residency_split",
     "retention_tiers",

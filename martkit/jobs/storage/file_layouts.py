@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martkit.functions.columns import all_of
 from martkit.functions.dates import month_start
 from martkit.jobs.common import SALARY
+from martkit.operators.profiling import downcast_integers, profile_columns
 from martkit.sources import files, layout
 from martkit.sources.schemas import inline_rows
 from martkit.sources.tables import Store
@@ -121,3 +122,15 @@ def small_file_compaction(
         )
         .join(file_counts, "load_month")
     )
+
+
+def narrow_feed_copy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the feed with the narrowest integer types that fit, for tools that load it into memory.
+
+    Returns the stored type and the bounds of each column that was a bigint.
+    """
+    feed = read_table(spark, data_dir, "job_postings_feed")
+    stored = Store(spark, out_dir).table("narrow_feed").overwrite(downcast_integers(feed))
+    integers = [name for name, data_type in feed.dtypes if data_type == "bigint"]
+    profile = profile_columns(stored.select(*integers))
+    return profile.select("column_name", "data_type", "min_value", "max_value")

@@ -11,6 +11,7 @@ from martkit.functions.dates import add_months
 from martkit.jobs.common import POSTING, SALARY, posted_within, with_place
 from martkit.operators.checks import Holds, require
 from martkit.operators.joins import labelled_union
+from martkit.operators.merge import append_missing, delete_where
 from martkit.operators.ranking import lowest_ids
 from martkit.session import run_together
 from martkit.sources.layout import RangePartitions
@@ -122,6 +123,36 @@ def retention_tiers(
     return live.read().unionByName(expired.read()).select("job_id", "job_posted_date", "tier")
 
 
+def archive_old_postings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: date = date(2024, 1, 1),
+) -> DataFrame:
+    """Move postings dated before ``cutoff`` from a copy of the fact table to an archive.
+
+    They are archived before they are deleted, so a stop in between loses none. Returns the size
+    and salary range of both tables.
+    """
+    store = Store(spark, out_dir)
+    live, archive = store.table("live_postings"), store.table("archived_postings")
+    postings = live.read_or(read_table(spark, data_dir, "job_postings_fact"))
+    old = F.col("job_posted_date") < cutoff
+    append_missing(archive, postings.where(old), ["job_id"])
+    remaining = live.overwrite(delete_where(postings, old))
+    return (
+        labelled_union("table_name", {"live": remaining, "archive": archive.read()})
+        .groupBy("table_name")
+        .agg(
+            F.count("*").alias("posting_count"),
+            F.avg(SALARY).alias("avg_salary"),
+            F.min(SALARY).alias("min_salary"),
+            F.max(SALARY).alias("max_salary"),
+        )
+    )
+
+
 def environment_subsets(
     spark: SparkSession,
     data_dir: str,

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.dedup import keep_last
 from martkit.operators.joins import union_all
-from martkit.operators.ordered import OrderedGroups, last_known
+from martkit.plans.skew import HotKeys, find_hot_keys
+
+# A version sorts before the rows of its own time, so it applies to them.
+_ORDER = ("_time", "_is_lookup", "_spread")
 
 
 def asof_join(
@@ -28,31 +31,47 @@ def asof_join(
     Both sides are sorted into one timeline per key, so the work grows with the sum of their
     sizes. A range join would grow with the product of a key's rows and versions.
     """
-    versions = versions.dropna(subset=[*keys, version_time])
     own = [name for name in rows.columns if name not in keys]
     added = [name for name in versions.columns if name not in keys]
 
-    def timeline(left: DataFrame, right: DataFrame) -> DataFrame:
-        lookups = left.select(
-            *keys,
-            F.col(time).alias("_time"),
-            F.lit(True).alias("_is_lookup"),
-            # Lets a crowd of rows with one key and one time be sliced too.
-            F.xxhash64(*own).alias("_spread"),
-            *own,
-        )
-        changes = right.select(
-            *keys,
-            F.col(version_time).alias("_time"),
-            F.lit(False).alias("_is_lookup"),
-            F.struct(*added).alias("_version"),
-        )
-        return union_all([lookups, changes])
-
-    groups = OrderedGroups.of(timeline(rows, versions), keys, ["_time", "_is_lookup", "_spread"])
-    merged = timeline(
-        rows.distinct() if drop_copies else rows,
-        keep_last(versions, [*keys, version_time], [version_time, *tiebreak]),
+    def as_lookups(frame: DataFrame) -> DataFrame:
+        # The hash lets a crowd of rows with one key and one time be sliced too.
+        place = {"_time": F.col(time), "_is_lookup": F.lit(True), "_spread": F.xxhash64(*own)}
+        return frame.withColumns(place)
+
+    changes = versions.dropna(subset=[*keys, version_time]).select(
+        *keys,
+        F.col(version_time).alias("_time"),
+        F.lit(False).alias("_is_lookup"),
+        F.lit(0).cast("bigint").alias("_spread"),
+        F.struct(*added).alias("_version"),
+    )
+    recency = [f"_version.{name}" for name in (version_time, *tiebreak)]
+    hot = find_hot_keys(union_all([as_lookups(rows), changes]), keys, _ORDER)
+    timeline = union_all(
+        [
+            as_lookups(rows.distinct() if drop_copies else rows),
+            keep_last(changes, [*keys, *_ORDER], recency),
+        ]
+    ).withColumn("_slice", hot.slice_number if hot else F.lit(0))
+    if hot:
+        timeline = union_all([timeline, _opening_versions(changes, keys, recency, hot)])
+    so_far = Window.partitionBy(*keys, "_slice").orderBy("_time", "_is_lookup")
+    current = F.last("_version", True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    matched = timeline.withColumn("_match", current).where("_is_lookup")
+    return matched.select(*rows.columns, "_match.*")
+
+
+def _opening_versions(
+    changes: DataFrame, keys: Sequence[str], recency: Sequence[str], hot: HotKeys
+) -> DataFrame:
+    """Copy into each slice of a hot key the version that is current when the slice begins."""
+    sliced = changes.where(hot.is_hot).withColumn("_slice", hot.slice_number)
+    next_change = F.lead("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
+    return (
+        keep_last(sliced, [*keys, "_slice"], recency)
+        .withColumn("_until", F.coalesce(next_change, hot.last_slice))
+        .where("_slice < _until")
+        .withColumn("_slice", F.explode(F.sequence(F.col("_slice") + 1, "_until")))
+        .drop("_until")
     )
-    matched = groups.scan(merged, _match=last_known("_version"))
-    return matched.where("_is_lookup").select(*rows.columns, "_match.*")

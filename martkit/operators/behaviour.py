@@ -7,36 +7,101 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import is_true
-from martkit.functions.dates import interval, month_start, months_apart
+from martkit.functions.dates import MICROSECOND, interval, month_start, months_apart, to_instant
 from martkit.operators.joins import labelled_union, lookup_join
-from martkit.operators.ordered import OrderedGroups, previous, running_count
+from martkit.operators.ordered import OrderedGroups
 
 
-def sessionize(events: DataFrame, groups: OrderedGroups, gap: timedelta) -> DataFrame:
-    """Add ``session_no``, from 1 per group, which rises after a pause of more than ``gap``.
+def sessionize(
+    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, details: Sequence[str] = ()
+) -> DataFrame:
+    """Number each key's sessions from 1, starting a new one after a pause of more than ``gap``.
+
+    Returns pieces of sessions, ready to be aggregated: the keys, ``session_no``, the ``details``
+    (columns with few values), the piece's ``first_time`` and ``last_time``, and its ``events``.
 
-    The groups' first order column is the event time.
+    No pause within a period of length ``gap`` can exceed it. Events are therefore counted per
+    period before the shuffle, and even the busiest key brings few rows to the window.
     """
-    time = groups.order[0]
-    spaced = groups.scan(events, _before=previous(time))
-    starts = ~is_true(F.col(time) <= F.col("_before") + interval(gap))
-    return groups.scan(spaced, session_no=running_count(starts)).drop("_before")
+    period = F.floor(F.unix_micros(to_instant(time)) / (gap // MICROSECOND))
+    pieces = (
+        events.dropna(subset=[time])
+        .groupBy(*keys, *details, period.alias("_period"))
+        .agg(
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
+            F.count("*").alias("events"),
+        )
+    )
+    in_order = Window.partitionBy(*keys).orderBy("first_time", *details)
+    last_seen = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("_paused", F.col("first_time") > last_seen + interval(gap))
+        .withColumn("session_no", (F.count_if("_paused").over(in_order) + 1).cast("int"))
+        .drop("_period", "_paused")
+    )
 
 
-def runs(events: DataFrame, groups: OrderedGroups, value: str) -> DataFrame:
+def runs(events: DataFrame, groups: OrderedGroups, value: str, min_length: int = 1) -> DataFrame:
     """Return each group's longest stretches of consecutive events with the same ``value``.
 
     ``run_length`` counts a run's events; ``first`` and ``last`` are structs of the order columns.
+    Runs are found slice by slice, and only those that touch a slice's edge are looked at again.
     """
-    compared = groups.scan(events, _before=previous(F.struct(value)))
-    numbered = groups.scan(compared, _run=running_count(~F.equal_null(F.struct(value), "_before")))
-    position = F.struct(*groups.order)
-    stretches = numbered.groupBy(*groups.keys, "_run", value).agg(
-        F.min(position).alias("first"),
-        F.max(position).alias("last"),
-        F.count("*").alias("run_length"),
+    long_enough = F.col("run_length") >= min_length
+    pieces = _runs_within_slices(events, groups, value)
+    if groups.slice_number is not None:
+        may_continue = F.col("_at_edge") & groups.is_sliced
+        pieces = pieces.withColumn("_at_edge", may_continue).where(long_enough | F.col("_at_edge"))
+        pieces = _join_runs_across_slices(pieces, groups.keys, value)
+    return pieces.where(long_enough).select(*groups.keys, value, "first", "last", "run_length")
+
+
+def _runs_within_slices(events: DataFrame, groups: OrderedGroups, value: str) -> DataFrame:
+    slice_number = F.lit(0) if groups.slice_number is None else groups.slice_number
+    window = Window.partitionBy(*groups.keys, "_slice").orderBy(*groups.order)
+    kind, position = F.struct(value), F.struct(*groups.order)
+    neighbours = {
+        "_place": F.row_number().over(window).cast("bigint"),
+        "_before": F.lag(kind).over(window),
+        "_after": F.lead(kind).over(window),
+    }
+    start = F.when(~F.equal_null(kind, "_before"), F.struct("_place", position.alias("position")))
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        events.withColumn("_slice", slice_number)
+        .withColumns(neighbours)
+        .withColumn("_start", F.last(start, True).over(so_far))
+        .where(~F.equal_null(kind, "_after"))
+        .select(
+            *groups.keys,
+            "_slice",
+            value,
+            F.col("_start.position").alias("first"),
+            position.alias("last"),
+            F.expr("_place - _start._place + 1 AS run_length"),
+            F.expr("_start._place = 1 OR _after IS NULL AS _at_edge"),
+        )
+    )
+
+
+def _join_runs_across_slices(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Merge a slice's last run with the next slice's first where their values are the same."""
+    # A key's edge pieces share one window; every other piece is complete and gets its own.
+    pieces = pieces.withColumn("_alone", F.when(~F.col("_at_edge"), F.col("first")))
+    window = Window.partitionBy(*keys, "_alone").orderBy("first")
+    new_slice = F.col("_slice") != F.lag("_slice").over(window)
+    continues = new_slice & F.equal_null(value, F.lag(value).over(window))
+    return (
+        pieces.withColumn("_starts", ~is_true(continues))
+        .withColumn("_run", F.count_if("_starts").over(window))
+        .groupBy(*keys, "_alone", "_run", value)
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("run_length").alias("run_length"),
+        )
     )
-    return stretches.drop("_run")
 
 
 def funnel_progress(

@@ -22,14 +22,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import named
 from martkit.functions.dates import moment
 from martkit.operators.changelog import ChangeLog
+from martkit.operators.joins import union_all
 from martkit.plans.lineage import materialise
 from martkit.plans.skew import find_hot_keys
 
 END_OF_TIME = date(9999, 12, 31)
 
+_LAST_DAY = (END_OF_TIME - date(1970, 1, 1)).days
+_PERIODS = ("valid_from", "valid_to", "transaction_from", "transaction_to")
 _BATCH_ROWS = 10_000
 
 # Send the replay code along with its tasks, so that executors need not have the library installed.
@@ -40,38 +42,62 @@ class _Step(NamedTuple):
     """An entry or a history row.
 
     One that ``corrects`` ends earlier beliefs at its ``valid_from``. One that ``holds`` is itself
-    a row of the history. An update does both, a delete only the first.
+    a row of the history. An update does both, a delete only the first. Dates and times are
+    plain numbers, which are much cheaper to take out of Arrow.
     """
 
     corrects: bool
     holds: bool
-    valid_from: date
-    valid_to: date
-    transaction_from: datetime
-    transaction_to: datetime | None
+    sliced: bool
+    valid_from: int
+    valid_to: int
+    transaction_from: int
+    transaction_to: int | None
     rest: tuple
 
 
-def bitemporal_build(log: ChangeLog, effective: str) -> DataFrame:
-    """Apply the log's entries, each from its ``effective`` date on, and return every belief."""
-    steps = replace(log, values=[*log.values, effective]).last_entries(log.time)
-    columns = {
-        "_corrects": F.lit(True),
-        "_holds": ~log.is_delete,
-        "valid_from": effective,
-        "valid_to": F.lit(END_OF_TIME),
-        "transaction_from": log.time,
-        "transaction_to": F.lit(None).cast(steps.schema[log.time].dataType),
-    }
+def bitemporal_apply(log: ChangeLog, effective: str, history: DataFrame | None = None) -> DataFrame:
+    """Apply the log's entries, each from its ``effective`` date on, and return every belief.
+
+    With a stored ``history`` only its believed rows are touched. The entries must then be later
+    than all that it already holds.
+    """
+    entries = replace(log, values=[*log.values, effective]).last_entries(log.time)
+    steps = entries.withColumns(
+        {
+            "_corrects": F.lit(True),
+            "_holds": ~log.is_delete,
+            "valid_from": F.col(effective),
+            "valid_to": F.lit(END_OF_TIME),
+            "transaction_from": F.col(log.time),
+            "transaction_to": F.lit(None).cast(entries.schema[log.time].dataType),
+        }
+    )
+    if history is None:
+        return _replay_log(steps, log)
+    believed = history.where("transaction_to IS NULL").withColumns(
+        {"_corrects": F.lit(False), "_holds": F.lit(True), log.time: F.col("transaction_from")}
+    )
+    closed = history.where("transaction_to IS NOT NULL")
+    return _replay_log(union_all([believed, steps]), log).unionByName(closed)
+
+
+def _replay_log(steps: DataFrame, log: ChangeLog) -> DataFrame:
+    """Replay ordinary keys whole, and hot keys in slices of transaction time."""
     hot = find_hot_keys(log.entries, log.keys, [log.time])
-    slice_number = F.when(hot.is_hot, hot.slice_number) if hot else F.lit(None).cast("int")
-    steps = steps.select(*named(columns), *log.keys, slice_number.alias("_slice"), *log.values)
-    history = _replay_groups(steps, [*log.keys, "_slice"], ["transaction_from"])
+    steps = steps.select(
+        "_corrects",
+        "_holds",
+        (hot.is_hot if hot else F.lit(False)).alias("_sliced"),
+        *_PERIODS,
+        *log.keys,
+        (hot.slice_number if hot else F.lit(0)).alias("_slice"),
+        *log.values,
+    )
+    history = _replay_groups(steps, [*log.keys, "_slice"], ["transaction_from", "valid_from"])
     if hot:
         history = _join_slices(materialise(history), log.keys)
-    return history.where("_holds").select(
-        *log.keys, *log.values, "valid_from", "valid_to", "transaction_from", "transaction_to"
-    )
+    return history.where("_holds").select(*log.keys, *log.values, *_PERIODS)
 
 
 def _join_slices(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,7 +106,7 @@ def _join_slices(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     That is the rows still believed at a slice's end, and the corrections that reached further
     back than any before them in their slice. A slice has at most one of each per calendar date.
     """
-    unsettled = F.isnotnull("_slice") & F.isnull("transaction_to")
+    unsettled = F.col("_sliced") & F.isnull("transaction_to")
     order = ["_slice", "_holds", "transaction_from", "valid_from"]
     return history.where(~unsettled).union(_replay_groups(history.where(unsettled), keys, order))
 
@@ -102,7 +128,7 @@ def _replay_batches(
         nonlocal schema
         for batch in batches:
             schema = pa.schema(column.with_nullable(True) for column in batch.schema)
-            columns = [column.to_pylist() for column in batch.columns]
+            columns = [_plain_values(column) for column in batch.columns]
             yield from map(_Step, *columns[:fixed], zip(*columns[fixed:], strict=True))
 
     groups = groupby(read(), key=lambda step: step.rest[:group_width])
@@ -111,14 +137,20 @@ def _replay_batches(
         yield pa.record_batch([list(column) for column in zip(*chunk, strict=True)], schema=schema)
 
 
+def _plain_values(column: pa.Array) -> list:
+    if pa.types.is_temporal(column.type):
+        column = column.view(pa.int32() if column.type.bit_width == 32 else pa.int64())
+    return column.to_pylist() if column.null_count else column.to_numpy(False).tolist()
+
+
 def _replay(steps: Iterable[_Step]) -> Iterator[_Step]:
     """Yield one group's history rows, and the corrections that an earlier slice must also see."""
     believed: list[_Step] = []
-    earliest = END_OF_TIME
+    earliest = _LAST_DAY
     for step in steps:
         start, now = step.valid_from, step.transaction_from
         if step.corrects:
-            if start < earliest:
+            if step.sliced and start < earliest:
                 earliest = start
                 yield step._replace(holds=False)
             while believed and believed[-1].valid_to > start:

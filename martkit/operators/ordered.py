@@ -147,13 +147,18 @@ class OrderedGroups:
         hot = find_hot_keys(rows, keys, order)
         if hot is None:
             return cls(keys, order)
-        return cls(keys, order, F.when(hot.is_hot, hot.slice_number).otherwise(0), hot.is_hot)
+        return cls(keys, order, hot.slice_number, hot.is_hot)
 
     @classmethod
     def by_magnitude(cls, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Slice every group by its first order column, a number that rarely repeats in it."""
         return cls(keys, order, magnitude_slice(order[0]))
 
+    @property
+    def is_sliced(self) -> Column:
+        """Tell whether a row's group may have several slices."""
+        return F.lit(self.slice_number is not None) if self.is_hot is None else self.is_hot
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per named scan."""
         if self.slice_number is None:

@@ -4,8 +4,10 @@ A sample only decides how work is spread. Every row is processed whatever it fin
 never depend on it.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,10 +32,14 @@ _SLICES_PER_E_FOLD = 128
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Expressions that tell whether a row's key is hot, and in which ordered slice it lies."""
+    """Expressions for a row: whether its key is hot, its slice, and its key's last slice.
+
+    A hot key's slices have consecutive numbers that rise along the order. Other keys have slice 0.
+    """
 
     is_hot: Column
     slice_number: Column
+    last_slice: Column
 
 
 def find_hot_keys(
@@ -64,11 +70,12 @@ def find_hot_keys(
     )
     if not cuts:
         return None
-    point_type = points.schema["point"].dataType
-    return HotKeys(
-        is_hot=key_hash.isin(sorted({cut.key_hash for cut in cuts})),
-        slice_number=range_number(point, [cut.point for cut in cuts], point_type),
-    )
+    cuts_per_key = Counter(sorted(cut.key_hash for cut in cuts))
+    is_hot = key_hash.isin(*cuts_per_key)
+    number = range_number(point, [cut.point for cut in cuts], points.schema["point"].dataType)
+    ends = list(accumulate(cuts_per_key.values()))
+    last_slices = F.map_from_arrays(F.lit(list(cuts_per_key)).cast("array<bigint>"), F.lit(ends))
+    return HotKeys(is_hot, F.when(is_hot, number).otherwise(0), last_slices[key_hash])
 
 
 def _hot_key_rows(rows: DataFrame, total: int) -> int:

@@ -131,10 +131,10 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> dict[Any, tu
     Returns the number of files before and after, by partition value.
     """
     partition, current = table.partition_by, table.manifest()
+    if not current.folders:
+        return {}
     rows = table.read(current)
     before = _audits(rows, partition)
-    if not before:
-        return {}
     size = sum(files.size_in_bytes(table.spark, f"{table.root}/{name}") for name in current.folders)
     rows_per_file = target_bytes * sum(audit.row_count for audit in before.values()) / size
     wanted = {

@@ -22,6 +22,7 @@ HEARTBEAT = "is_heartbeat"
 
 # Watermarks count in milliseconds and drop a row that is exactly on them.
 _MARGIN = timedelta(seconds=1)
+_CLOCK_CHANGE = timedelta(hours=2)
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,11 @@ def interval_join(
     reach = F.sequence(period(trigger_clock), period(trigger_clock) + 1)
     aliases = {name: f"_trigger_{name}" for name in [*keys, "_period", SALT]}
     triggers = triggers.withColumn("_period", F.explode(reach)).withColumnsRenamed(aliases)
-    start = F.col(trigger_clock)
     same_key = all_of(F.col(name) == F.col(alias) for name, alias in aliases.items())
-    in_time = F.col(event_clock).between(start, start + interval(within))
-    return events.join(triggers, same_key & in_time).drop("_period", SALT, *aliases.values())
+    # Spark derives how long to keep state from the interval. Adding one follows the session's
+    # daylight-saving rules, so it gets some slack, and the exact limit is tested in microseconds.
+    start = F.col(trigger_clock)
+    nearby = F.col(event_clock).between(start, start + interval(within + _CLOCK_CHANGE))
+    in_time = F.unix_micros(event_clock) - F.unix_micros(start) <= within // MICROSECOND
+    matches = events.join(triggers, same_key & nearby & in_time)
+    return matches.drop("_period", SALT, *aliases.values())

@@ -25,9 +25,9 @@ from martkit.sources.tables import Store, Table
 from martkit.streaming.event_time import HEARTBEAT
 from martkit.streaming.sources import drain, file_stream
 
-# Session setting for the most rows that a segment should hold.
+# Session setting for the most rows that a segment should hold. The default grows with the cluster.
 SEGMENT_ROWS_SETTING = "spark.martkit.replay.segmentRows"
-DEFAULT_SEGMENT_ROWS = 50_000_000
+SEGMENT_ROWS_PER_PARTITION = 2_000_000
 
 _SEGMENT = "segment"
 _ROWS_PER_STATE_PARTITION = 5_000
@@ -110,7 +110,8 @@ class Replay:
         """Write the logs by segment, all cut at the same quantiles of arrival."""
         positions = union_all([log.rows.select(log.position().alias("at")) for log in logs])
         total = positions.count()
-        most = int(self._spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+        default = SEGMENT_ROWS_PER_PARTITION * shuffle_partitions(self._spark)
+        most = int(self._spark.conf.get(SEGMENT_ROWS_SETTING, str(default)))
         segments = max(min_segments, math.ceil(total / most))
         fractions = [number / segments for number in range(1, segments)]
         cuts = positions.approxQuantile("at", fractions, 0.01 / segments)

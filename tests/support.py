@@ -9,9 +9,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
-from martkit.sources.schemas import as_schema
 from martkit.sources.warehouse import SCHEMAS, table_path
 
 
@@ -23,8 +22,9 @@ def data_folder(name: str) -> str:
 def write_warehouse(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write a warehouse of the given rows. Other tables are empty, and other columns null."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
-        rows = pa.Table.from_pylist(list(tables.get(name, [])), to_arrow_schema(as_schema(schema)))
+    for name in SCHEMAS:
+        schema = pq.read_schema(table_path(data_folder("sf0.001"), name))
+        rows = pa.Table.from_pylist(list(tables.get(name, [])), schema)
         pq.write_table(rows, table_path(str(folder), name))
     return str(folder)
 
