@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martkit.functions.dates import moment
 from martkit.functions.numbers import exact_sum, rounded_ratio
 from martkit.jobs.common import SALARY, latest_per_job, posted_within
-from martkit.operators.joins import labelled_union
+from martkit.operators.joins import labelled_union, lookup_join
 from martkit.operators.merge import replace_range
 from martkit.operators.timeseries import trailing_mean
 from martkit.sources.tables import Store, Table
@@ -46,9 +46,11 @@ def refresh_summary(summary: Table, feed: DataFrame, as_of: date) -> None:
     last_arrival = feed.agg(F.max("load_timestamp")).first()[0] or datetime.min
     if notes.get("as_of") == as_of.isoformat():
         covered = F.col("load_timestamp") <= moment(datetime.fromisoformat(notes["covers"]))
-        touched = feed.join(feed.where(~covered).select("job_id").distinct(), "job_id", "left_semi")
-        additions = summary.read().unionByName(summarise(touched, period))
-        retractions = summarise(touched.where(covered), period)
+        news = feed.where(~covered)
+        touched = news.select("job_id").distinct()
+        superseded = lookup_join(feed.where(covered), touched, ["job_id"], "left_semi")
+        additions = summary.read().unionByName(summarise(news, period))
+        retractions = summarise(superseded, period)
         rows = (
             labelled_union("sign", {1: additions, -1: retractions})
             .groupBy(*_GROUP)

@@ -1,12 +1,12 @@
 """Loads that refine postings in stored stages."""
 
-import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.errors import DataQualityError
+from martkit.errors import DataQualityError, LoadError
 from martkit.functions.columns import first_match, is_true
 from martkit.functions.numbers import capped, within
 from martkit.functions.text import folded
@@ -14,14 +14,15 @@ from martkit.jobs.common import ARRIVAL_ORDER, POSTING, SALARY, posted_within
 from martkit.operators.dedup import keep_last
 from martkit.operators.merge import upsert
 from martkit.operators.quantiles import impute_median
-from martkit.sources.tables import Store, Table
+from martkit.sources.tables import Store
 from martkit.sources.warehouse import AS_OF, MAX_PLAUSIBLE_SALARY, MIN_PLAUSIBLE_SALARY, read_table
 
-logger = logging.getLogger(__name__)
-
 GOLD_START = date(2023, 1, 1)
 NOT_DISCLOSED = -1
 
+# The tables that the three stages of a feed run write.
+EXTRACT, STAGING, FACT = "feed_extract", "feed_staging", "cleaned_postings"
+
 
 def to_silver(bronze: DataFrame) -> DataFrame:
     """Clean salaries and locations, keeping the salary as received for audits."""
@@ -77,12 +78,36 @@ def merge_staged(fact: DataFrame, staged: DataFrame) -> DataFrame:
     return upsert(fact, latest, keys, insert_only=["job_title_short"])
 
 
-def _run_stage(output: Table, rows: DataFrame, run_id: str) -> DataFrame:
-    """Store a stage's rows, unless an earlier attempt of this run already did."""
-    if output.notes().get("run_id") == run_id:
-        logger.info("%s is already complete for run %s", output.root, run_id)
-        return output.read()
-    return output.overwrite(rows, run_id=run_id)
+@dataclass(frozen=True)
+class FeedRun:
+    """One run of extract, clean and load. Each stage stores its output and can be rerun alone."""
+
+    store: Store
+    run_id: str
+
+    def is_done(self, output: str) -> bool:
+        """Tell whether this run has published the table ``output``."""
+        return self.store.table(output).notes().get("run_id") == self.run_id
+
+    def extract(self, feed: DataFrame) -> None:
+        """Copy the feed as it is, marked with the run's id."""
+        rows = feed.select(*POSTING, *ARRIVAL_ORDER, F.lit(self.run_id).alias("run_id"))
+        self.store.table(EXTRACT).overwrite(rows, run_id=self.run_id)
+
+    def clean(self) -> None:
+        """Stage this run's extract with its outliers treated."""
+        self.store.table(STAGING).overwrite(treat_outliers(self.read(EXTRACT)), run_id=self.run_id)
+
+    def load(self, initial: DataFrame) -> None:
+        """Merge this run's staged rows into the fact table, which starts as ``initial``."""
+        fact = self.store.table(FACT)
+        fact.overwrite(merge_staged(fact.read_or(initial), self.read(STAGING)), run_id=self.run_id)
+
+    def read(self, output: str) -> DataFrame:
+        """Read a stage's output; fail unless that stage succeeded in this run."""
+        if not self.is_done(output):
+            raise LoadError(f"run {self.run_id} has not written {output} yet")
+        return self.store.table(output).read()
 
 
 def extract_clean_merge(
@@ -92,15 +117,15 @@ def extract_clean_merge(
 
     The date names the run. Started again for the same date, the job skips the finished stages.
     """
-    store, run_id = Store(spark, out_dir), as_of.isoformat()
-    feed = read_table(spark, data_dir, "job_postings_feed")
-    extract = feed.select(*POSTING, *ARRIVAL_ORDER, F.lit(run_id).alias("run_id"))
-    extract = _run_stage(store.table("feed_extract"), extract, run_id)
-    staged = _run_stage(store.table("feed_staging"), treat_outliers(extract), run_id)
-    target = store.table("cleaned_postings")
-    unchecked = F.lit(None).cast("string").alias("validation_status")
-    fact = read_table(spark, data_dir, "job_postings_fact").select(*POSTING, unchecked)
-    return _run_stage(target, merge_staged(target.read_or(fact), staged), run_id)
+    run = FeedRun(Store(spark, out_dir), as_of.isoformat())
+    if not run.is_done(EXTRACT):
+        run.extract(read_table(spark, data_dir, "job_postings_feed"))
+    if not run.is_done(STAGING):
+        run.clean()
+    if not run.is_done(FACT):
+        unchecked = F.lit(None).cast("string").alias("validation_status")
+        run.load(read_table(spark, data_dir, "job_postings_fact").select(*POSTING, unchecked))
+    return run.read(FACT)
 
 
 def recent_postings_enrichment(

@@ -40,14 +40,17 @@ def bucketed_sorted_layout(
 ) -> DataFrame:
     """Bucket postings and skill links by job, then find jobs with many skills without a shuffle.
 
-    A query on the buckets runs one task per bucket, so raise ``buckets`` with the data.
+    Each run creates new catalog tables and points the views ``<table>_bucketed`` at them. A query
+    on the buckets runs one task per bucket, so raise ``buckets`` with the data.
     """
     store, run = Store(spark, out_dir), uuid.uuid4().hex
 
     def bucketed(table: str, *sort_by: str) -> DataFrame:
         name = f"{table}_bucketed_{run}"
         rows = read_table(spark, data_dir, table)
-        return layout.write_bucketed(rows, name, store.path(name), "job_id", buckets, sort_by)
+        stored = layout.write_bucketed(rows, name, store.path(name), "job_id", buckets, sort_by)
+        stored.createOrReplaceTempView(f"{table}_bucketed")
+        return stored
 
     postings = bucketed("job_postings_fact", "job_posted_date", "job_location")
     demanding = (

@@ -1,6 +1,6 @@
 """Search over the postings' titles and descriptions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import computed_once, named
@@ -8,9 +8,11 @@ from martkit.functions.text import terms
 from martkit.operators.ranking import top_n
 from martkit.operators.search import Search, build_postings, relevance, with_document_counts
 from martkit.plans.lineage import materialise
-from martkit.sources.tables import Store
+from martkit.sources.tables import Store, Table
 from martkit.sources.warehouse import read_table
 
+INDEX_SHARDS = 8
+
 SAVED_SEARCHES = {
     "term": Search(all_of=["engineer"]),
     "all_of": Search(all_of=["data", "engineer"]),
@@ -28,14 +30,28 @@ def posting_words(postings: DataFrame) -> DataFrame:
     return postings.select("job_id", computed_once(terms(text)).alias("words"))
 
 
+def _shard(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(INDEX_SHARDS))
+
+
 def search_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the inverted index from each word to the postings and positions where it occurs.
 
-    It is stored in order of term, so a filter on one term reads only the row groups that hold it.
+    Files hold ranges of term and job, so even the commonest word is written by many tasks.
     """
     words = posting_words(read_table(spark, data_dir, "job_postings_fact"))
-    index = with_document_counts(materialise(build_postings(words, "job_id", "words")))
-    return Store(spark, out_dir).table("search_index").overwrite(index.orderBy("term", "job_id"))
+    index = (
+        with_document_counts(materialise(build_postings(words, "job_id", "words")))
+        .withColumn("shard", _shard(F.col("term")))
+        .orderBy("shard", "term", "job_id")
+    )
+    return Store(spark, out_dir).table("search_index", "shard").overwrite(index).drop("shard")
+
+
+def look_up_term(index: Table, term: str) -> DataFrame:
+    """Read one term's postings from its shard's folder, and there only from matching row groups."""
+    in_shard = F.col("shard") == _shard(F.lit(term))
+    return index.read().where(in_shard & (F.col("term") == term)).drop("shard")
 
 
 def posting_search(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:

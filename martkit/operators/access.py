@@ -6,7 +6,7 @@ This shapes what a principal is served. It protects nothing from someone who can
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import overall
+from martkit.operators.joins import lookup_join, overall
 
 # A grant opens either every row or those of one scope, such as a region or a tenant.
 GRANT_SCHEMA = "principal string, all_rows boolean, scope string, hidden_columns array<string>"
@@ -31,7 +31,7 @@ def secure_view(rows: DataFrame, grants: DataFrame, scope: str) -> DataFrame:
     )
     unrestricted = overall(readers.where("all_rows"), F.collect_list(reader))
     visible = (
-        rows.join(by_scope, scope, "left")
+        lookup_join(rows, by_scope, [scope])
         .withColumn("_readers", F.concat(F.coalesce("_readers", F.array()), unrestricted))
         .select(*rows.columns, F.inline("_readers"))
     )

@@ -10,9 +10,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import labelled_union, union_all
+from martkit.operators.joins import labelled_union
 from martkit.plans.lineage import materialise, materialise_and_measure
 
+_LEVELS_PER_MERGE = 12
 _TILE_BITS = 8
 
 
@@ -75,14 +76,17 @@ def shortest_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     graph = [name for name in seeds.columns if name != "node"]
     edges = materialise(edges.dropna(subset=["source", "target"]).distinct())
-    levels = {0: seeds.distinct()}
+    frontier = seen = seeds.distinct().withColumn("distance", F.lit(0))
     for distance in count(1):
-        reached = _successors(levels[distance - 1], edges, graph)
-        new = reached.join(union_all(list(levels.values())), [*graph, "node"], "left_anti")
-        levels[distance], size = materialise_and_measure(new, F.count("*"))
+        new = _successors(frontier, edges, graph).join(seen, [*graph, "node"], "left_anti")
+        new = new.withColumn("distance", F.lit(distance))
+        frontier, size = materialise_and_measure(new, F.count("*"))
         if not size:
             break
-    return labelled_union("distance", levels)
+        seen = seen.unionByName(frontier)
+        if distance % _LEVELS_PER_MERGE == 0:
+            seen = materialise(seen)
+    return seen
 
 
 def walk_levels(edges: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:

@@ -13,7 +13,7 @@ DISTINCT_SKETCH_BITS = 13
 
 # A frequent-items sketch that tracks k values is off by at most this many parts in k of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
-_FREQUENT_ITEMS_SHARDS = 16
+_MERGE_GROUPS = 256
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
@@ -59,18 +59,23 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> Data
     """
     tracked = math.ceil(4 * _FREQUENT_ITEMS_ERROR / share)
     reported = math.ceil(2 / share)
-    # Shards hold disjoint values, so their sketches are merged side by side and never combined.
-    shard = F.pmod(F.xxhash64("key_value"), F.lit(_FREQUENT_ITEMS_SHARDS))
+    # Merging in two levels keeps one task from receiving the sketch of every other.
+    merge_group = F.spark_partition_id() % _MERGE_GROUPS
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
         rows.unpivot([], list(columns), "key_column", "key_value")
         .dropna()
-        .groupBy("key_column", shard)
+        .withColumn("merge_group", merge_group)
+        .groupBy("key_column", "merge_group")
         .agg(
-            F.count("*").alias("shard_rows"),
-            F.expr(f"approx_top_k(key_value, {reported}, {tracked})").alias("top"),
+            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k_accumulate(key_value, {tracked}) AS sketch"),
         )
         .groupBy("key_column")
-        .agg(F.sum("shard_rows").alias("total_rows"), F.flatten(F.collect_list("top")).alias("top"))
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.expr(f"approx_top_k_estimate({merged}, {reported}) AS top"),
+        )
         .select("key_column", F.inline("top").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") > F.col("total_rows") * share * 0.75)
     )

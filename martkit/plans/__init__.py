@@ -1 +1 @@
-"""Keep query plans healthy at scale: find hot keys, cut lineage and check what Spark will run."""
+"""Keep query plans healthy at scale: find hot keys and cut lineage."""

@@ -114,10 +114,10 @@ class Replay:
         most = int(self._spark.conf.get(SEGMENT_ROWS_SETTING, str(default)))
         segments = max(min_segments, math.ceil(total / most))
         fractions = [number / segments for number in range(1, segments)]
-        cuts = positions.approxQuantile("at", fractions, 0.01 / segments)
+        ends = positions.approxQuantile("at", fractions, 0.01 / segments)
+        cuts = [json.dumps({"at": math.nextafter(end, math.inf)}) for end in ends]
         for table, log in zip(self._tables, logs, strict=True):
-            point = F.struct(log.position().alias("at"))
-            number = range_number(point, [json.dumps({"at": at}) for at in cuts], positions.schema)
+            number = range_number(F.struct(log.position().alias("at")), cuts, positions.schema)
             staged = table.stage(log.rows.withColumn(_SEGMENT, number))
             table.publish(staged, segments=segments, segment_rows=math.ceil(total / segments))
 

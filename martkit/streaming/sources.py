@@ -1,5 +1,6 @@
 """Open streams with a declared schema, and run them."""
 
+import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Queries take their settings from the shared session, so they are started one group at a time.
+_starting = threading.Lock()
+
 
 def file_stream(
     spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None
@@ -40,7 +44,7 @@ def start(
     settings: Mapping[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Start one query per writer. A query keeps the settings that it was started under."""
-    with session_settings(spark, {**STREAM_SETTINGS, **(settings or {})}):
+    with _starting, session_settings(spark, {**STREAM_SETTINGS, **(settings or {})}):
         return [writer.start() for writer in writers]
 
 

@@ -8,6 +8,11 @@ from pyspark.sql import SparkSession
 from martkit.plans.skew import HOT_KEY_ROWS_SETTING
 from martkit.session import build_session, session_settings
 from martkit.sources.tables import Store
+from tests.awkward_data import AwkwardData
+from tests.support import write_warehouse
+
+# Tests run thousands of tiny queries, for which the optimising compiler never pays off.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -21,12 +26,18 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_warehouse(tmp_path_factory.mktemp("awkward"), **AwkwardData(seed=1).tables())
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

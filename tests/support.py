@@ -1,16 +1,19 @@
 """Helpers shared by the tests."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
 
+from martkit.sources.schemas import inline_rows
 from martkit.sources.warehouse import SCHEMAS, table_path
 
 
@@ -74,3 +77,21 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     ]
     assert result.dtypes == types, f"{result.dtypes} != {types}"
     assert_same_rows(result, expected)
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Sequence, data_type="string") -> list:
+    """Apply an expression over the column ``x`` to each of ``values``, keeping their order."""
+    rows = inline_rows(spark, enumerate(values), f"place int, x {data_type}")
+    return [result for _, result in sorted(rows.select("place", expression).collect())]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """Return the physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder: str | Path) -> list[Path]:
+    """List the Parquet files below a local folder."""
+    return sorted(Path(folder).rglob("part-*.parquet"))
