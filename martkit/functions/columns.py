@@ -36,6 +36,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
+def non_null(*columns: ColumnOrName) -> Column:
+    """Tell whether all columns have a value. Unlike ``dropna``, this is pushed down to scans."""
+    return all_of(F.isnotnull(column) for column in columns)
+
+
 def first_match(cases: Mapping[Any, Column], default: Any = None) -> Column:
     """Return the label of the first condition that is true, else ``default``."""
     labels = [F.when(condition, label) for label, condition in cases.items()]

@@ -1,7 +1,7 @@
 """JSON whose fields may be missing, null or of an unexpected type.
 
 Values stay variants until their JSON type has been checked, because casting would turn the number
-5 into the string "5" and the other way round.
+5 into the string "5" and back.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import is_true
+from martkit.functions.columns import is_true, non_null
 from martkit.functions.numbers import within
 from martkit.functions.text import tidy_place_name
 from martkit.jobs.common import SALARY
@@ -108,7 +108,7 @@ def salary_prediction(
         within(SALARY, MIN_PLAUSIBLE_SALARY, MAX_PLAUSIBLE_SALARY).alias("actual_salary"),
     )
     is_past = F.col("job_posted_date") < train_before
-    training = postings.where(is_past).dropna(subset=["actual_salary"])
+    training = postings.where(is_past).where(non_null("actual_salary"))
     if training.isEmpty():
         logger.warning("there is nothing to train on before %s", train_before)
         return inline_rows(spark, [], PREDICTION_SCHEMA)

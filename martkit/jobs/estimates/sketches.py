@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.functions.dates import month_start
 from martkit.jobs.common import SALARY
 from martkit.operators.sketches import (
@@ -26,7 +27,7 @@ def approx_candidate_reach(
     """
     daily = (
         read_table(spark, data_dir, "candidate_events")
-        .dropna(subset=["candidate_id", "event_timestamp"])
+        .where(non_null("candidate_id", "event_timestamp"))
         .groupBy("event_type", F.to_date("event_timestamp").alias("event_date"))
         .agg(F.count("*").alias("event_rows"), distinct_sketch("candidate_id").alias("candidates"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.jobs.common import SALARY, read_change_log
 from martkit.operators.asof import asof_join
 from martkit.operators.timeseries import trailing_mean
@@ -22,8 +23,9 @@ def point_in_time_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_id", "job_id", "event_type", "event_timestamp"
     )
     log = read_change_log(spark, data_dir, ["job_location", "job_work_from_home"])
+    placeable = events.where(non_null("job_id", "event_timestamp"))
     return (
-        log.attach_to(events.dropna(), "event_timestamp", drop_copies=True)
+        log.attach_to(placeable, "event_timestamp", drop_copies=True)
         .where("existed")
         .select(*events.columns, F.col(log.time).alias("valid_from"), *log.values)
     )
@@ -31,7 +33,7 @@ def point_in_time_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_salary_features(postings: DataFrame) -> DataFrame:
     """Compute each location's 30-day mean salary, available from the midnight after each day."""
-    paid = postings.dropna(subset=["job_location", SALARY])
+    paid = postings.where(non_null("job_location", SALARY))
     salary = F.col(SALARY).cast("decimal(19,0)")
     means = trailing_mean(paid, ["job_location"], "job_posted_date", salary, 29, "feature_value")
     return means.select(

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.functions.dates import moment
 from martkit.functions.numbers import exact_sum, rounded_ratio
 from martkit.jobs.common import SALARY, latest_per_job, posted_within
@@ -96,7 +97,7 @@ def rolling_metric(jobs: DataFrame, salary: Column, *, recalculated: bool) -> Da
     """Return each title's 30-day mean of ``salary`` on every date on which it was posted."""
     dated = jobs.withColumnRenamed("job_posted_date", "metric_date")
     means = trailing_mean(
-        dated.dropna(subset=["job_title_short"]),
+        dated.where(non_null("job_title_short")),
         ["job_title_short"],
         "metric_date",
         salary,

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import all_of, named
+from martkit.functions.columns import named, non_null
 from martkit.functions.parsing import (
     ISO_DATE,
     US_DATE,
@@ -22,7 +22,7 @@ from martkit.jobs.common import POSTING, SALARY, read_payloads
 from martkit.operators.checks import quarantine, with_error_reason
 from martkit.operators.joins import labelled_union
 from martkit.plans.lineage import cached
-from martkit.sources.schemas import enforce_schema
+from martkit.sources.schemas import as_schema, enforce_schema
 from martkit.sources.tables import Store, Table
 from martkit.sources.text_files import CORRUPT_RECORD, read_csv, write_csv
 from martkit.sources.warehouse import AS_OF
@@ -62,8 +62,8 @@ def load_csv_files(spark: SparkSession, path: str, target: Table) -> DataFrame:
             "job_posted_date": parse_date("job_posted_date", [ISO_DATE, US_DATE]),
         }
     )
-    complete = all_of(F.isnotnull(name) for name in POSTING if name != "job_location")
-    usable = complete & F.isnull(CORRUPT_RECORD)
+    required = [column.name for column in as_schema(EXPORT_SCHEMA) if not column.nullable]
+    usable = non_null(*required) & F.isnull(CORRUPT_RECORD)
     counts = Observation()
     tallies = {"loaded": F.count_if(usable), "skipped": F.count_if(~usable)}
     accepted = typed.observe(counts, *named(tallies)).where(usable)

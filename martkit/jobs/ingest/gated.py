@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.functions.dates import midnight, moment
 from martkit.jobs.common import ARRIVAL_ORDER, POSTING, latest_per_job, posted_within, with_place
 from martkit.operators.checks import Holds, not_null, violations
@@ -49,7 +50,7 @@ def regional_fan_in(
     valid = feed.where(posted_within(90, as_of)).where("salary_year_avg > 0")
     placed = with_place(valid, read_table(spark, data_dir, "location_geocoding"), "region_name")
     order = ["job_posted_date", *ARRIVAL_ORDER]
-    per_region = keep_last(placed.dropna(subset=["region_name"]), ["region_name", "job_id"], order)
+    per_region = keep_last(placed.where(non_null("region_name")), ["region_name", "job_id"], order)
     # Folder names cannot tell '' from null, so the rows keep their own copy of the region.
     regions = store.table("regional_postings", "region").overwrite(
         per_region.withColumn("region", F.col("region_name"))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import is_true, named
+from martkit.functions.columns import is_true, named, non_null
 from martkit.functions.documents import (
     boolean_or_word,
     integer_or_digits,
@@ -114,7 +114,7 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
         "job_posted_date": parse_date(F.substring(json_string(record["posted_at"]), 1, 10)),
         "job_location": F.coalesce(json_string(record["location"]), F.lit("")),
     }
-    usable = F.isnotnull("job_id") & F.isnotnull("job_title_short") & F.isnotnull("job_posted_date")
+    usable = non_null("job_id", "job_title_short", "job_posted_date")
     return (
         with_object(pages, "raw_payload", "page", PAGE_SCHEMA)
         .select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.functions.numbers import rounded_ratio, weighted_mean
 from martkit.jobs.common import SALARY, with_place
 from martkit.operators.joins import overall
@@ -50,7 +51,7 @@ def cross_border_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_place(postings, geocoding, "country")
         .join(homes.selectExpr("company_id", "country AS home_country"), "company_id")
-        .dropna(subset=["job_posted_date", "country", "home_country"])
+        .where(non_null("job_posted_date", "country", "home_country"))
         .groupBy("job_posted_date")
         .agg(
             total.alias("posting_count"),

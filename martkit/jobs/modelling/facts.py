@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import first_match
+from martkit.functions.columns import first_match, non_null
 from martkit.functions.numbers import Banding, capped, has_flags, pack_flags
 from martkit.jobs.common import SALARY
 from martkit.operators.behaviour import milestone_dates
@@ -49,7 +49,7 @@ def banded_fact_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     label = F.coalesce(F.concat(F.lit("$"), salary.cast("string")), F.lit("Not disclosed"))
     model = (
         read_table(spark, data_dir, "job_postings_fact")
-        .dropna(subset=["job_posted_date"])
+        .where(non_null("job_posted_date"))
         .select(
             "job_id",
             "job_posted_date",
@@ -79,7 +79,7 @@ def accumulate_milestones(postings: DataFrame, events: DataFrame) -> DataFrame:
         )
     )
     return (
-        postings.dropna(subset=["job_posted_date"])
+        postings.where(non_null("job_posted_date"))
         .select("job_id", "job_title_short", "job_location", "job_posted_date")
         .join(reached, "job_id", "left")
         .fillna({"application_count": 0})
@@ -96,7 +96,7 @@ def hiring_milestones(spark: SparkSession, data_dir: str, out_dir: str | None =
     stored = Store(spark, out_dir).table("hiring_milestones").overwrite(snapshot)
     dated = stored.withColumn("quarter", F.trunc("job_posted_date", "quarter"))
     market = ["quarter", "job_title_short", "job_location"]
-    filled = dated.dropna(subset=["days_to_hire"])
+    filled = dated.where(non_null("days_to_hire"))
     typical = medians(filled, market, "days_to_hire", "median_days_to_hire")
     return lookup_join(dated, typical, market).drop(*market)
 
@@ -106,7 +106,7 @@ def convert_to_dollars(amounts: DataFrame, rates: DataFrame, day: str) -> DataFr
 
     Rates are spread over the calendar first. That table is small, so the amounts need no shuffle.
     """
-    quoted = rates.dropna(subset=["usd_rate"]).selectExpr(
+    quoted = rates.where(non_null("usd_rate")).selectExpr(
         "currency_code AS original_currency", "rate_date AS conversion_date", "usd_rate"
     )
     quoted = quoted.where("original_currency != 'USD'").distinct()
@@ -130,7 +130,7 @@ def salary_currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert salaries to dollars, keeping the amount, rate and rate date that explain each."""
     salaries = (
         read_table(spark, data_dir, "job_postings_fact")
-        .dropna(subset=[SALARY])
+        .where(non_null(SALARY))
         .selectExpr(
             "job_id",
             "salary_year_avg AS original_value",

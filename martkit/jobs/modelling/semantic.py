@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.functions.numbers import rounded_mean
 from martkit.jobs.common import SALARY
 from martkit.operators.metrics import Metric, Percentile, cube, metric_query, rollup
@@ -22,7 +23,7 @@ def salary_metrics() -> dict[str, Metric]:
 
 def semantic_metrics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the salary metrics by location, by remote status, by both and in total."""
-    paid = read_table(spark, data_dir, "job_postings_fact").dropna(subset=[SALARY])
+    paid = read_table(spark, data_dir, "job_postings_fact").where(non_null(SALARY))
     totals = metric_query(paid, salary_metrics(), cube(["job_location", "job_work_from_home"]))
     return totals.withColumnsRenamed(
         {
@@ -34,6 +35,6 @@ def semantic_metrics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the salary metrics and range by title and location, with subtotals and a total."""
-    paid = read_table(spark, data_dir, "job_postings_fact").dropna(subset=[SALARY])
+    paid = read_table(spark, data_dir, "job_postings_fact").where(non_null(SALARY))
     metrics = {**salary_metrics(), "min_salary": F.min(SALARY), "max_salary": F.max(SALARY)}
     return metric_query(paid, metrics, rollup(["job_title_short", "job_location"]))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.jobs.common import ARRIVAL_ORDER, SALARY
 from martkit.operators.dedup import keep_first, keep_last
 from martkit.operators.dimensions import hash_key, satellite
@@ -31,7 +32,7 @@ class JobVault:
         )
         values = ["record_source", "job_location", *_DETAILS]
         loads = materialise(keep_last(dated, ["job_id", "load_date"], ARRIVAL_ORDER, values))
-        located = loads.dropna(subset=["job_location"])
+        located = loads.where(non_null("job_location"))
         job, place = {"job_key": ["job_id"]}, {"location_key": ["job_location"]}
         link = {"link_key": ["job_id", "job_location"], **job, **place}
         run_together(

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.functions.numbers import percentage
 from martkit.operators.behaviour import funnel_progress, monthly_cohorts, runs, sessionize
 from martkit.operators.ordered import OrderedGroups
@@ -20,7 +21,7 @@ def candidate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     views = (
         read_table(spark, data_dir, "candidate_events")
         .where("event_type = 'view'")
-        .dropna(subset=["candidate_id", "event_timestamp"])
+        .where(non_null("candidate_id", "event_timestamp"))
         .select("event_id", "candidate_id", "job_id", "event_timestamp")
     )
     titles = read_table(spark, data_dir, "job_postings_fact").select("job_id", "job_title_short")
@@ -44,7 +45,7 @@ def candidate_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     by_day = Window.partitionBy("candidate_id").orderBy("event_date")
     return (
         read_table(spark, data_dir, "candidate_events")
-        .dropna(subset=["candidate_id", "event_timestamp"])
+        .where(non_null("candidate_id", "event_timestamp"))
         .select("event_id", "candidate_id", "job_id", "event_timestamp")
         .distinct()
         .groupBy("candidate_id", F.to_date("event_timestamp").alias("event_date"))
@@ -83,7 +84,7 @@ def cohort_retention(spark: SparkSession, data_dir: str, *, months: int = 6) ->
 def strict_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count who viewed a job, then applied to it, then was interviewed for it, in that order."""
     pair = ["candidate_id", "job_id"]
-    events = read_table(spark, data_dir, "candidate_events").dropna(subset=pair)
+    events = read_table(spark, data_dir, "candidate_events").where(non_null(*pair))
     conditions = [F.col("event_type") == step for step in FUNNEL_STEPS]
     counts = (
         funnel_progress(events, pair, "event_timestamp", conditions)
@@ -101,7 +102,7 @@ def repeated_event_runs(spark: SparkSession, data_dir: str, *, min_length: int =
     """Find where a candidate does the same kind of thing several times in a row."""
     events = (
         read_table(spark, data_dir, "candidate_events")
-        .dropna(subset=["candidate_id", "event_timestamp"])
+        .where(non_null("candidate_id", "event_timestamp"))
         .select("event_id", "candidate_id", "event_type", "event_timestamp")
     )
     groups = OrderedGroups.of(events, ["candidate_id"], ["event_timestamp", "event_id"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.operators.dedup import find_duplicates
 from martkit.operators.graph import walk_hierarchy, walk_levels
 from martkit.operators.joins import lookup_join
@@ -17,7 +18,7 @@ ADVANCED_ROLES = ("Senior", "Lead")
 
 def department_top_earners(spark: SparkSession, data_dir: str, *, levels: int = 3) -> DataFrame:
     """List everyone who earns one of the highest distinct salaries of their department."""
-    staff = read_table(spark, data_dir, "employees").dropna(subset=["department"])
+    staff = read_table(spark, data_dir, "employees").where(non_null("department"))
     return top_values_per_group(staff, ["department"], "salary", levels).selectExpr(
         "employee_id", "department", "employee_name", "salary", "place AS salary_level"
     )
@@ -45,7 +46,7 @@ def manager_team_pay(spark: SparkSession, data_dir: str, *, min_reports: int = 5
 def repeated_emails(staff: DataFrame) -> DataFrame:
     """Return the addresses that several records hold, each with its first record."""
     return find_duplicates(
-        staff.dropna(subset=["email"]),
+        staff.where(non_null("email")),
         ["email"],
         F.min("employee_id").alias("kept_employee_id"),
         F.min_by("employee_name", "employee_id").alias("kept_name"),

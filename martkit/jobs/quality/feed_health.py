@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.functions.dates import seconds_between
 from martkit.operators.ordered import OrderedGroups, previous
 from martkit.operators.quantiles import distribution
@@ -33,7 +34,7 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each job board's messages take to arrive, to choose a watermark from."""
     delays = (
         read_table(spark, data_dir, "job_postings_feed")
-        .dropna(subset=["event_time"])
+        .where(non_null("event_time"))
         .withColumn("delay", seconds_between("event_time", "load_timestamp"))
     )
     return distribution(delays, ["job_source"], "delay", {}, DELAY_PERCENTILES).selectExpr(

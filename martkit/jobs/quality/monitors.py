@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import any_of, first_match, is_true, named
+from martkit.functions.columns import any_of, first_match, is_true, named, non_null
 from martkit.functions.dates import MICROSECOND, interval, midnight, moment
 from martkit.functions.numbers import percentage
 from martkit.jobs.common import SALARY
@@ -159,7 +159,7 @@ def daily_load_monitor(
 
 def salary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each day's salaries; alert if the median lost a fifth in a week or many are null."""
-    dated = read_table(spark, data_dir, "job_postings_fact").dropna(subset=["job_posted_date"])
+    dated = read_table(spark, data_dir, "job_postings_fact").where(non_null("job_posted_date"))
     percentiles = {"median_salary": 0.5, "p95_salary": 0.95}
     daily = distribution(dated, ["job_posted_date"], SALARY, percentiles)
     missing = F.col("row_count") - F.col("value_count")

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import first_match
+from martkit.functions.columns import first_match, non_null
 from martkit.functions.numbers import rounded_ratio
 from martkit.jobs.common import SALARY
 from martkit.operators.joins import labelled_union, overall
@@ -45,7 +45,7 @@ def median_salary_by_title(
 
 def salary_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise salaries in quartiles, overall and for remote data engineers, and in bands."""
-    paid = read_table(spark, data_dir, "job_postings_fact").dropna(subset=[SALARY])
+    paid = read_table(spark, data_dir, "job_postings_fact").where(non_null(SALARY))
     engineers = paid.where("job_title_short = 'Data Engineer' AND job_work_from_home")
     markets = labelled_union("scheme", {"quartile": paid, "remote_engineer_quartile": engineers})
     salary = F.col(SALARY)
@@ -115,7 +115,7 @@ def top_paying_postings(
 ) -> DataFrame:
     """List the best-paid postings per location and overall, and the second-highest salary."""
     postings = read_table(spark, data_dir, "job_postings_fact")
-    paid = postings.dropna(subset=[SALARY]).select("job_id", "job_location", SALARY)
+    paid = postings.where(non_null(SALARY)).select("job_id", "job_location", SALARY)
     lists = {
         "location": top_n_per_group(paid, ["job_location"], [F.desc(SALARY), "job_id"], 2),
         "overall": top_paying_jobs(paid, min_salary, row_limit),

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import named
+from martkit.functions.columns import named, non_null
 from martkit.functions.dates import month_start
 from martkit.functions.numbers import rounded_mean
 from martkit.jobs.common import SALARY
@@ -27,7 +27,7 @@ def monthly_salary_pivot(spark: SparkSession, data_dir: str, *, year: int = 2023
     return (
         read_table(spark, data_dir, "job_postings_fact")
         .where(F.col("job_posted_date").between(date(year, 1, 1), date(year, 12, 31)))
-        .dropna(subset=[SALARY])
+        .where(non_null(SALARY))
         .groupBy("job_title_short")
         .agg(
             *named(months),
@@ -43,7 +43,7 @@ def quarterly_posting_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each title's postings per year, with one column per quarter."""
     return (
         read_table(spark, data_dir, "job_postings_fact")
-        .dropna(subset=["job_posted_date"])
+        .where(non_null("job_posted_date"))
         .withColumn("quarter", F.concat(F.lit("q"), F.quarter("job_posted_date").cast("string")))
         .groupBy("job_title_short", F.year("job_posted_date").alias("posted_year"))
         .pivot("quarter", ["q1", "q2", "q3", "q4"])
@@ -56,7 +56,7 @@ def rolling_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each posting its title's running count and moving mean, and the market's weekly mean."""
     title, day = "job_title_short", "job_posted_date"
     postings = read_table(spark, data_dir, "job_postings_fact")
-    dated = postings.dropna(subset=[day]).select("job_id", title, day, SALARY)
+    dated = postings.where(non_null(day)).select("job_id", title, day, SALARY)
     numbered = OrderedGroups.of(dated, [title], [day, "job_id"]).scan(
         dated, cumulative_postings=row_number(), first_salary=first_value(SALARY)
     )
@@ -72,7 +72,7 @@ def month_over_month_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     prior = F.lag("avg_salary").over(by_month)
     return (
         read_table(spark, data_dir, "job_postings_fact")
-        .dropna(subset=[SALARY, "job_posted_date"])
+        .where(non_null(SALARY, "job_posted_date"))
         .groupBy("job_title_short", month_start("job_posted_date").alias("month_start"))
         .agg(
             F.count("*").alias("posting_count"),
@@ -113,6 +113,6 @@ def remote_salary_grid(spark: SparkSession, data_dir: str, *, year: int = 2024)
 
 def posting_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each location's unbroken runs of days with postings."""
-    located = read_table(spark, data_dir, "job_postings_fact").dropna(subset=["job_location"])
+    located = read_table(spark, data_dir, "job_postings_fact").where(non_null("job_location"))
     streaks = islands(located, ["job_location"], "job_posted_date")
     return streaks.withColumnRenamed("row_count", "total_postings")

@@ -38,23 +38,22 @@ PROBES = {
 def bucketed_sorted_layout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = 10
 ) -> DataFrame:
-    """Bucket postings and skill links by job, then find jobs with many skills without a shuffle.
+    """Bucket postings and skill links by job, then find the jobs that need many skills.
 
-    Each run creates new catalog tables and points the views ``<table>_bucketed`` at them. A query
-    on the buckets runs one task per bucket, so raise ``buckets`` with the data.
+    Each run creates new catalog tables and points the views ``<table>_bucketed`` at them.
     """
     store, run = Store(spark, out_dir), uuid.uuid4().hex
 
-    def bucketed(table: str, *sort_by: str) -> DataFrame:
-        name = f"{table}_bucketed_{run}"
-        rows = read_table(spark, data_dir, table)
-        stored = layout.write_bucketed(rows, name, store.path(name), "job_id", buckets, sort_by)
-        stored.createOrReplaceTempView(f"{table}_bucketed")
-        return stored
+    def bucketed(source: str, *sort_by: str) -> DataFrame:
+        name = f"{source}_bucketed_{run}"
+        table = layout.BucketedTable(name, store.path(name), "job_id", buckets)
+        table.create(read_table(spark, data_dir, source), sort_by)
+        spark.table(name).createOrReplaceTempView(f"{source}_bucketed")
+        return table.read(spark)
 
     postings = bucketed("job_postings_fact", "job_posted_date", "job_location")
     demanding = (
-        bucketed("skills_job_dim", "job_id")
+        bucketed("skills_job_dim")
         .groupBy("job_id")
         .agg(F.count_distinct("skill_id").alias("skill_count"))
         .where(F.col("skill_count") >= MANY_SKILLS)

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from martkit.functions.columns import first_match, is_true
+from martkit.functions.columns import first_match, is_true, non_null
 from martkit.functions.dates import interval, moment
 from martkit.jobs.common import SALARY, read_change_log
 from martkit.operators.changelog import ChangeLog
+from martkit.operators.joins import union_all
 from martkit.operators.merge import missing_from
 from martkit.plans.lineage import materialise_and_measure
 from martkit.plans.skew import HotKeys, find_hot_keys
@@ -28,6 +29,12 @@ _JOB_DETAILS = ("job_title_short", SALARY, "job_work_from_home")
 _PAIR = ("candidate_id", "job_id")
 
 
+def _application_log(spark: SparkSession, data_dir: str) -> Log:
+    """Return the event log without the rows that a stream of applications would discard."""
+    events = read_table(spark, data_dir, "candidate_events")
+    return Log(events.where("event_type = 'apply'"), "received_at")
+
+
 def enrich_applications(events: DataFrame, log: ChangeLog, table: Table) -> DataStreamWriter:
     """Write each application once, with its job's details if the job was open for applications."""
     opened = F.col("job_posted_date").cast("timestamp_ntz")
@@ -50,7 +57,7 @@ def stream_application_enrichment(
 ) -> DataFrame:
     """Give each streamed application the title, salary and remote status that its job had then."""
     store = Store(spark, out_dir)
-    replay = Replay(store, [Log(read_table(spark, data_dir, "candidate_events"), "received_at")])
+    replay = Replay(store, [_application_log(spark, data_dir)])
     log = read_change_log(spark, data_dir, [*_JOB_DETAILS, "job_posted_date"])
     table = store.table("enriched_applications")
     replay.play([enrich_applications(replay.streams[0], log, table)])
@@ -92,12 +99,12 @@ def stream_application_match(
 ) -> DataFrame:
     """Join the streams of applications and postings, holding only what can still match."""
     store = Store(spark, out_dir)
-    events = Log(read_table(spark, data_dir, "candidate_events"), "received_at")
+    events = _application_log(spark, data_dir)
     columns = ["feed_id", "job_id", "job_title_short", SALARY, "event_time", "load_timestamp"]
     feed = Log(read_table(spark, data_dir, "job_postings_feed").select(*columns), "load_timestamp")
     replay = Replay(store, [events, feed])
     clock_skew = max(events.clock_skew("event_timestamp"), feed.clock_skew("event_time"))
-    hot = find_hot_keys(events.rows.where("event_type = 'apply'"), ["job_id"])
+    hot = find_hot_keys(events.rows, ["job_id"])
     table = store.table("application_matches")
     replay.play([append_to(match_applications(*replay.streams, clock_skew, hot), table)])
     return table.read()
@@ -109,7 +116,7 @@ def track_episodes(events: DataFrame, lateness: Lateness) -> DataFrame:
     def time_of(event_type: str) -> Column:
         return F.when(F.col("event_type") == event_type, F.col("event_timestamp"))
 
-    identified = where_or_heartbeat(events, F.isnotnull("candidate_id") & F.isnotnull("job_id"))
+    identified = where_or_heartbeat(events, non_null(*_PAIR))
     return (
         lateness.punctual(identified)
         .dropDuplicatesWithinWatermark(["event_id"])
@@ -138,7 +145,7 @@ def assign_stages(episodes: DataFrame, applications: DataFrame) -> DataFrame:
     def in_between(time: str) -> Column:
         return F.expr(f"first_view < {time} AND {time} < last_interview")
 
-    unclear = F.expr("first_apply <= first_view AND last_interview <= last_apply")
+    unclear = F.expr("(first_apply <= first_view AND last_interview <= last_apply) IS TRUE")
     span = F.struct(
         F.min(F.when(unclear, F.col("first_view"))), F.max(F.when(unclear, F.col("last_interview")))
     )
@@ -147,9 +154,10 @@ def assign_stages(episodes: DataFrame, applications: DataFrame) -> DataFrame:
     key = [*_PAIR, "episode_start"]
     if start:
         nearby = applications.where(F.col("event_timestamp").between(moment(start), moment(end)))
-        proofs = episodes.where(unclear).join(nearby, list(_PAIR))
-        proven = proofs.where(in_between("event_timestamp")).selectExpr(*key, "true AS proven")
-        episodes = episodes.join(proven.distinct(), key, "left")
+        open_cases = episodes.where(unclear)
+        proofs = open_cases.join(nearby, list(_PAIR)).where(in_between("event_timestamp"))
+        proven = proofs.selectExpr(*key, "true AS proven").distinct()
+        episodes = union_all([episodes.where(~unclear), open_cases.join(proven, key, "left")])
         interviewed |= F.col("proven")
     stages = {3: interviewed, 2: F.expr("first_view < last_apply"), 1: F.isnotnull("first_view")}
     stage = first_match(stages, 0).alias("stage")

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.functions.dates import from_instant, interval, midnight, moment
 from martkit.jobs.common import SALARY, mean_salary
 from martkit.operators.joins import labelled_union, salted_join
@@ -91,7 +92,7 @@ def stream_last_hour_by_location(
 def location_sessions(feed: DataFrame) -> DataFrame:
     """Total each location's bursts. All stay in state, since a late row may bridge any two."""
     return (
-        feed.dropna(subset=["event_time", "job_location"])
+        feed.where(non_null("event_time", "job_location"))
         .groupBy("job_location", session("event_time", SESSION_GAP, split_at_gap=True))
         .agg(
             F.min("event_time").alias("session_start"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import is_true
+from martkit.functions.columns import is_true, non_null
 from martkit.functions.documents import (
     json_array,
     json_field,
@@ -40,7 +40,7 @@ def job_details_fields(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def nested_skill_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count jobs and average pay per skill, from the typed skill list and from the JSON one."""
-    paid = read_table(spark, data_dir, "job_postings_fact").dropna(subset=[SALARY])
+    paid = read_table(spark, data_dir, "job_postings_fact").where(non_null(SALARY))
     parsed = with_object(paid, "job_details", "details", "struct<skills: variant>")
     lists = {
         "required_skills": paid.select(SALARY, F.col("required_skills.skill_name").alias("names")),
@@ -49,7 +49,7 @@ def nested_skill_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         labelled_union("origin", lists)
         .withColumn("skill_name", F.explode(F.array_distinct("names")))
-        .dropna(subset=["skill_name"])
+        .where(non_null("skill_name"))
         .groupBy("origin", "skill_name")
         .agg(F.count("*").alias("job_count"), mean_salary(2).alias("avg_salary"))
     )
@@ -66,7 +66,7 @@ def company_top_benefits(spark: SparkSession, data_dir: str, *, places: int = 2)
     first_remote = F.col("position") + 1 == F.col("remote_at")
     # Both lists below come from these counts, so the JSON is parsed once.
     counts = materialise(
-        offers.dropna(subset=["company_name"])
+        offers.where(non_null("company_name"))
         .withColumn("remote_at", F.array_position("benefits", "remote"))
         .select("company_name", "remote_at", F.posexplode("benefits").alias("position", "benefit"))
         .groupBy("company_name", "benefit")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import computed_once, named
+from martkit.functions.columns import computed_once, named, non_null
 from martkit.functions.text import terms
 from martkit.operators.ranking import top_n
 from martkit.operators.search import Search, build_postings, relevance, with_document_counts
@@ -61,7 +61,7 @@ def posting_search(spark: SparkSession, data_dir: str, *, top: int = 10) -> Data
     matches = (
         materialise(words.select("job_id", *named(scores)))
         .unpivot("job_id", list(scores), "search_name", "score")
-        .dropna(subset=["score"])
+        .where(non_null("score"))
         .select("search_name", "job_id", "score")
     )
     ranked = F.col("search_name") == RANKED_SEARCH
@@ -73,14 +73,15 @@ def stemmed_relevance_search(
     spark: SparkSession,
     data_dir: str,
     *,
-    query: str = "engineering of the data pipelines",
+    query: str = "engineers testing the data models",
     top: int = 10,
+    offset: int = 0,
 ) -> DataFrame:
     """Find the postings most relevant to ``query``, matching English word forms by their stem."""
     postings = read_table(spark, data_dir, "job_postings_fact")
     scored = relevance(posting_words(postings), "job_id", "words", query)
     return (
-        top_n(scored, [F.desc("relevance"), "job_id"], top)
+        top_n(scored, [F.desc("relevance"), "job_id"], top, offset)
         .join(postings, "job_id")
         .select("place", "job_id", "job_title", "relevance", "matched_terms")
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.operators.dedup import keep_last
 from martkit.operators.joins import union_all
 from martkit.plans.skew import HotKeys, find_hot_keys
@@ -39,7 +40,7 @@ def asof_join(
         place = {"_time": F.col(time), "_is_lookup": F.lit(True), "_spread": F.xxhash64(*own)}
         return frame.withColumns(place)
 
-    changes = versions.dropna(subset=[*keys, version_time]).select(
+    changes = versions.where(non_null(*keys, version_time)).select(
         *keys,
         F.col(version_time).alias("_time"),
         F.lit(False).alias("_is_lookup"),

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import is_true
+from martkit.functions.columns import is_true, non_null
 from martkit.functions.dates import MICROSECOND, interval, month_start, months_apart, to_instant
 from martkit.operators.joins import labelled_union, lookup_join
 from martkit.operators.ordered import OrderedGroups
@@ -25,7 +25,7 @@ def sessionize(
     """
     period = F.floor(F.unix_micros(to_instant(time)) / (gap // MICROSECOND))
     pieces = (
-        events.dropna(subset=[time])
+        events.where(non_null(time))
         .groupBy(*keys, *details, period.alias("_period"))
         .agg(
             F.min(time).alias("first_time"),
@@ -112,7 +112,7 @@ def funnel_progress(
     A step counts only strictly after the one before; other events may lie between. Each step
     joins its events to a single row per key, so repeated events never multiply.
     """
-    events = events.dropna(subset=[time])
+    events = events.where(non_null(time))
     reached: dict[int, DataFrame] = {}
     for number, step in enumerate(steps, start=1):
         attempts = events.where(step).select(*keys, time)
@@ -137,7 +137,8 @@ def monthly_cohorts(events: DataFrame, entity: str, time: str, horizon: int) ->
     Returns ``cohort_month``, ``months_since_cohort`` and ``active``, with the cohort's
     ``cohort_size`` and ``back_next_day``: how many were active the day after their first.
     """
-    days = events.select(entity, F.to_date(time).alias("day")).dropna().distinct()
+    timed = events.where(non_null(entity, time))
+    days = timed.select(entity, F.to_date(time).alias("day")).distinct()
     first_day = F.min("day").over(Window.partitionBy(entity))
     months = (
         days.withColumn("first_day", first_day)

@@ -11,11 +11,11 @@ against a stack of believed rows. The stack has at most one row per calendar dat
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 from itertools import groupby, islice
-from typing import NamedTuple
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -32,13 +32,14 @@ END_OF_TIME = date(9999, 12, 31)
 
 _LAST_DAY = (END_OF_TIME - date(1970, 1, 1)).days
 _PERIODS = ("valid_from", "valid_to", "transaction_from", "transaction_to")
-_BATCH_ROWS = 10_000
+_BATCH_ROWS = 2_000
 
 # Send the replay code along with its tasks, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class _Step(NamedTuple):
+@dataclass(slots=True)
+class _Step:
     """An entry or a history row.
 
     One that ``corrects`` ends earlier beliefs at its ``valid_from``. One that ``holds`` is itself
@@ -55,6 +56,10 @@ class _Step(NamedTuple):
     transaction_to: int | None
     rest: tuple
 
+    def shortened(self, valid_to: int, now: int) -> "_Step":
+        """Return the belief, held from ``now`` on, that this row ended at ``valid_to``."""
+        return _Step(False, True, self.sliced, self.valid_from, valid_to, now, None, self.rest)
+
 
 def bitemporal_apply(log: ChangeLog, effective: str, history: DataFrame | None = None) -> DataFrame:
     """Apply the log's entries, each from its ``effective`` date on, and return every belief.
@@ -121,7 +126,7 @@ def _replay_groups(steps: DataFrame, group: Sequence[str], order: Sequence[str])
 def _replay_batches(
     batches: Iterator[pa.RecordBatch], group_width: int
 ) -> Iterator[pa.RecordBatch]:
-    fixed = len(_Step._fields) - 1
+    *fixed, _ = _Step.__slots__
     schema = None
 
     def read() -> Iterator[_Step]:
@@ -129,10 +134,11 @@ def _replay_batches(
         for batch in batches:
             schema = pa.schema(column.with_nullable(True) for column in batch.schema)
             columns = [_plain_values(column) for column in batch.columns]
-            yield from map(_Step, *columns[:fixed], zip(*columns[fixed:], strict=True))
+            yield from map(_Step, *columns[: len(fixed)], zip(*columns[len(fixed) :], strict=True))
 
+    fixed_values = attrgetter(*fixed)
     groups = groupby(read(), key=lambda step: step.rest[:group_width])
-    results = ((*row[:fixed], *row.rest) for _, steps in groups for row in _replay(steps))
+    results = (fixed_values(row) + row.rest for _, steps in groups for row in _replay(steps))
     while chunk := list(islice(results, _BATCH_ROWS)):
         yield pa.record_batch([list(column) for column in zip(*chunk, strict=True)], schema=schema)
 
@@ -152,14 +158,16 @@ def _replay(steps: Iterable[_Step]) -> Iterator[_Step]:
         if step.corrects:
             if step.sliced and start < earliest:
                 earliest = start
-                yield step._replace(holds=False)
+                yield replace(step, holds=False)
             while believed and believed[-1].valid_to > start:
                 row = believed.pop()
-                yield row._replace(transaction_to=now)
                 if row.valid_from < start:
-                    believed.append(row._replace(valid_to=start, transaction_from=now))
+                    believed.append(row.shortened(start, now))
+                row.transaction_to = now
+                yield row
         if step.holds:
-            believed.append(step._replace(corrects=False))
+            step.corrects = False
+            believed.append(step)
     yield from believed
 
 

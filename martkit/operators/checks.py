@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.errors import DataQualityError
-from martkit.functions.columns import first_match
+from martkit.functions.columns import first_match, non_null
 from martkit.functions.documents import json_object
 from martkit.operators.dedup import find_duplicates
 from martkit.operators.joins import lookup_join, union_all
@@ -48,7 +48,7 @@ class ExistsIn:
 
     def failing_rows(self, rows: DataFrame) -> DataFrame:
         known = self.parent.select(self.column)
-        orphans = rows.dropna(subset=[self.column]).join(known, self.column, "left_anti")
+        orphans = rows.where(non_null(self.column)).join(known, self.column, "left_anti")
         return orphans.select(*rows.columns)
 
     def failures(self, rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.operators.joins import labelled_union
 from martkit.plans.lineage import materialise, materialise_and_measure
 
@@ -75,7 +76,7 @@ def shortest_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     which the edges must share, tell apart several graphs that are searched at the same time.
     """
     graph = [name for name in seeds.columns if name != "node"]
-    edges = materialise(edges.dropna(subset=["source", "target"]).distinct())
+    edges = materialise(edges.where(non_null("source", "target")).distinct())
     frontier = seen = seeds.distinct().withColumn("distance", F.lit(0))
     for distance in count(1):
         new = _successors(frontier, edges, graph).join(seen, [*graph, "node"], "left_anti")
@@ -94,7 +95,7 @@ def walk_levels(edges: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:
 
     Unlike in ``shortest_distances``, a node recurs at every level at which some walk reaches it.
     """
-    edges = materialise(edges.dropna(subset=["source", "target"]).distinct())
+    edges = materialise(edges.where(non_null("source", "target")).distinct())
     levels = {1: materialise(seeds.distinct())}
     for level in range(2, depth + 1):
         levels[level] = _successors(levels[level - 1], edges, [])

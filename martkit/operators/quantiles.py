@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import named
+from martkit.functions.columns import named, non_null
 from martkit.functions.numbers import weighted_mean
 from martkit.operators.joins import lookup_join
 from martkit.operators.ordered import OrderedGroups, group_sum, running_sum
@@ -93,7 +93,7 @@ def equal_count_buckets(
     Returns the keys, ``bucket`` (from 1), ``value`` and ``ties``: how many rows with that value
     fall into that bucket. Larger buckets come first, and equal values may straddle a boundary.
     """
-    counts = count_values(rows.dropna(subset=[value]), keys, value)
+    counts = count_values(rows.where(non_null(value)), keys, value)
     size, bucket, last_rank = F.col("_size"), F.col("bucket"), F.col("_last_rank")
 
     def end_of(number: Column) -> Column:

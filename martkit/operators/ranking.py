@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import ColumnOrName
+from martkit.functions.columns import ColumnOrName, non_null
 from martkit.operators.joins import lookup_join, overall
 from martkit.operators.ordered import (
     OrderedGroups,
@@ -35,21 +35,23 @@ def top_n_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def top_n(rows: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:
-    """Keep the first ``n`` rows of all, numbered from 1 in ``place``."""
-    return top_n_per_group(rows.orderBy(*order).limit(n), [], order, n)
+def top_n(rows: DataFrame, order: Sequence[ColumnOrName], n: int, offset: int = 0) -> DataFrame:
+    """Keep ``n`` rows after skipping the first ``offset``, each with its overall ``place``."""
+    end = offset + n
+    leading = top_n_per_group(rows.orderBy(*order).limit(end), [], order, end)
+    return leading.where(F.col("place") > offset)
 
 
 def top_values_per_group(rows: DataFrame, keys: Sequence[str], value: str, n: int) -> DataFrame:
     """Keep all rows that hold one of their group's ``n`` highest values, with its ``place``."""
-    values = rows.select(*keys, value).dropna(subset=[value]).distinct()
+    values = rows.select(*keys, value).where(non_null(value)).distinct()
     highest = top_n_per_group(values, keys, [F.desc(value)], n)
     return lookup_join(rows, highest, [*keys, value], "inner")
 
 
 def nth_highest(rows: DataFrame, value: str, n: int) -> DataFrame:
     """Return one row with the ``n``-th highest distinct value, null if there are fewer."""
-    highest = rows.select(value).dropna().distinct().orderBy(F.desc(value)).limit(n)
+    highest = rows.select(value).where(non_null(value)).distinct().orderBy(F.desc(value)).limit(n)
     return highest.agg(F.when(F.count("*") == n, F.min(value)).alias(value))
 
 
@@ -59,7 +61,9 @@ def lowest_ids(rows: DataFrame, id_column: str, n: int) -> DataFrame:
     ``orderBy().limit(n)`` sends ``n`` whole rows from every task to a single one, which is too
     much for a large ``n``. This ranks the ids alone and filters by the last one that fits.
     """
-    groups = OrderedGroups.by_magnitude([], [id_column])
+    if rows.count() <= n:
+        return rows
+    groups = OrderedGroups.of(rows, [], [id_column])
     fitting = groups.scan(rows.select(id_column), place=row_number()).where(F.col("place") <= n)
     return rows.where(F.col(id_column) <= overall(fitting, F.max(id_column)))
 
@@ -71,7 +75,7 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, tiebreak:
     ``row_no``, ``rank``, ``dense_rank``, ``percent_rank``, ``cume_dist``, the neighbours
     ``previous_value`` and ``next_value``, and the group's ``group_rows`` and ``group_total``.
     """
-    rows = rows.dropna(subset=[value])
+    rows = rows.where(non_null(value))
     own, ties, tie_no = F.col(value), F.col("ties"), F.col("_tie_no")
     counts = count_values(rows, keys, value).withColumn("_reversed", F.bitwise_not(own))
     levels = OrderedGroups.by_magnitude(keys, ["_reversed"]).scan(
@@ -110,7 +114,7 @@ def peer_statistics(
     No pairs are formed. Both edges of every band are sorted in among the group's distinct
     values, and a band's content is the difference of the running sums at its edges.
     """
-    rows = rows.dropna(subset=[value])
+    rows = rows.where(non_null(value))
     own = F.col(value)
     counts = count_values(rows.where(own >= 0), keys, value)
     bands = _measure_bands(_band_points(counts, keys, value, tolerance), keys, value)

@@ -83,9 +83,12 @@ def build_postings(documents: DataFrame, id_column: str, words: str) -> DataFram
 
 
 def with_document_counts(postings: DataFrame) -> DataFrame:
-    """Add to each posting the ``document_count`` of its term."""
+    """Add to each posting the ``document_count`` of its term.
+
+    The counts are stored first. If they are small, Spark then knows not to shuffle the postings.
+    """
     counts = postings.groupBy("term").agg(F.count("*").alias("document_count"))
-    return lookup_join(postings, counts, ["term"])
+    return lookup_join(postings, materialise(counts), ["term"])
 
 
 def query_stems(spark: SparkSession, query: str) -> list[str]:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import ColumnOrName
+from martkit.functions.columns import ColumnOrName, non_null
 
 # 2**13 retained hashes: at most 64 KiB per sketch, for a standard error of about 1.1%.
 DISTINCT_SKETCH_BITS = 13
@@ -40,7 +40,7 @@ def approx_percentiles(
     fractions = [percent / 100 for percent in percents]
     estimates = F.percentile_approx(value, fractions, math.ceil(1 / rank_error))
     return (
-        rows.dropna(subset=[value])
+        rows.where(non_null(value))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("value_count"),

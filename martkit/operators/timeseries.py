@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import non_null
 from martkit.functions.numbers import exact_sum
 from martkit.operators.joins import lookup_join
 
@@ -82,7 +83,7 @@ def trailing_mean(
     ``value`` should be a decimal, which keeps the sums exact. Undated rows count nowhere.
     """
     daily = (
-        rows.dropna(subset=[day])
+        rows.where(non_null(day))
         .groupBy(*keys, day)
         .agg(F.sum(value).alias("_total"), F.count(value).alias("_values"))
     )
@@ -139,7 +140,7 @@ def islands(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     by_day = Window.partitionBy(*keys).orderBy(day)
     follows = F.datediff(day, F.lag(day).over(by_day)) == 1
     marked = (
-        rows.dropna(subset=[day])
+        rows.where(non_null(day))
         .groupBy(*keys, day)
         .agg(F.count("*").alias("_rows"))
         .withColumn("_island", F.unix_date(day) - F.row_number().over(by_day))

@@ -2,16 +2,25 @@
 
 import tempfile
 import uuid
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from martkit.session import is_local
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Look up Hadoop's path class and configuration once, since each lookup crosses to the JVM."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
     """Return the Hadoop file system of ``path`` and its path object."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    make_path, configuration = _hadoop(spark.sparkContext)
+    location = make_path(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

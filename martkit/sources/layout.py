@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,8 @@ from martkit.sources import files
 from martkit.sources.schemas import inline_rows
 from martkit.sources.tables import Table
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+TARGET_FILE_BYTES = 256 * 1024**2
+MAX_BUCKETED_SCAN_BYTES = 4 * 1024**3
 
 _FILE = "_metadata.file_path"
 _RANK_BITS = 8
@@ -46,18 +47,35 @@ class RangePartitions:
         return (F.col(self.column) >= start) & (F.col(self.column) < end)
 
 
-def write_bucketed(
-    rows: DataFrame, name: str, path: str, key: str, buckets: int, sort_by: Sequence[str]
-) -> DataFrame:
-    """Create a catalog table in ``buckets`` buckets by ``key``, and return it.
-
-    Joins and aggregates on the key then need no shuffle. A bucket is written as several files
-    with disjoint ranges of ``sort_by``, so writing is not limited to one task per bucket.
-    """
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    writer = rows.repartitionByRange(bucket, *sort_by, key).write
-    writer.bucketBy(buckets, key).sortBy(*sort_by).saveAsTable(name, "parquet", path=path)
-    return rows.sparkSession.table(name)
+@dataclass(frozen=True)
+class BucketedTable:
+    """A catalog table whose rows lie in ``buckets`` buckets by ``key``, under ``path``."""
+
+    name: str
+    path: str
+    key: str
+    buckets: int
+
+    def create(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+        """Write the table. A bucket gets several files, so many tasks can write it at once.
+
+        With ``sort_by``, those files are sorted and hold disjoint ranges.
+        """
+        writer = rows.write
+        if sort_by:
+            bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
+            writer = rows.repartitionByRange(bucket, *sort_by, self.key).write.sortBy(*sort_by)
+        writer.bucketBy(self.buckets, self.key).saveAsTable(self.name, "parquet", path=self.path)
+
+    def read(self, spark: SparkSession, max_bytes: int = MAX_BUCKETED_SCAN_BYTES) -> DataFrame:
+        """Read the table by bucket, which spares joins and aggregates on the key their shuffle.
+
+        That takes one task per bucket, and one bucket may hold much of the table. Beyond
+        ``max_bytes``, the files are therefore read like any others.
+        """
+        if files.size_in_bytes(spark, self.path) <= max_bytes:
+            return spark.table(self.name)
+        return spark.read.parquet(self.path)
 
 
 def z_ordered(rows: DataFrame, columns: Sequence[str], tiebreak: str, file_count: int) -> DataFrame:

@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martkit.errors import DataQualityError
+from martkit.errors import DataQualityError, SchemaError
 from martkit.sources import files
 from martkit.sources.schemas import inline_rows, widen_schema
 
@@ -25,6 +25,7 @@ class Manifest:
     """The data folders of one state of a table, with whatever its writer noted about it."""
 
     schema_json: Mapping[str, Any]
+    partition_by: str | None
     folders: Sequence[str]
     notes: Mapping[str, Any] = field(default_factory=dict)
 
@@ -68,7 +69,7 @@ class Table:
             return inline_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
         paths = [f"{self.root}/{folder}" for folder in manifest.folders]
-        if not any(_partition_value(folder) for folder in manifest.folders):
+        if not manifest.partition_by:
             return reader.parquet(*paths)
         partitioned = reader.option("basePath", f"{self.root}/data").parquet(*paths)
         return partitioned.select(*schema.names)
@@ -83,10 +84,11 @@ class Table:
         path = f"{self.root}/{folder}"
         writer = rows.write.options(**{"compression": "snappy", **options})
         writer.parquet(path, partitionBy=self.partition_by)
-        if not self.partition_by:
-            return Manifest(rows.schema.jsonValue(), [folder])
-        partitions = [name for name in files.list_names(self.spark, path) if "=" in name]
-        return Manifest(rows.schema.jsonValue(), [f"{folder}/{name}" for name in partitions])
+        folders = [folder]
+        if self.partition_by:
+            names = files.list_names(self.spark, path)
+            folders = [f"{folder}/{name}" for name in names if "=" in name]
+        return Manifest(rows.schema.jsonValue(), self.partition_by, folders)
 
     def publish(self, manifest: Manifest, **notes: Any) -> None:
         """Switch readers to ``manifest``. The ``notes`` become visible in the same step."""
@@ -130,9 +132,11 @@ class Table:
         if not self.exists():
             return staged
         current = self.manifest()
+        if current.partition_by != self.partition_by:
+            raise SchemaError(f"{self.root} is partitioned by {current.partition_by}")
         kept = [folder for folder in current.folders if _partition_value(folder) not in replaced]
         schema = widen_schema(current.schema, staged.schema)
-        return Manifest(schema.jsonValue(), [*kept, *staged.folders])
+        return Manifest(schema.jsonValue(), self.partition_by, [*kept, *staged.folders])
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:08d}.json"

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from martkit.session import session_settings
+from martkit.session import is_local, session_settings
 
 STREAM_SETTINGS = {
     # Merge sessions before the shuffle, so that a hot key sends sessions rather than rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# The default state store keeps all state on the executors' heaps; RocksDB spills it to disk.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Queries take their settings from the shared session, so they are started one group at a time.
 _starting = threading.Lock()
 
@@ -44,7 +48,10 @@ def start(
     settings: Mapping[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Start one query per writer. A query keeps the settings that it was started under."""
-    with _starting, session_settings(spark, {**STREAM_SETTINGS, **(settings or {})}):
+    defaults = dict(STREAM_SETTINGS)
+    if not is_local(spark):
+        defaults[_STATE_STORE] = spark.conf.get(_STATE_STORE, _ROCKSDB)
+    with _starting, session_settings(spark, {**defaults, **(settings or {})}):
         return [writer.start() for writer in writers]
 
 

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +78,15 @@ def test_a_rule_that_loses_salaries_is_not_rolled_out(spark, awkward_dir, store)
         safe_changes.roll_out(store, postings, F.nullifzero(SALARY), F.lit(True))
     assert store.table("salary_canary").exists()
     assert not store.table("uplifted_postings").exists()
+
+
+def test_a_restore_keeps_the_newer_state_readable(spark, tmp_path, store):
+    entries = [
+        {"job_id": 1, "change_id": day, "changed_at": datetime(2024, 3, day), SALARY: day}
+        for day in (9, 10)
+    ]
+    data_dir = write_warehouse(tmp_path / "data", job_change_log=entries)
+    incremental.time_travel_restore(spark, data_dir, store.root)
+    table = store.table("restored_postings")
+    assert table.read().first()[SALARY] == 9
+    assert table.read(table.manifest(1)).first()[SALARY] == 10

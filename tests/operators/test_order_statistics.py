@@ -64,10 +64,15 @@ def test_nth_highest_is_one_null_row_when_there_are_too_few_values(rows):
     assert_same_rows(ranking.nth_highest(rows.where("key = 'tied'"), "value", 3), [(100,)])
 
 
-def test_lowest_ids_keeps_exactly_the_first(rows):
+def test_lowest_ids_keeps_exactly_the_first(rows, any_skew):
     assert_same_rows(ranking.lowest_ids(rows, "id", 17), rows.where("id < 17"))
 
 
+def test_a_later_page_of_a_top_list_keeps_the_overall_places(rows):
+    page = ranking.top_n(rows, ["id"], 2, offset=5)
+    assert_same_rows(page.select("place", "id"), [(6, 5), (7, 6)])
+
+
 def test_top_lists_are_cut_before_the_shuffle(rows):
     plan = plan_of(ranking.top_n_per_group(rows, ["key"], ["id"], 2))
     assert "row_number(), 2, Partial" in plan

@@ -2,7 +2,7 @@ import pytest
 
 from martkit.errors import DataQualityError
 from martkit.sources import layout
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -43,3 +43,12 @@ def test_clustering_lets_every_column_skip_files(spark, store):
     statistics = layout.file_statistics(stored, ["a", "b", "c"])
     for column, value in {"a": 3, "b": "d", "c": 8.0}.items():
         assert 0 < statistics.where(layout.may_hold({column: (value, value)})).count() <= 20
+
+
+def test_a_large_bucketed_table_is_not_read_in_one_task_per_bucket(spark, store):
+    table = layout.BucketedTable("two_buckets", store.path("buckets"), "id", 2)
+    table.create(spark.range(0, 100, 1, 4))
+    by_bucket, by_file = table.read(spark), table.read(spark, max_bytes=1)
+    assert "Exchange" not in plan_of(by_bucket.distinct())
+    assert "Exchange" in plan_of(by_file.distinct())
+    assert_same_rows(by_file, by_bucket)

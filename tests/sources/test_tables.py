@@ -50,6 +50,8 @@ def test_replacing_partitions_empties_them_and_leaves_the_others(spark, store):
     assert set(table.read().inputFiles()) < before
     with pytest.raises(DataQualityError, match="outside"):
         table.replace_partitions(rows, [MONDAY])
+    with pytest.raises(SchemaError, match="partitioned by day"):
+        store.table("days").append(rows)
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):

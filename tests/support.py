@@ -1,10 +1,8 @@
 """Helpers shared by the tests."""
 
-import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -86,10 +84,9 @@ def evaluate(spark: SparkSession, expression: Column, values: Sequence, data_typ
 
 
 def plan_of(rows: DataFrame) -> str:
-    """Return the physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """Return the physical plan as text; ``explain`` can only print it."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def data_files(folder: str | Path) -> list[Path]:
