@@ -33,6 +33,7 @@ _OPTION_TYPES: dict[Any, dict[str, Any]] = {
     bytes: {"type": _file_bytes, "metavar": "FILE"},
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
+    Sequence[datetime]: {"type": datetime.fromisoformat, "metavar": "TIME", "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
 }
 

@@ -1,5 +1,6 @@
 """Job dimensions that remember earlier values."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -29,7 +30,11 @@ def scd2_job_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def scd2_snapshot_apply(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    snapshot_times: Sequence[datetime] = SNAPSHOT_TIMES,
 ) -> DataFrame:
     """Maintain a type 2 dimension from monthly snapshots of the feed, once per strategy.
 
@@ -41,7 +46,7 @@ def scd2_snapshot_apply(
     fact = read_table(spark, data_dir, "job_postings_fact").select("job_id", *columns)
     snapshots = [
         latest_per_job(feed.where(F.col("load_timestamp") < moment(taken_at)), columns)
-        for taken_at in SNAPSHOT_TIMES
+        for taken_at in snapshot_times
     ]
 
     def maintain(strategy: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Append only what arrived since the last run."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,9 +16,7 @@ from martkit.sources.warehouse import read_table
 INITIAL_MARK = datetime(2024, 1, 1)
 STATE_SCHEMA = "run_no int, mark_after timestamp_ntz"
 
-# When each run took place; None is now. Run 2 stops between its two steps and is started again.
-RUN_TIMES = (datetime(2024, 2, 1), datetime(2024, 3, 1), datetime(2024, 3, 1), None)
-INTERRUPTED_RUN = 2
+RUN_TIMES = (datetime(2024, 2, 1), datetime(2024, 3, 1), datetime(2024, 3, 1), datetime.max)
 
 
 @dataclass(frozen=True)
@@ -36,27 +35,30 @@ class MarkedLoad:
         saved = self.state.notes().get("mark")
         return datetime.fromisoformat(saved) if saved else INITIAL_MARK
 
-    def append_rows(self, feed: DataFrame, run_no: int) -> None:
+    def run_no(self) -> int:
+        """Return the number of the run that is due, which a stopped run still is."""
+        return self.state.version() + 1
+
+    def append_rows(self, feed: DataFrame) -> None:
         """Append the rows above the mark that the target lacks."""
         above_mark = F.col("load_timestamp") > moment(self.mark())
-        rows = feed.where(above_mark).withColumn("run_no", F.lit(run_no))
+        rows = feed.where(above_mark).withColumn("run_no", F.lit(self.run_no()))
         if self.target.exists():
             rows = missing_from(rows, self.target.read().where(above_mark), ["feed_id"])
         self.target.append(rows)
 
-    def save_mark(self, run_no: int) -> None:
-        """Raise the mark to the last arrival in the target; an empty run keeps it."""
+    def save_mark(self) -> None:
+        """End the run by raising the mark to the target's last arrival; an empty run keeps it."""
         mark = self.mark()
         loaded = self.target.read().where(F.col("load_timestamp") > moment(mark))
         mark = loaded.agg(F.max("load_timestamp")).first()[0] or mark
-        run = inline_rows(self.state.spark, [(run_no, mark)], STATE_SCHEMA)
-        self.state.append(run, mark=mark.isoformat(), run_no=run_no)
+        run = inline_rows(self.state.spark, [(self.run_no(), mark)], STATE_SCHEMA)
+        self.state.append(run, mark=mark.isoformat())
 
-    def run(self, feed: DataFrame, run_no: int) -> None:
-        """Load what is new and then save the mark, unless this run has already finished."""
-        if run_no > self.state.notes().get("run_no", 0):
-            self.append_rows(feed, run_no)
-            self.save_mark(run_no)
+    def run(self, feed: DataFrame) -> None:
+        """Load what is new, and only then save the mark."""
+        self.append_rows(feed)
+        self.save_mark()
 
     def history(self) -> DataFrame:
         """Return, per run, the rows that it loaded and the size of the target afterwards."""
@@ -85,15 +87,24 @@ class MarkedLoad:
 
 
 def high_water_mark_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_times: Sequence[datetime] = RUN_TIMES,
+    interrupted_run: int = 2,
 ) -> DataFrame:
-    """Load the feed in the runs of ``RUN_TIMES``, one of them interrupted, and report each run."""
+    """Append the feed in one run per ``run_times``, each seeing what arrived before it.
+
+    As a recovery drill, ``interrupted_run`` stops before it saves its mark and is started again.
+    Returns the history of all runs.
+    """
     store = Store(spark, out_dir)
     load = MarkedLoad(store.table("feed_history"), store.table("feed_history_marks"))
     feed = read_table(spark, data_dir, "job_postings_feed")
-    for run_no, now in enumerate(RUN_TIMES, start=1):
-        arrived = feed.where(F.col("load_timestamp") < moment(now)) if now else feed
-        if run_no == INTERRUPTED_RUN:
-            load.append_rows(arrived, run_no)
-        load.run(arrived, run_no)
+    for now in run_times:
+        arrived = feed.where(F.col("load_timestamp") < moment(now))
+        if load.run_no() == interrupted_run:
+            load.append_rows(arrived)
+        load.run(arrived)
     return load.history()

@@ -1,5 +1,6 @@
 """An outbox: events are stored with the rows that cause them, and published from there."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -73,11 +74,17 @@ class Outbox:
         return self.records.read().where(F.col(self.records.partition_by) == kind)
 
 
-def outbox_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Record an event per inserted posting, poll at ``POLL_TIMES`` and return the outbox."""
+def outbox_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    poll_times: Sequence[datetime] = POLL_TIMES,
+) -> DataFrame:
+    """Record an event per inserted posting, poll at ``poll_times`` and return the outbox."""
     store = Store(spark, out_dir)
     outbox = Outbox(store.table("postings_and_outbox", "kind"), store.table("delivered_events"))
     outbox.record(read_table(spark, data_dir, "job_change_log").where("operation_type = 'INSERT'"))
-    for now in POLL_TIMES:
+    for now in poll_times:
         outbox.poll(now)
     return outbox.events()

@@ -57,7 +57,7 @@ def stream_application_enrichment(
 ) -> DataFrame:
     """Give each streamed application the title, salary and remote status that its job had then."""
     store = Store(spark, out_dir)
-    replay = Replay(store, [_application_log(spark, data_dir)])
+    replay = Replay(store, "application_enrichment", [_application_log(spark, data_dir)])
     log = read_change_log(spark, data_dir, [*_JOB_DETAILS, "job_posted_date"])
     table = store.table("enriched_applications")
     replay.play([enrich_applications(replay.streams[0], log, table)])
@@ -102,7 +102,7 @@ def stream_application_match(
     events = _application_log(spark, data_dir)
     columns = ["feed_id", "job_id", "job_title_short", SALARY, "event_time", "load_timestamp"]
     feed = Log(read_table(spark, data_dir, "job_postings_feed").select(*columns), "load_timestamp")
-    replay = Replay(store, [events, feed])
+    replay = Replay(store, "application_match", [events, feed])
     clock_skew = max(events.clock_skew("event_timestamp"), feed.clock_skew("event_time"))
     hot = find_hot_keys(events.rows, ["job_id"])
     table = store.table("application_matches")
@@ -172,7 +172,8 @@ def stream_funnel_state(
     log = Log(read_table(spark, data_dir, "candidate_events"), "received_at")
     time = "event_timestamp"
     lateness = Lateness(time, log.arrival, EPISODE_GRACE, log.clock_skew(time))
-    replay = Replay(store, [log.with_heartbeat(time, lateness.watermark_delay + 2 * EPISODE_GAP)])
+    ended = log.with_heartbeat(time, lateness.watermark_delay + 2 * EPISODE_GAP)
+    replay = Replay(store, "funnel_state", [ended])
     applications = log.rows.where("event_type = 'apply'").where(~lateness.is_late())
     episodes = track_episodes(replay.streams[0], lateness)
     table = store.table("funnel_episodes")

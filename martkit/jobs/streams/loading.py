@@ -59,7 +59,7 @@ def stream_exactly_once_load(
     """
     store = Store(spark, out_dir)
     feed = read_table(spark, data_dir, "job_postings_feed").select(*POSTING, "feed_id")
-    replay = Replay(store, [Log(feed, "feed_id")], min_segments=3)
+    replay = Replay(store, "exactly_once_load", [Log(feed, "feed_id")], min_segments=3)
     fact, control = store.table("streamed_postings"), store.table("ingest_control")
     writer = first_arrivals(replay.streams[0], fact)
     for segment in range(replay.segments):
@@ -126,7 +126,7 @@ def stream_versioned_decode(
     """Decode JSON messages of old and new producers into one shape; return each one's outcome."""
     store = Store(spark, out_dir)
     messages = read_payloads(spark, data_dir, "json").select("raw_id", "raw_payload")
-    replay = Replay(store, [Log(messages, "raw_id")])
+    replay = Replay(store, "versioned_decode", [Log(messages, "raw_id")])
     typed, dead_letters = store.table("decoded_messages"), store.table("dead_letters")
     replay.play([route_messages(replay.streams[0], typed, dead_letters)])
     return union_all([typed.read(), dead_letters.read().drop("raw_payload")])

@@ -49,7 +49,7 @@ def stream_title_salary_windows(
 ) -> DataFrame:
     """Stream each title's mean salary by hour, and by seven-day windows that advance daily."""
     store = Store(spark, out_dir)
-    replay = Replay(store, [_feed_log(spark, data_dir, "job_title_short")])
+    replay = Replay(store, "title_salary_windows", [_feed_log(spark, data_dir, "job_title_short")])
     tables = {kind: store.table(f"title_salary_by_{kind}") for kind in TITLE_WINDOWS}
     keys = ["window_start", "job_title_short"]
     replay.play(
@@ -83,7 +83,8 @@ def stream_last_hour_by_location(
     store = Store(spark, out_dir)
     log = _feed_log(spark, data_dir, "job_work_from_home", "job_location")
     lateness = _lateness(log, timedelta(minutes=15))
-    replay = Replay(store, [log.with_heartbeat("event_time", lateness.watermark_delay + 2 * HOUR)])
+    ended = log.with_heartbeat("event_time", lateness.watermark_delay + 2 * HOUR)
+    replay = Replay(store, "last_hour_by_location", [ended])
     table = store.table("last_hour_by_location")
     replay.play([append_to(last_hour_by_location(replay.streams[0], lateness), table)])
     return table.read()
@@ -109,7 +110,7 @@ def stream_location_sessions(
 ) -> DataFrame:
     """Group each location's streamed postings into bursts that close after six idle hours."""
     store = Store(spark, out_dir)
-    replay = Replay(store, [_feed_log(spark, data_dir, "job_location")])
+    replay = Replay(store, "location_sessions", [_feed_log(spark, data_dir, "job_location")])
     table = store.table("location_sessions")
     replay.play([replace_in(location_sessions(replay.streams[0]), table)])
     return table.read()
@@ -137,7 +138,7 @@ def stream_daily_budget(
     store = Store(spark, out_dir)
     log = _feed_log(spark, data_dir, "feed_id", "job_id", "job_location")
     lateness = _lateness(log, 3 * HOUR)
-    replay = Replay(store, [log])
+    replay = Replay(store, "daily_budget", [log])
     feed, keys = replay.streams[0], ["window_day", "job_location"]
     totals, corrections = store.table("daily_budget"), store.table("daily_budget_corrections")
     replay.play(
@@ -176,7 +177,7 @@ def stream_industry_totals(
     """Keep running totals by industry and title for a dashboard, despite a dominant employer."""
     store = Store(spark, out_dir)
     log = _feed_log(spark, data_dir, "feed_id", "company_id", "job_title_short")
-    replay = Replay(store, [log])
+    replay = Replay(store, "industry_totals", [log])
     companies = read_table(spark, data_dir, "company_dim")
     totals = industry_totals(replay.streams[0], companies, find_hot_keys(log.rows, ["company_id"]))
     dashboard = store.table("industry_dashboard")
@@ -209,7 +210,7 @@ def speed_batch_serving(
     """Serve past days from a nightly summary and the current day from stream windows."""
     store = Store(spark, out_dir)
     log = _feed_log(spark, data_dir)
-    replay = Replay(store, [log])
+    replay = Replay(store, "speed_batch_serving", [log])
     speed = store.table("salary_speed_layer")
     replay.play([upsert_into(speed_layer(replay.streams[0], as_of), speed, ["period_start"])])
     nightly = store.table("salary_batch_layer").overwrite(batch_layer(log.rows, as_of))

@@ -65,7 +65,7 @@ def find_hot_keys(
         .withColumn("hits", F.count("*").over(of_key))
         .withColumn("place", F.row_number().over(of_key.orderBy("point")))
         .where((F.col("hits") >= hits) & (F.col("place") % step == 0))
-        .select("point.key_hash", F.to_json("point").alias("point"))
+        .select("point.key_hash", cut_text(F.col("point")).alias("point"))
         .collect()
     )
     if not cuts:
@@ -84,6 +84,12 @@ def _hot_key_rows(rows: DataFrame, total: int) -> int:
     return max(int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(default))), total // MAX_HOT_KEYS, 1)
 
 
+def cut_text(point: Column) -> Column:
+    """Write a struct the way that ``range_number`` takes its cuts, times to the microsecond."""
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    return F.to_json(point, {"timestampNTZFormat": exact, "timestampFormat": f"{exact}XXX"})
+
+
 def range_number(point: Column, cuts: Sequence[str], point_type: StructType) -> Column:
     """Count the ``cuts`` at or below the struct ``point``, by binary search.
 

@@ -14,7 +14,7 @@ from martkit.errors import DataQualityError
 from martkit.functions.columns import all_of, first_match
 from martkit.operators.joins import lookup_join
 from martkit.operators.profiling import row_checksum
-from martkit.plans.skew import range_number
+from martkit.plans.skew import cut_text, range_number
 from martkit.sources import files
 from martkit.sources.schemas import inline_rows
 from martkit.sources.tables import Table
@@ -107,7 +107,7 @@ def _quantile_ranks(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column
     points = rows.select(*(F.struct(name).alias(name) for name in columns))
     sample = points.sample(min(1.0, levels * _SAMPLES_PER_RANK / max(rows.count(), 1)), seed=0)
     ordered = [F.sort_array(F.collect_list(name)) for name in columns]
-    lists = sample.agg(*(F.transform(values, lambda v: F.to_json(v)) for values in ordered)).first()
+    lists = sample.agg(*(F.transform(values, cut_text) for values in ordered)).first()
     ranks = {}
     for name, values in zip(columns, lists, strict=True):
         cuts = [values[len(values) * level // levels] for level in range(1, levels) if values]

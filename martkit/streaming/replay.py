@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampNTZType
 
+from martkit.errors import LoadError
 from martkit.functions.dates import interval, to_instant
 from martkit.operators.joins import union_all
 from martkit.plans.skew import range_number
@@ -69,17 +70,22 @@ class Log:
 class Replay:
     """Streams over ``logs`` that advance together, in at least ``min_segments`` steps.
 
-    Its files lie in ``store``. A replay that was interrupted continues where it stopped.
+    Its files lie in ``store`` under ``name``. A replay that was interrupted continues where it
+    stopped, provided that the logs have not grown since.
     """
 
-    def __init__(self, store: Store, logs: Sequence[Log], min_segments: int = 2) -> None:
+    def __init__(self, store: Store, name: str, logs: Sequence[Log], min_segments: int = 2) -> None:
         self._spark = store.spark
-        self._tables = [store.table(f"replay/log_{n}", _SEGMENT) for n in range(len(logs))]
+        self._tables = [store.table(f"replays/{name}/{n}", _SEGMENT) for n in range(len(logs))]
+        positions = union_all([log.rows.select(log.position().alias("at")) for log in logs])
+        total = positions.count()
         if not self._tables[-1].exists():
-            self._cut(logs, min_segments)
+            self._cut(logs, positions, total, min_segments)
         notes = self._tables[-1].notes()
+        if notes["rows"] != total:
+            raise LoadError(f"the log has changed since replay {name!r} began; use a new folder")
         self.segments: int = notes["segments"]
-        self.segment_rows: int = notes["segment_rows"]
+        self.segment_rows = math.ceil(total / self.segments)
         self.streams = [
             self._open(table, log) for table, log in zip(self._tables, logs, strict=True)
         ]
@@ -106,20 +112,18 @@ class Replay:
         waiting = [self._waiting(table) for table in self._tables]
         return sum(self._spark.read.parquet(*folders).count() for folders in waiting if folders)
 
-    def _cut(self, logs: Sequence[Log], min_segments: int) -> None:
-        """Write the logs by segment, all cut at the same quantiles of arrival."""
-        positions = union_all([log.rows.select(log.position().alias("at")) for log in logs])
-        total = positions.count()
+    def _cut(self, logs: Sequence[Log], positions: DataFrame, total: int, fewest: int) -> None:
+        """Write the logs by segment, all cut at the same quantiles of their ``positions``."""
         default = SEGMENT_ROWS_PER_PARTITION * shuffle_partitions(self._spark)
         most = int(self._spark.conf.get(SEGMENT_ROWS_SETTING, str(default)))
-        segments = max(min_segments, math.ceil(total / most))
+        segments = max(fewest, math.ceil(total / most))
         fractions = [number / segments for number in range(1, segments)]
         ends = positions.approxQuantile("at", fractions, 0.01 / segments)
         cuts = [json.dumps({"at": math.nextafter(end, math.inf)}) for end in ends]
         for table, log in zip(self._tables, logs, strict=True):
             number = range_number(F.struct(log.position().alias("at")), cuts, positions.schema)
             staged = table.stage(log.rows.withColumn(_SEGMENT, number))
-            table.publish(staged, segments=segments, segment_rows=math.ceil(total / segments))
+            table.publish(staged, segments=segments, rows=total)
 
     def _open(self, table: Table, log: Log) -> DataFrame:
         inbox = f"{table.root}/inbox"

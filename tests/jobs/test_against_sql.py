@@ -1,5 +1,6 @@
 """Every job that has equivalent SQL must return what DuckDB computes from it."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -35,12 +36,16 @@ def outcomes(request, spark, warehouse, awkward_dir, tmp_path_factory):
         "awkward": awkward_dir,
         "empty": write_warehouse(tmp_path_factory.mktemp("empty")),
     }[warehouse]
+    # On the sample, all jobs share one output folder, in which they must not disturb each other.
+    out_dir = str(tmp_path_factory.mktemp("marts")) if warehouse == "sample" else None
 
     def check(name: str) -> None:
-        result = JOBS[name](spark, data_dir)
+        job = JOBS[name]
+        writes = "out_dir" in inspect.signature(job).parameters
+        result = job(spark, data_dir, out_dir) if writes else job(spark, data_dir)
         plan = plan_of(result)
         assert not [step for step in FORBIDDEN_STEPS if step in plan]
-        assert_matches_sql(result, equivalent_sql(JOBS[name]), data_dir)
+        assert_matches_sql(result, equivalent_sql(job), data_dir)
 
     tests = [item for item in request.session.items if item.module is request.module]
     cases = [test.callspec.params for test in tests]

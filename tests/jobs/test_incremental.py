@@ -14,7 +14,6 @@ from tests.support import assert_same_rows, write_warehouse
 @pytest.mark.parametrize(
     "job",
     [
-        incremental.high_water_mark_load,
         incremental.daily_summary_refresh,
         incremental.log_replay_correction,
         incremental.deterministic_upsert,
@@ -25,6 +24,17 @@ def test_a_second_run_changes_no_stored_value(spark, awkward_dir, store, job):
     assert_same_rows(job(spark, awkward_dir, store.root).drop("merge_action"), first)
 
 
+def test_further_runs_load_no_row_twice_and_never_lower_the_mark(spark, awkward_dir, store):
+    incremental.high_water_mark_load(spark, awkward_dir, store.root)
+    again = [datetime(2024, 2, 1), datetime.max]
+    runs = incremental.high_water_mark_load(spark, awkward_dir, store.root, run_times=again)
+    *_, fourth, fifth, sixth = sorted(runs.collect())
+    assert fifth[1:] == sixth[1:] == (0, *fourth[2:])
+    feed = read_table(spark, awkward_dir, "job_postings_feed")
+    loaded = store.table("feed_history").read().drop("run_no")
+    assert_same_rows(loaded, feed.where("load_timestamp > DATE '2024-01-01'"))
+
+
 def test_a_lookback_run_is_repeatable_and_a_full_refresh_catches_up(spark, awkward_dir, store):
     def run_on(day: date, **options):
         return incremental.lookback_merge(

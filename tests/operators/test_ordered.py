@@ -63,6 +63,13 @@ def test_a_key_with_a_third_of_all_rows_is_cut_into_small_slices(spark):
     assert max(row["count"] for row in slices) < 30_000
 
 
+def test_rows_of_one_microsecond_are_sliced_by_the_next_order_column(spark):
+    time = "TIMESTAMP_NTZ '2024-01-01 00:00:00.000001' AS time"
+    rows = spark.range(200_000).selectExpr("1 AS key", time, "id")
+    hot = find_hot_keys(rows, ["key"], ["time", "id"])
+    assert rows.groupBy(hot.slice_number).count().agg(F.max("count")).first()[0] < 30_000
+
+
 def test_even_keys_are_not_hot(spark):
     assert find_hot_keys(spark.range(200_000).selectExpr("id % 100 AS key"), ["key"]) is None
 

@@ -3,6 +3,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from martkit.errors import LoadError
 from martkit.sources.schemas import inline_rows
 from martkit.streaming import event_time, offsets, sinks, sources
 from martkit.streaming.replay import Log, Replay
@@ -40,17 +41,24 @@ def test_a_replay_resumes_after_a_stop_between_writing_and_saving_progress(store
         if batch_id == 1:
             raise OSError("stopped before the checkpoint")
 
-    first = Replay(store, [hourly_log], min_segments=3)
+    first = Replay(store, "test", [hourly_log], min_segments=3)
     with pytest.raises(StreamingQueryException):
         first.play([sinks.to_table(first.streams[0], table, write_then_fail, "append")])
     assert 0 < first.backlog() < 24
-    second = Replay(store, [hourly_log])
+    second = Replay(store, "test", [hourly_log])
     second.play([sinks.append_to(second.streams[0], table)])
     assert_same_rows(table.read(), hourly_log.rows)
 
 
+def test_a_replay_refuses_to_resume_over_a_log_that_has_grown(store, hourly_log):
+    Replay(store, "test", [Log(hourly_log.rows.where("id < 10"), "arrived")])
+    with pytest.raises(LoadError, match="has changed"):
+        Replay(store, "test", [hourly_log])
+
+
 def test_finished_windows_are_written_once_and_leave_the_state(spark, store, hourly_log):
-    replay, table = Replay(store, [hourly_log.with_heartbeat("sent", 3 * HOUR)]), store.table("out")
+    replay = Replay(store, "test", [hourly_log.with_heartbeat("sent", 3 * HOUR)])
+    table = store.table("windows")
     windows = LATENESS.punctual(replay.streams[0]).groupBy(event_time.time_window("clock", HOUR))
     replay.play([sinks.append_to(windows.count().select("count"), table)])
     assert_same_rows(table.read(), [(1,)] * 48)
@@ -58,7 +66,7 @@ def test_finished_windows_are_written_once_and_leave_the_state(spark, store, hou
 
 
 def test_an_interval_join_releases_rows_that_cannot_match(spark, store, hourly_log):
-    replay, table = Replay(store, [hourly_log, hourly_log]), store.table("matches")
+    replay, table = Replay(store, "test", [hourly_log, hourly_log]), store.table("matches")
     matches = event_time.interval_join(
         LATENESS.punctual(replay.streams[0], "seen").select("id", "key", "seen"),
         LATENESS.punctual(replay.streams[1], "fired").selectExpr("id AS cause", "key", "fired"),
