@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from martkit.errors import LoadError
 from martkit.jobs import Job, all_jobs
 from martkit.jobs.incremental.daily import ENVIRONMENTS, load_days
+from martkit.jobs.modelling.facts import register_bandings
 from martkit.session import build_session
 from martkit.sources.tables import Store
+from martkit.sources.warehouse import register_tables
 
 logger = logging.getLogger(__name__)
 
@@ -76,8 +78,20 @@ def _add_load_options(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=_load_days)
 
 
+def _sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL query over the input tables, with the shared salary bandings available."""
+    register_tables(spark, data_dir)
+    register_bandings(spark)
+    return spark.sql(statement)
+
+
+def _add_sql_options(command: argparse.ArgumentParser) -> None:
+    _add_job_options(command, _sql)
+    command.add_argument("statement")
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """Return a parser with one command per job, and ``load_days``."""
+    """Return a parser with one command per job, plus ``sql`` and ``load_days``."""
     parser = argparse.ArgumentParser(prog="martkit", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
@@ -89,6 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="new folder for the result, as Parquet")
         return command
 
+    _add_sql_options(add_command("sql", _sql))
     _add_load_options(add_command("load_days", _load_days))
     for name, job in all_jobs().items():
         _add_job_options(add_command(name, job), job)

@@ -43,8 +43,11 @@ def non_null(*columns: ColumnOrName) -> Column:
 
 def first_match(cases: Mapping[Any, Column], default: Any = None) -> Column:
     """Return the label of the first condition that is true, else ``default``."""
-    labels = [F.when(condition, label) for label, condition in cases.items()]
-    return F.coalesce(*labels, F.lit(default))
+    (label, condition), *others = cases.items()
+    chain = F.when(condition, label)
+    for label, condition in others:
+        chain = chain.when(condition, label)
+    return chain.otherwise(default)
 
 
 def computed_once(value: Column) -> Column:

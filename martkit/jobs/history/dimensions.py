@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +45,13 @@ def scd2_snapshot_apply(
     columns = [*_TRACKED, "load_timestamp"]
     feed = read_table(spark, data_dir, "job_postings_feed")
     fact = read_table(spark, data_dir, "job_postings_fact").select("job_id", *columns)
-    snapshots = [
-        latest_per_job(feed.where(F.col("load_timestamp") < moment(taken_at)), columns)
-        for taken_at in snapshot_times
+    # A row that the snapshot before already held cannot change the dimension again.
+    loaded = F.col("load_timestamp")
+    arrivals = [
+        feed.where((loaded >= moment(before)) & (loaded < moment(taken_at)))
+        for before, taken_at in pairwise([datetime.min, *sorted(snapshot_times)])
     ]
+    snapshots = [latest_per_job(rows, columns) for rows in arrivals]
 
     def maintain(strategy: str) -> DataFrame:
         table = store.table(f"job_snapshots_by_{strategy}")

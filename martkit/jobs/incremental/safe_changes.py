@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.errors import DataQualityError
@@ -15,9 +15,10 @@ from martkit.functions.numbers import Banding, rounded_ratio
 from martkit.jobs.common import POSTING, SALARY, mean_salary, posted_within
 from martkit.operators.checks import not_null, publish_checked
 from martkit.operators.dedup import keep_first
-from martkit.operators.joins import labelled_union
-from martkit.operators.merge import delete_where, insert_ignore, update_where
-from martkit.sources.tables import Manifest, Store, Table
+from martkit.operators.joins import labelled_union, union_all
+from martkit.operators.merge import delete_where, missing_from, update_where
+from martkit.plans.lineage import materialise
+from martkit.sources.tables import Store, Table
 from martkit.sources.warehouse import AS_OF, read_table
 
 logger = logging.getLogger(__name__)
@@ -31,30 +32,29 @@ SALARY_RANGES = Banding([60_000, 120_001], ["LOW", "MID", "HIGH"], null_label="U
 SALARY_UPLIFT = Decimal("1.05")
 
 
-def _stage_and_count(table: Table, rows: DataFrame) -> tuple[Manifest, dict[str, int]]:
-    counts = Observation()
-    zeros = F.count_if(F.col(SALARY) == 0).alias("zeros")
-    return table.stage(rows.observe(counts, F.count("*").alias("rows"), zeros)), counts.get
+def _audit(rows: DataFrame) -> Row:
+    zeros = F.count_if(F.col(SALARY) == 0)
+    return rows.agg(F.count("*").alias("rows"), zeros.alias("zeros")).first()
 
 
 def apply_batches(table: Table, initial: DataFrame, batches: Mapping[str, Change]) -> DataFrame:
     """Try the named batches in order, undoing those that zero too many salaries.
 
-    Each attempt is staged where readers do not look, and the last good one serves as savepoint.
-    The table is published once, with a note of every batch's outcome.
+    A savepoint is just the DataFrame before a batch, and a check reads only the columns that it
+    needs. The table is written once, at the end, with a note of every batch's outcome.
     """
-    savepoint, before = _stage_and_count(table, table.read_or(initial))
-    outcomes = {}
+    savepoint = table.read_or(initial)
+    before, outcomes = _audit(savepoint), {}
     for name, change in batches.items():
-        attempt, after = _stage_and_count(table, change(table.read(savepoint)))
-        if after["zeros"] - before["zeros"] > MAX_NEW_ZERO_SHARE * before["rows"]:
+        attempt = change(savepoint)
+        after = _audit(attempt)
+        if after.zeros - before.zeros > MAX_NEW_ZERO_SHARE * before.rows:
             outcomes[name] = "undone"
         else:
             outcomes[name] = "kept"
             savepoint, before = attempt, after
         logger.info("batch %r: %s", name, outcomes[name])
-    table.publish(savepoint, batches=outcomes)
-    return table.read(savepoint)
+    return table.overwrite(savepoint, batches=outcomes)
 
 
 def validated_change_batches(
@@ -62,12 +62,17 @@ def validated_change_batches(
 ) -> DataFrame:
     """Apply four maintenance batches to a copy of the fact table, keeping those that pass."""
     feed = read_table(spark, data_dir, "job_postings_feed")
-    new_jobs = keep_first(feed, ["job_id"], ["feed_id"], ["job_title_short", SALARY])
+
+    def insert_new_jobs(rows: DataFrame) -> DataFrame:
+        firsts = keep_first(feed, ["job_id"], ["feed_id"], ["job_title_short", SALARY])
+        # Stored, so that the checks of later batches do not repeat the join.
+        return union_all([rows, materialise(missing_from(firsts, rows, ["job_id"]))])
+
     engineers = F.col("job_title_short") == "Data Engineer"
     negative = F.col(SALARY) < 0
     old = F.col("job_posted_date") < date(2024, 1, 1)
     batches: dict[str, Change] = {
-        "insert new jobs": lambda rows: insert_ignore(rows, new_jobs, ["job_id"]),
+        "insert new jobs": insert_new_jobs,
         "reset engineer salaries": lambda rows: update_where(rows, engineers, {SALARY: F.lit(0)}),
         "blank negative salaries": lambda rows: update_where(rows, negative, {SALARY: F.lit(None)}),
         "delete old postings": lambda rows: delete_where(rows, old),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martkit.jobs.common import SALARY, mean_salary
 from martkit.operators.graph import co_occurrence
-from martkit.operators.joins import has_all, lookup_join
+from martkit.operators.joins import has_all
 from martkit.sources.warehouse import read_table
 
 
@@ -37,11 +37,8 @@ def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the jobs that ask for each two skills, beside those that ask for either."""
     links = read_table(spark, data_dir, "skills_job_dim")
-    pairs = co_occurrence(links, "job_id", "skill_id").toDF("skill_a", "skill_b", "shared_jobs")
-    totals = links.groupBy("skill_id").agg(F.count_distinct("job_id"))
-    for side in "ab":
-        pairs = lookup_join(pairs, totals.toDF(f"skill_{side}", f"jobs_{side}"), [f"skill_{side}"])
-    return pairs
+    pairs = co_occurrence(links, "job_id", "skill_id")
+    return pairs.toDF("skill_a", "skill_b", "shared_jobs", "jobs_a", "jobs_b")
 
 
 def required_skills_by_location(

@@ -98,15 +98,14 @@ def residency_split(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return labelled_union("store", dict(zip(names, reports, strict=True)))
 
 
-def storage_tier(as_of: date) -> Column:
-    """Return the tier for a posting's age. Undated postings cannot age and stay hot."""
+def tier_conditions(as_of: date) -> dict[str, Column]:
+    """Return, coldest first, what takes a posting out of hot storage. Undated ones cannot age."""
     posted = F.col("job_posted_date")
-    limits = {
-        "expired": add_months(as_of, -7 * 12),
-        "archive": add_months(as_of, -2 * 12),
-        "cool": as_of - timedelta(days=90),
+    return {
+        "expired": posted < add_months(as_of, -7 * 12),
+        "archive": posted < add_months(as_of, -2 * 12),
+        "cool": posted < as_of - timedelta(days=90),
     }
-    return first_match({tier: posted < limit for tier, limit in limits.items()}, "hot")
 
 
 def retention_tiers(
@@ -117,9 +116,10 @@ def retention_tiers(
     live, expired = store.table("postings_by_tier", "tier"), store.table("expired_postings")
     if live.notes().get("as_of") != as_of.isoformat():
         postings = read_table(spark, data_dir, "job_postings_fact")
-        tiered = postings.withColumn("tier", storage_tier(as_of))
-        expired.overwrite(tiered.where("tier = 'expired'"))
-        live.overwrite(tiered.where("tier != 'expired'"), as_of=as_of.isoformat())
+        conditions = tier_conditions(as_of)
+        tiered = postings.withColumn("tier", first_match(conditions, "hot"))
+        expired.overwrite(tiered.where(conditions["expired"]))
+        live.overwrite(delete_where(tiered, conditions["expired"]), as_of=as_of.isoformat())
     return live.read().unionByName(expired.read()).select("job_id", "job_posted_date", "tier")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import non_null
-from martkit.operators.joins import labelled_union
+from martkit.operators.joins import labelled_union, lookup_join
 from martkit.plans.lineage import materialise, materialise_and_measure
 
 _LEVELS_PER_MERGE = 12
@@ -103,22 +103,23 @@ def walk_levels(edges: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:
 
 
 def co_occurrence(links: DataFrame, entity: str, item: str) -> DataFrame:
-    """Count the entities that each two integer items share: ``item_a < item_b``, ``shared``.
+    """Count the entities that each two integer items share.
+
+    Returns ``item_a`` below ``item_b``, ``shared``, and the items' ``total_a`` and ``total_b``.
 
     An entity's items are packed into tiles of at most 256 consecutive ids, and equal tiles are
     counted before they are expanded. Item pairs are summed in the task that produces them, so
     only their totals are shuffled, and an entity with very many items is spread by tile pair.
     """
-    tiles = links.groupBy(entity, F.shiftright(item, _TILE_BITS).alias("tile")).agg(
+    packed = links.groupBy(entity, F.shiftright(item, _TILE_BITS).alias("tile")).agg(
         F.sort_array(F.collect_set(item)).alias("items")
     )
-    within_tiles = (
-        tiles.groupBy("items")
-        .count()
-        .selectExpr("count", "items", "posexplode(items) AS (index, item_a)")
-        .selectExpr("count", "item_a", "slice(items, index + 2, size(items)) AS partners")
+    tiles, first_tile = materialise_and_measure(packed, F.min("tile"))
+    distinct_tiles = tiles.groupBy("items").count()
+    within_tiles = distinct_tiles.selectExpr("*", "posexplode(items) AS (at, item_a)").selectExpr(
+        "count", "item_a", "slice(items, at + 2, size(items)) AS partners"
     )
-    later = tiles.toDF(entity, "later_tile", "partners")
+    later = tiles.where(F.col("tile") > first_tile).toDF(entity, "later_tile", "partners")
     across_tiles = (
         tiles.join(later, entity)
         .where("tile < later_tile")
@@ -126,9 +127,13 @@ def co_occurrence(links: DataFrame, entity: str, item: str) -> DataFrame:
         .count()
         .selectExpr("count", "explode(items) AS item_a", "partners")
     )
-    return (
+    pairs = (
         within_tiles.unionByName(across_tiles)
         .withColumn("item_b", F.explode("partners"))
         .groupBy("item_a", "item_b")
         .agg(F.sum("count").alias("shared"))
     )
+    totals = distinct_tiles.withColumn("item", F.explode("items")).groupBy("item").sum("count")
+    for side in "ab":
+        pairs = lookup_join(pairs, totals.toDF(f"item_{side}", f"total_{side}"), [f"item_{side}"])
+    return pairs

@@ -153,7 +153,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root.rstrip("/") if root else files.scratch_folder(spark)
+        self.root = str(root).rstrip("/") if root else files.scratch_folder(spark)
 
     def path(self, name: str) -> str:
         """Return the location of ``name`` in the store."""

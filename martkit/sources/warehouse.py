@@ -4,6 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.sources import files
+
 # The last day that was loaded. Jobs take "today" as an argument, so that a rerun gives the same
 # result, and default to this date.
 AS_OF = date(2024, 3, 31)
@@ -66,3 +68,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Offer every input table in ``data_dir`` to ``spark.sql`` under its name."""
+    for name in SCHEMAS:
+        if files.exists(spark, table_path(data_dir, name)):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)

@@ -11,9 +11,6 @@ from martkit.sources.tables import Store
 from tests.awkward_data import AwkwardData
 from tests.support import write_warehouse
 
-# Tests run thousands of tiny queries, for which the optimising compiler never pays off.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -26,7 +23,9 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.sql.leafNodeDefaultParallelism": "3",
+            # The default local file system writes a checksum file beside every file.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         },
     )
     session.sparkContext.setLogLevel("OFF")

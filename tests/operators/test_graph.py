@@ -38,4 +38,5 @@ def test_co_occurrence_equals_counting_every_pair(spark):
     links = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
     found = graph.co_occurrence(inline_rows(spark, links, "id int, item bigint"), "id", "item")
-    assert_same_rows(found, [(*pair, shared) for pair, shared in counts.items()])
+    totals = Counter(item for basket in baskets for item in set(basket))
+    assert_same_rows(found, [(a, b, n, totals[a], totals[b]) for (a, b), n in counts.items()])

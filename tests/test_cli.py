@@ -16,6 +16,12 @@ def test_a_job_takes_its_keyword_arguments_as_options(spark, awkward_dir, store,
     assert saved.first().model_refresh_date == date(2024, 3, 2)
 
 
+def test_sql_sees_the_input_tables_and_bandings(spark, awkward_dir, store):
+    statement = "SELECT count(*) n, max(salary_band(salary_year_avg)) top FROM job_postings_feed"
+    assert cli.main(["sql", awkward_dir, statement, "--save", store.path("result")]) == 0
+    assert_same_rows(spark.read.parquet(store.path("result")), [(400, "senior")])
+
+
 def test_rerunning_a_day_replaces_only_that_day(awkward_dir, store):
     source = table_path(awkward_dir, "job_postings_feed")
     command = ["load_days", source, "--out-dir", store.root, "--env", "staging"]
