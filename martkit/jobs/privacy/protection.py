@@ -1,5 +1,6 @@
 """Copies of tables that can be shown to people who must not see everything."""
 
+import logging
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from martkit.sources.schemas import inline_rows
 from martkit.sources.tables import Store
 from martkit.sources.warehouse import read_table
 
+logger = logging.getLogger(__name__)
+
 # An example only. Anyone who knows the salt can test guesses, so pass a secret one in production.
 EXAMPLE_SALT = "secret_salt"
 
@@ -34,6 +37,8 @@ def location_tokenisation(
     digest: str = "md5",
 ) -> DataFrame:
     """Give analysts postings with location tokens; the way back lies in a restricted table."""
+    if out_dir and salt == EXAMPLE_SALT:
+        logger.warning("tokens made with the example salt can be reversed by guessing")
     store = Store(spark, out_dir)
     postings = read_table(spark, data_dir, "job_postings_fact").select(*POSTING)
     location_token = token("job_location", salt, digest).alias("location_token")

@@ -35,10 +35,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """Count what lies directly inside ``folder``; a missing folder holds nothing."""
-    system, location = _locate(spark, folder)
-    return len(system.listStatus(location)) if system.exists(location) else 0
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """Count the files that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or [])
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

@@ -44,7 +44,7 @@ class Table:
 
     def version(self) -> int:
         """Return the number of the latest published state, 0 before the first."""
-        return files.count_entries(self.spark, f"{self.root}/manifests")
+        return files.count_matches(self.spark, f"{self.root}/manifests/*.json")
 
     def exists(self) -> bool:
         """Tell whether anything was published."""

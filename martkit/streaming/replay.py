@@ -105,7 +105,13 @@ class Replay:
         # them, so their number follows the size of a batch.
         wanted = math.ceil(self.segment_rows / _ROWS_PER_STATE_PARTITION)
         partitions = max(1, min(wanted, shuffle_partitions(self._spark)))
-        drain(self._spark, writers, {"spark.sql.shuffle.partitions": str(partitions)})
+        # An extra batch that only applies the new watermark is needed just once, at the end.
+        is_last = segment == self.segments - 1
+        settings = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower(),
+        }
+        drain(self._spark, writers, settings)
 
     def backlog(self) -> int:
         """Count the rows that have not been delivered yet."""
