@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martkit.functions.numbers import percentage, rounded_mean
 from martkit.operators.changelog import ChangeLog
 from martkit.operators.dedup import keep_last
-from martkit.sources.warehouse import POSTING_COLUMNS, read_table
+from martkit.sources.warehouse import POSTING_COLUMNS, read_for_parsing, read_table
 
 SALARY = "salary_year_avg"
 
@@ -34,7 +34,7 @@ def read_change_log(
 
 def read_payloads(spark: SparkSession, data_dir: str, payload_format: str) -> DataFrame:
     """Read the landed extracts of one format: 'csv', 'json' or 'page'."""
-    landed = read_table(spark, data_dir, "job_postings_raw")
+    landed = read_for_parsing(spark, data_dir, "job_postings_raw")
     return landed.where(F.col("payload_format") == payload_format)
 
 

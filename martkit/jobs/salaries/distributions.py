@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martkit.functions.columns import first_match, non_null
 from martkit.functions.numbers import rounded_ratio
 from martkit.jobs.common import SALARY
-from martkit.operators.joins import labelled_union, overall
+from martkit.operators.joins import labelled_union
 from martkit.operators.quantiles import distribution, equal_count_buckets
 from martkit.operators.ranking import (
     nth_highest,
@@ -121,5 +121,6 @@ def top_paying_postings(
         "overall": top_paying_jobs(paid, min_salary, row_limit),
         "second_highest": nth_highest(paid, SALARY, 2).withColumn("place", F.lit(2)),
     }
-    lead = (F.col(SALARY) - overall(paid, F.avg(SALARY))).alias("above_average")
+    market_mean = F.lit(paid.agg(F.avg(SALARY)).first()[0]).cast("double")
+    lead = (F.col(SALARY) - market_mean).alias("above_average")
     return labelled_union("list_name", lists).select("list_name", "place", *paid.columns, lead)

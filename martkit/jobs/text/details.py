@@ -13,16 +13,15 @@ from martkit.functions.documents import (
     with_object,
 )
 from martkit.jobs.common import SALARY, mean_salary
-from martkit.operators.joins import labelled_union
 from martkit.operators.ranking import top_n_per_group
 from martkit.plans.lineage import materialise
 from martkit.sources.tables import Store
-from martkit.sources.warehouse import read_table
+from martkit.sources.warehouse import read_for_parsing
 
 
 def job_details_fields(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Promote often-queried JSON fields to typed columns, and mark each document as reviewed."""
-    postings = read_table(spark, data_dir, "job_postings_fact")
+    postings = read_for_parsing(spark, data_dir, "job_postings_fact")
     details = F.col("details")
     is_object = F.isnotnull(details)
     promoted = with_object(postings, "job_details", "details").select(
@@ -40,14 +39,16 @@ def job_details_fields(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def nested_skill_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count jobs and average pay per skill, from the typed skill list and from the JSON one."""
-    paid = read_table(spark, data_dir, "job_postings_fact").where(non_null(SALARY))
+    paid = read_for_parsing(spark, data_dir, "job_postings_fact").where(non_null(SALARY))
     parsed = with_object(paid, "job_details", "details", "struct<skills: variant>")
-    lists = {
-        "required_skills": paid.select(SALARY, F.col("required_skills.skill_name").alias("names")),
-        "job_details": parsed.select(SALARY, json_strings(F.col("details.skills")).alias("names")),
-    }
+    lists = F.create_map(
+        F.lit("required_skills"),
+        F.col("required_skills.skill_name"),
+        F.lit("job_details"),
+        json_strings(F.col("details.skills")),
+    )
     return (
-        labelled_union("origin", lists)
+        parsed.select(SALARY, F.explode(lists).alias("origin", "names"))
         .withColumn("skill_name", F.explode(F.array_distinct("names")))
         .where(non_null("skill_name"))
         .groupBy("origin", "skill_name")
@@ -57,7 +58,7 @@ def nested_skill_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_top_benefits(spark: SparkSession, data_dir: str, *, places: int = 2) -> DataFrame:
     """Find each employer's most mentioned benefits, and how many of its postings offer remote."""
-    postings = read_table(spark, data_dir, "job_postings_fact")
+    postings = read_for_parsing(spark, data_dir, "job_postings_fact")
     schema = "struct<company_name: variant, benefits: variant>"
     offers = with_object(postings, "job_details", "details", schema).select(
         json_string(F.col("details.company_name")).alias("company_name"),

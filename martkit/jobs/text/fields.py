@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martkit.functions.dates import day_start_in_utc, seconds_between
 from martkit.functions.text import first_number, has_word, list_field, tidy_place_name
 from martkit.jobs.common import posted_within
-from martkit.sources.warehouse import AS_OF, read_table
+from martkit.sources.warehouse import AS_OF, read_for_parsing, read_table
 
 # As in "5+ years" or "3 Years".
 YEARS_OF_EXPERIENCE = r"(?i)(?<![0-9])([0-9]++)\+?\s*year"
@@ -16,7 +16,7 @@ YEARS_OF_EXPERIENCE = r"(?i)(?<![0-9])([0-9]++)\+?\s*year"
 
 def posting_text_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise location text, and read experience and role words out of free-text titles."""
-    return read_table(spark, data_dir, "job_postings_fact").select(
+    return read_for_parsing(spark, data_dir, "job_postings_fact").select(
         "job_id",
         tidy_place_name("job_location").alias("location_norm"),
         list_field("job_location", 2).alias("country_or_state"),

@@ -9,7 +9,7 @@ from martkit.operators.ranking import top_n
 from martkit.operators.search import Search, build_postings, relevance, with_document_counts
 from martkit.plans.lineage import materialise
 from martkit.sources.tables import Store, Table
-from martkit.sources.warehouse import read_table
+from martkit.sources.warehouse import read_for_parsing, read_table
 
 INDEX_SHARDS = 8
 
@@ -24,8 +24,9 @@ SAVED_SEARCHES = {
 RANKED_SEARCH = "top_data"
 
 
-def posting_words(postings: DataFrame) -> DataFrame:
+def _posting_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return ``job_id`` and the ``words`` of each posting's title and whole description."""
+    postings = read_for_parsing(spark, data_dir, "job_postings_fact")
     text = F.concat_ws(" ", "job_title", "job_description")
     return postings.select("job_id", computed_once(terms(text)).alias("words"))
 
@@ -39,7 +40,7 @@ def search_index_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Files hold ranges of term and job, so even the commonest word is written by many tasks.
     """
-    words = posting_words(read_table(spark, data_dir, "job_postings_fact"))
+    words = _posting_words(spark, data_dir)
     index = (
         with_document_counts(materialise(build_postings(words, "job_id", "words")))
         .withColumn("shard", _shard(F.col("term")))
@@ -56,7 +57,7 @@ def look_up_term(index: Table, term: str) -> DataFrame:
 
 def posting_search(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
     """Run all ``SAVED_SEARCHES`` in one pass over the texts, scoring every match."""
-    words = posting_words(read_table(spark, data_dir, "job_postings_fact"))
+    words = _posting_words(spark, data_dir)
     scores = {name: search.score(F.col("words")) for name, search in SAVED_SEARCHES.items()}
     matches = (
         materialise(words.select("job_id", *named(scores)))
@@ -79,7 +80,7 @@ def stemmed_relevance_search(
 ) -> DataFrame:
     """Find the postings most relevant to ``query``, matching English word forms by their stem."""
     postings = read_table(spark, data_dir, "job_postings_fact")
-    scored = relevance(posting_words(postings), "job_id", "words", query)
+    scored = relevance(_posting_words(spark, data_dir), "job_id", "words", query)
     return (
         top_n(scored, [F.desc("relevance"), "job_id"], top, offset)
         .join(postings, "job_id")

@@ -19,6 +19,7 @@ from martkit.operators.ordered import (
     running_sum,
 )
 from martkit.operators.quantiles import count_values
+from martkit.plans.lineage import materialise
 
 _LOWER_EDGE, _VALUE, _UPPER_EDGE = range(3)
 
@@ -116,7 +117,7 @@ def peer_statistics(
     """
     rows = rows.where(non_null(value))
     own = F.col(value)
-    counts = count_values(rows.where(own >= 0), keys, value)
+    counts = materialise(count_values(rows.where(own >= 0), keys, value))
     bands = _measure_bands(_band_points(counts, keys, value, tolerance), keys, value)
     peers = F.col("_rows") - 1
     # A value that only the row itself holds is no peer's; the next one inward is.
