@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martkit.functions.columns import non_null
 from martkit.functions.numbers import rounded_ratio, weighted_mean
 from martkit.jobs.common import SALARY, with_place
-from martkit.operators.joins import overall
+from martkit.operators.joins import lookup_join, overall
 from martkit.sources.warehouse import read_table
 
 
@@ -47,10 +47,11 @@ def cross_border_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     companies = read_table(spark, data_dir, "company_dim")
     homes = with_place(companies, geocoding, "country", location="company_hq_location")
     postings = read_table(spark, data_dir, "job_postings_fact")
+    home_countries = homes.selectExpr("company_id", "country AS home_country")
+    with_home = lookup_join(postings, home_countries, ["company_id"], "inner", spread_by="job_id")
     total, abroad = F.count("*"), F.count_if(F.col("country") != F.col("home_country"))
     return (
-        with_place(postings, geocoding, "country")
-        .join(homes.selectExpr("company_id", "country AS home_country"), "company_id")
+        with_place(with_home, geocoding, "country")
         .where(non_null("job_posted_date", "country", "home_country"))
         .groupBy("job_posted_date")
         .agg(

@@ -35,11 +35,11 @@ def flat_reporting_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write one wide row per posting and skill, and offer it as the view ``job_postings_flat``."""
+    postings = read_table(spark, data_dir, "job_postings_fact")
     companies = read_table(spark, data_dir, "company_dim")
     links = read_table(spark, data_dir, "skills_job_dim").distinct()
     wide = (
-        read_table(spark, data_dir, "job_postings_fact")
-        .join(companies, "company_id", "left")
+        lookup_join(postings, companies, ["company_id"], spread_by="job_id")
         .join(links, "job_id", "left")
         .join(read_table(spark, data_dir, "skills_dim"), "skill_id", "left")
         .select(
@@ -70,7 +70,7 @@ def embed(
         .agg(F.sort_array(F.collect_set(F.struct("skill_id", "skill_name"))).alias("skills"))
     )
     return (
-        postings.join(employers, "company_id", "left")
+        lookup_join(postings, employers, ["company_id"], spread_by="job_id")
         .join(skill_lists, "job_id", "left")
         .select(*POSTING, "company", F.coalesce("skills", F.array()).alias("skills"))
     )

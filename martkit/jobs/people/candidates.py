@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martkit.functions.columns import non_null
 from martkit.functions.numbers import percentage
 from martkit.operators.behaviour import funnel_progress, monthly_cohorts, runs, sessionize
+from martkit.operators.joins import lookup_join
 from martkit.operators.ordered import OrderedGroups
 from martkit.sources.schemas import inline_rows
 from martkit.sources.warehouse import read_table
@@ -25,7 +26,7 @@ def candidate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("event_id", "candidate_id", "job_id", "event_timestamp")
     )
     titles = read_table(spark, data_dir, "job_postings_fact").select("job_id", "job_title_short")
-    titled = views.distinct().join(titles, "job_id", "left")
+    titled = lookup_join(views, titles, ["job_id"], spread_by="event_id").distinct()
     start, end = F.min("first_time"), F.max("last_time")
     return (
         sessionize(titled, ["candidate_id"], "event_timestamp", SESSION_GAP, ["job_title_short"])

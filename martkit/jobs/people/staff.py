@@ -32,7 +32,7 @@ def manager_team_pay(spark: SparkSession, data_dir: str, *, min_reports: int = 5
     )
     reports = staff.where("manager_id != employee_id")
     return (
-        lookup_join(reports, managers, ["manager_id"], "inner")
+        lookup_join(reports, managers, ["manager_id"], "inner", spread_by="employee_id")
         .groupBy("manager_id", "manager_name")
         .agg(
             F.count("*").alias("direct_reports"),
@@ -59,7 +59,7 @@ def duplicate_emails(spark: SparkSession, data_dir: str, out_dir: str | None = N
     staff = read_table(spark, data_dir, "employees")
     repeats = store.table("repeated_emails").overwrite(repeated_emails(staff))
     store.table("cleaned_employees").overwrite(
-        staff.join(repeats, "email", "left")
+        lookup_join(staff, repeats, ["email"], spread_by="employee_id")
         .where("kept_employee_id IS NULL OR kept_employee_id = employee_id")
         .select(*staff.columns)
     )

@@ -94,7 +94,8 @@ def salary_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each posting with those of the same title that pay within 15% of its salary."""
     postings = read_table(spark, data_dir, "job_postings_fact")
-    return peer_statistics(postings, ["job_title_short"], SALARY, PEER_TOLERANCE).selectExpr(
+    described = peer_statistics(postings, ["job_title_short"], SALARY, PEER_TOLERANCE, "job_id")
+    return described.selectExpr(
         "job_id",
         SALARY,
         "peer_count",

@@ -10,6 +10,7 @@ from martkit.functions.columns import first_match, is_true, non_null
 from martkit.functions.dates import interval, moment
 from martkit.jobs.common import SALARY, read_change_log
 from martkit.operators.changelog import ChangeLog
+from martkit.operators.dedup import collapse_floods
 from martkit.operators.joins import union_all
 from martkit.operators.merge import missing_from
 from martkit.plans.lineage import materialise_and_measure
@@ -32,7 +33,7 @@ _PAIR = ("candidate_id", "job_id")
 def _application_log(spark: SparkSession, data_dir: str) -> Log:
     """Return the event log without the rows that a stream of applications would discard."""
     events = read_table(spark, data_dir, "candidate_events")
-    return Log(events.where("event_type = 'apply'"), "received_at")
+    return Log(collapse_floods(events.where("event_type = 'apply'"), ["event_id"]), "received_at")
 
 
 def enrich_applications(events: DataFrame, log: ChangeLog, table: Table) -> DataStreamWriter:
@@ -169,7 +170,8 @@ def stream_funnel_state(
 ) -> DataFrame:
     """Follow candidates from view to application to interview, until they go quiet for a week."""
     store = Store(spark, out_dir)
-    log = Log(read_table(spark, data_dir, "candidate_events"), "received_at")
+    events = read_table(spark, data_dir, "candidate_events")
+    log = Log(collapse_floods(events, ["event_id"]), "received_at")
     time = "event_timestamp"
     lateness = Lateness(time, log.arrival, EPISODE_GRACE, log.clock_skew(time))
     ended = log.with_heartbeat(time, lateness.watermark_delay + 2 * EPISODE_GAP)

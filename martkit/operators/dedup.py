@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import ColumnOrName
+from martkit.plans.skew import find_hot_keys
 
 
 def keep_last(
@@ -45,6 +46,15 @@ def _keep_one(
     return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
 
 
+def collapse_floods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce the exact copies of hot keys to one each, and leave all other rows unshuffled.
+
+    Use this ahead of stream deduplication, which would send every copy through a single task.
+    """
+    hot = find_hot_keys(rows, keys)
+    return rows.where(~hot.is_hot).union(rows.where(hot.is_hot).distinct()) if hot else rows
+
+
 def find_duplicates(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Return the keys held by several rows, with ``record_count`` and any further aggregates."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("record_count"), *measures)

@@ -6,26 +6,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import all_of
-from martkit.plans.skew import HotKeys
+from martkit.plans.skew import HotKeys, find_hot_keys
 from martkit.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 SALT = "_salt"
 
 _MAX_SALTS = 1024
+# The join types whose result has no unmatched rows of the second table.
+_LEFT_LED = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join rows to facts about their group, with null keys matching each other.
 
     Use this to join an aggregate back to its rows. A plain join would reuse the aggregate's
     partitioning, and adaptive execution cannot split a hot key unless both sides are shuffled
     for the join itself. Null-safe keys are. A lookup that turns out small is still broadcast.
+
+    Where a key is known to dominate, name a row id as ``spread_by``. Hot keys are then looked for
+    and salted, which repeats only their own lookup rows instead of a whole partition.
     """
     if not keys:
         raise ValueError("a lookup needs at least one key")
+    if how not in _LEFT_LED:
+        raise ValueError(f"a lookup cannot be a {how} join")
+    if spread_by and (hot := find_hot_keys(rows, keys)):
+        return lookup_join(*add_salt(rows, lookup, hot, spread_by), [*keys, SALT], how).drop(SALT)
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = all_of(F.equal_null(key, alias) for key, alias in aliases.items())
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
@@ -70,7 +84,7 @@ def salted_join(
 
     This is for streams, where adaptive execution does not split skewed joins.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in _LEFT_LED:
         raise ValueError(f"a salted {how} join would repeat unmatched rows")
     rows, other = add_salt(rows, other, hot, spread_by)
     return rows.join(other, [*keys, SALT], how).drop(SALT)

@@ -90,7 +90,7 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, tiebreak:
     )
     numbered = OrderedGroups.of(rows, [*keys, value], [tiebreak]).scan(rows, _tie_no=row_number())
     above = F.col("_at_least") - ties
-    return lookup_join(numbered, levels, [*keys, value]).select(
+    return lookup_join(numbered, levels, [*keys, value], spread_by=tiebreak).select(
         *rows.columns,
         (above + tie_no).alias("row_no"),
         (above + 1).alias("rank"),
@@ -105,7 +105,7 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, tiebreak:
 
 
 def peer_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, tolerance: Decimal
+    rows: DataFrame, keys: Sequence[str], value: str, tolerance: Decimal, id_column: str
 ) -> DataFrame:
     """Describe, for each row, the others of its group whose value is within ``tolerance`` of it.
 
@@ -132,7 +132,8 @@ def peer_statistics(
         highest.alias("peer_max"),
         ((F.col("_total") - own).cast("double") / peers).alias("peer_mean"),
     )
-    return lookup_join(rows, statistics, [*keys, value]).fillna({"peer_count": 0})
+    described = lookup_join(rows, statistics, [*keys, value], spread_by=id_column)
+    return described.fillna({"peer_count": 0})
 
 
 def _band_points(

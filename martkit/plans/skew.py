@@ -21,11 +21,13 @@ from martkit.session import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.martkit.hotKeyRows"
 MIN_HOT_KEY_ROWS = 50_000
 
-# A hot key also holds at least one part in MAX_HOT_KEYS of all rows. That bounds the sample, the
-# list of hot keys and the list of cuts, whatever the size of the input.
+# A hot key also holds about one part in MAX_HOT_KEYS of all rows or more. That bounds the sample,
+# the list of hot keys and the list of cuts, whatever the size of the input.
 MAX_HOT_KEYS = 4096
-_SAMPLES_PER_HOT_KEY = 64
+_SAMPLES_PER_HOT_KEY = 128
 _MIN_SLICES_PER_HOT_KEY = 4
+# A key counts as hot from this share of the expected hits, so that bad luck rarely hides one.
+_ENOUGH_HITS = 0.75
 
 _SLICES_PER_E_FOLD = 128
 
@@ -61,10 +63,10 @@ def find_hot_keys(
     step = max(1, hits // _MIN_SLICES_PER_HOT_KEY)
     of_key = Window.partitionBy("point.key_hash")
     cuts = (
-        points.sample(hits / limit, seed=0)
+        points.sample(fraction=hits / limit, seed=0)
         .withColumn("hits", F.count("*").over(of_key))
         .withColumn("place", F.row_number().over(of_key.orderBy("point")))
-        .where((F.col("hits") >= hits) & (F.col("place") % step == 0))
+        .where((F.col("hits") >= _ENOUGH_HITS * hits) & (F.col("place") % step == 0))
         .select("point.key_hash", cut_text(F.col("point")).alias("point"))
         .collect()
     )

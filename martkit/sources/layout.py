@@ -105,7 +105,8 @@ def _quantile_ranks(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column
     """Rank each column from 0 to 255, by cuts from a sample of about 5,000 rows."""
     levels = 1 << _RANK_BITS
     points = rows.select(*(F.struct(name).alias(name) for name in columns))
-    sample = points.sample(min(1.0, levels * _SAMPLES_PER_RANK / max(rows.count(), 1)), seed=0)
+    fraction = min(1.0, levels * _SAMPLES_PER_RANK / max(rows.count(), 1))
+    sample = points.sample(fraction=fraction, seed=0)
     ordered = [F.sort_array(F.collect_list(name)) for name in columns]
     lists = sample.agg(*(F.transform(values, cut_text) for values in ordered)).first()
     ranks = {}

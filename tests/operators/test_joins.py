@@ -57,6 +57,15 @@ def test_joining_an_aggregate_back_lets_spark_split_the_hot_key(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_salted_lookup_is_even_without_adaptive_execution(spark):
+    static = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, static):
+        rows = spark.range(300_000).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id")
+        joined = lookup_join(rows, rows.groupBy("key").count(), ["key"], "inner", spread_by="id")
+        sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 300_000 and max(sizes) < 60_000
+
+
 def test_only_small_tables_are_broadcast(spark):
     rows, other = spark.range(1000), spark.range(100).withColumn("text", F.lit("x" * 100))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

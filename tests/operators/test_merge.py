@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators import merge
-from martkit.operators.dedup import keep_first, keep_last
+from martkit.operators.dedup import collapse_floods, keep_first, keep_last
 from martkit.sources.schemas import inline_rows
 from tests.support import assert_same_rows
 
@@ -69,3 +69,9 @@ def test_deduplication_takes_whole_rows_and_sorts_null_lowest(spark):
     rows = inline_rows(spark, [(1, "old", 1), (1, None, 2), (1, "undated", None)], SCHEMA)
     assert_same_rows(keep_last(rows, ["key"], ["version"]), [(1, None, 2)])
     assert_same_rows(keep_first(rows, ["key"], ["version"]), [(1, "undated", None)])
+
+
+def test_only_a_flood_of_copies_is_collapsed(spark):
+    rows = spark.range(300_000).selectExpr("if(id < 100000, -1, id div 2) AS key")
+    counts = collapse_floods(rows, ["key"]).groupBy(F.col("key") < 0).count()
+    assert_same_rows(counts, [(True, 1), (False, 200_000)])

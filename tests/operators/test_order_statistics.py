@@ -48,7 +48,7 @@ def test_equal_count_buckets_equal_ntile(rows, buckets):
     assert_same_rows(found, tiles.groupBy(*tiles.columns).count())
 
 
-def test_peers_equal_a_comparison_of_all_pairs(rows):
+def test_peers_equal_a_comparison_of_all_pairs(rows, any_skew):
     known = [tuple(row) for row in rows.collect() if row.value is not None]
     expected = []
     for number, key, own in known:
@@ -56,7 +56,8 @@ def test_peers_equal_a_comparison_of_all_pairs(rows):
         peers = [value for value in others if 85 * own <= 100 * value <= 115 * own]
         figures = (min(peers), max(peers), float(mean(peers))) if peers else (None,) * 3
         expected.append((number, key, own, len(peers), *figures))
-    assert_same_rows(ranking.peer_statistics(rows, ["key"], "value", Decimal("0.15")), expected)
+    found = ranking.peer_statistics(rows, ["key"], "value", Decimal("0.15"), "id")
+    assert_same_rows(found, expected)
 
 
 def test_nth_highest_is_one_null_row_when_there_are_too_few_values(rows):

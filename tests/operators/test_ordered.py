@@ -70,6 +70,12 @@ def test_rows_of_one_microsecond_are_sliced_by_the_next_order_column(spark):
     assert rows.groupBy(hot.slice_number).count().agg(F.max("count")).first()[0] < 30_000
 
 
+def test_a_key_just_over_the_limit_is_found_and_always_cut_alike(spark):
+    rows = spark.range(300_000).selectExpr("if(id < 51000, -1, id) AS key", "id")
+    first, second = (find_hot_keys(rows, ["key"], ["id"]) for _ in range(2))
+    assert rows.where(first.slice_number != second.slice_number).isEmpty()
+
+
 def test_even_keys_are_not_hot(spark):
     assert find_hot_keys(spark.range(200_000).selectExpr("id % 100 AS key"), ["key"]) is None
 
