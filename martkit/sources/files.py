@@ -23,6 +23,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(configuration), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Spell out the file system and folder that Spark takes ``path`` to mean."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     system, location = _locate(spark, path)
@@ -59,10 +65,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file; fail if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fail if it exists."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
