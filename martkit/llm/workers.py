@@ -1,11 +1,12 @@
 """Run vectorised Python over a DataFrame in batches of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import lru_cache
 from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ Columns = Mapping[str, Any]
 
 BATCH_BYTES = 2 * 1024**2
 
+_SUPPLIED: WeakSet[SparkContext] = WeakSet()
+_SHIPPING = threading.Lock()
+
 
 def map_partitions(
     rows: DataFrame,
@@ -29,7 +33,7 @@ def map_partitions(
     schema: str,
 ) -> DataFrame:
     """Stream each partition through ``transform``, which yields columns of ``schema``."""
-    _ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(as_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,15 +92,17 @@ def byte_slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-@lru_cache(maxsize=1)
-def _ship_library(context: SparkContext) -> None:
+def ship_library(spark: SparkSession) -> None:
     """Let executors import this library although it is installed only where the job starts."""
     package = Path(__file__).resolve().parents[1]
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
-        for source in package.rglob("*.py"):
-            zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.active()
-    path = f"{files.scratch_folder(spark)}/{package.name}-sources.zip"
-    files.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(files.full_uri(spark, path))
+    with _SHIPPING:
+        if spark.sparkContext in _SUPPLIED:
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
+            for source in package.rglob("*.py"):
+                zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{files.scratch_folder(spark)}/{package.name}-sources.zip"
+        files.write_bytes(spark, path, archive.getvalue())
+        spark.sparkContext.addPyFile(files.full_uri(spark, path))
+        _SUPPLIED.add(spark.sparkContext)
