@@ -1,10 +1,24 @@
 """Each corpus operator applied, with its production settings, to the tables in ``data_dir``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import packing, quality, substrings, token_files
+from martkit.llm import (
+    decontamination,
+    licenses,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    substrings,
+    token_files,
+)
 from martkit.llm.corpus import read_corpus_table
+from martkit.llm.randomness import RandomnessModel, labelled_samples
+from martkit.llm.spans import spans_as_text
 from martkit.llm.tokenizing import ID_TYPE, Vocabulary, tokenizer_path
 from martkit.sources.files import scratch_folder
 
@@ -56,3 +70,56 @@ def bit_packed_tokens(
         (F.length("ids") / ID_TYPE.itemsize).cast("bigint").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each document's licence, and list all passages that resemble a licence template."""
+    scanned = licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    spans = F.transform("matches", lambda match: match.withField("kind", match.license))
+    return scanned.select(
+        "doc_id",
+        "license",
+        "dice",
+        F.size("matches").cast("bigint").alias("n_matches"),
+        spans_as_text(spans).alias("spans"),
+    )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the smallest id among its exact and near copies as its class."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_classes(documents).drop("digest")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list each document's secrets, with a model fitted to the corpus's languages."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(documents, RandomnessModel.train(labelled_samples(documents)))
+    return _summarise_spans(found, secret_scan.PATTERN_KINDS)
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list the personal data in each document."""
+    found = personal_data.find_personal_data(read_corpus_table(spark, data_dir, "documents"))
+    return _summarise_spans(found, personal_data.FORM_KINDS)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each document whether it holds a benchmark item, as it is or with other values."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(documents, read_corpus_table(spark, data_dir, "benchmark"))
+    return decontamination.contamination_report(documents, leaks)
+
+
+def _summarise_spans(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """Count and digest the spans of the kinds that fixed rules define, and list all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(spans_as_text(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        spans_as_text(F.col("spans")).alias("spans"),
+    )

@@ -163,11 +163,12 @@ def _reports(
     names: np.ndarray,
 ) -> Columns:
     owner = words.owner[starts]
+    offsets = starts - words.bounds[owner]
     return {
         "name": pa.array(names.view(np.int64)),
         "doc_id": batch["doc_id"].take(owner),
         "variant": batch["variant"].take(owner),
-        "stretch": pa.array(((starts - words.bounds[owner]) << _COUNT_BITS | counts) << 1 | settled),
+        "stretch": pa.array((offsets << _COUNT_BITS | counts) << 1 | settled),
     }
 
 
