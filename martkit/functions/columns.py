@@ -1,7 +1,7 @@
 """Small helpers for building expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from typing import Any
 
@@ -56,3 +56,8 @@ def computed_once(value: Column) -> Column:
     Spark copies an expression into each filter that mentions it, but never one that it explodes.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
