@@ -88,7 +88,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the smallest id among its exact and near copies as its class."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return near_duplicates.near_duplicate_classes(documents).drop("digest")
+    classes = near_duplicates.near_duplicate_classes(documents)
+    return classes.select("doc_id", "class_id", "is_original")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import let
 from martkit.llm.corpus import id_and_text
-from martkit.llm.spans import let
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 # What generated keys are written in: hexadecimal, base 32, base 36, base 62 and base 64.

@@ -7,10 +7,10 @@ of ``randomness``, and is a secret if it is far likelier as a random string than
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import computed_once
+from martkit.functions.columns import computed_once, let
 from martkit.llm.corpus import id_and_text, whole_text
 from martkit.llm.randomness import RandomnessModel
-from martkit.llm.spans import let, reach_before, redact, regex_matches
+from martkit.llm.spans import reach_before, redact, regex_matches
 
 PATTERN_KINDS = ("assign", "access", "hex")
 MODEL_KIND = "random"

@@ -8,15 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import let
+
 _CODE_POINT_BYTES = 4
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Return the running totals of an array under an associative ``combine``.
 
