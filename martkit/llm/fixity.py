@@ -9,64 +9,67 @@ The shape depends only on names and offsets, so damage in one place changes no o
 audit compares the roots and then, level by level, only the children of nodes that differ.
 """
 
+import hashlib
+from collections.abc import Generator, Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import first_match
-from martkit.llm.warc import read_warc
-from martkit.operators.joins import broadcast_if_small, lookup_join
+from martkit.llm.warc import describe, map_files
+from martkit.llm.warc_format import Stretch
+from martkit.llm.workers import dealt_evenly
+from martkit.operators.joins import broadcast_if_small, labelled_union
 from martkit.plans.lineage import materialise
 from martkit.session import run_together
 from martkit.sources.files import scratch_folder
 
-# A node at depth d is named by the first d of these.
-PATH = ("file_group", "file", "wide_range", "narrow_range", "offset")
 FILE_GROUPS = 1024
-WIDE_RANGE_BITS = 24
-NARROW_RANGE_BITS = 18
+# The levels within a file. Offsets that are equal but for this many low bits share a node.
+LEVEL_BITS = {"file": 63, "wide": 24, "narrow": 18, "record": 0}
 
 _LEAF_PREFIX, _NODE_PREFIX = b"\x00", b"\x01"
 _DETAILS = ("length", "record_id", "url")
+_NODES = """file string, offset bigint, digest binary, length bigint, intact boolean,
+    record_id string, url string, level string"""
 
 
 @dataclass(frozen=True)
 class MerkleTree:
-    """The stored tree of one replica, as one Parquet table per level."""
+    """The stored tree of one replica."""
 
     spark: SparkSession
     folder: str
 
-    def level(self, depth: int) -> DataFrame:
-        """Return the nodes at ``depth``, from 0 for the root, each with its ``digest``."""
-        return self.spark.read.parquet(f"{self.folder}/level-{depth}")
-
     def root(self) -> str:
         """Return the digest of the whole replica in hexadecimal."""
-        return self.level(0).first().digest.hex()
+        return self.groups().agg(_digest_of_children("file_group")).first().digest.hex()
+
+    def groups(self) -> DataFrame:
+        """Return the ``digest`` of each ``file_group``."""
+        reader = self.spark.read.schema("file_group bigint, digest binary")
+        return reader.parquet(f"{self.folder}/groups")
+
+    def level(self, name: str) -> DataFrame:
+        """Return the nodes of a level, each with its ``file``, first ``offset`` and ``digest``."""
+        reader = self.spark.read.schema(f"file_group bigint, {_NODES}")
+        return reader.parquet(f"{self.folder}/nodes").where(F.col("level") == name)
 
 
 def build_tree(spark: SparkSession, archive: str, folder: str | None = None) -> MerkleTree:
-    """Hash every byte of the WARC files in ``archive`` into a tree, and store it in ``folder``."""
+    """Hash every byte of the WARC files in ``archive`` into a tree, and store it in ``folder``.
+
+    A file's nodes are made while it is read, so only one row per file is shuffled.
+    """
     tree = MerkleTree(spark, folder or scratch_folder(spark))
-    nodes = read_warc(spark, archive, blocks=False).select(
-        F.pmod(F.xxhash64("file"), F.lit(FILE_GROUPS)).alias("file_group"),
-        "file",
-        F.shiftright("offset", WIDE_RANGE_BITS).alias("wide_range"),
-        F.shiftright("offset", NARROW_RANGE_BITS).alias("narrow_range"),
-        "offset",
-        F.unhex(F.sha2(F.concat(F.lit(_LEAF_PREFIX), "sha256"), 256)).alias("digest"),
-        "intact",
-        *_DETAILS,
-    )
-    nodes.write.parquet(f"{tree.folder}/level-{len(PATH)}")
-    for depth in reversed(range(len(PATH))):
-        children = F.to_json(F.sort_array(F.collect_list(F.struct(PATH[depth], "digest"))))
-        digest = F.unhex(F.sha2(F.concat(F.lit(_NODE_PREFIX), children.cast("binary")), 256))
-        nodes = tree.level(depth + 1).groupBy(*PATH[:depth]).agg(digest.alias("digest"))
-        nodes.write.parquet(f"{tree.folder}/level-{depth}")
+    nodes = map_files(spark, archive, _subtree, _NODES)
+    nodes = nodes.withColumn("file_group", F.pmod(F.xxhash64("file"), F.lit(FILE_GROUPS)))
+    nodes.write.parquet(f"{tree.folder}/nodes", partitionBy="level")
+    groups = tree.level("file").groupBy("file_group").agg(_digest_of_children("file"))
+    groups.repartition(1).write.parquet(f"{tree.folder}/groups")
     return tree
 
 
@@ -80,18 +83,21 @@ def locate_differences(primary: MerkleTree, replica: MerkleTree) -> DataFrame:
     """
     groups = []
     if primary.root() != replica.root():
-        differing = _mismatches(primary.level(1), replica.level(1), 1)
-        groups = [node.file_group for node in differing.collect()]
-    # This filter reaches the Parquet reader, which skips the parts that hold only sound files.
-    in_groups = F.col("file_group").isin(groups)
-    parents = None
-    for depth in range(2, len(PATH) + 1):
-        sides = [tree.level(depth).where(in_groups) for tree in (primary, replica)]
-        if parents is not None:
-            parents = broadcast_if_small(parents.select(*PATH[: depth - 1]))
-            sides = [side.join(parents, parents.columns, "left_semi") for side in sides]
-        parents = materialise(_mismatches(*sides, depth))
-    return _findings(parents)
+        ours, theirs = (dict(tree.groups().collect()) for tree in (primary, replica))
+        groups = [group for group in ours | theirs if ours.get(group) != theirs.get(group)]
+
+    def nodes_of(level: str) -> DataFrame:
+        both = labelled_union("is_ours", {True: primary.level(level), False: replica.level(level)})
+        # This filter reaches the Parquet reader, which skips the parts that hold only sound files.
+        return both.where(F.col("file_group").isin(groups))
+
+    differing = _mismatches(nodes_of("file"))
+    for upper, lower in pairwise(LEVEL_BITS):
+        parents = materialise(dealt_evenly(differing.selectExpr("file", "offset AS parent")))
+        parent = F.shiftleft(F.shiftright("offset", LEVEL_BITS[upper]), LEVEL_BITS[upper])
+        children = nodes_of(lower).withColumn("parent", parent)
+        differing = _mismatches(children.join(broadcast_if_small(parents), ["file", "parent"]))
+    return _findings(differing)
 
 
 def audit_replicas(spark: SparkSession, primary: str, replica: str) -> DataFrame:
@@ -100,45 +106,60 @@ def audit_replicas(spark: SparkSession, primary: str, replica: str) -> DataFrame
     return locate_differences(*run_together(spark, *builds))
 
 
-def _mismatches(primary: DataFrame, replica: DataFrame, depth: int) -> DataFrame:
-    """Pair the nodes of one level as ``ours`` and ``theirs``, and keep those that differ."""
-    keys = list(PATH[:depth])
-    node = F.struct(*(column for column in primary.columns if column not in keys))
-    return (
-        primary.select(*keys, node.alias("ours"))
-        .join(replica.select(*keys, node.alias("theirs")), keys, "full")
-        .where("NOT ours.digest <=> theirs.digest")
+def _subtree(
+    name: str, stretches: Iterable[Stretch], depth: int = 0, offset: int = 0
+) -> Generator[dict, None, bytes]:
+    """Yield a node after all nodes below it, and return its digest."""
+    level, *lower = list(LEVEL_BITS)[depth:]
+    node = {"file": name, "offset": offset, "level": level}
+    if lower:
+        bits, digest = LEVEL_BITS[lower[0]], hashlib.sha256(_NODE_PREFIX)
+        for start, members in groupby(stretches, lambda stretch: stretch.offset >> bits << bits):
+            child = yield from _subtree(name, members, depth + 1, start)
+            digest.update(start.to_bytes(8) + child)
+    else:
+        (stretch,) = stretches
+        node, digest = node | describe(stretch), hashlib.sha256(_LEAF_PREFIX + stretch.sha256)
+    yield node | {"digest": digest.digest()}
+    return digest.digest()
+
+
+def _digest_of_children(name: str) -> Column:
+    children = F.to_json(F.sort_array(F.collect_list(F.struct(name, "digest")))).cast("binary")
+    return F.unhex(F.sha2(F.concat(F.lit(_NODE_PREFIX), children), 256)).alias("digest")
+
+
+def _paired(nodes: DataFrame, *keys: str) -> DataFrame:
+    """Put the two replicas' nodes at each place side by side, as ``ours`` and ``theirs``."""
+    node, is_ours = F.struct("digest", "intact", *_DETAILS), F.col("is_ours")
+    return nodes.groupBy("file", "offset", *keys).agg(
+        F.max(F.when(is_ours, node)).alias("ours"), F.max(F.when(~is_ours, node)).alias("theirs")
     )
 
 
+def _mismatches(nodes: DataFrame) -> DataFrame:
+    return _paired(nodes).where("NOT ours.digest <=> theirs.digest")
+
+
 def _findings(records: DataFrame) -> DataFrame:
     """Name what happened to each mismatching record. A moved one is listed at its old offset."""
-    marked = records
-    for side, other in (("ours", "theirs"), ("theirs", "ours")):
-        displaced = records.where(f"{other}.intact").select("file", f"{other}.digest").distinct()
-        displaced = displaced.withColumn(f"{side}_moved", F.lit(True))
-        marked = marked.withColumn("digest", F.col(f"{side}.digest"))
-        marked = lookup_join(marked, displaced, ["file", "digest"])
+    sides = F.explode(F.create_map(F.lit(True), "ours", F.lit(False), "theirs"))
+    nodes = records.select("file", "offset", sides.alias("is_ours", "node"))
+    nodes = nodes.where("node IS NOT NULL").select("*", "node.*")
+    copies = Window.partitionBy("file", "digest")
+    on_both_sides = F.min("is_ours").over(copies) != F.max("is_ours").over(copies)
+    nodes = nodes.withColumn("moved", F.col("intact") & on_both_sides).where("is_ours OR NOT moved")
     finding = {
-        "moved": F.col("ours_moved"),
+        "moved": F.col("moved"),
         "both_damaged": F.expr("NOT ours.intact AND NOT theirs.intact"),
         "primary_damaged": ~F.col("ours.intact"),
         "replica_damaged": ~F.col("theirs.intact"),
         "missing": F.isnull("theirs"),
         "extra": F.isnull("ours"),
     }
-    # A record that moved says nothing about the one that now has its offset, so such pairs part.
-    pairs = """inline(array(
-        struct(if(ours_moved, ours, NULL) AS ours, NULL AS theirs, true AS ours_moved),
-        struct(if(ours_moved, NULL, ours) AS ours, if(theirs_moved, NULL, theirs) AS theirs,
-            false AS ours_moved)))"""
-    return (
-        marked.selectExpr("file", "offset", pairs)
-        .where("ours IS NOT NULL OR theirs IS NOT NULL")
-        .select(
-            "file",
-            "offset",
-            *(F.coalesce(f"ours.{key}", f"theirs.{key}").alias(key) for key in _DETAILS),
-            first_match(finding, "altered").alias("finding"),
-        )
+    return _paired(nodes, "moved").select(
+        "file",
+        "offset",
+        *(F.coalesce(f"ours.{key}", f"theirs.{key}").alias(key) for key in _DETAILS),
+        first_match(finding, "altered").alias("finding"),
     )

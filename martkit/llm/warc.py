@@ -1,6 +1,6 @@
 """Write web pages as WARC archives and read archives, damaged ones too, as rows."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 from functools import partial
 from itertools import chain
@@ -15,11 +15,16 @@ from martkit.llm import storage, warc_format
 from martkit.llm.workers import BATCH_BYTES, Columns, map_batches, map_partitions
 from martkit.plans.lineage import materialise
 from martkit.sources import files
+from martkit.sources.schemas import as_schema
 
 FILE_BYTES = 1024**3
 
-_STRETCHES = """file string, offset bigint, length bigint, sha256 binary, intact boolean,
-    record_type string, record_id string, url string, block binary"""
+# Takes a file's name and its stretches, and yields rows.
+FileReader = Callable[[str, Iterator[warc_format.Stretch]], Iterable[dict]]
+
+_BYTES_PER_ROW = 500
+_STRETCHES = """file string, offset bigint, length bigint, intact boolean, record_type string,
+    record_id string, url string, block binary"""
 _HEADERS = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
 
 
@@ -58,43 +63,51 @@ def _write_files(batches: Iterator[pa.RecordBatch], uri: str, limit: int) -> Ite
         yield {"file": [name], "length": [length]}
 
 
-def read_warc(spark: SparkSession, folder: str, *, blocks: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """Return every record and damaged stretch of the .warc and .warc.gz files below ``folder``.
 
-    A row has the ``file`` relative to the folder, its ``offset``, ``length`` and ``sha256`` as
-    stored, and whether it is ``intact``. If so, it has a ``record_type``, ``record_id``, ``url``
-    and, unless ``blocks`` is off, its ``block``. Tasks stream the files, whatever their size.
+    A row has the ``file`` relative to the folder, its ``offset`` and ``length``, and whether it is
+    ``intact``. If so, it has a ``record_type``, ``record_id``, ``url`` and ``block``.
     """
+    return map_files(spark, folder, _describe_file, _STRETCHES)
+
+
+def map_files(spark: SparkSession, folder: str, read: FileReader, schema: str) -> DataFrame:
+    """Turn each WARC file below ``folder`` into rows. Tasks stream files of any size."""
     listing = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
     root = unquote(urlsplit(files.full_uri(spark, folder)).path)
-    paths = listing.select("_metadata.file_path")
-    return map_partitions(paths, partial(_read_files, root=root, blocks=blocks), _STRETCHES)
+    scan = partial(_scan_files, root=root, read=read, columns=as_schema(schema).names)
+    return map_partitions(listing.select("_metadata.file_path"), scan, schema)
+
+
+def describe(stretch: warc_format.Stretch) -> dict:
+    """Return where a stretch lies and, if it is intact, which record it is."""
+    headers = stretch.headers or {}
+    place = {"offset": stretch.offset, "length": stretch.length, "intact": bool(headers)}
+    return place | {column: headers.get(field) for column, field in _HEADERS.items()}
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], root: str, blocks: bool) -> Iterator[Columns]:
+def _describe_file(name: str, stretches: Iterator[warc_format.Stretch]) -> Iterator[dict]:
+    return ({"file": name, "block": stretch.block, **describe(stretch)} for stretch in stretches)
+
+
+def _scan_files(
+    batches: Iterator[pa.RecordBatch], root: str, read: FileReader, columns: list[str]
+) -> Iterator[Columns]:
     for uri in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
         name = unquote(urlsplit(uri).path).removeprefix(root).lstrip("/")
         with storage.open_file(uri) as stream:
-            for stretches in _in_batches(warc_format.scan(stream, name.endswith(".gz"))):
-                headers = [stretch.headers or {} for stretch in stretches]
-                yield {
-                    "file": [name] * len(stretches),
-                    "offset": [stretch.offset for stretch in stretches],
-                    "length": [stretch.length for stretch in stretches],
-                    "sha256": [stretch.sha256 for stretch in stretches],
-                    "intact": list(map(bool, headers)),
-                    **{key: [of.get(field) for of in headers] for key, field in _HEADERS.items()},
-                    "block": [stretch.block if blocks else None for stretch in stretches],
-                }
-
-
-def _in_batches(stretches: Iterable[warc_format.Stretch]) -> Iterator[list[warc_format.Stretch]]:
+            for rows in _in_batches(read(name, warc_format.scan(stream, name.endswith(".gz")))):
+                yield {column: [row.get(column) for row in rows] for column in columns}
+
+
+def _in_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:
     batch, size = [], 0
-    for stretch in stretches:
-        batch.append(stretch)
-        size += stretch.length + len(stretch.block or b"")
+    for row in rows:
+        batch.append(row)
+        size += _BYTES_PER_ROW + len(row.get("block") or b"")
         if size >= BATCH_BYTES:
             yield batch
             batch, size = [], 0

@@ -60,6 +60,14 @@ def map_batches(
     )
 
 
+def dealt_evenly(rows: DataFrame) -> DataFrame:
+    """Deal rows round-robin, one share per core.
+
+    This evens out costly Python work after a join, and gives a small table few files.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def sized_batches(
     batches: Iterable[pa.RecordBatch], column: str, batch_bytes: int
 ) -> Iterator[pa.RecordBatch]:

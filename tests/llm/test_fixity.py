@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martkit.llm import warc_format
-from martkit.llm.fixity import PATH, MerkleTree, audit_replicas, build_tree, locate_differences
+from martkit.llm.fixity import MerkleTree, audit_replicas, build_tree, locate_differences
 from martkit.llm.warc import read_warc, write_warc
 from martkit.sources.schemas import inline_rows
 from tests.llm.support import odd_documents
@@ -121,9 +121,10 @@ def test_branches_that_agree_are_not_entered(spark, tmp_path):
     tree = build_tree(spark, archive(tmp_path / "a", x=records), str(tmp_path / "tree"))
     other = build_tree(spark, archive(tmp_path / "b", x=[flipped(records[0]), *records[1:]]))
     # A copy of the tree that has lost the leaves of all but its first range.
-    leaves = f"level-{len(PATH)}"
+    leaves = "level=record"
     pruned = shutil.copytree(tree.folder, tmp_path / "pruned", ignore=lambda *_: [leaves])
-    tree.level(len(PATH)).where("narrow_range = 0").write.parquet(str(pruned / leaves))
+    first_range = tree.level("record").where("offset < 256 * 1024").drop("level")
+    first_range.write.parquet(str(pruned / "nodes" / leaves))
     differences = locate_differences(MerkleTree(spark, str(pruned)), other)
     assert_same_rows(differences.select("offset", "finding"), [(0, "replica_damaged")])
 
