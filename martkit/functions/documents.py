@@ -4,30 +4,44 @@ Values stay variants until their JSON type has been checked, because casting wou
 5 into the string "5" and back.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import ColumnOrName, computed_once
+from martkit.functions.columns import ColumnOrName, computed_once, let
 from martkit.functions.parsing import parse_boolean, parse_integer
 
 ANY_OBJECT = "map<string, variant>"
 
-_END_MARK = "end of document"
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+# In valid JSON: a string, a bracket or comma, or a run of anything else but white space.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],]|[^"{}\[\],\s]++'
 
 
 def with_object(rows: DataFrame, text: str, name: str, schema: str = ANY_OBJECT) -> DataFrame:
     """Add ``name``: the ``text`` column as a map or struct if it is exactly one JSON object.
 
-    Anything else gives null, as does an object that is ambiguous because it repeats a key. Spark
-    stops reading after the first value, so the text is parsed as the head of an array whose next
-    element must be an end mark; that rules out trailing garbage.
+    Anything else gives null. Of a repeated key the last counts; Spark has only a session setting
+    for that, which this turns on. Spark also stops reading after the first value, so the text is
+    parsed as the head of an array whose next element must be the text's own hash. That rules out
+    trailing garbage, and no text can forge it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    rows.sparkSession.conf.set(_ALLOW_REPEATED_KEYS, "true")
+    end_mark = F.sha2(text, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end_mark, F.lit('"]')))
+    complete = F.try_variant_get(name, "$[1]", "string") == end_mark
     document = F.when(complete, F.try_variant_get(name, "$[0]", schema))
     return rows.withColumn(name, wrapped).withColumn(name, computed_once(document))
 
 
+def json_type(value: Column) -> Column:
+    """Name a value's type: 'string', 'number', 'boolean', 'array' or 'object'; null for null."""
+    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    named_alike = kind.isin("string", "boolean", "array", "object")
+    return F.when(named_alike, kind).when(kind != "void", "number")
+
+
 def _of_type(value: Column, *types: str) -> Column:
     return F.when(F.schema_of_variant(value).isin(*types), value)
 
@@ -77,10 +91,40 @@ def is_present(value: Column) -> Column:
     return F.isnotnull(value) & ~F.is_variant_null(value)
 
 
-def with_key(document: Column, key: str, value: Column) -> Column:
-    """Add or replace a top-level key of an object that was parsed as ``ANY_OBJECT``."""
-    others = F.map_filter(document, lambda name, _: name != key)
-    return F.map_concat(others, F.create_map(F.lit(key), value.cast("variant")))
+def with_member(text: Column, key: str, value: object) -> Column:
+    """Add or replace a top-level member in the text of a valid JSON object.
+
+    The other members keep their spelling, so no number is rounded or overflows.
+    """
+    member = F.lit(f"{json.dumps(key)}:{json.dumps(value)}")
+    others = F.filter(_members(text), lambda tokens: F.parse_json(tokens[0]).cast("string") != key)
+    texts = F.array_append(F.transform(others, lambda tokens: F.array_join(tokens, "")), member)
+    return F.concat(F.lit("{"), F.array_join(texts, ","), F.lit("}"))
+
+
+def _members(text: Column) -> Column:
+    """Cut an object at its outer braces and commas, into an array of tokens per member."""
+
+    def state(depth: Column, place: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def advance(before: Column, token: Column) -> Column:
+        opens, closes = (token.isin(*brackets).cast("int") for brackets in ("{[", "}]"))
+        is_cut = (before.depth == 0) | ((before.depth == 1) & token.isin(",", "}"))
+        cuts = F.when(is_cut, F.array_append(before.cuts, before.place)).otherwise(before.cuts)
+        return state(before.depth + opens - closes, before.place + 1, cuts)
+
+    def between(tokens: Column, cuts: Column) -> Column:
+        parts = F.transform(
+            cuts, lambda cut, number: F.slice(tokens, cut + 1, F.get(cuts, number + 1) - cut - 1)
+        )
+        return F.filter(parts, lambda part: F.array_size(part) > 0)
+
+    def split(tokens: Column) -> Column:
+        start = state(F.lit(0), F.lit(1), F.array().cast("array<int>"))
+        return let(F.aggregate(tokens, start, advance).cuts, lambda cuts: between(tokens, cuts))
+
+    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), split)
 
 
 def json_object(*fields: ColumnOrName) -> Column:

@@ -9,21 +9,22 @@ from martkit.functions.documents import (
     json_field,
     json_string,
     json_strings,
-    with_key,
+    with_member,
     with_object,
 )
 from martkit.jobs.common import SALARY, mean_salary
 from martkit.operators.ranking import top_n_per_group
 from martkit.plans.lineage import materialise
 from martkit.sources.tables import Store
-from martkit.sources.warehouse import read_for_parsing
+from martkit.sources.warehouse import read_table
 
 
 def job_details_fields(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Promote often-queried JSON fields to typed columns, and mark each document as reviewed."""
-    postings = read_for_parsing(spark, data_dir, "job_postings_fact")
+    postings = read_table(spark, data_dir, "job_postings_fact")
     details = F.col("details")
     is_object = F.isnotnull(details)
+    reviewed = with_member(F.col("job_details"), "reviewed", True)
     promoted = with_object(postings, "job_details", "details").select(
         "job_id",
         is_object.alias("is_object"),
@@ -32,14 +33,14 @@ def job_details_fields(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.when(is_object, is_true(details["remote"].cast("string") == "true")).alias("is_remote"),
         F.map_contains_key(details, "skills").alias("has_skills"),
         F.array_size(json_array(details["skills"])).alias("skill_count"),
-        F.to_json(with_key(details, "reviewed", F.lit(True))).alias("reviewed_details"),
+        F.when(is_object, reviewed).alias("reviewed_details"),
     )
     return Store(spark, out_dir).table("job_details").overwrite(promoted)
 
 
 def nested_skill_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count jobs and average pay per skill, from the typed skill list and from the JSON one."""
-    paid = read_for_parsing(spark, data_dir, "job_postings_fact").where(non_null(SALARY))
+    paid = read_table(spark, data_dir, "job_postings_fact").where(non_null(SALARY))
     parsed = with_object(paid, "job_details", "details", "struct<skills: variant>")
     lists = F.create_map(
         F.lit("required_skills"),
@@ -58,7 +59,7 @@ def nested_skill_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_top_benefits(spark: SparkSession, data_dir: str, *, places: int = 2) -> DataFrame:
     """Find each employer's most mentioned benefits, and how many of its postings offer remote."""
-    postings = read_for_parsing(spark, data_dir, "job_postings_fact")
+    postings = read_table(spark, data_dir, "job_postings_fact")
     schema = "struct<company_name: variant, benefits: variant>"
     offers = with_object(postings, "job_details", "details", schema).select(
         json_string(F.col("details.company_name")).alias("company_name"),

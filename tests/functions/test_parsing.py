@@ -60,12 +60,25 @@ def parsed(spark, texts):
 
 
 def test_only_one_complete_object_is_a_document(spark):
-    valid = ["{}", ' {"a": null} ']
+    valid = ["{}", ' {"a": null} ', '{"a": 1, "a": {"b": 2, "b": 3}}']
     invalid = [None, "", "null", "[{}]", '{"a": 1', "{'a': 1}", "{} x", "{}{}", "{},{}", "{}]"]
+    invalid.append('{"id": 2},"end of document"] junk')
     found = parsed(spark, valid + invalid).where("doc IS NOT NULL").select("text").collect()
     assert {row.text for row in found} == set(valid)
 
 
+def test_setting_a_member_keeps_the_text_of_the_others(spark):
+    precise = f"0.{'1' * 44}"
+    cases = {
+        " { } ": '{"seen":true}',
+        f'{{"a": 1e400, "seen": 1, "b": {precise}}}': f'{{"a":1e400,"b":{precise},"seen":true}}',
+        r'{"s\u0065en": [1, {"x": 2}], "seen": null}': '{"seen":true}',
+        r'{"a": {"seen": "}, \"x\\"}}': r'{"a":{"seen":"}, \"x\\"},"seen":true}',
+    }
+    changed = documents.with_member(F.col("x"), "seen", True)
+    assert evaluate(spark, changed, list(cases)) == list(cases.values())
+
+
 def test_json_values_are_not_coerced_between_types(spark):
     values = ["5", '"5"', "5.0", str(2**63), "true", '"TRUE"', "null"]
     value = F.col("doc")["a"]
