@@ -19,9 +19,11 @@ STOP_WORDS = frozenset(
 
 # While the rules run, a "y" that acts as a consonant is written "Y".
 _VOWEL, _CONSONANT = "[aeiouy]", "[^aeiouy]"
-# Stems with at least one, and at least two, changes from a vowel to a consonant.
-_LONG = f".*{_VOWEL}{_CONSONANT}.*"
-_LONGER = f".*{_VOWEL}{_CONSONANT}{_LONG}"
+# Stems with a vowel, and with at least one and at least two changes from a vowel to a consonant.
+# Their runs are possessive, so matching takes linear time in words of any length.
+_TO_VOWEL = f"{_CONSONANT}*+{_VOWEL}++"
+_LONG = f"{_TO_VOWEL}{_CONSONANT}.*"
+_LONGER = f"{_TO_VOWEL}{_LONG}"
 # A stem of one syllable that ends in consonant, vowel, consonant, such as "hop".
 _SHORT = f"{_CONSONANT}+{_VOWEL}[^aeiouywxY]"
 
@@ -57,11 +59,11 @@ def _suffix_rules(step: Mapping[str, str], stem: str) -> Iterator[tuple[str, str
 _RULES = (
     ("(^|[aeiou])y", "$1Y"),
     ("(?<=ss|i)es$|(?<!s)s$", ""),
-    (f"^(?!.*eed$)(.*{_VOWEL}.*)(?:ed|ing)$", "$1-"),
+    (f"^(?!.*eed$)({_TO_VOWEL}.*)(?:ed|ing)$", "$1-"),
     (f"^({_LONG})eed$", "$1ee"),
     (f"(at|bl|iz|^{_SHORT})-$", "$1e"),
     (r"([^aeiouylsz])\1-$|-$", "$1"),
-    (f"^(.*{_VOWEL}.*)[yY]$", "$1i"),
+    (f"^({_TO_VOWEL}.*)[yY]$", "$1i"),
     *_suffix_rules(_STEP_2, _LONG),
     *_suffix_rules(_STEP_3, _LONG),
     *_suffix_rules(_STEP_4, _LONGER),
@@ -76,4 +78,4 @@ def stem(word: ColumnOrName) -> Column:
     word = stemmed = as_column(word)
     for pattern, replacement in _RULES:
         stemmed = F.regexp_replace(stemmed, pattern, replacement)
-    return F.when(word.rlike(r"\A[a-z]{3,45}\z"), stemmed).otherwise(word)
+    return F.when(word.rlike(r"\A[a-z]{3,}\z"), stemmed).otherwise(word)

@@ -19,7 +19,13 @@ def folded(text: ColumnOrName) -> Column:
 
 def tidy_place_name(text: ColumnOrName) -> Column:
     """Even out the spacing around commas and capitalise each word."""
-    return F.initcap(F.trim(F.regexp_replace(text, r"\s*,\s*", ", ")))
+    words = F.split(F.trim(F.regexp_replace(text, r"\s*,\s*", ", ")), " ")
+    return F.array_join(F.transform(words, _capitalised), " ")
+
+
+def _capitalised(word: Column) -> Column:
+    """Unlike ``initcap``, use upper case also for the digraphs that have a title case."""
+    return F.concat(F.upper(F.left(word, F.lit(1))), F.lower(F.substr(word, F.lit(2))))
 
 
 def list_field(text: ColumnOrName, number: int, separator: str = ",") -> Column:

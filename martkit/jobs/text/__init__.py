@@ -6,7 +6,12 @@ from martkit.jobs.text.details import (
     nested_skill_salaries,
 )
 from martkit.jobs.text.fields import posting_calendar_fields, posting_text_cleanup
-from martkit.jobs.text.search import posting_search, search_index_build, stemmed_relevance_search
+from martkit.jobs.text.search import (
+    posting_search,
+    search_index_build,
+    stemmed_index_search,
+    stemmed_relevance_search,
+)
 
 __all__ = [
     "company_top_benefits",
@@ -16,5 +21,6 @@ __all__ = [
     "posting_search",
     "posting_text_cleanup",
     "search_index_build",
+    "stemmed_index_search",
     "stemmed_relevance_search",
 ]

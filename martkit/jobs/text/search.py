@@ -1,17 +1,29 @@
 """Search over the postings' titles and descriptions."""
 
+from collections.abc import Collection, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import computed_once, named, non_null
+from martkit.functions.stemming import stem
 from martkit.functions.text import terms
 from martkit.operators.ranking import top_n
-from martkit.operators.search import Search, build_postings, relevance, with_document_counts
+from martkit.operators.search import (
+    Search,
+    build_postings,
+    document_counts,
+    relevance,
+    stems_of,
+    with_vocabulary,
+)
 from martkit.plans.lineage import materialise
 from martkit.sources.tables import Store, Table
-from martkit.sources.warehouse import read_for_parsing, read_table
+from martkit.sources.warehouse import read_table
 
 INDEX_SHARDS = 8
+# The stop words that the index of stems leaves out. They keep their places, so they end a phrase.
+UNINDEXED_WORDS = "a an and are as at be by for in is of on or the to with".split()
 
 SAVED_SEARCHES = {
     "term": Search(all_of=["engineer"]),
@@ -26,33 +38,91 @@ RANKED_SEARCH = "top_data"
 
 def _posting_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return ``job_id`` and the ``words`` of each posting's title and whole description."""
-    postings = read_for_parsing(spark, data_dir, "job_postings_fact")
+    postings = read_table(spark, data_dir, "job_postings_fact")
     text = F.concat_ws(" ", "job_title", "job_description")
     return postings.select("job_id", computed_once(terms(text)).alias("words"))
 
 
-def _shard(term: Column) -> Column:
-    return F.pmod(F.hash(term), F.lit(INDEX_SHARDS))
+def _shard(term: Column, shards: int) -> Column:
+    return F.pmod(F.hash(term), F.lit(shards))
 
 
-def search_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the inverted index from each word to the postings and positions where it occurs.
+def _write_index(index: Table, postings: DataFrame, shards: int) -> DataFrame:
+    """Store postings in files that hold ranges of term and job, so no task gets a whole term."""
+    sharded = postings.withColumn("shard", _shard(F.col("term"), shards))
+    return index.overwrite(sharded.orderBy("shard", "term", "job_id"), shards=shards).drop("shard")
 
-    Files hold ranges of term and job, so even the commonest word is written by many tasks.
-    """
-    words = _posting_words(spark, data_dir)
-    index = (
-        with_document_counts(materialise(build_postings(words, "job_id", "words")))
-        .withColumn("shard", _shard(F.col("term")))
-        .orderBy("shard", "term", "job_id")
+
+def look_up_terms(index: Table, terms: Collection[str]) -> DataFrame:
+    """Read the postings of ``terms`` from their shards, and there only from matching row groups."""
+    shards = index.notes()["shards"]
+    in_shards = F.col("shard").isin(*(_shard(F.lit(term), shards) for term in terms))
+    return index.read().where(in_shards & F.col("term").isin(*terms)).drop("shard")
+
+
+def search_index_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shards: int = INDEX_SHARDS
+) -> DataFrame:
+    """Build the inverted index from each word to the postings and positions where it occurs."""
+    postings = materialise(build_postings(_posting_words(spark, data_dir), "job_id", "words"))
+    index = Store(spark, out_dir).table("search_index", "shard")
+    return _write_index(index, with_vocabulary(postings, document_counts(postings)), shards)
+
+
+def build_stem_index(words: DataFrame, index: Table, shards: int = INDEX_SHARDS) -> None:
+    """Store under each stem the positions of its word forms, stemming every distinct word once."""
+    postings = build_postings(words, "job_id", "words")
+    postings = materialise(postings.where(~F.col("term").isin(*UNINDEXED_WORDS)))
+    stemmed = with_vocabulary(postings, document_counts(postings).withColumn("stem", stem("term")))
+    _write_index(index, stemmed.selectExpr("stem AS term", "job_id", "positions"), shards)
+
+
+def search_stem_index(index: Table, searches: Mapping[str, Search]) -> DataFrame:
+    """Answer named searches from one read of their stems: ``search_name``, ``job_id``, ``hits``."""
+    stems = stems_of(index.spark, {word for search in searches.values() for word in search.words()})
+    # No term is empty, so a stop word matches nothing even if it shares its stem with other words.
+    stems |= {word: "" for word in stems if word.lower() in UNINDEXED_WORDS}
+    positions = {
+        term: F.flatten(F.collect_list(F.when(F.col("term") == term, F.col("positions"))))
+        for term in sorted(set(stems.values()))
+    }
+    hits = {name: search.translated(stems).hits(positions) for name, search in searches.items()}
+    return (
+        look_up_terms(index, positions)
+        .groupBy("job_id")
+        .agg(F.map_from_arrays(F.lit(list(hits)), F.array(*hits.values())).alias("found"))
+        .select("job_id", F.explode("found").alias("search_name", "hits"))
+        .where(non_null("hits"))
     )
-    return Store(spark, out_dir).table("search_index", "shard").overwrite(index).drop("shard")
 
 
-def look_up_term(index: Table, term: str) -> DataFrame:
-    """Read one term's postings from its shard's folder, and there only from matching row groups."""
-    in_shard = F.col("shard") == _shard(F.lit(term))
-    return index.read().where(in_shard & (F.col("term") == term)).drop("shard")
+def stemmed_index_search(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    all_of: Sequence[str] = (),
+    any_of: Sequence[str] = (),
+    phrase: Sequence[str] = (),
+    none_of: Sequence[str] = (),
+    reuse_index: bool = False,
+    shards: int = INDEX_SHARDS,
+) -> DataFrame:
+    """Index the postings by word stem, and search that index for words, phrases and exclusions.
+
+    Without any words, this runs the saved searches. ``reuse_index`` searches an index that an
+    earlier run stored, and reads no posting's text.
+    """
+    index = Store(spark, out_dir).table("stem_index", "shard")
+    if not reuse_index:
+        build_stem_index(_posting_words(spark, data_dir), index, shards)
+    own = Search(all_of, any_of, phrase, none_of)
+    saved = {name: search for name, search in SAVED_SEARCHES.items() if name != RANKED_SEARCH}
+    return (
+        search_stem_index(index, {"own": own} if own.words() else saved)
+        .join(read_table(spark, data_dir, "job_postings_fact"), "job_id")
+        .select("search_name", "job_id", "job_title_short", "hits")
+    )
 
 
 def posting_search(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:

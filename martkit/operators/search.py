@@ -3,8 +3,10 @@
 Everything here works on an array of terms, as made by ``functions.text.terms``.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import astuple, dataclass
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +14,17 @@ from pyspark.sql import functions as F
 from martkit.functions.columns import all_of, any_of
 from martkit.functions.stemming import STOP_WORDS, stem
 from martkit.functions.text import terms
-from martkit.operators.joins import lookup_join, overall
-from martkit.plans.lineage import materialise
+from martkit.operators.joins import broadcast_if_small, lookup_join, overall
+from martkit.plans.lineage import materialise, materialise_and_measure
 from martkit.sources.schemas import inline_rows
 
 # The usual BM25 settings: how fast repeats stop counting, and how much length counts against.
 _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 
+# A term is common from this share of all postings, so no more terms than that can be.
+_MAX_COMMON_TERMS = 200_000
+
 
 @dataclass(frozen=True)
 class Search:
@@ -42,6 +47,35 @@ class Search:
             conditions.append(counts[-1] > 0)
         return F.when(all_of(conditions), sum(counts, F.lit(0)))
 
+    def words(self) -> set[str]:
+        """Return every word that the search mentions."""
+        return set(chain.from_iterable(astuple(self)))
+
+    def translated(self, terms_by_word: Mapping[str, str]) -> "Search":
+        """Return the search for other terms, such as the stems of its words."""
+        return Search(*([terms_by_word[word] for word in words] for words in astuple(self)))
+
+    def hits(self, positions: Mapping[str, Column]) -> Column:
+        """Like ``score``, from the arrays of positions that an index holds for each word."""
+
+        def has(word: str) -> Column:
+            return F.size(positions[word]) > 0
+
+        def phrase_starts(offset: int, word: str) -> Column:
+            return F.transform(positions[word], lambda position: position - offset)
+
+        conditions = [*map(has, self.all_of), *(~has(word) for word in self.none_of)]
+        counts = [F.size(positions[word]) for word in dict.fromkeys((*self.all_of, *self.any_of))]
+        if self.any_of:
+            conditions.append(any_of(map(has, self.any_of)))
+        if self.phrase:
+            starts = (phrase_starts(*numbered) for numbered in enumerate(self.phrase))
+            counts.append(F.size(reduce(F.array_intersect, starts)))
+            conditions.append(counts[-1] > 0)
+        if not counts:
+            raise ValueError("an index cannot answer a search that only excludes words")
+        return F.when(all_of(conditions), sum(counts))
+
 
 def occurrences(words: Column, word: str) -> Column:
     """Count how often ``word`` occurs."""
@@ -82,13 +116,33 @@ def build_postings(documents: DataFrame, id_column: str, words: str) -> DataFram
     )
 
 
-def with_document_counts(postings: DataFrame) -> DataFrame:
-    """Add to each posting the ``document_count`` of its term.
+def document_counts(postings: DataFrame) -> DataFrame:
+    """Return each ``term`` with its ``document_count``."""
+    return postings.groupBy("term").agg(F.count("*").alias("document_count"))
+
+
+def with_vocabulary(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add to each posting its term's row of ``document_counts``, which may have gained columns.
 
-    The counts are stored first. If they are small, Spark then knows not to shuffle the postings.
+    The common terms are broadcast, so most postings need no shuffle. None of the others is hot.
     """
-    counts = postings.groupBy("term").agg(F.count("*").alias("document_count"))
-    return lookup_join(postings, materialise(counts), ["term"])
+    count = F.col("document_count")
+    vocabulary, (total, least) = materialise_and_measure(
+        vocabulary, F.struct(F.sum(count), F.min(count))
+    )
+    threshold = (total or 0) / _MAX_COMMON_TERMS
+    common = broadcast_if_small(vocabulary.where(count >= threshold))
+    described = postings.join(common, "term")
+    if not total or least >= threshold:
+        return described
+    rare = postings.join(common, "term", "left_anti")
+    return described.union(rare.join(vocabulary.where(count < threshold), "term"))
+
+
+def stems_of(spark: SparkSession, words: Iterable[str]) -> dict[str, str]:
+    """Map each of a few words, in any case, to its stem."""
+    rows = inline_rows(spark, [(word,) for word in words], "word string")
+    return dict(rows.select("word", stem(F.lower("word"))).collect())
 
 
 def query_stems(spark: SparkSession, query: str) -> list[str]:
@@ -123,7 +177,8 @@ def relevance(documents: DataFrame, id_column: str, words: str, query: str) -> D
         .groupBy(id_column, "length", "term")
         .agg(F.count("*").alias("hits"))
     )
-    weighted = with_document_counts(matches).withColumn("weight", _bm25_weight(texts))
+    weighted = lookup_join(matches, materialise(document_counts(matches)), ["term"])
+    weighted = weighted.withColumn("weight", _bm25_weight(texts))
     return weighted.groupBy(id_column).agg(
         # Adding as decimals makes equal documents tie exactly, whatever the order of their terms.
         F.sum(F.col("weight").cast("decimal(24,12)")).cast("double").alias("relevance"),

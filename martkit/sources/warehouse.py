@@ -23,9 +23,6 @@ POSTING_COLUMNS = (
 MIN_PLAUSIBLE_SALARY = 20_000
 MAX_PLAUSIBLE_SALARY = 500_000
 
-_MIN_BYTES_PER_TASK = 128 * 1024
-_ROW_GROUP_BYTES = 32 * 1024**2
-
 _POSTING = """job_title_short string, salary_year_avg bigint, job_work_from_home boolean,
     job_posted_date date, job_location string"""
 
@@ -73,19 +70,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table for work that costs far more per row than a shuffle does.
-
-    A table of a few row groups would keep only as many cores busy, so it is spread out first.
-    Large tables already have enough splits and are read as they are.
-    """
-    rows = read_table(spark, data_dir, name)
-    size = files.size_in_bytes(spark, table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
-
-
 def register_tables(spark: SparkSession, data_dir: str) -> None:
     """Offer every input table in ``data_dir`` to ``spark.sql`` under its name."""
     for name in SCHEMAS:

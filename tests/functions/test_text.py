@@ -19,6 +19,16 @@ def test_stems_follow_the_published_algorithm(spark):
     assert dict(zip(expected, evaluate(spark, stem("x"), list(expected)), strict=True)) == expected
 
 
+def test_words_of_any_length_are_stemmed(spark):
+    roots = ["ba" * 25 + "k", "ba" * 100_000 + "k"]
+    assert evaluate(spark, stem("x"), [f"{root}izations" for root in roots]) == roots
+
+
+def test_place_names_start_in_upper_case_not_title_case(spark):
+    tidied = evaluate(spark, text.tidy_place_name("x"), ["ǆa", " éVRY-sud ,fR", "", None])
+    assert tidied == ["Ǆa", "Évry-sud, Fr", "", None]
+
+
 def test_terms_are_runs_of_letters_and_digits_in_any_script(spark):
     texts = ["Café_crème, C++ 3x!", "データ分析🙂ok", "İstanbul", " - ", None]
     expected = [["café", "crème", "c", "3x"], ["データ分析", "ok"], ["İstanbul".lower()], [], None]

@@ -1,9 +1,12 @@
 import json
+from itertools import pairwise
 
 import pytest
+import regex
 
 from martkit.jobs import text
-from martkit.jobs.text.search import look_up_term
+from martkit.jobs.text.search import UNINDEXED_WORDS, look_up_terms
+from martkit.operators.search import stems_of
 from martkit.sources.warehouse import read_table
 from tests.support import assert_same_rows, data_folder, plan_of, write_warehouse
 
@@ -45,7 +48,7 @@ def test_promoted_fields_equal_those_of_a_json_parser(spark, awkward_dir, sample
 
 def test_looking_up_a_term_reads_part_of_the_index(spark, awkward_dir, store):
     index = text.search_index_build(spark, awkward_dir, store.root)
-    found = look_up_term(store.table("search_index"), "分析")
+    found = look_up_terms(store.table("search_index"), ["分析"])
     plan = plan_of(found)
     assert "EqualTo(term,分析)" in plan and "PartitionFilters: [isnotnull(shard" in plan
     assert found.count() > 0
@@ -58,3 +61,39 @@ def test_stemmed_search_finds_word_forms_and_ranks_full_matches_first(spark, tmp
     data_dir = write_warehouse(tmp_path, job_postings_fact=fact)
     found = text.stemmed_relevance_search(spark, data_dir, query="engineers of the pipelines")
     assert_same_rows(found.select("place", "job_id", "matched_terms"), [(1, 2, 2), (2, 0, 1)])
+
+
+def test_the_stem_index_answers_like_a_scan_of_the_texts(spark):
+    data_dir = data_folder("sf0.01")
+    texts = {
+        row.job_id: regex.findall(r"[\p{L}\p{Nd}]+", row.text.lower())
+        for row in read_table(spark, data_dir, "job_postings_fact")
+        .selectExpr("job_id", "concat_ws(' ', job_title, job_description) AS text")
+        .collect()
+    }
+    stems = stems_of(spark, set().union(*texts.values()) - set(UNINDEXED_WORDS))
+    expected = []
+    for job_id, words in texts.items():
+        own = [stems.get(word) for word in words]
+        engineers, data = own.count("engin"), own.count("data")
+        hits = {
+            "term": engineers,
+            "all_of": engineers and data and engineers + data,
+            "any_of": own.count("analyst") + own.count("scientist"),
+            "phrase": "junior" not in own and list(pairwise(own)).count(("machin", "learn")),
+        }
+        expected += [(name, job_id, count) for name, count in hits.items() if count]
+    assert len({name for name, *_ in expected}) == 4
+    assert_same_rows(text.stemmed_index_search(spark, data_dir).drop("job_title_short"), expected)
+
+
+def test_a_stored_stem_index_is_searched_in_part_and_without_the_texts(spark, tmp_path, store):
+    texts = ["Machines-LEARNED machine learning", "machine of learning", "Juniors machine learns"]
+    fact = [{"job_id": n, "job_description": words} for n, words in enumerate(texts)]
+    data_dir = write_warehouse(tmp_path / "data", job_postings_fact=fact)
+    saved = text.stemmed_index_search(spark, data_dir, store.root, shards=64)
+    assert_same_rows(saved, [("phrase", 0, None, 2)])
+    words = {"any_of": ["Learn", "learned", "of"], "none_of": ["junior"]}
+    own = text.stemmed_index_search(spark, data_dir, store.root, reuse_index=True, **words)
+    assert_same_rows(own.select("job_id", "hits"), [(0, 2), (1, 1)])
+    assert "PartitionFilters: [shard" in plan_of(own) and "job_description" not in plan_of(own)
