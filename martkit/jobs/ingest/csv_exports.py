@@ -24,7 +24,7 @@ from martkit.operators.joins import labelled_union
 from martkit.plans.lineage import cached
 from martkit.sources.schemas import as_schema, enforce_schema
 from martkit.sources.tables import Store, Table
-from martkit.sources.text_files import CORRUPT_RECORD, read_csv, write_csv
+from martkit.sources.text_files import CORRUPT_RECORD, LINE_END, read_csv, write_csv_lines
 from martkit.sources.warehouse import AS_OF
 
 logger = logging.getLogger(__name__)
@@ -45,13 +45,15 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return split.withColumns(fields).drop("_fields")
 
 
-def load_csv_files(spark: SparkSession, path: str, target: Table) -> DataFrame:
+def load_csv_files(
+    spark: SparkSession, path: str, target: Table, line_end: str | None = None
+) -> DataFrame:
     """Replace ``target`` with the usable lines of the CSV files under ``path``.
 
     A missing or negative salary becomes 0. Any other field that is unreadable, or required and
     missing, makes the line be skipped.
     """
-    lines = read_csv(spark, path, EXPORT_SCHEMA)
+    lines = read_csv(spark, path, EXPORT_SCHEMA, line_end=line_end)
     lines = lines.withColumns({name: blank_to_null(F.trim(name)) for name in POSTING})
     amount = parse_amount(F.coalesce(SALARY, F.lit("0")))
     typed = lines.withColumns(
@@ -76,11 +78,11 @@ def load_csv_files(spark: SparkSession, path: str, target: Table) -> DataFrame:
 def csv_to_parquet_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Land the CSV extracts as files with a header, then load them into typed Parquet."""
+    """Land the CSV lines as they came, under a header, then load them into typed Parquet."""
     store = Store(spark, out_dir)
     landing = store.path(f"csv_landing/{uuid.uuid4()}")
-    write_csv(split_lines(read_payloads(spark, data_dir, "csv")), landing, POSTING)
-    return load_csv_files(spark, landing, store.table("exported_postings"))
+    write_csv_lines(read_payloads(spark, data_dir, "csv"), landing, "raw_payload", POSTING)
+    return load_csv_files(spark, landing, store.table("exported_postings"), LINE_END)
 
 
 def judge_lines(lines: DataFrame, as_of: date) -> DataFrame:
