@@ -5,19 +5,19 @@ to ``transaction_to``, which is null while the row is believed. Both exclude the
 
 A correction takes effect from some date on. It closes every believed row that reaches past that
 date, and keeps a shortened copy of the one that began before it. Which row that is depends on all
-earlier corrections, which no window frame can express, so each task replays its sorted entries
-against a stack of believed rows. The stack has at most one row per calendar date.
+earlier corrections, which no window frame can express. It is the nearest earlier row that starts
+sooner, and each task finds those for a whole batch of sorted entries at once, with numpy.
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
-from itertools import groupby, islice
-from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,37 +30,14 @@ from martkit.plans.skew import find_hot_keys
 
 END_OF_TIME = date(9999, 12, 31)
 
-_LAST_DAY = (END_OF_TIME - date(1970, 1, 1)).days
+# Above any date as a number of days.
+_NEVER = 2**31
 _PERIODS = ("valid_from", "valid_to", "transaction_from", "transaction_to")
-_BATCH_ROWS = 2_000
 
 # Send the replay code along with its tasks, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@dataclass(slots=True)
-class _Step:
-    """An entry or a history row.
-
-    One that ``corrects`` ends earlier beliefs at its ``valid_from``. One that ``holds`` is itself
-    a row of the history. An update does both, a delete only the first. Dates and times are
-    plain numbers, which are much cheaper to take out of Arrow.
-    """
-
-    corrects: bool
-    holds: bool
-    sliced: bool
-    valid_from: int
-    valid_to: int
-    transaction_from: int
-    transaction_to: int | None
-    rest: tuple
-
-    def shortened(self, valid_to: int, now: int) -> "_Step":
-        """Return the belief, held from ``now`` on, that this row ended at ``valid_to``."""
-        return _Step(False, True, self.sliced, self.valid_from, valid_to, now, None, self.rest)
-
-
 def bitemporal_apply(log: ChangeLog, effective: str, history: DataFrame | None = None) -> DataFrame:
     """Apply the log's entries, each from its ``effective`` date on, and return every belief.
 
@@ -117,58 +94,95 @@ def _join_slices(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _replay_groups(steps: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Replay each group, whose columns come right after the fixed fields of ``_Step``."""
+    """Replay each group's steps, which are entries or history rows.
+
+    A step that ``_corrects`` ends earlier beliefs at its ``valid_from``. One that ``_holds`` is
+    itself a row of the history. An update does both, a delete only the first.
+    """
     ordered = steps.repartition(*group).sortWithinPartitions(*group, *order)
-    replay = partial(_replay_batches, group_width=len(group))
+    replay = partial(_replay_batches, group=list(group))
     return ordered.mapInArrow(replay, steps.schema.toNullable())
 
 
 def _replay_batches(
-    batches: Iterator[pa.RecordBatch], group_width: int
+    batches: Iterator[pa.RecordBatch], group: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    *fixed, _ = _Step.__slots__
-    schema = None
-
-    def read() -> Iterator[_Step]:
-        nonlocal schema
-        for batch in batches:
-            schema = pa.schema(column.with_nullable(True) for column in batch.schema)
-            columns = [_plain_values(column) for column in batch.columns]
-            yield from map(_Step, *columns[: len(fixed)], zip(*columns[len(fixed) :], strict=True))
-
-    fixed_values = attrgetter(*fixed)
-    groups = groupby(read(), key=lambda step: step.rest[:group_width])
-    results = (fixed_values(row) + row.rest for _, steps in groups for row in _replay(steps))
-    while chunk := list(islice(results, _BATCH_ROWS)):
-        yield pa.record_batch([list(column) for column in zip(*chunk, strict=True)], schema=schema)
-
-
-def _plain_values(column: pa.Array) -> list:
-    if pa.types.is_temporal(column.type):
-        column = column.view(pa.int32() if column.type.bit_width == 32 else pa.int64())
-    return column.to_pylist() if column.null_count else column.to_numpy(False).tolist()
-
-
-def _replay(steps: Iterable[_Step]) -> Iterator[_Step]:
-    """Yield one group's history rows, and the corrections that an earlier slice must also see."""
-    believed: list[_Step] = []
-    earliest = _LAST_DAY
-    for step in steps:
-        start, now = step.valid_from, step.transaction_from
-        if step.corrects:
-            if step.sliced and start < earliest:
-                earliest = start
-                yield replace(step, holds=False)
-            while believed and believed[-1].valid_to > start:
-                row = believed.pop()
-                if row.valid_from < start:
-                    believed.append(row.shortened(start, now))
-                row.transaction_to = now
-                yield row
-        if step.holds:
-            step.corrects = False
-            believed.append(step)
-    yield from believed
+    """Carry what a batch's last group still believes, a row per date at most, into the next."""
+    carried = []
+    for batch in filter(len, batches):
+        nullable = pa.record_batch(batch.columns, names=batch.schema.names)
+        steps = pa.Table.from_batches([*carried, nullable]).combine_chunks()
+        groups = _group_numbers(steps.select(group))
+        history, origins = _replay(steps, groups)
+        is_open = pc.and_(history["_holds"], history["transaction_to"].is_null()).to_numpy()
+        goes_on = is_open & (groups[origins] == groups[-1])
+        carried = history.filter(goes_on).to_batches()
+        yield from history.filter(~goes_on).to_batches()
+    yield from carried
+
+
+def _group_numbers(keys: pa.Table) -> np.ndarray:
+    codes = [pc.dictionary_encode(key.chunk(0), "encode").indices for key in keys.columns]
+    return np.cumsum(np.diff(codes, prepend=-1).any(axis=0))
+
+
+def _replay(steps: pa.Table, groups: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """Return the history rows and the corrections for earlier slices, and the step of each."""
+    corrects, holds = steps["_corrects"].to_numpy(), steps["_holds"].to_numpy()
+    start, end = (steps[name].to_numpy().astype(np.int64) for name in ("valid_from", "valid_to"))
+    size = len(steps)
+    cuts = np.where(corrects, start, _NEVER)
+    # The places -1 and ``size`` stand for "no such step" and belong to no group.
+    group_at = np.append(groups, 0)
+
+    # A correction shortens the nearest earlier row that starts sooner, unless that has ended.
+    parent = size - 1 - _next_at_most(start[::-1], start[::-1] - 1)[::-1]
+    shortens = corrects & (group_at[parent] == groups) & holds[parent] & (start < end[parent])
+    origin = np.concatenate([np.flatnonzero(holds), parent[shortens]])
+    opener = np.concatenate([np.flatnonzero(holds), np.flatnonzero(shortens)])
+    order = np.lexsort((opener, origin))
+    origin, opener = origin[order], opener[order]
+    valid_to = np.where(origin == opener, end[origin], start[opener])
+    is_new = np.diff([origin, valid_to], prepend=-1).any(axis=0)
+    origin, opener, valid_to = origin[is_new], opener[is_new], valid_to[is_new]
+
+    # A belief lasts until its shortened copy, or until a correction that leaves nothing of it.
+    closer = _next_at_most(cuts, np.minimum(start, end - 1))[origin]
+    closer[:-1] = np.where(np.diff(origin) == 0, opener[1:], closer[:-1])
+    times = steps["transaction_from"]
+    beliefs = {
+        "_corrects": np.zeros(len(origin), bool),
+        "valid_to": pa.array(valid_to.astype(np.int32), pa.date32()),
+        "transaction_from": times.take(opener),
+        "transaction_to": times.take(pa.array(closer, mask=group_at[closer] != groups[origin])),
+    }
+    # An earlier slice must see the corrections that reach further back than all before them.
+    as_far = size - 1 - _next_at_most(cuts[::-1], start[::-1])[::-1]
+    passed = np.flatnonzero(corrects & steps["_sliced"].to_numpy() & (group_at[as_far] != groups))
+    corrections = _with_columns(steps.take(passed), {"_holds": np.zeros(len(passed), bool)})
+    rows = pa.concat_tables([_with_columns(steps.take(origin), beliefs), corrections])
+    return rows, np.concatenate([origin, passed])
+
+
+def _with_columns(rows: pa.Table, columns: dict) -> pa.Table:
+    return pa.table({name: columns.get(name, rows[name]) for name in rows.column_names})
+
+
+def _next_at_most(values: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Find for each place the next one whose value is at most its limit, else ``len(values)``.
+
+    All searches skip ahead together over halving spans, by a table of each span's least value.
+    """
+    size = len(values)
+    spans = [1 << level for level in range(size.bit_length())]
+    least = [np.append(values, -_NEVER)]
+    for span in spans[:-1]:
+        later = np.minimum(np.arange(size + 1) + span, size)
+        least.append(np.minimum(least[-1], least[-1][later]))
+    places = np.arange(1, size + 1)
+    for span, lowest in reversed(list(zip(spans, least, strict=True))):
+        places += span * (lowest[places] > limits)
+    return places
 
 
 def bitemporal_as_of(history: DataFrame, valid_at: date, known_at: datetime) -> DataFrame:

@@ -7,6 +7,7 @@ from martkit.operators.bitemporal import END_OF_TIME, bitemporal_apply, bitempor
 from martkit.operators.changelog import ChangeLog
 from martkit.operators.history import open_versions, scd2_apply, scd2_build
 from martkit.plans.lineage import materialise
+from martkit.session import session_settings
 from martkit.sources.schemas import inline_rows
 from tests.support import assert_same_rows
 
@@ -57,6 +58,12 @@ def test_bitemporal_history_equals_applying_entries_in_turn(spark, entries, any_
     assert_same_rows(history, beliefs_one_entry_at_a_time(entries))
 
 
+def test_beliefs_are_carried_from_batch_to_batch(spark, entries, any_skew):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        history = bitemporal_apply(as_log(spark, entries), "effective")
+        assert_same_rows(history, beliefs_one_entry_at_a_time(entries))
+
+
 def test_correcting_a_stored_history_equals_rebuilding_it(spark, entries, any_skew):
     log, middle = as_log(spark, entries), START + timedelta(hours=100)
     stored = materialise(bitemporal_apply(log.until(middle), "effective"))
