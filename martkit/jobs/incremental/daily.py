@@ -14,7 +14,9 @@ from martkit.jobs.common import (
     remote_percentage,
 )
 from martkit.operators.dedup import keep_last
+from martkit.operators.joins import salted_join
 from martkit.operators.timeseries import fill_gaps
+from martkit.plans.skew import find_hot_keys
 from martkit.session import shuffle_partitions
 from martkit.sources import files
 from martkit.sources.tables import Store, Table
@@ -83,11 +85,12 @@ def backfill_month(target: Table, feed: DataFrame, companies: DataFrame, month:
     posted = F.col("job_posted_date")
     window = feed.where((posted >= month) & (posted < add_months(month, 1)))
     industries = companies.select("company_id", F.col("company_industry").alias("job_industry"))
-    recomputed = (
-        latest_per_job(window, [*POSTING_COLUMNS, "company_id"])
-        .join(industries, "company_id", "left")
-        .select(*POSTING, "job_industry", F.lit(month).alias(target.partition_by))
-    )
+    latest = latest_per_job(window, [*POSTING_COLUMNS, "company_id"])
+    hot = find_hot_keys(window, ["company_id"])
+    # Employers are unique and narrow, so hashing a task's share of them beats sorting both sides.
+    industries = industries.hint("shuffle_hash")
+    joined = salted_join(latest, industries, ["company_id"], hot, "job_id", "left")
+    recomputed = joined.select(*POSTING, "job_industry", F.lit(month).alias(target.partition_by))
     target.replace_partitions(recomputed, [month])
 
 

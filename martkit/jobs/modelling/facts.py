@@ -157,7 +157,7 @@ def change_actor_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = log.select("change_id", "actor_type", "actor_id").distinct()
     kind = F.col("actor_type")
     outcomes = {"resolved": F.col("resolved"), "orphan": kind.isin(*actors)}
-    return polymorphic_join(changes, "actor_type", "actor_id", actors).select(
+    return polymorphic_join(changes, "actor_type", "actor_id", actors, "change_id").select(
         "change_id",
         *(F.when(kind == name, F.col("actor_id")).alias(f"{name}_id") for name in actors),
         "actor_name",

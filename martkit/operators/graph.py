@@ -51,15 +51,13 @@ def walk_hierarchy(rows: DataFrame, node: str, parent: str) -> DataFrame:
 def _jump(chains: DataFrame) -> DataFrame:
     """Extend every unresolved chain by the chain of the ancestor at which it stands."""
     ancestors = chains.selectExpr("node AS ancestor", "struct(ancestor, path, status) AS above")
-    return (
-        chains.where("status IS NULL")
-        .join(ancestors, "ancestor", "left")
-        .selectExpr(
-            "node",
-            "above.ancestor",
-            "concat(above.path, path) AS path",
-            "if(above IS NULL, 'orphan', above.status) AS status",
-        )
+    # Every pass gathers more chains at fewer ancestors.
+    unresolved = chains.where("status IS NULL")
+    return lookup_join(unresolved, ancestors, ["ancestor"], spread_by="node").selectExpr(
+        "node",
+        "above.ancestor",
+        "concat(above.path, path) AS path",
+        "if(above IS NULL, 'orphan', above.status) AS status",
     )
 
 

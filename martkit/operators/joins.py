@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import all_of
+from martkit.functions.columns import all_of, is_true
 from martkit.plans.skew import HotKeys, find_hot_keys
 from martkit.session import shuffle_partitions
 
@@ -24,6 +24,7 @@ def lookup_join(
     how: str = "left",
     *,
     spread_by: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows to facts about their group, with null keys matching each other.
 
@@ -32,13 +33,14 @@ def lookup_join(
     for the join itself. Null-safe keys are. A lookup that turns out small is still broadcast.
 
     Where a key is known to dominate, name a row id as ``spread_by``. Hot keys are then looked for
-    and salted, which repeats only their own lookup rows instead of a whole partition.
+    and salted, which repeats only their own lookup rows instead of a whole partition. Pass ``hot``
+    if they have been found already.
     """
     if not keys:
         raise ValueError("a lookup needs at least one key")
     if how not in _LEFT_LED:
         raise ValueError(f"a lookup cannot be a {how} join")
-    if spread_by and (hot := find_hot_keys(rows, keys)):
+    if spread_by and (hot := hot or find_hot_keys(rows, keys)):
         return lookup_join(*add_salt(rows, lookup, hot, spread_by), [*keys, SALT], how).drop(SALT)
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = all_of(F.equal_null(key, alias) for key, alias in aliases.items())
@@ -82,7 +84,7 @@ def salted_join(
 ) -> DataFrame:
     """Join like ``rows.join(other, keys, how)``, with hot keys spread over many tasks.
 
-    This is for streams, where adaptive execution does not split skewed joins.
+    Use this where ``hot`` can be found in a table that is cheaper to scan than ``rows``.
     """
     if how not in _LEFT_LED:
         raise ValueError(f"a salted {how} join would repeat unmatched rows")
@@ -103,12 +105,17 @@ def has_all(links: DataFrame, entity: str, item: str, required: Sequence) -> Dat
 
 
 def polymorphic_join(
-    rows: DataFrame, type_column: str, id_column: str, targets: Mapping[str, DataFrame]
+    rows: DataFrame,
+    type_column: str,
+    id_column: str,
+    targets: Mapping[str, DataFrame],
+    spread_by: str,
 ) -> DataFrame:
     """Follow a link whose ``type_column`` says which table its ``id_column`` points into.
 
     Every target has ``id_column`` as its key. The rows gain the targets' other columns and
-    ``resolved``, which tells whether the named table holds the id.
+    ``resolved``, which tells whether the named table holds the id. Rows that cannot match stay
+    out of the join, and a dominant link is salted by the row id ``spread_by``.
     """
     directory = union_all(
         [
@@ -116,7 +123,10 @@ def polymorphic_join(
             for kind, target in targets.items()
         ]
     )
-    return rows.join(directory, [type_column, id_column], "left").fillna({"resolved": False})
+    link = [type_column, id_column]
+    can_match = is_true(F.col(type_column).isin(*targets)) & F.isnotnull(id_column)
+    followed = lookup_join(rows.where(can_match), directory, link, spread_by=spread_by)
+    return union_all([followed, rows.where(~can_match)]).fillna({"resolved": False})
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

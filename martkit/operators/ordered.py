@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martkit.functions.columns import ColumnOrName, as_column, is_true, named
 from martkit.operators.joins import lookup_join
 from martkit.plans.lineage import materialise
-from martkit.plans.skew import find_hot_keys, magnitude_slice
+from martkit.plans.skew import HotKeys, find_hot_keys, magnitude_slice
 
 _SLICE = "_slice"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -30,39 +30,63 @@ class Scan:
 
     ``within`` gives the result from the row's own slice. ``summarise`` aggregates a slice, given
     the rows' position. ``across`` turns the summaries of a group into what each slice inherits,
-    and ``combine`` merges that with the slice's own result.
+    and ``combine`` merges that with the slice's own result. If a summary needs several rows,
+    ``trailing`` gathers them for each row, and ``summarise`` takes that before the position.
     """
 
     within: Callable[[WindowSpec], Column]
-    summarise: Callable[[Column], Column]
+    summarise: Callable[..., Column]
     across: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
     backward: bool = False
+    trailing: Callable[[WindowSpec], Column] | None = None
 
 
 def _plus(own: Column, inherited: Column) -> Column:
     return F.coalesce(own + inherited, own, inherited)
 
 
-def _neighbour(value: ColumnOrName, shift: Callable, edge: Callable) -> Scan:
+def _neighbour(value: ColumnOrName, offset: int, default: object, backward: bool) -> Scan:
+    if offset < 1:
+        raise ValueError("the offset must be at least 1")
     # The struct tells a neighbour whose value is null from the lack of a neighbour.
     boxed = F.struct(as_column(value).alias("value"))
+    fallback = F.struct(F.lit(default).alias("value"))
+    shift, edge = (F.lead, F.min_by) if backward else (F.lag, F.max_by)
+    if offset == 1:
+        return Scan(
+            within=lambda window: shift(boxed).over(window),
+            summarise=lambda position: edge(boxed, position),
+            across=lambda summary, window: shift(summary).over(window),
+            combine=lambda own, inherited: F.coalesce(own, inherited, fallback)["value"],
+        )
+
+    def recent(values: Column, window: WindowSpec, last: int = -1) -> Column:
+        return F.collect_list(values).over(window.rowsBetween(last + 1 - offset, last))
+
+    def pick(own: Column, inherited: Column) -> Column:
+        earlier = F.concat(F.coalesce(inherited, F.array()), own)
+        return F.coalesce(F.try_element_at(earlier, F.lit(-offset)), fallback)["value"]
+
+    # Each slice hands on its last ``offset`` values, and the next may need those of several.
     return Scan(
-        within=lambda window: shift(boxed).over(window),
-        summarise=lambda position: edge(boxed, position),
-        across=lambda summary, window: shift(summary).over(window),
-        combine=lambda own, inherited: F.coalesce(own, inherited)["value"],
+        within=lambda window: recent(boxed, window),
+        summarise=edge,
+        across=lambda tails, window: F.flatten(recent(tails, window)),
+        combine=pick,
+        backward=backward,
+        trailing=lambda window: recent(boxed, window, last=0),
     )
 
 
-def previous(value: ColumnOrName) -> Scan:
-    """The value in the row before; null in the group's first row."""
-    return _neighbour(value, F.lag, F.max_by)
+def previous(value: ColumnOrName, offset: int = 1, default: object = None) -> Scan:
+    """The value ``offset`` rows before, even if it is null; ``default`` without such a row."""
+    return _neighbour(value, offset, default, backward=False)
 
 
-def following(value: ColumnOrName) -> Scan:
-    """The value in the row after; null in the group's last row."""
-    return _neighbour(value, F.lead, F.min_by)
+def following(value: ColumnOrName, offset: int = 1, default: object = None) -> Scan:
+    """The value ``offset`` rows after, even if it is null; ``default`` without such a row."""
+    return _neighbour(value, offset, default, backward=True)
 
 
 def running_sum(value: ColumnOrName) -> Scan:
@@ -106,19 +130,20 @@ def first_value(value: ColumnOrName) -> Scan:
     )
 
 
-def last_known(value: ColumnOrName) -> Scan:
-    """The nearest non-null value in this row or before it."""
-    return _nearest(value, F.max_by)
+def last_known(value: ColumnOrName, *, skip_own: bool = False) -> Scan:
+    """The nearest non-null value before this row or, unless ``skip_own``, in it."""
+    return _nearest(value, F.max_by, skip_own)
 
 
-def next_known(value: ColumnOrName) -> Scan:
-    """The nearest non-null value in this row or after it."""
-    return replace(_nearest(value, F.min_by), backward=True)
+def next_known(value: ColumnOrName, *, skip_own: bool = False) -> Scan:
+    """The nearest non-null value after this row or, unless ``skip_own``, in it."""
+    return replace(_nearest(value, F.min_by, skip_own), backward=True)
 
 
-def _nearest(value: ColumnOrName, edge: Callable) -> Scan:
+def _nearest(value: ColumnOrName, edge: Callable, skip_own: bool) -> Scan:
+    last_row = -1 if skip_own else 0
     return Scan(
-        within=lambda window: F.last(value, True).over(window.rowsBetween(_START, 0)),
+        within=lambda window: F.last(value, True).over(window.rowsBetween(_START, last_row)),
         summarise=lambda position: edge(value, F.when(F.isnotnull(value), position)),
         across=lambda summary, window: F.last(summary, True).over(window.rowsBetween(_START, -1)),
         combine=F.coalesce,
@@ -144,7 +169,11 @@ class OrderedGroups:
 
         The result serves any DataFrame with these columns, such as ``rows`` after deduplication.
         """
-        hot = find_hot_keys(rows, keys, order)
+        return cls.around(find_hot_keys(rows, keys, order), keys, order)
+
+    @classmethod
+    def around(cls, hot: HotKeys | None, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Slice the groups that were found to be ``hot`` for these keys and this order."""
         if hot is None:
             return cls(keys, order)
         return cls(keys, order, hot.slice_number, hot.is_hot)
@@ -189,10 +218,16 @@ class OrderedGroups:
         """Return one row per slice with what each scan takes over from the other slices."""
         if self.is_hot is not None:
             rows = rows.where(self.is_hot)
-        position = F.struct(*self.order)
-        summaries = rows.groupBy(*self.keys, _SLICE).agg(
-            *named({name: scan.summarise(position) for name, scan in scans.items()})
-        )
+        position, slice_keys = F.struct(*self.order), [*self.keys, _SLICE]
+        measures = {}
+        for name, scan in scans.items():
+            if scan.trailing:
+                tail = scan.trailing(_window(slice_keys, self.order, scan.backward))
+                rows = rows.withColumn(f"_trailing_{name}", tail)
+                measures[name] = scan.summarise(f"_trailing_{name}", position)
+            else:
+                measures[name] = scan.summarise(position)
+        summaries = rows.groupBy(*slice_keys).agg(*named(measures))
         inheritance = summaries.withColumns(
             {
                 name: scan.across(F.col(name), _window(self.keys, [_SLICE], scan.backward))

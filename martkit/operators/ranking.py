@@ -20,6 +20,7 @@ from martkit.operators.ordered import (
 )
 from martkit.operators.quantiles import count_values
 from martkit.plans.lineage import materialise
+from martkit.plans.skew import find_hot_keys
 
 _LOWER_EDGE, _VALUE, _UPPER_EDGE = range(3)
 
@@ -88,9 +89,11 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, tiebreak:
         group_rows=group_sum(ties),
         group_total=group_sum(own.cast("decimal(19,0)") * ties),
     )
-    numbered = OrderedGroups.of(rows, [*keys, value], [tiebreak]).scan(rows, _tie_no=row_number())
+    level = [*keys, value]
+    hot = find_hot_keys(rows, level, [tiebreak])
+    numbered = OrderedGroups.around(hot, level, [tiebreak]).scan(rows, _tie_no=row_number())
     above = F.col("_at_least") - ties
-    return lookup_join(numbered, levels, [*keys, value], spread_by=tiebreak).select(
+    return lookup_join(numbered, levels, level, spread_by=hot and tiebreak, hot=hot).select(
         *rows.columns,
         (above + tie_no).alias("row_no"),
         (above + 1).alias("rank"),
@@ -140,12 +143,9 @@ def _band_points(
     counts: DataFrame, keys: Sequence[str], value: str, tolerance: Decimal
 ) -> DataFrame:
     """Give every distinct value three points: itself and the two edges of its band."""
-    neighbours = OrderedGroups.by_magnitude(keys, [value]).scan(
-        counts, _below=previous(value), _above=following(value)
-    )
     factors = {_LOWER_EDGE: 1 - tolerance, _VALUE: Decimal(1), _UPPER_EDGE: 1 + tolerance}
     points = F.array(*(F.col(value) * F.lit(factor) for factor in factors.values()))
-    return neighbours.select("*", F.posexplode(points).alias("_kind", "_point"))
+    return counts.select("*", F.posexplode(points).alias("_kind", "_point"))
 
 
 def _measure_bands(points: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -164,8 +164,11 @@ def _measure_bands(points: DataFrame, keys: Sequence[str], value: str) -> DataFr
         _running_total=running_sum(F.col(value).cast("decimal(19,0)") * ties),
         _first=next_known(at(_VALUE, value)),
         _last=last_known(at(_VALUE, value)),
+        _below=last_known(at(_VALUE, value), skip_own=True),
+        _above=next_known(at(_VALUE, value), skip_own=True),
     )
-    return swept.groupBy(*keys, value, "ties", "_below", "_above").agg(
+    return swept.groupBy(*keys, value, "ties").agg(
+        *(F.max(at(_VALUE, name)).alias(name) for name in ("_below", "_above")),
         difference("_running_rows").alias("_rows"),
         difference("_running_total").alias("_total"),
         F.max(at(_LOWER_EDGE, "_first")).alias("_min"),

@@ -13,7 +13,8 @@ PLAIN_WINDOWS = """
     SELECT *, lag(value) OVER w, lead(value) OVER w, sum(value) OVER w, row_number() OVER w,
            count_if(value > 2) OVER w, sum(value) OVER (PARTITION BY key), first(value) OVER w,
            last(value, true) OVER w,
-           last(value, true) OVER (PARTITION BY key ORDER BY time DESC, id DESC)
+           last(value, true) OVER (PARTITION BY key ORDER BY time DESC, id DESC),
+           lag(value, 1, -1) OVER w, lag(value, 7, 0) OVER w, lead(value, 3, 9) OVER w
     FROM {rows} WINDOW w AS (PARTITION BY key ORDER BY time, id)"""
 
 
@@ -28,6 +29,9 @@ def every_scan():
         "opening": ordered.first_value("value"),
         "last_known": ordered.last_known("value"),
         "next_known": ordered.next_known("value"),
+        "or_default": ordered.previous("value", default=-1),
+        "far_before": ordered.previous("value", 7, 0),
+        "far_after": ordered.following("value", 3, 9),
     }
 
 
