@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from martkit.functions.dates import midnight, moment, month_start
 from martkit.jobs.common import SALARY, read_change_log
 from martkit.operators.bitemporal import bitemporal_apply, bitemporal_as_of
+from martkit.operators.changelog import ChangeLog
 from martkit.operators.history import daily_snapshots
-from martkit.sources.tables import Store
+from martkit.operators.joins import lookup_join
+from martkit.operators.merge import KeyedTable, by_id_block, missing_from
+from martkit.plans.lineage import materialise
+from martkit.sources.tables import Store, Table
 from martkit.sources.warehouse import AS_OF, read_table
 
 HIGH_PAY = 150_000
@@ -21,6 +25,24 @@ def bitemporal_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Store(spark, out_dir).table("salary_history").overwrite(history)
 
 
+def maintain_history(history: KeyedTable, applied: Table, log: ChangeLog) -> None:
+    """Replay the jobs that have entries which ``applied`` does not list, and then list them.
+
+    An entry that ships late belongs in the middle of its job's history, so a time cannot serve as
+    the mark. A run that stops between the two writes just replays the same jobs again.
+    """
+    news = log.entries.select("change_id", "job_id")
+    news = materialise(missing_from(news, applied.read_or(news.limit(0)), ["change_id"]))
+    jobs = news.select("job_id").distinct()
+    affected = log.with_entries(lookup_join(log.entries, jobs, ["job_id"], "left_semi"))
+    replayed = bitemporal_apply(affected, "effective_date")
+    if history.exists():
+        history.merge(jobs, lambda old, _: missing_from(old, jobs, ["job_id"]).union(replayed))
+    else:
+        history.overwrite(replayed)
+    applied.append(news.select("change_id"))
+
+
 def salaries_as_believed(
     spark: SparkSession,
     data_dir: str,
@@ -32,18 +54,15 @@ def salaries_as_believed(
 ) -> DataFrame:
     """Say what each job paid on ``valid_at`` according to what was believed at ``known_at``.
 
-    The stored history is built once, as of ``first_built``, and then only has new entries applied.
+    The stored history is built once, as of ``first_built``. After that, only the jobs with new
+    entries are replayed.
     """
-    log = read_change_log(spark, data_dir, [SALARY])
-    table = Store(spark, out_dir).table("maintained_salary_history")
-    if not table.exists():
-        initial = bitemporal_apply(log.until(first_built), "effective_date")
-        table.overwrite(initial, covers=first_built.isoformat())
-    covered = datetime.fromisoformat(table.notes()["covers"])
-    if known_at > covered:
-        news = log.after(covered).until(known_at)
-        corrected = bitemporal_apply(news, "effective_date", table.read())
-        table.overwrite(corrected, covers=known_at.isoformat())
+    log, store = read_change_log(spark, data_dir, [SALARY]), Store(spark, out_dir)
+    table = KeyedTable(store, "maintained_salary_history", by_id_block("job_id"))
+    applied = store.table("maintained_salary_history_changes")
+    if not applied.exists():
+        maintain_history(table, applied, log.until(first_built))
+    maintain_history(table, applied, log)
     believed = bitemporal_as_of(table.read(), valid_at, known_at)
     return believed.select("job_id", SALARY, "valid_from")
 

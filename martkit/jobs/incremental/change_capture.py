@@ -56,12 +56,12 @@ def time_travel_restore(
 ) -> DataFrame:
     """Restore the postings to their state before a bad load, and list what the restore undoes.
 
-    The restore is a new version of the table, so the state that it replaces stays readable.
+    The restore is a table of its own, so the newer state stays readable beside it.
     """
     log = read_change_log(spark, data_dir)
-    table = Store(spark, out_dir).table("restored_postings")
-    present = table.overwrite(log.state())
-    restored = table.overwrite(log.until(restore_to).state(), restored_to=restore_to.isoformat())
+    store = Store(spark, out_dir)
+    present = store.table("postings_before_restore").overwrite(log.state())
+    restored = store.table("restored_postings").overwrite(log.until(restore_to).state())
     return snapshot_diff(restored, present, ["job_id"]).selectExpr(
         "job_id",
         "diff_type",

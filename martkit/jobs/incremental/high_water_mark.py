@@ -37,7 +37,7 @@ class MarkedLoad:
 
     def run_no(self) -> int:
         """Return the number of the run that is due, which a stopped run still is."""
-        return self.state.version() + 1
+        return self.state.notes().get("runs", 0) + 1
 
     def append_rows(self, feed: DataFrame) -> None:
         """Append the rows above the mark that the target lacks."""
@@ -53,7 +53,7 @@ class MarkedLoad:
         loaded = self.target.read().where(F.col("load_timestamp") > moment(mark))
         mark = loaded.agg(F.max("load_timestamp")).first()[0] or mark
         run = inline_rows(self.state.spark, [(self.run_no(), mark)], STATE_SCHEMA)
-        self.state.append(run, mark=mark.isoformat())
+        self.state.append(run, mark=mark.isoformat(), runs=self.run_no())
 
     def run(self, feed: DataFrame) -> None:
         """Load what is new, and only then save the mark."""

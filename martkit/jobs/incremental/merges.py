@@ -1,6 +1,7 @@
 """Merges of the feed into a fact table. Repeating any of them changes nothing."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +10,15 @@ from martkit.functions.dates import days_between, midnight, moment
 from martkit.jobs.common import POSTING, SALARY, latest_per_job, posted_within
 from martkit.operators.checks import Unique, require
 from martkit.operators.dedup import keep_last
-from martkit.operators.merge import upsert, upsert_if_newer
-from martkit.sources.tables import Store, Table
+from martkit.operators.merge import KeyedTable, by_id_block, upsert, upsert_if_newer
+from martkit.sources.tables import Store
 from martkit.sources.warehouse import AS_OF, read_table
 
 LOOKBACK_DAYS = 2
 
 
 def merge_lookback(
-    target: Table, feed: DataFrame, run_date: date, *, full_refresh: bool = False
+    target: KeyedTable, feed: DataFrame, run_date: date, *, full_refresh: bool = False
 ) -> None:
     """Merge the recently posted rows that had arrived by ``run_date``; load all the first time."""
     arrived = feed.where(F.col("load_timestamp") < moment(midnight(run_date + timedelta(days=1))))
@@ -25,7 +26,7 @@ def merge_lookback(
         target.overwrite(latest_per_job(arrived))
         return
     recent = latest_per_job(arrived.where(posted_within(LOOKBACK_DAYS, run_date)))
-    target.overwrite(upsert(target.read(), recent, ["job_id"], insert_only=["job_posted_date"]))
+    target.merge(recent, partial(upsert, keys=["job_id"], insert_only=["job_posted_date"]))
 
 
 def lookback_merge(
@@ -41,7 +42,7 @@ def lookback_merge(
 
     Corrections to older postings are missed by design; ``full_refresh`` picks them up.
     """
-    target = Store(spark, out_dir).table("current_postings")
+    target = KeyedTable(Store(spark, out_dir), "current_postings", by_id_block("job_id"))
     feed = read_table(spark, data_dir, "job_postings_feed")
     for run_date in days_between(since, as_of):
         merge_lookback(target, feed, run_date, full_refresh=full_refresh and run_date == since)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -116,7 +117,10 @@ def schema_migration(
     old_columns = ["job_id", SALARY, "job_work_from_home"]
     before_upgrade = F.col("load_timestamp") < moment(midnight(writers_upgraded))
     table.overwrite(fact.where(before_upgrade).select(*old_columns))
-    table.append(with_derived_columns(fact.where(~before_upgrade).select(*old_columns)))
+    upgraded = table.stage(with_derived_columns(fact.where(~before_upgrade).select(*old_columns)))
+    both = replace(upgraded, folders=[*table.manifest().folders, *upgraded.folders])
+    mixed = spark.read.parquet(*table.paths(both), mergeSchema=True)
+    table.publish(replace(both, schema_json=mixed.schema.jsonValue()))
     return backfill_derived_columns(table)
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import non_null
+from martkit.functions.columns import is_true, non_null
 from martkit.functions.dates import moment
 from martkit.functions.numbers import exact_sum, rounded_ratio
 from martkit.jobs.common import SALARY, latest_per_job, posted_within
@@ -37,21 +37,32 @@ def summarise(feed: DataFrame, period: Column) -> DataFrame:
     )
 
 
-def refresh_summary(summary: Table, feed: DataFrame, as_of: date) -> None:
+def _covered(last_feed_id: int | None, loaded_before: str | None) -> Column:
+    """Tell whether a feed row was there, and was wanted, at some refresh."""
+    was_there = is_true(F.col("feed_id") <= F.lit(last_feed_id))
+    if loaded_before is None:
+        return was_there
+    return was_there & (F.col("load_timestamp") < moment(datetime.fromisoformat(loaded_before)))
+
+
+def refresh_summary(
+    summary: Table, feed: DataFrame, as_of: date, loaded_before: datetime | None = None
+) -> None:
     """Bring the summary of the 30 days before ``as_of`` up to date with ``feed``.
 
-    Only jobs with new rows are summarised again: what they added before is taken back, and what
-    they add now is put in. The summary notes the last arrival that it covers.
+    Only jobs with new rows are summarised again, from all their rows: what they added before is
+    taken back, and what they add now is put in. Progress is kept by ``feed_id``, since arrival
+    times tie and run backwards. If rows have appeared even below that mark, all is rebuilt.
     """
     period, notes = posted_within(30, as_of), summary.notes()
-    last_arrival = feed.agg(F.max("load_timestamp")).first()[0] or datetime.min
-    if notes.get("as_of") == as_of.isoformat():
-        covered = F.col("load_timestamp") <= moment(datetime.fromisoformat(notes["covers"]))
-        news = feed.where(~covered)
-        touched = news.select("job_id").distinct()
-        superseded = lookup_join(feed.where(covered), touched, ["job_id"], "left_semi")
-        additions = summary.read().unionByName(summarise(news, period))
-        retractions = summarise(superseded, period)
+    cursor = [feed.agg(F.max("feed_id")).first()[0], loaded_before and loaded_before.isoformat()]
+    before, now = _covered(*notes.get("cursor", [None, None])), _covered(*cursor)
+    rows_before, rows_now = feed.agg(F.count_if(before), F.count_if(now)).first()
+    if (notes.get("as_of"), notes.get("feed_rows")) == (as_of.isoformat(), rows_before):
+        touched = feed.where(before != now).select("job_id").distinct()
+        affected = lookup_join(feed, touched, ["job_id"], "left_semi")
+        additions = summary.read().unionByName(summarise(affected.where(now), period))
+        retractions = summarise(affected.where(before), period)
         rows = (
             labelled_union("sign", {1: additions, -1: retractions})
             .groupBy(*_GROUP)
@@ -59,8 +70,8 @@ def refresh_summary(summary: Table, feed: DataFrame, as_of: date) -> None:
             .where("posting_count > 0")
         )
     else:
-        rows = summarise(feed, period)
-    summary.overwrite(rows, as_of=as_of.isoformat(), covers=last_arrival.isoformat())
+        rows = summarise(feed.where(now), period)
+    summary.overwrite(rows, as_of=as_of.isoformat(), cursor=cursor, feed_rows=rows_now)
 
 
 def serve_summary(summary: DataFrame) -> DataFrame:
@@ -88,7 +99,7 @@ def daily_summary_refresh(
     summary = Store(spark, out_dir).table("daily_summary")
     feed = read_table(spark, data_dir, "job_postings_feed")
     if not summary.exists():
-        refresh_summary(summary, feed.where(F.col("load_timestamp") < moment(first_built)), as_of)
+        refresh_summary(summary, feed, as_of, first_built)
     refresh_summary(summary, feed, as_of)
     return serve_summary(summary.read())
 

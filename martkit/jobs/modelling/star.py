@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.jobs.common import POSTING, SALARY, with_place
-from martkit.operators.checks import ExistsIn, Unique, publish_checked
+from martkit.operators.checks import ExistsIn, Unique, publish_checked, require
+from martkit.operators.dedup import distinct_values
 from martkit.operators.dimensions import Dimension
 from martkit.operators.joins import union_all
 from martkit.operators.merge import insert_ignore
@@ -32,11 +33,14 @@ def split_postings(
     """Return the fact table and, by key column, its dimensions. Undated facts have no date key."""
     flat = postings.select(*POSTING, F.isnotnull(SALARY).alias("has_salary"))
     date_key = F.unix_date("job_posted_date").alias(DATE_KEY)
+    titles, places, arrangements, days = distinct_values(
+        flat, [TITLE.attributes, LOCATION.attributes, ARRANGEMENT.attributes, ["job_posted_date"]]
+    )
     dimensions = {
-        TITLE.key: TITLE.members(flat),
-        LOCATION.key: with_place(LOCATION.members(flat), geocoding, "city", "country"),
-        ARRANGEMENT.key: ARRANGEMENT.members(flat),
-        DATE_KEY: date_dimension(flat, "job_posted_date").select(date_key, "*"),
+        TITLE.key: TITLE.members(titles),
+        LOCATION.key: with_place(LOCATION.members(places), geocoding, "city", "country"),
+        ARRANGEMENT.key: ARRANGEMENT.members(arrangements),
+        DATE_KEY: date_dimension(days, "job_posted_date").select(date_key, "*"),
     }
     keys = [dimension.key_column() for dimension in (TITLE, LOCATION, ARRANGEMENT)]
     return flat.select("job_id", *keys, date_key, SALARY), dimensions
@@ -60,7 +64,11 @@ def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     published = run_together(spark, *(partial(publish_dimension, key) for key in dimensions))
     stored = dict(zip(dimensions, published, strict=True))
     keys_exist = {f"{key}_exists": ExistsIn(key, members) for key, members in stored.items()}
-    resolved = publish_checked(store.table("fact_postings"), fact, keys_exist)
+    table = store.table("fact_postings")
+    staged = table.stage(fact)
+    resolved = table.read(staged)
+    require(union_all(distinct_values(resolved, [[key] for key in stored])), keys_exist)
+    table.publish(staged)
     for key, members in stored.items():
         resolved = resolved.join(members, key, "left")
     return resolved.select(

@@ -61,17 +61,16 @@ class Outbox:
 
         If an earlier poll stopped between delivering and marking, its events are only marked.
         """
-        events = self.events()
+        events = self._read("event")
         due = F.isnull("published_at") & (F.col("created_at") < moment(now - SETTLING_TIME))
-        outgoing = events.where(due).withColumn("published_at", moment(now))
+        outgoing = events.where(due).select(*_EVENT).withColumn("published_at", moment(now))
         append_missing(self.delivered, outgoing, ["outbox_id"])
         marked = update_where(events, due, {"published_at": moment(now)})
         remaining = delete_where(marked, F.col("published_at") < moment(now - KEEP_PUBLISHED))
-        kind = self.records.partition_by
-        self.records.replace_partitions(remaining.withColumn(kind, F.lit("event")), ["event"])
+        self.records.replace_partitions(remaining, ["event"])
 
     def _read(self, kind: str) -> DataFrame:
-        return self.records.read().where(F.col(self.records.partition_by) == kind)
+        return self.records.read_partitions([kind])
 
 
 def outbox_publish(

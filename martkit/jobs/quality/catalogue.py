@@ -38,17 +38,19 @@ def dataset_version_record(
 ) -> DataFrame:
     """Append each postings table's schema, size and content hash to the versions table."""
     versions = Store(spark, out_dir).table("dataset_versions")
+    last_number = versions.notes().get("version_number", 0)
     tables = {name: read_table(spark, data_dir, name) for name in VERSIONED_TABLES}
     records = {
         name: rows.agg(
-            F.lit(versions.version() + 1).alias("version_number"),
+            F.lit(last_number + 1).alias("version_number"),
             content_hash(POSTING).alias("version_hash"),
             F.lit(rows.schema.simpleString()).alias("schema"),
             F.count("*").alias("row_count"),
         )
         for name, rows in tables.items()
     }
-    appended = versions.append(labelled_union("dataset_name", records))
+    new_rows = labelled_union("dataset_name", records)
+    appended = versions.append(new_rows, version_number=last_number + 1)
     return appended.select("dataset_name", "row_count", "version_hash")
 
 

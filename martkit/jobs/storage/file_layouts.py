@@ -58,7 +58,8 @@ def bucketed_sorted_layout(
         .agg(F.count_distinct("skill_id").alias("skill_count"))
         .where(F.col("skill_count") >= MANY_SKILLS)
     )
-    return postings.join(demanding, "job_id").select(
+    # The buckets already match, so merging them beats collecting either side for a broadcast.
+    return postings.join(demanding.hint("merge"), "job_id").select(
         "job_id", "job_title_short", "job_posted_date", "job_location", "skill_count"
     )
 

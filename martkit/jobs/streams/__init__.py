@@ -1,7 +1,8 @@
 """Streaming jobs.
 
 Each module has the stream transformations, which take any streaming DataFrame, and jobs that run
-them over a replay of the stored log.
+them over the files of an input table. A job processes what has arrived, at most ``max_files`` per
+batch, and stops. Run again with the same ``out_dir``, it goes on with the files that came since.
 """
 
 from martkit.jobs.streams.applications import (
@@ -14,6 +15,7 @@ from martkit.jobs.streams.loading import (
     stream_exactly_once_load,
     stream_versioned_decode,
 )
+from martkit.jobs.streams.replica import replicate_changes
 from martkit.jobs.streams.salary_windows import (
     speed_batch_serving,
     stream_daily_budget,
@@ -25,6 +27,7 @@ from martkit.jobs.streams.salary_windows import (
 
 __all__ = [
     "consumer_lag",
+    "replicate_changes",
     "speed_batch_serving",
     "stream_application_enrichment",
     "stream_application_match",

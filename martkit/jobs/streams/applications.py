@@ -1,6 +1,6 @@
 """Streams of what candidates do."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,73 +10,69 @@ from martkit.functions.columns import first_match, is_true, non_null
 from martkit.functions.dates import interval, moment
 from martkit.jobs.common import SALARY, read_change_log
 from martkit.operators.changelog import ChangeLog
-from martkit.operators.dedup import collapse_floods
-from martkit.operators.joins import union_all
-from martkit.operators.merge import missing_from
-from martkit.plans.lineage import materialise_and_measure
-from martkit.plans.skew import HotKeys, find_hot_keys
+from martkit.operators.joins import broadcast_if_small, lookup_join, union_all
+from martkit.operators.merge import KeyedTable, by_id_block
+from martkit.plans.lineage import cached
 from martkit.sources.tables import Store, Table
-from martkit.sources.warehouse import read_table
-from martkit.streaming.event_time import Lateness, interval_join, session, where_or_heartbeat
-from martkit.streaming.replay import Log, Replay
-from martkit.streaming.sinks import append_to
+from martkit.streaming.event_time import Lateness, interval_join, overlapping
+from martkit.streaming.sinks import LAST_BATCH, for_each_batch, read_files, to_files
+from martkit.streaming.sources import FILES_PER_BATCH, drain, table_stream
 
 APPLICATION_WINDOW = timedelta(days=7)
 MATCH_GRACE = timedelta(days=1)
 EPISODE_GAP = timedelta(days=7)
-EPISODE_GRACE = timedelta(hours=3)
+EPISODE_LATENESS = Lateness("event_timestamp", "received_at", timedelta(hours=3))
 
 _JOB_DETAILS = ("job_title_short", SALARY, "job_work_from_home")
 _PAIR = ("candidate_id", "job_id")
+_EPISODE = (*_PAIR, "episode_start", "episode_end")
 
 
-def _application_log(spark: SparkSession, data_dir: str) -> Log:
-    """Return the event log without the rows that a stream of applications would discard."""
-    events = read_table(spark, data_dir, "candidate_events")
-    return Log(collapse_floods(events.where("event_type = 'apply'"), ["event_id"]), "received_at")
-
-
-def enrich_applications(events: DataFrame, log: ChangeLog, table: Table) -> DataStreamWriter:
+def enrich_applications(events: DataFrame, log: ChangeLog, table: KeyedTable) -> DataStreamWriter:
     """Write each application once, with its job's details if the job was open for applications."""
     opened = F.col("job_posted_date").cast("timestamp_ntz")
     in_window = F.col("event_timestamp").between(opened, opened + interval(APPLICATION_WINDOW))
     matched = is_true(F.col("existed") & in_window)
     details = [F.when(matched, F.col(name)).alias(name) for name in _JOB_DETAILS]
 
-    def enrich(batch: DataFrame) -> DataFrame:
-        enriched = log.attach_to(batch, "event_timestamp", drop_copies=True).select(
+    def write(batch: DataFrame, _: int) -> None:
+        jobs = broadcast_if_small(batch.select("job_id").distinct())
+        relevant = log.with_entries(log.entries.join(jobs, "job_id", "left_semi"))
+        enriched = relevant.attach_to(batch, "event_timestamp", drop_copies=True).select(
             "event_id", "job_id", "candidate_id", matched.alias("matched"), *details
         )
-        return missing_from(enriched, table.read(), ["event_id"]) if table.exists() else enriched
+        with cached(enriched):
+            table.append_missing(enriched, ["event_id"])
 
     applications = events.where("event_type = 'apply'")
-    return append_to(applications.select("event_id", *_PAIR, "event_timestamp"), table, enrich)
+    return for_each_batch(applications.select("event_id", *_PAIR, "event_timestamp"), table, write)
 
 
 def stream_application_enrichment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Give each streamed application the title, salary and remote status that its job had then."""
-    store = Store(spark, out_dir)
-    replay = Replay(store, "application_enrichment", [_application_log(spark, data_dir)])
+    events = table_stream(spark, data_dir, "candidate_events", max_files)
     log = read_change_log(spark, data_dir, [*_JOB_DETAILS, "job_posted_date"])
-    table = store.table("enriched_applications")
-    replay.play([enrich_applications(replay.streams[0], log, table)])
+    table = KeyedTable(Store(spark, out_dir), "enriched_applications", by_id_block("event_id"))
+    drain(spark, [enrich_applications(events, log, table)])
     return table.read()
 
 
-def match_applications(
-    events: DataFrame, feed: DataFrame, clock_skew: timedelta, hot: HotKeys | None
-) -> DataFrame:
+def match_applications(events: DataFrame, feed: DataFrame, salts: int) -> DataFrame:
     """Pair each application with its job's feed messages of the seven days before it."""
     applications = (
-        Lateness("event_timestamp", "received_at", MATCH_GRACE, clock_skew)
+        Lateness("event_timestamp", "received_at", MATCH_GRACE)
         .punctual(events.where("event_type = 'apply'"), "applied_at")
         .select("event_id", *_PAIR, "applied_at")
-        .dropDuplicatesWithinWatermark(["event_id"])
+        .dropDuplicates(["event_id", "applied_at"])
     )
     postings = (
-        Lateness("event_time", "load_timestamp", MATCH_GRACE, clock_skew)
+        Lateness("event_time", "load_timestamp", MATCH_GRACE)
         .punctual(feed, "posted_at")
         .select("feed_id", "job_id", "job_title_short", SALARY, "posted_at")
     )
@@ -87,7 +83,7 @@ def match_applications(
         event_clock="applied_at",
         trigger_clock="posted_at",
         within=APPLICATION_WINDOW,
-        hot=hot,
+        salts=salts,
         spread_by="event_id",
     )
     return matches.select(
@@ -96,88 +92,117 @@ def match_applications(
 
 
 def stream_application_match(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_files: int = FILES_PER_BATCH,
+    salts: int = 8,
 ) -> DataFrame:
-    """Join the streams of applications and postings, holding only what can still match."""
-    store = Store(spark, out_dir)
-    events = _application_log(spark, data_dir)
-    columns = ["feed_id", "job_id", "job_title_short", SALARY, "event_time", "load_timestamp"]
-    feed = Log(read_table(spark, data_dir, "job_postings_feed").select(*columns), "load_timestamp")
-    replay = Replay(store, "application_match", [events, feed])
-    clock_skew = max(events.clock_skew("event_timestamp"), feed.clock_skew("event_time"))
-    hot = find_hot_keys(events.rows, ["job_id"])
-    table = store.table("application_matches")
-    replay.play([append_to(match_applications(*replay.streams, clock_skew, hot), table)])
-    return table.read()
+    """Join the streams of applications and postings, holding only what can still match.
+
+    A job's applications of one week are spread over ``salts`` tasks. That number must stay the
+    same for as long as ``out_dir`` is used.
+    """
+    events = table_stream(spark, data_dir, "candidate_events", max_files)
+    feed = table_stream(spark, data_dir, "job_postings_feed", max_files)
+    matches = match_applications(events, feed, salts)
+    path = Store(spark, out_dir).path("application_matches")
+    drain(spark, [to_files(matches, path)])
+    return read_files(matches, path)
 
 
-def track_episodes(events: DataFrame, lateness: Lateness) -> DataFrame:
-    """Summarise each candidate's episodes with a job, in state of constant size per episode."""
+def track_episodes(events: DataFrame, table: Table, lateness: Lateness) -> DataStreamWriter:
+    """Extend the open episodes by every batch, and file away those that have expired.
+
+    The table's partition 'open' is the state: a row per open episode, and one for each of its
+    applications, which a view that is still on its way may turn out to precede. A batch reads and
+    replaces only that partition, and adds one of its own for the episodes that it closes.
+    """
 
     def time_of(event_type: str) -> Column:
         return F.when(F.col("event_type") == event_type, F.col("event_timestamp"))
 
-    identified = where_or_heartbeat(events, non_null(*_PAIR))
+    single_events = (
+        lateness.punctual(events.where(non_null(*_PAIR)))
+        .dropDuplicates(["event_id", "clock"])
+        .select(
+            *_PAIR,
+            "received_at",
+            F.col("event_timestamp").alias("episode_start"),
+            F.col("event_timestamp").alias("episode_end"),
+            F.lit(1).alias("event_count"),
+            time_of("view").alias("first_view"),
+            time_of("apply").alias("applied_at"),
+            time_of("interview").alias("last_interview"),
+        )
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        now = batch.agg(F.max("received_at")).first()[0]
+        if table.exists():
+            state = table.read_partitions(["open"])
+            if not now or not state.where(F.col(LAST_BATCH) >= batch_id).isEmpty():
+                return
+            batch = union_all([batch, state])
+        expires = F.col("episode_end") + interval(EPISODE_GAP + lateness.watermark_delay)
+        closed = f"closed-{batch_id}"
+        part = F.when(expires < moment(now or datetime.min), closed).otherwise("open")
+        with cached(_merge_episodes(batch)) as episodes:
+            rows = _assign_stages(episodes, batch.where(non_null("applied_at")))
+            rows = rows.withColumns({table.partition_by: part, LAST_BATCH: F.lit(batch_id)})
+            needed = F.isnull("applied_at") | (part == "open")
+            table.replace_partitions(rows.where(needed), ["open", closed])
+
+    return for_each_batch(single_events, table, write)
+
+
+def _merge_episodes(parts: DataFrame) -> DataFrame:
+    """Join the events and stored episodes of a pair that are at most a week apart."""
+    reach = F.col("episode_end") + interval(EPISODE_GAP)
     return (
-        lateness.punctual(identified)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy(*_PAIR, session("clock", EPISODE_GAP))
+        parts.where(non_null("event_count"))
+        .groupBy(*_PAIR, overlapping("episode_start", reach))
         .agg(
-            F.min("event_timestamp").alias("episode_start"),
-            F.max("event_timestamp").alias("episode_end"),
-            F.count("*").alias("event_count"),
-            F.min(time_of("view")).alias("first_view"),
-            F.min(time_of("apply")).alias("first_apply"),
-            F.max(time_of("apply")).alias("last_apply"),
-            F.max(time_of("interview")).alias("last_interview"),
+            F.min("episode_start").alias("episode_start"),
+            F.max("episode_end").alias("episode_end"),
+            F.sum("event_count").alias("event_count"),
+            F.min("first_view").alias("first_view"),
+            F.max("last_interview").alias("last_interview"),
         )
         .drop("session_window")
     )
 
 
-def assign_stages(episodes: DataFrame, applications: DataFrame) -> DataFrame:
-    """Give finished episodes the funnel ``stage`` that they reached.
-
-    Stage 3 needs an application between the first view and the last interview. The first and last
-    application nearly always settle that. If they lie on either side instead, the stored
-    ``applications`` of that time span are searched for one in between.
-    """
-
-    def in_between(time: str) -> Column:
-        return F.expr(f"first_view < {time} AND {time} < last_interview")
-
-    unclear = F.expr("(first_apply <= first_view AND last_interview <= last_apply) IS TRUE")
-    span = F.struct(
-        F.min(F.when(unclear, F.col("first_view"))), F.max(F.when(unclear, F.col("last_interview")))
+def _assign_stages(episodes: DataFrame, applications: DataFrame) -> DataFrame:
+    """Return the episodes with their funnel ``stage``, and the applications with their episode."""
+    applications = applications.select(*_PAIR, "applied_at").distinct()
+    applications = lookup_join(applications, episodes, _PAIR, "inner", spread_by="applied_at")
+    applications = applications.where("applied_at BETWEEN episode_start AND episode_end")
+    after_view = (
+        applications.where("first_view < applied_at")
+        .groupBy(*_EPISODE)
+        .agg(F.min("applied_at").alias("follow_up"))
     )
-    episodes, (start, end) = materialise_and_measure(episodes, span)
-    interviewed = in_between("first_apply") | in_between("last_apply")
-    key = [*_PAIR, "episode_start"]
-    if start:
-        nearby = applications.where(F.col("event_timestamp").between(moment(start), moment(end)))
-        open_cases = episodes.where(unclear)
-        proofs = open_cases.join(nearby, list(_PAIR)).where(in_between("event_timestamp"))
-        proven = proofs.selectExpr(*key, "true AS proven").distinct()
-        episodes = union_all([episodes.where(~unclear), open_cases.join(proven, key, "left")])
-        interviewed |= F.col("proven")
-    stages = {3: interviewed, 2: F.expr("first_view < last_apply"), 1: F.isnotnull("first_view")}
-    stage = first_match(stages, 0).alias("stage")
-    return episodes.select(*key, "episode_end", "event_count", stage)
+    stages = {
+        3: F.expr("follow_up < last_interview"),
+        2: F.isnotnull("follow_up"),
+        1: F.isnotnull("first_view"),
+    }
+    staged = episodes.join(after_view, list(_EPISODE), "left")
+    staged = staged.select(*episodes.columns, first_match(stages, 0).alias("stage"))
+    return union_all([staged, applications.select(*_EPISODE, "applied_at")])
 
 
 def stream_funnel_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Follow candidates from view to application to interview, until they go quiet for a week."""
-    store = Store(spark, out_dir)
-    events = read_table(spark, data_dir, "candidate_events")
-    log = Log(collapse_floods(events, ["event_id"]), "received_at")
-    time = "event_timestamp"
-    lateness = Lateness(time, log.arrival, EPISODE_GRACE, log.clock_skew(time))
-    ended = log.with_heartbeat(time, lateness.watermark_delay + 2 * EPISODE_GAP)
-    replay = Replay(store, "funnel_state", [ended])
-    applications = log.rows.where("event_type = 'apply'").where(~lateness.is_late())
-    episodes = track_episodes(replay.streams[0], lateness)
-    table = store.table("funnel_episodes")
-    replay.play([append_to(episodes, table, lambda batch: assign_stages(batch, applications))])
-    return table.read()
+    events = table_stream(spark, data_dir, "candidate_events", max_files)
+    table = Store(spark, out_dir).table("funnel_episodes", "status")
+    drain(spark, [track_episodes(events, table, EPISODE_LATENESS)])
+    return table.read().where(non_null("stage")).select(*_EPISODE, "event_count", "stage")

@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from martkit.functions.columns import first_match, is_true
 from martkit.functions.dates import moment
@@ -16,16 +15,16 @@ from martkit.functions.documents import (
     json_string,
     with_object,
 )
-from martkit.jobs.common import POSTING, SALARY, read_payloads
+from martkit.jobs.common import POSTING, SALARY
 from martkit.operators.dedup import keep_first
 from martkit.operators.joins import union_all
-from martkit.operators.merge import missing_from
+from martkit.operators.merge import KeyedTable, by_id_block
 from martkit.sources.schemas import inline_rows
 from martkit.sources.tables import Store, Table
 from martkit.sources.warehouse import read_table
 from martkit.streaming import offsets
-from martkit.streaming.replay import Log, Replay
-from martkit.streaming.sinks import append_to, split_into
+from martkit.streaming.sinks import for_each_batch, read_files, to_files
+from martkit.streaming.sources import FILES_PER_BATCH, drain, table_stream
 
 logger = logging.getLogger(__name__)
 
@@ -36,38 +35,56 @@ MESSAGE_SCHEMAS = {
     2: "struct<id: bigint, title: string, salary: bigint>",
 }
 
+_FEED = "job_postings_feed"
 
-def first_arrivals(feed: DataFrame, fact: Table) -> DataStreamWriter:
-    """Write each job's first message to ``fact`` and ignore the rest, however late they come.
+
+def load_first_arrivals(messages: DataFrame, fact: KeyedTable) -> None:
+    """Add each job's first message to ``fact`` and ignore the rest, however late they come.
 
     The table itself remembers which jobs were seen; stream state would have to grow for ever.
     """
+    firsts = keep_first(messages.select(*POSTING, "feed_id"), ["job_id"], ["feed_id"])
+    fact.append_missing(firsts, ["job_id"])
 
-    def unseen(batch: DataFrame) -> DataFrame:
-        firsts = keep_first(batch, ["job_id"], ["feed_id"])
-        return missing_from(firsts, fact.read(), ["job_id"]) if fact.exists() else firsts
 
-    return append_to(feed.select(*POSTING, "feed_id"), fact, unseen)
+def signal_producers(control: Table, arrived: int, read: int, max_files: int) -> None:
+    """Publish how many files are waiting, and whether the producers should pause."""
+    backlog = max(0, arrived - read)
+    signal = offsets.backpressure_signal(backlog, max_files)
+    logger.info("%d files are waiting: %s", backlog, signal)
+    status = inline_rows(control.spark, [(backlog, signal)], "backlog bigint, signal string")
+    control.overwrite(status, files_read=read)
 
 
 def stream_exactly_once_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the at-least-once feed into a fact table in which each job lands exactly once.
 
-    Before each batch, a control table tells the producers whether to pause.
+    A control table asks the producers to pause while more than twice ``max_files`` are waiting.
     """
-    store = Store(spark, out_dir)
-    feed = read_table(spark, data_dir, "job_postings_feed").select(*POSTING, "feed_id")
-    replay = Replay(store, "exactly_once_load", [Log(feed, "feed_id")], min_segments=3)
-    fact, control = store.table("streamed_postings"), store.table("ingest_control")
-    writer = first_arrivals(replay.streams[0], fact)
-    for segment in range(replay.segments):
-        backlog = replay.backlog()
-        signal = offsets.backpressure_signal(backlog, replay.segment_rows)
-        logger.info("%d rows are waiting: %s", backlog, signal)
-        control.overwrite(inline_rows(spark, [(backlog, signal)], "backlog bigint, signal string"))
-        replay.play_segment(segment, [writer])
+    store, feed = Store(spark, out_dir), table_stream(spark, data_dir, _FEED, max_files)
+    fact = KeyedTable(store, "streamed_postings", by_id_block("job_id"))
+    control = store.table("ingest_control")
+    files_read = control.notes().get("files_read", 0)
+
+    def files_arrived() -> int:
+        return len(read_table(spark, data_dir, _FEED).inputFiles())
+
+    def write(batch: DataFrame, _: int) -> None:
+        nonlocal files_read
+        signal_producers(control, files_arrived(), files_read, max_files)
+        load_first_arrivals(batch, fact)
+        files_read += batch.select("file_path").distinct().count()
+
+    at_start = files_arrived()
+    messages = feed.select(*POSTING, "feed_id", "_metadata.file_path")
+    drain(spark, [for_each_batch(messages, fact, write)])
+    signal_producers(control, files_arrived(), at_start, max_files)
     store.table("streamed_postings_per_day").overwrite(
         fact.read()
         .groupBy("job_posted_date")
@@ -108,28 +125,28 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def route_messages(messages: DataFrame, typed: Table, dead_letters: Table) -> DataStreamWriter:
-    """Write decoded messages to ``typed``, and the others as they came to ``dead_letters``."""
-
-    def decoded(batch: DataFrame) -> DataFrame:
-        return batch.where("status = 'ok'").drop("raw_payload")
-
-    def undecodable(batch: DataFrame) -> DataFrame:
-        return batch.where("status != 'ok'").select("raw_id", "status", "raw_payload")
-
-    return split_into(decode_messages(messages), [(typed, decoded), (dead_letters, undecodable)])
-
-
 def stream_versioned_decode(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Decode JSON messages of old and new producers into one shape; return each one's outcome."""
+    """Decode JSON messages of old and new producers into one shape; return each one's outcome.
+
+    Decoded messages go to one table, and the others as they came to a dead-letter table.
+    """
     store = Store(spark, out_dir)
-    messages = read_payloads(spark, data_dir, "json").select("raw_id", "raw_payload")
-    replay = Replay(store, "versioned_decode", [Log(messages, "raw_id")])
-    typed, dead_letters = store.table("decoded_messages"), store.table("dead_letters")
-    replay.play([route_messages(replay.streams[0], typed, dead_letters)])
-    return union_all([typed.read(), dead_letters.read().drop("raw_payload")])
+    landed = table_stream(spark, data_dir, "job_postings_raw", max_files)
+    messages = landed.where("payload_format = 'json'").select("raw_id", "raw_payload")
+    judged = decode_messages(messages)
+    undecodable = judged.where("status != 'ok'").select("raw_id", "status", "raw_payload")
+    routes = {
+        store.path("decoded_messages"): judged.where("status = 'ok'").drop("raw_payload"),
+        store.path("dead_letters"): undecodable,
+    }
+    drain(spark, [to_files(rows, path) for path, rows in routes.items()])
+    return union_all([read_files(rows, path) for path, rows in routes.items()]).drop("raw_payload")
 
 
 def consumer_lag(
@@ -144,15 +161,15 @@ def consumer_lag(
     New offsets are committed only after the resumed rows are stored, so none can be skipped.
     """
     store = Store(spark, out_dir)
-    feed = read_table(spark, data_dir, "job_postings_feed")
+    feed = read_table(spark, data_dir, _FEED)
     progress = store.table("consumer_offsets")
     committed = progress.create_if_missing(
         offsets.committed_offsets(feed, F.col("load_timestamp") < moment(stopped_at))
     )
-    # The output is named after the offsets it starts from, so a retry replaces its own rows.
-    output = store.table(f"consumed/from_offsets_{progress.version()}")
-    resumed = output.overwrite(offsets.unread(feed, committed))
-    advanced = progress.overwrite(offsets.advance(committed, resumed))
+    # A run keeps its number until it commits, so a retry replaces its own rows.
+    run = progress.notes().get("runs", 0) + 1
+    resumed = store.table(f"consumed/run_{run}").overwrite(offsets.unread(feed, committed))
+    advanced = progress.overwrite(offsets.advance(committed, resumed), runs=run)
     totals = resumed.groupBy("partition_id").agg(
         F.count("*").alias("resumed_rows"), F.avg(SALARY).alias("resumed_avg_salary")
     )

@@ -4,34 +4,38 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from martkit.functions.columns import non_null
-from martkit.functions.dates import from_instant, interval, midnight, moment
+from martkit.functions.dates import MICROSECOND, interval, midnight, moment
+from martkit.functions.numbers import exact_sum
 from martkit.jobs.common import SALARY, mean_salary
-from martkit.operators.joins import labelled_union, salted_join
-from martkit.operators.merge import side_by_side
+from martkit.operators.joins import labelled_union
+from martkit.operators.merge import KeyedTable, by_hash, by_period, side_by_side
 from martkit.operators.quantiles import distribution
-from martkit.plans.skew import HotKeys, find_hot_keys
 from martkit.sources.tables import Store
 from martkit.sources.warehouse import AS_OF, read_table
-from martkit.streaming.event_time import Lateness, session, time_window, where_or_heartbeat
-from martkit.streaming.replay import Log, Replay
-from martkit.streaming.sinks import append_to, replace_in, upsert_into
+from martkit.streaming.event_time import Lateness, clock_time, overlapping, time_window
+from martkit.streaming.sinks import (
+    LAST_BATCH,
+    accumulate,
+    for_each_batch,
+    read_files,
+    to_files,
+    upsert_into,
+)
+from martkit.streaming.sources import FILES_PER_BATCH, drain, table_stream
 
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 
 # Length and slide of each kind of window.
 TITLE_WINDOWS = {"hour": (HOUR, HOUR), "week": (7 * DAY, DAY)}
 SESSION_GAP = 6 * HOUR
+LAST_HOUR_LATENESS = Lateness("event_time", "load_timestamp", timedelta(minutes=15))
+BUDGET_LATENESS = Lateness("event_time", "load_timestamp", 3 * HOUR)
 
-
-def _feed_log(spark: SparkSession, data_dir: str, *columns: str) -> Log:
-    feed = read_table(spark, data_dir, "job_postings_feed")
-    return Log(feed.select("event_time", "load_timestamp", SALARY, *columns), "load_timestamp")
-
-
-def _lateness(log: Log, allowed: timedelta) -> Lateness:
-    return Lateness("event_time", "load_timestamp", allowed, log.clock_skew("event_time"))
+_FEED = "job_postings_feed"
+_MEAN_SALARY = "try_divide(double(salary_sum), salary_count) AS avg_salary"
 
 
 def title_windows(feed: DataFrame, size: timedelta, slide: timedelta) -> DataFrame:
@@ -45,110 +49,128 @@ def title_windows(feed: DataFrame, size: timedelta, slide: timedelta) -> DataFra
 
 
 def stream_title_salary_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream each title's mean salary by hour, and by seven-day windows that advance daily."""
-    store = Store(spark, out_dir)
-    replay = Replay(store, "title_salary_windows", [_feed_log(spark, data_dir, "job_title_short")])
-    tables = {kind: store.table(f"title_salary_by_{kind}") for kind in TITLE_WINDOWS}
-    keys = ["window_start", "job_title_short"]
-    replay.play(
-        [
-            upsert_into(title_windows(replay.streams[0], *shape), tables[kind], keys)
-            for kind, shape in TITLE_WINDOWS.items()
-        ]
-    )
+    store, feed = Store(spark, out_dir), table_stream(spark, data_dir, _FEED, max_files)
+    keys, part = ["window_start", "job_title_short"], by_period("window_start", days=28)
+    windows = {kind: title_windows(feed, *shape) for kind, shape in TITLE_WINDOWS.items()}
+    tables = {kind: KeyedTable(store, f"title_salary_by_{kind}", part) for kind in windows}
+    drain(spark, [upsert_into(windows[kind], tables[kind], keys) for kind in windows])
     return labelled_union("window_kind", {kind: table.read() for kind, table in tables.items()})
 
 
-def last_hour_by_location(feed: DataFrame, lateness: Lateness) -> DataFrame:
+def last_hour_by_location(feed: DataFrame, lateness: Lateness = LAST_HOUR_LATENESS) -> DataFrame:
     """Total the punctual rows with a salary in one-hour windows that start every five minutes."""
     location = F.expr("if(job_work_from_home, 'Remote', job_location) AS location")
     return (
-        lateness.punctual(where_or_heartbeat(feed, F.isnotnull(SALARY)))
+        lateness.punctual(feed.where(non_null(SALARY)))
         .groupBy(time_window("clock", HOUR, timedelta(minutes=5)), location)
         .agg(F.count("*").alias("posting_count"), mean_salary(2).alias("avg_salary"))
-        .select(from_instant("window.end").alias("window_end"), "*")
+        .select(clock_time("window.end").alias("window_end"), "*")
         .drop("window")
     )
 
 
 def stream_last_hour_by_location(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Track the last hour's mean salary by location, accepting rows up to 15 minutes late.
 
-    A window is written once, when it can no longer change, and its state is released.
+    The table holds open windows too. Once a window can no longer change, its state is released.
     """
-    store = Store(spark, out_dir)
-    log = _feed_log(spark, data_dir, "job_work_from_home", "job_location")
-    lateness = _lateness(log, timedelta(minutes=15))
-    ended = log.with_heartbeat("event_time", lateness.watermark_delay + 2 * HOUR)
-    replay = Replay(store, "last_hour_by_location", [ended])
-    table = store.table("last_hour_by_location")
-    replay.play([append_to(last_hour_by_location(replay.streams[0], lateness), table)])
+    windows = last_hour_by_location(table_stream(spark, data_dir, _FEED, max_files))
+    table = KeyedTable(Store(spark, out_dir), "last_hour_by_location", by_period("window_end"))
+    drain(spark, [upsert_into(windows, table, ["window_end", "location"])])
     return table.read()
 
 
-def location_sessions(feed: DataFrame) -> DataFrame:
-    """Total each location's bursts. All stay in state, since a late row may bridge any two."""
-    return (
-        feed.where(non_null("event_time", "job_location"))
-        .groupBy("job_location", session("event_time", SESSION_GAP, split_at_gap=True))
-        .agg(
-            F.min("event_time").alias("session_start"),
-            (F.max("event_time") + interval(SESSION_GAP)).alias("session_end"),
-            F.count("*").alias("postings_in_session"),
-            F.avg(SALARY).alias("avg_salary"),
-        )
-        .drop("session_window")
+def location_sessions(feed: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Merge every batch into the stored bursts of its locations.
+
+    A late row may bridge any two bursts, so none is ever final. The table serves as the state.
+    """
+    single_rows = feed.where(non_null("event_time", "job_location")).select(
+        "job_location",
+        F.col("event_time").alias("session_start"),
+        (F.col("event_time") + interval(SESSION_GAP)).alias("session_end"),
+        F.lit(1).cast("bigint").alias("postings_in_session"),
+        F.isnotnull(SALARY).cast("bigint").alias("salary_count"),
+        F.col(SALARY).cast("decimal(38,0)").alias("salary_sum"),
     )
 
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        last_moment = F.col("session_end") - interval(MICROSECOND)
+        sums = ("postings_in_session", "salary_count", "salary_sum")
+        return (
+            new.unionByName(stored)
+            .groupBy("job_location", overlapping("session_start", last_moment))
+            .agg(
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
+                *(F.sum(name).alias(name) for name in sums),
+                F.max(LAST_BATCH).alias(LAST_BATCH),
+            )
+            .drop("session_window")
+        )
+
+    return for_each_batch(single_rows, table, lambda *batch: accumulate(table, *batch, combine))
+
 
 def stream_location_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Group each location's streamed postings into bursts that close after six idle hours."""
-    store = Store(spark, out_dir)
-    replay = Replay(store, "location_sessions", [_feed_log(spark, data_dir, "job_location")])
-    table = store.table("location_sessions")
-    replay.play([replace_in(location_sessions(replay.streams[0]), table)])
-    return table.read()
+    table = KeyedTable(Store(spark, out_dir), "location_sessions", by_hash("job_location"))
+    drain(spark, [location_sessions(table_stream(spark, data_dir, _FEED, max_files), table)])
+    return table.read().selectExpr(
+        "job_location", "session_start", "session_end", "postings_in_session", _MEAN_SALARY
+    )
 
 
-def daily_budget(feed: DataFrame, lateness: Lateness) -> DataFrame:
+def daily_budget(feed: DataFrame, lateness: Lateness = BUDGET_LATENESS) -> DataFrame:
     """Total the punctual rows per day and location."""
     return (
         lateness.punctual(feed)
         .groupBy(time_window("clock", DAY), "job_location")
         .agg(F.count("*").alias("posting_count"), F.sum(SALARY).alias("total_salary_budget"))
-        .select(F.to_date(from_instant("window.start")).alias("window_day"), "*")
+        .select(F.to_date(clock_time("window.start")).alias("window_day"), "*")
         .drop("window")
     )
 
 
 def stream_daily_budget(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream daily salary totals per location, with rows over three hours late set aside.
 
     Totals are updated with every batch until their day closes. Returns them beside the totals of
     the corrections table.
     """
-    store = Store(spark, out_dir)
-    log = _feed_log(spark, data_dir, "feed_id", "job_id", "job_location")
-    lateness = _lateness(log, 3 * HOUR)
-    replay = Replay(store, "daily_budget", [log])
-    feed, keys = replay.streams[0], ["window_day", "job_location"]
-    totals, corrections = store.table("daily_budget"), store.table("daily_budget_corrections")
-    replay.play(
-        [
-            upsert_into(daily_budget(feed, lateness), totals, keys),
-            append_to(lateness.late(feed), corrections),
-        ]
-    )
+    store, feed = Store(spark, out_dir), table_stream(spark, data_dir, _FEED, max_files)
+    feed = feed.select("feed_id", "job_id", "job_location", SALARY, "event_time", "load_timestamp")
+    totals = KeyedTable(store, "daily_budget", by_period("window_day"))
+    keys, corrections = ["window_day", "job_location"], store.path("daily_budget_corrections")
+    late_rows = BUDGET_LATENESS.late(feed)
+    drain(spark, [upsert_into(daily_budget(feed), totals, keys), to_files(late_rows, corrections)])
     late = (
-        corrections.read()
+        read_files(late_rows, corrections)
         .groupBy(F.to_date("event_time").alias("window_day"), "job_location")
         .agg(F.count("*").alias("late_count"), F.sum(SALARY).alias("late_salary"))
     )
@@ -157,32 +179,55 @@ def stream_daily_budget(
     return both.fillna({"posting_count": 0, "late_count": 0})
 
 
-def industry_totals(feed: DataFrame, companies: DataFrame, hot: HotKeys | None) -> DataFrame:
-    """Total the rows of known employers by industry and title, salting the ``hot`` employers."""
+def industry_totals(feed: DataFrame, companies: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Add every batch to the totals by industry and title; unknown employers are left out.
+
+    A batch is totalled by employer before the join, so a dominant one is a few rows by then.
+    """
     industries = companies.select("company_id", "company_industry")
-    return (
-        salted_join(feed, industries, ["company_id"], hot, spread_by="feed_id")
-        .groupBy("company_industry", "job_title_short")
-        .agg(
+    sums = ("posting_count", "salary_count", "salary_sum")
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(new)
+            .groupBy("company_industry", "job_title_short")
+            .agg(
+                *(F.sum(name).alias(name) for name in sums),
+                *(F.max(name).alias(name) for name in ("max_salary", LAST_BATCH)),
+            )
+        )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        by_employer = batch.groupBy("company_id", "job_title_short").agg(
             F.count("*").alias("posting_count"),
-            F.avg(SALARY).alias("avg_salary"),
+            F.count(SALARY).alias("salary_count"),
+            exact_sum(SALARY).alias("salary_sum"),
             F.max(SALARY).alias("max_salary"),
         )
-    )
+        additions = by_employer.join(industries, "company_id").drop("company_id")
+        accumulate(table, additions, batch_id, combine)
+
+    return for_each_batch(feed.select("company_id", "job_title_short", SALARY), table, write)
 
 
 def stream_industry_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep running totals by industry and title for a dashboard, despite a dominant employer."""
-    store = Store(spark, out_dir)
-    log = _feed_log(spark, data_dir, "feed_id", "company_id", "job_title_short")
-    replay = Replay(store, "industry_totals", [log])
-    companies = read_table(spark, data_dir, "company_dim")
-    totals = industry_totals(replay.streams[0], companies, find_hot_keys(log.rows, ["company_id"]))
-    dashboard = store.table("industry_dashboard")
-    replay.play([upsert_into(totals, dashboard, ["company_industry", "job_title_short"])])
-    return dashboard.read()
+    """Keep running totals by industry and title for a dashboard, despite a dominant employer.
+
+    Each stored total names the batch that last changed it, so readers can fetch just the changes.
+    """
+    feed = table_stream(spark, data_dir, _FEED, max_files)
+    part = by_hash("company_industry", parts=4)
+    dashboard = KeyedTable(Store(spark, out_dir), "industry_dashboard", part)
+    drain(spark, [industry_totals(feed, read_table(spark, data_dir, "company_dim"), dashboard)])
+    return dashboard.read().selectExpr(
+        "company_industry", "job_title_short", "posting_count", _MEAN_SALARY, "max_salary"
+    )
 
 
 def speed_layer(feed: DataFrame, today: date) -> DataFrame:
@@ -205,15 +250,19 @@ def batch_layer(feed: DataFrame, today: date) -> DataFrame:
 
 
 def speed_batch_serving(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Serve past days from a nightly summary and the current day from stream windows."""
-    store = Store(spark, out_dir)
-    log = _feed_log(spark, data_dir)
-    replay = Replay(store, "speed_batch_serving", [log])
-    speed = store.table("salary_speed_layer")
-    replay.play([upsert_into(speed_layer(replay.streams[0], as_of), speed, ["period_start"])])
-    nightly = store.table("salary_batch_layer").overwrite(batch_layer(log.rows, as_of))
+    store, feed = Store(spark, out_dir), table_stream(spark, data_dir, _FEED, max_files)
+    speed = KeyedTable(store, "salary_speed_layer", by_period("period_start"))
+    drain(spark, [upsert_into(speed_layer(feed, as_of), speed, ["period_start"])])
+    past = batch_layer(read_table(spark, data_dir, _FEED), as_of)
+    nightly = store.table("salary_batch_layer").overwrite(past)
     current = speed.read().where(F.col("period_start") >= moment(midnight(as_of)))
     return labelled_union("layer", {"batch": nightly, "speed": current}).select(
         "period_start", "layer", "job_count", "salary_avg", "median_salary"

@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import ColumnOrName
-from martkit.plans.skew import find_hot_keys
+from martkit.functions.columns import ColumnOrName, first_match
+from martkit.plans.lineage import materialise
 
 
 def keep_last(
@@ -46,13 +46,12 @@ def _keep_one(
     return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
 
 
-def collapse_floods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce the exact copies of hot keys to one each, and leave all other rows unshuffled.
-
-    Use this ahead of stream deduplication, which would send every copy through a single task.
-    """
-    hot = find_hot_keys(rows, keys)
-    return rows.where(~hot.is_hot).union(rows.where(hot.is_hot).distinct()) if hot else rows
+def distinct_values(rows: DataFrame, groups: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """Return the distinct values of several disjoint groups of columns, from one pass."""
+    columns = [name for group in groups for name in group]
+    number = first_match({place: F.grouping(group[0]) == 0 for place, group in enumerate(groups)})
+    stored = materialise(rows.groupingSets(groups, *columns).agg(number.alias("_group")))
+    return [stored.where(f"_group = {place}").select(*group) for place, group in enumerate(groups)]
 
 
 def find_duplicates(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 Null keys match each other throughout, so applying the same source twice changes nothing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from martkit.functions.columns import ColumnOrName, first_match, is_true, named
 from martkit.operators.dedup import keep_last
 from martkit.operators.joins import labelled_union, lookup_join, union_all
-from martkit.sources.tables import Table
+from martkit.sources.tables import Store, Table
+
+# Gives the next state of some stored rows from those rows and the changes to them.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+_PART = "part"
 
 
 def update_where(
@@ -120,3 +125,63 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     kind = first_match({"added": F.isnull("old"), "removed": F.isnull("new")}, "changed")
     pairs = side_by_side(old, new.select(*old.columns), keys)
     return pairs.where(~F.equal_null("old", "new")).withColumn("diff_type", kind)
+
+
+def by_id_block(column: str, block_bits: int = 14, parts: int = 4096) -> Column:
+    """Deal blocks of consecutive ids over partitions, so that recent ids fall into few of them."""
+    return F.pmod(F.shiftright(F.zeroifnull(column), block_bits), F.lit(parts))
+
+
+def by_period(column: str, days: int = 7) -> Column:
+    """Give each period of ``days`` a partition."""
+    return F.floor(F.zeroifnull(F.unix_date(F.to_date(column))) / days)
+
+
+def by_hash(column: str, parts: int = 32) -> Column:
+    """Deal the values of a column evenly over partitions."""
+    return F.pmod(F.xxhash64(column), F.lit(parts))
+
+
+class KeyedTable:
+    """A table partitioned by ``part``, a function of its key with a bounded number of values.
+
+    A change reads and rewrites only the partitions in which its keys lie.
+    """
+
+    def __init__(self, store: Store, name: str, part: Column) -> None:
+        self._table, self._part = store.table(name, _PART), part
+        self.root = self._table.root
+
+    def exists(self) -> bool:
+        """Tell whether the table has been written."""
+        return self._table.exists()
+
+    def read(self) -> DataFrame:
+        """Return all rows."""
+        return self._table.read().drop(_PART)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._table.publish(self._table.stage(self._arranged(rows)))
+
+    def merge(self, changes: DataFrame, merge: Merge) -> None:
+        """Replace the partitions that ``changes`` touch by their merge with those changes."""
+        if not self.exists():
+            self.overwrite(merge(changes.limit(0), changes))
+            return
+        parts, stored = self._touched(changes)
+        if parts:
+            self._table.replace_partitions(self._arranged(merge(stored, changes)), parts)
+
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the ``rows`` whose key is new, without rewriting any that are stored."""
+        if self.exists():
+            rows = missing_from(rows, self._touched(rows)[1], keys)
+        self._table.append(self._arranged(rows))
+
+    def _touched(self, rows: DataFrame) -> tuple[list[int], DataFrame]:
+        parts = [part for (part,) in rows.select(self._part).distinct().collect()]
+        return parts, self._table.read_partitions(parts).drop(_PART)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PART, self._part).hint("rebalance", _PART)

@@ -20,6 +20,11 @@ DEFAULT_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Jobs repeat plans across runs and batches; the default cache of 100 classes recompiles them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The default state store keeps all state on the executors' heaps; RocksDB spills it to disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from functools import lru_cache
+from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -41,12 +42,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """Count the files that match a glob pattern."""
-    system, location = _locate(spark, pattern)
-    return len(system.globStatus(location) or [])
-
-
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """Return the total size of the files below ``folder``."""
     system, location = _locate(spark, folder)
@@ -78,6 +73,25 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small UTF-8 file new content in one step: readers find all of the old or the new."""
+    system, location = _locate(spark, path)
+    draft = f"{path}.{uuid.uuid4().hex}"
+    if system.getUri().getScheme() == "file":
+        # Hadoop's local file system would delete the old file first.
+        target = Path(location.toUri().getPath())
+        local_draft = target.with_name(Path(draft).name)
+        local_draft.write_text(text, encoding="utf-8")
+        local_draft.replace(target)
+        return
+    write_text(spark, draft, text)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(_locate(spark, draft)[1], location, options)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     system, location = _locate(spark, folder)
@@ -98,7 +112,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
-    Only a single-process session may leave it unset; it then gets a temporary folder.
+    Only a single-process session may leave it unset; it then uses the temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -106,8 +120,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martkit-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:

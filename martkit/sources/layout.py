@@ -20,7 +20,6 @@ from martkit.sources.schemas import inline_rows
 from martkit.sources.tables import Table
 
 TARGET_FILE_BYTES = 256 * 1024**2
-MAX_BUCKETED_SCAN_BYTES = 4 * 1024**3
 
 _FILE = "_metadata.file_path"
 _RANK_BITS = 8
@@ -67,15 +66,12 @@ class BucketedTable:
             writer = rows.repartitionByRange(bucket, *sort_by, self.key).write.sortBy(*sort_by)
         writer.bucketBy(self.buckets, self.key).saveAsTable(self.name, "parquet", path=self.path)
 
-    def read(self, spark: SparkSession, max_bytes: int = MAX_BUCKETED_SCAN_BYTES) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """Read the table by bucket, which spares joins and aggregates on the key their shuffle.
 
-        That takes one task per bucket, and one bucket may hold much of the table. Beyond
-        ``max_bytes``, the files are therefore read like any others.
+        That takes one task per bucket, so ``buckets`` should grow with the table.
         """
-        if files.size_in_bytes(spark, self.path) <= max_bytes:
-            return spark.table(self.name)
-        return spark.read.parquet(self.path)
+        return spark.table(self.name)
 
 
 def z_ordered(rows: DataFrame, columns: Sequence[str], tiebreak: str, file_count: int) -> DataFrame:
@@ -154,7 +150,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> dict[Any, tu
         return {}
     rows = table.read(current)
     before = _audits(rows, partition)
-    size = sum(files.size_in_bytes(table.spark, f"{table.root}/{name}") for name in current.folders)
+    size = sum(files.size_in_bytes(table.spark, path) for path in table.paths(current))
     rows_per_file = target_bytes * sum(audit.row_count for audit in before.values()) / size
     wanted = {
         value: min(audit.file_count, math.ceil(audit.row_count / rows_per_file))

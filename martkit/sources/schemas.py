@@ -49,13 +49,3 @@ def enforce_schema(rows: DataFrame, schema: StructType | str) -> DataFrame:
     return rows.select(
         *(column.name if column.nullable else required(column.name) for column in schema)
     )
-
-
-def widen_schema(current: StructType, incoming: StructType) -> StructType:
-    """Add the columns that only ``incoming`` has. A column may never change its type."""
-    added = [column for column in incoming if column.name not in current.names]
-    widened = StructType([*current, *added]).toNullable()
-    retyped = mismatched_columns(widened, incoming)
-    if retyped:
-        raise SchemaError(f"columns changed type: {', '.join(retyped)}")
-    return widened

@@ -1,14 +1,14 @@
 """Parquet tables that follow write, audit, publish.
 
 Plain Parquet cannot be replaced while it is read, and a failed overwrite loses the old rows. So
-every write goes to a new folder, and readers see it only once a small manifest names it. Nothing
-is deleted or changed in place. A table has one writer at a time.
+every write goes to a new folder of ordinary Parquet, and readers see it only once the table's one
+``manifest.json`` names it. No data is deleted or changed. A table has one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -17,12 +17,12 @@ from pyspark.sql.types import StructType
 
 from martkit.errors import DataQualityError, SchemaError
 from martkit.sources import files
-from martkit.sources.schemas import inline_rows, widen_schema
+from martkit.sources.schemas import inline_rows, mismatched_columns
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The data folders of one state of a table, with whatever its writer noted about it."""
+    """The data folders of a table, with whatever its writer noted about it."""
 
     schema_json: Mapping[str, Any]
     partition_by: str | None
@@ -42,38 +42,43 @@ class Table:
     root: str
     partition_by: str | None = None
 
-    def version(self) -> int:
-        """Return the number of the latest published state, 0 before the first."""
-        return files.count_matches(self.spark, f"{self.root}/manifests/*.json")
-
     def exists(self) -> bool:
         """Tell whether anything was published."""
-        return self.version() > 0
+        return files.exists(self.spark, self._manifest_path)
 
-    def manifest(self, version: int | None = None) -> Manifest:
-        """Return the manifest of ``version``, by default the latest."""
-        version = version or self.version()
-        if not version:
+    def manifest(self) -> Manifest:
+        """Return the published manifest."""
+        if not self.exists():
             raise FileNotFoundError(f"nothing is published under {self.root}")
-        return Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(version))))
+        return Manifest(**json.loads(files.read_text(self.spark, self._manifest_path)))
 
     def notes(self) -> Mapping[str, Any]:
-        """Return the notes that were published with the latest state."""
+        """Return the notes that were published with the rows."""
         return self.manifest().notes if self.exists() else {}
 
+    def paths(self, manifest: Manifest) -> list[str]:
+        """List a manifest's folders, which any Parquet reader can open."""
+        return [f"{self.root}/{folder}" for folder in manifest.folders]
+
     def read(self, manifest: Manifest | None = None) -> DataFrame:
-        """Read the latest state, or the older or unpublished one that ``manifest`` describes."""
+        """Read the published rows, or those of a ``manifest`` that was staged."""
         manifest = manifest or self.manifest()
         schema = manifest.schema
         if not manifest.folders:
             return inline_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
-        paths = [f"{self.root}/{folder}" for folder in manifest.folders]
+        paths = self.paths(manifest)
         if not manifest.partition_by:
             return reader.parquet(*paths)
         partitioned = reader.option("basePath", f"{self.root}/data").parquet(*paths)
         return partitioned.select(*schema.names)
 
+    def read_partitions(self, values: Iterable[Any]) -> DataFrame:
+        """Read some partitions without so much as listing the others."""
+        manifest, wanted = self.manifest(), {str(value) for value in values}
+        folders = [folder for folder in manifest.folders if _partition_value(folder) in wanted]
+        return self.read(replace(manifest, folders=folders))
+
     def read_or(self, initial: DataFrame) -> DataFrame:
         """Read the table or, before its first write, the rows that it starts from."""
         return self.read() if self.exists() else initial
@@ -92,9 +97,8 @@ class Table:
 
     def publish(self, manifest: Manifest, **notes: Any) -> None:
         """Switch readers to ``manifest``. The ``notes`` become visible in the same step."""
-        pending = f"{self.root}/pending-{uuid.uuid4()}.json"
-        files.write_text(self.spark, pending, json.dumps({**asdict(manifest), "notes": notes}))
-        files.move(self.spark, pending, self._manifest_path(self.version() + 1))
+        content = json.dumps({**asdict(manifest), "notes": notes})
+        files.replace_text(self.spark, self._manifest_path, content)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows``, which may derive from this table, its content and read them back."""
@@ -107,7 +111,7 @@ class Table:
         return self.read() if self.exists() else self.overwrite(rows)
 
     def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add ``rows`` and read just them back. Columns that older rows lack are null there."""
+        """Add ``rows``, all of them or none, and read just them back."""
         staged = self.stage(rows)
         self.publish(self._added_to_current(staged), **notes)
         return self.read(staged)
@@ -134,12 +138,15 @@ class Table:
         current = self.manifest()
         if current.partition_by != self.partition_by:
             raise SchemaError(f"{self.root} is partitioned by {current.partition_by}")
+        old, new = current.schema, staged.schema
+        if wrong := {*mismatched_columns(old, new), *mismatched_columns(new, old)}:
+            raise SchemaError(f"columns differ from those of {self.root}: {sorted(wrong)}")
         kept = [folder for folder in current.folders if _partition_value(folder) not in replaced]
-        schema = widen_schema(current.schema, staged.schema)
-        return Manifest(schema.jsonValue(), self.partition_by, [*kept, *staged.folders])
+        return Manifest(current.schema_json, self.partition_by, [*kept, *staged.folders])
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/manifests/{version:08d}.json"
+    @property
+    def _manifest_path(self) -> str:
+        return f"{self.root}/manifest.json"
 
 
 def _partition_value(folder: str) -> str | None:

@@ -1,8 +1,9 @@
 """Lateness, watermarks, windows and joins in event time.
 
-Spark drops a row if it is behind the watermark, and where the watermark stands depends on how
-rows fell into batches. Here a row is late by its own two timestamps alone, and the watermark
-trails far enough never to drop a punctual one. Results are then the same for any batch sizes.
+Spark's watermark usually follows the greatest event time. Which rows it drops then depends on how
+they fell into batches, and one row dated far ahead makes all later ones late. Here a row is late by
+its own two timestamps alone, and the watermark follows the time of arrival. Results are then the
+same for any batch sizes, and a row from the future just waits in the state until its time comes.
 """
 
 from collections.abc import Sequence
@@ -13,15 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import all_of
-from martkit.functions.dates import MICROSECOND, duration_text, interval, to_instant
-from martkit.operators.joins import SALT, add_salt
-from martkit.plans.skew import HotKeys
+from martkit.functions.dates import MICROSECOND, duration_text, from_instant, interval, to_instant
 
-# An optional column that is true in rows which carry no data and only move event time forward.
-HEARTBEAT = "is_heartbeat"
-
-# Watermarks count in milliseconds and drop a row that is exactly on them.
-_MARGIN = timedelta(seconds=1)
+# Watermarks start in 1970, so clocks run 10,000 years ahead, in whole weeks to align windows.
+_CLOCK_LEAD = timedelta(weeks=520_000)
 _CLOCK_CHANGE = timedelta(hours=2)
 
 
@@ -29,17 +25,17 @@ _CLOCK_CHANGE = timedelta(hours=2)
 class Lateness:
     """How long after its ``event_time`` a row may arrive.
 
-    ``clock_skew`` is how far a producer's clock may run ahead of ``arrival_time``.
+    Batches must follow ``arrival_time``, but may overlap in it by less than ``disorder``.
     """
 
     event_time: str
     arrival_time: str
     allowed: timedelta
-    clock_skew: timedelta = timedelta(minutes=5)
+    disorder: timedelta = timedelta(hours=1)
 
     @property
     def watermark_delay(self) -> timedelta:
-        return self.allowed + self.clock_skew + _MARGIN
+        return self.allowed + self.disorder
 
     def is_late(self) -> Column:
         """Tell whether a row arrived too late; null if it has no event time."""
@@ -50,17 +46,24 @@ class Lateness:
         return stream.where(self.is_late())
 
     def punctual(self, stream: DataFrame, clock: str = "clock") -> DataFrame:
-        """Return the rows that arrived in time, with their watermarked event time as ``clock``."""
-        timed = stream.where(~self.is_late()).withColumn(clock, to_instant(self.event_time))
-        return timed.withWatermark(clock, duration_text(self.watermark_delay))
+        """Return the rows that arrived in time, with their watermarked event time as ``clock``.
 
+        ``clock_time`` turns that column, or the bounds of its windows, back into ordinary times.
+        """
+        timed = stream.where(~self.is_late()).withColumn(clock, _on_clock(self.arrival_time))
+        timed = timed.withWatermark(clock, duration_text(self.watermark_delay))
+        # Stateful operators know the event time by the metadata that the watermark gave it.
+        marked = _on_clock(self.event_time).alias(clock, metadata=timed.schema[clock].metadata)
+        return timed.select(*stream.columns, marked)
 
-def where_or_heartbeat(stream: DataFrame, condition: Column) -> DataFrame:
-    """Filter a stream but let its heartbeats through to the watermark.
 
-    A heartbeat that ends a log lies ahead of the watermark, so its own window is never emitted.
-    """
-    return stream.where(condition | F.col(HEARTBEAT) if HEARTBEAT in stream.columns else condition)
+def _on_clock(time: str) -> Column:
+    return to_instant(F.col(time) + interval(_CLOCK_LEAD))
+
+
+def clock_time(clock: str) -> Column:
+    """Return the time that a value of a watermarked clock stands for."""
+    return from_instant(clock) - interval(_CLOCK_LEAD)
 
 
 def time_window(clock: str, size: timedelta, slide: timedelta | None = None) -> Column:
@@ -68,12 +71,10 @@ def time_window(clock: str, size: timedelta, slide: timedelta | None = None) ->
     return F.window(clock, duration_text(size), duration_text(slide or size))
 
 
-def session(clock: str, gap: timedelta, *, split_at_gap: bool = False) -> Column:
-    """Group by sessions that end after a pause of more than ``gap``.
-
-    With ``split_at_gap``, a pause of exactly ``gap`` ends a session too.
-    """
-    return F.session_window(clock, duration_text(gap - MICROSECOND if split_at_gap else gap))
+def overlapping(start: str, last: Column) -> Column:
+    """Group the spans from ``start`` to ``last``, both inclusive, that touch each other."""
+    seconds = (last - F.col(start)).cast("decimal(18,6)")
+    return F.session_window(start, F.make_interval(secs=seconds))
 
 
 def interval_join(
@@ -84,23 +85,25 @@ def interval_join(
     event_clock: str,
     trigger_clock: str,
     within: timedelta,
-    hot: HotKeys | None,
+    salts: int,
     spread_by: str,
 ) -> DataFrame:
     """Match each event to its key's triggers of the ``within`` before it, both ends inclusive.
 
     Both streams need a watermark on their clock, which lets Spark release rows that can no longer
     match. The join also keys on a period of length ``within``, so that a row is compared only
-    with its neighbours in time, and the events of ``hot`` keys are salted by ``spread_by``.
+    with its neighbours in time. A stream cannot know its hot keys beforehand, so every key's events
+    are dealt by ``spread_by`` over ``salts`` tasks, each of which holds the key's triggers.
     """
 
     def period(clock: str) -> Column:
         return F.floor(F.unix_micros(clock) / (within // MICROSECOND))
 
-    events, triggers = add_salt(events, triggers, hot, spread_by)
+    events = events.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    triggers = triggers.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     events = events.withColumn("_period", period(event_clock))
     reach = F.sequence(period(trigger_clock), period(trigger_clock) + 1)
-    aliases = {name: f"_trigger_{name}" for name in [*keys, "_period", SALT]}
+    aliases = {name: f"_trigger_{name}" for name in [*keys, "_period", "_salt"]}
     triggers = triggers.withColumn("_period", F.explode(reach)).withColumnsRenamed(aliases)
     same_key = all_of(F.col(name) == F.col(alias) for name, alias in aliases.items())
     # Spark derives how long to keep state from the interval. Adding one follows the session's
@@ -109,4 +112,4 @@ def interval_join(
     nearby = F.col(event_clock).between(start, start + interval(within + _CLOCK_CHANGE))
     in_time = F.unix_micros(event_clock) - F.unix_micros(start) <= within // MICROSECOND
     matches = events.join(triggers, same_key & nearby & in_time)
-    return matches.drop("_period", SALT, *aliases.values())
+    return matches.drop("_period", "_salt", *aliases.values())

@@ -1,85 +1,68 @@
-"""Sinks for which a retried batch changes nothing.
+"""Sinks for which a retried batch changes nothing, and whose work follows the size of a batch.
 
-Spark runs a batch again if it stopped between writing it and saving its progress. These sinks
-publish the batch number together with the rows, and skip a batch that the table already has.
+Spark runs a batch again if it stopped between writing it and saving its progress. Final rows go to
+Spark's file sink, which allows for that. Upserts can be repeated as they are. Rows that add up over
+batches name the last batch that they include.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from martkit.operators.dedup import keep_last
-from martkit.operators.joins import labelled_union
+from martkit.operators.merge import KeyedTable, Merge, upsert
 from martkit.plans.lineage import cached
 from martkit.sources.tables import Table
 
 BatchWriter = Callable[[DataFrame, int], None]
-Transform = Callable[[DataFrame], DataFrame]
 
+LAST_BATCH = "last_batch"
 
-def _once(table: Table, write: BatchWriter) -> BatchWriter:
-    def write_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.notes().get("batch_id", -1):
-            write(batch, batch_id)
-        else:
-            # Stateful operators save their state only when the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-
-    return write_once
-
-
-def appending(table: Table, prepare: Transform = lambda batch: batch) -> BatchWriter:
-    """Append each batch, after ``prepare``, which may use any batch operation."""
-    return _once(table, lambda batch, batch_id: table.append(prepare(batch), batch_id=batch_id))
-
-
-def replacing(table: Table) -> BatchWriter:
-    """Make each batch the whole table; for the 'complete' output mode."""
-    return _once(table, lambda batch, batch_id: table.overwrite(batch, batch_id=batch_id))
 
+def to_files(stream: DataFrame, path: str) -> DataStreamWriter:
+    """Append final rows, exactly once, to an ordinary Parquet folder."""
+    return stream.writeStream.format("parquet").options(
+        path=path, checkpointLocation=f"{path}/_checkpoint"
+    )
 
-def upserting(table: Table, keys: Sequence[str]) -> BatchWriter:
-    """Keep the latest row per key; for the 'update' output mode."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if table.exists():
-            both = labelled_union("_is_new", {False: table.read(), True: batch})
-            batch = keep_last(both, keys, ["_is_new"]).select(*batch.columns)
-        table.overwrite(batch, batch_id=batch_id)
+def read_files(stream: DataFrame, path: str) -> DataFrame:
+    """Read what ``to_files`` has written of a stream so far."""
+    return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
-    return _once(table, write)
 
+def for_each_batch(
+    stream: DataFrame, table: KeyedTable | Table, write: BatchWriter, mode: str = "append"
+) -> DataStreamWriter:
+    """Return a writer that feeds ``table`` by ``write``, and keeps its progress beside it."""
 
-def to_table(stream: DataFrame, table: Table, write: BatchWriter, mode: str) -> DataStreamWriter:
-    """Return a writer that feeds ``table`` and keeps its progress beside it."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write)
-    return writer.option("checkpointLocation", f"{table.root}/checkpoint")
+    def write_cached(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            write(batch, batch_id)
 
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_cached)
+    return writer.option("checkpointLocation", f"{table.root}/_checkpoint")
 
-def append_to(
-    stream: DataFrame, table: Table, prepare: Transform = lambda batch: batch
-) -> DataStreamWriter:
-    """Write rows that are final."""
-    return to_table(stream, table, appending(table, prepare), "append")
 
+def upserting(table: KeyedTable, keys: Sequence[str]) -> BatchWriter:
+    """Write each batch over the earlier rows of its keys."""
+    return lambda batch, _: table.merge(batch, lambda old, new: upsert(old, new, keys))
 
-def split_into(stream: DataFrame, routes: Sequence[tuple[Table, Transform]]) -> DataStreamWriter:
-    """Append each batch's share to several tables, computing the batch once."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for table, prepare in routes:
-                appending(table, prepare)(batch, batch_id)
+def upsert_into(stream: DataFrame, table: KeyedTable, keys: Sequence[str]) -> DataStreamWriter:
+    """Keep the latest value of every aggregate, writing only those that a batch changed."""
+    return for_each_batch(stream, table, upserting(table, keys), "update")
 
-    return to_table(stream, routes[0][0], write, "append")
 
+def accumulate(table: KeyedTable, additions: DataFrame, batch_id: int, combine: Merge) -> None:
+    """Merge a batch's ``additions`` into a table, unless its rows already include that batch.
 
-def upsert_into(stream: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
-    """Write the aggregates that each batch changed over their earlier values."""
-    return to_table(stream, table, upserting(table, keys), "update")
+    ``combine`` must give each row the greatest ``LAST_BATCH`` of those that it was made from.
+    """
 
+    def combine_once(stored: DataFrame, new: DataFrame) -> DataFrame:
+        is_retry = not stored.where(F.col(LAST_BATCH) >= batch_id).isEmpty()
+        return stored if is_retry else combine(stored, new)
 
-def replace_in(stream: DataFrame, table: Table) -> DataStreamWriter:
-    """Write all aggregates after each batch, for results whose rows can merge or vanish."""
-    return to_table(stream, table, replacing(table), "complete")
+    table.merge(additions.withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint")), combine_once)

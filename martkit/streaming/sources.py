@@ -1,4 +1,4 @@
-"""Open streams with a declared schema, and run them."""
+"""Open streams with a declared schema and a limit per batch, and run them."""
 
 import threading
 from collections.abc import Mapping, Sequence
@@ -8,63 +8,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from martkit.session import is_local, session_settings
+from martkit.errors import LoadError
+from martkit.session import session_settings
+from martkit.sources import files
+from martkit.sources.warehouse import SCHEMAS, table_path
+
+FILES_PER_BATCH = 1000
 
 STREAM_SETTINGS = {
     # Merge sessions before the shuffle, so that a hot key sends sessions rather than rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A run's batches are all checked for dropped rows at its end.
+    "spark.sql.streaming.numRecentProgressUpdates": "10000",
 }
 
-# The default state store keeps all state on the executors' heaps; RocksDB spills it to disk.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # Queries take their settings from the shared session, so they are started one group at a time.
 _starting = threading.Lock()
 
 
 def file_stream(
-    spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files that appear below ``path``, at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    """Stream a Parquet file, or the files that appear in a folder, ``max_files`` per batch.
+
+    Files are taken in the order in which they were written, and must not change afterwards.
+    """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    # Spark takes a plain path for a folder, but lets a pattern match a single file too.
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{folder}{slash}{{{name}}}", recursiveFileLookup=True)
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int) -> DataFrame:
+    """Stream an input table to which new files are added over time."""
+    return file_stream(spark, table_path(data_dir, name), SCHEMAS[name], max_files)
 
 
 def json_messages(
-    spark: SparkSession, source: str, options: Mapping[str, str], schema: StructType | str
+    spark: SparkSession, source: str, options: Mapping[str, object], schema: StructType | str
 ) -> DataFrame:
-    """Stream JSON messages from any source with a ``value`` column, such as 'kafka' or 'text'."""
+    """Stream JSON messages from any source with a ``value`` column, such as 'kafka' or 'text'.
+
+    A message that does not fit the schema stops the stream before its batch is written.
+    """
     messages = spark.readStream.format(source).options(**options).load()
-    decoded = F.from_json(F.col("value").cast("string"), schema)
+    decoded = F.from_json(F.col("value").cast("string"), schema, {"mode": "FAILFAST"})
     return messages.select(decoded.alias("message")).select("message.*")
 
 
-def start(
-    spark: SparkSession,
-    writers: Sequence[DataStreamWriter],
-    settings: Mapping[str, str] | None = None,
-) -> list[StreamingQuery]:
+def start(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> list[StreamingQuery]:
     """Start one query per writer. A query keeps the settings that it was started under."""
-    defaults = dict(STREAM_SETTINGS)
-    if not is_local(spark):
-        defaults[_STATE_STORE] = spark.conf.get(_STATE_STORE, _ROCKSDB)
-    with _starting, session_settings(spark, {**defaults, **(settings or {})}):
+    with _starting, session_settings(spark, STREAM_SETTINGS):
         return [writer.start() for writer in writers]
 
 
-def drain(
-    spark: SparkSession,
-    writers: Sequence[DataStreamWriter],
-    settings: Mapping[str, str] | None = None,
-) -> None:
-    """Resume the queries from their checkpoints, process what has arrived, and stop."""
-    queries = start(spark, [writer.trigger(availableNow=True) for writer in writers], settings)
+def drain(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
+    """Resume the queries from their checkpoints, process what has arrived, and stop.
+
+    Raises if a watermark dropped rows, which means that the input was not in arrival order.
+    """
+    queries = start(spark, [writer.trigger(availableNow=True) for writer in writers])
     try:
         for query in queries:
             query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
+    batches = [batch for query in queries for batch in query.recentProgress]
+    if any(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
+        raise LoadError("rows came out of arrival order and were left out; rebuild in a new folder")

@@ -1,16 +1,21 @@
 """The Spark session and scratch space that tests share."""
 
+from collections import defaultdict
 from collections.abc import Iterator
+from threading import Event, Thread
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martkit.plans.skew import HOT_KEY_ROWS_SETTING
 from martkit.session import build_session, session_settings
-from martkit.sources.tables import Store
+from martkit.sources.tables import Store, Table
 from tests.awkward_data import AwkwardData
 from tests.support import write_warehouse
 
+SECONDS_BETWEEN_LOSSES = 1.5
+MAX_LOSSES = 3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -42,9 +47,50 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def published(monkeypatch) -> dict[str, list[DataFrame]]:
+    """Record, by table name, every state that readers could see during the test."""
+    states, publish = defaultdict(list), Table.publish
+
+    def publish_and_record(table: Table, manifest, **notes) -> None:
+        publish(table, manifest, **notes)
+        states[table.root.rpartition("/")[2]].append(table.read())
+
+    monkeypatch.setattr(Table, "publish", publish_and_record)
+    return states
+
+
+@pytest.fixture
+def few_partitions(spark) -> Iterator[None]:
+    """Speed up small streams, which save every state partition after every batch."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture(params=["whole groups", "sliced hot keys"])
 def any_skew(request, spark) -> Iterator[None]:
     """Run a test as small inputs usually run, and again with every larger key treated as hot."""
     settings = {HOT_KEY_ROWS_SETTING: "8"} if request.param == "sliced hot keys" else {}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def failing_executors(spark) -> Iterator[None]:
+    """Forget all shuffle output and cached blocks a few times while the test runs."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = Event()
+
+    def lose_executor() -> None:
+        for _ in range(MAX_LOSSES):
+            if finished.wait(SECONDS_BETWEEN_LOSSES):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(rdd_id, False)
+
+    losses = Thread(target=lose_executor)
+    losses.start()
+    yield
+    finished.set()
+    losses.join()

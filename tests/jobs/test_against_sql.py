@@ -4,25 +4,42 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martkit.errors import DataQualityError
 from martkit.jobs import all_jobs, equivalent_sql
 from martkit.plans.skew import HOT_KEY_ROWS_SETTING
 from martkit.session import session_settings
-from martkit.streaming.replay import SEGMENT_ROWS_SETTING
 from tests.support import assert_matches_sql, data_folder, plan_of, write_warehouse
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
-# The awkward warehouse also runs with sliced keys, more batches and a zone that changes its clocks.
+# The awkward warehouse also runs with sliced keys and a zone that changes its clocks.
 AWKWARD_SETTINGS = {
     HOT_KEY_ROWS_SETTING: "8",
-    SEGMENT_ROWS_SETTING: "190",
     "spark.sql.session.timeZone": "America/New_York",
 }
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows) -> None:
+    plan = plan_of(rows)
+    assert not [step for step in FORBIDDEN_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def plans_of_writes_are_checked():
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def warehouse(request) -> str:
     return request.param
@@ -43,8 +60,7 @@ def outcomes(request, spark, warehouse, awkward_dir, tmp_path_factory):
         job = JOBS[name]
         writes = "out_dir" in inspect.signature(job).parameters
         result = job(spark, data_dir, out_dir) if writes else job(spark, data_dir)
-        plan = plan_of(result)
-        assert not [step for step in FORBIDDEN_STEPS if step in plan]
+        assert_scalable(result)
         assert_matches_sql(result, equivalent_sql(job), data_dir)
 
     tests = [item for item in request.session.items if item.module is request.module]

@@ -1,8 +1,5 @@
 """Results must not depend on anything that a lost executor takes with it."""
 
-from collections.abc import Iterator
-from threading import Event, Thread
-
 import pytest
 
 from martkit.jobs import equivalent_sql, history, ingest, people, streams
@@ -10,30 +7,6 @@ from martkit.plans.skew import HOT_KEY_ROWS_SETTING
 from martkit.session import session_settings
 from tests.support import assert_matches_sql
 
-SECONDS_BETWEEN_LOSSES = 1.5
-MAX_LOSSES = 3
-
-
-@pytest.fixture
-def failing_executors(spark) -> Iterator[None]:
-    """Forget all shuffle output and cached blocks a few times while the test runs."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = Event()
-
-    def lose_executor() -> None:
-        for _ in range(MAX_LOSSES):
-            if finished.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(rdd_id, False)
-
-    losses = Thread(target=lose_executor)
-    losses.start()
-    yield
-    finished.set()
-    losses.join()
-
 
 @pytest.mark.parametrize(
     "job",

@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.errors import DataQualityError
-from martkit.jobs import incremental
+from martkit.jobs import history, incremental
 from martkit.jobs.common import SALARY, latest_per_job
 from martkit.jobs.incremental import safe_changes
 from martkit.sources.warehouse import read_table
-from tests.support import assert_same_rows, write_warehouse
+from tests.support import add_file, assert_same_rows, write_warehouse
 
 
 @pytest.mark.parametrize(
@@ -60,7 +60,7 @@ def test_a_target_with_repeated_ids_is_refused(spark, tmp_path):
         incremental.deterministic_upsert(spark, data_dir)
 
 
-def test_a_batch_is_undone_only_beyond_the_limit(spark, store):
+def test_a_batch_is_undone_only_beyond_the_limit(spark, store, published):
     def zero_below(job_id: int):
         zeroed = F.when(F.col("id") < job_id, 0).otherwise(F.col(SALARY))
         return lambda rows: rows.withColumn(SALARY, zeroed)
@@ -70,13 +70,12 @@ def test_a_batch_is_undone_only_beyond_the_limit(spark, store):
     batches = {"three": zero_below(3), "two": zero_below(2)}
     assert safe_changes.apply_batches(table, initial, batches).where(f"{SALARY} = 0").count() == 2
     assert table.notes() == {"batches": {"three": "undone", "two": "kept"}}
-    assert table.version() == 1
+    assert len(published["postings"]) == 1
 
 
-def test_old_columns_are_readable_throughout_a_migration(spark, awkward_dir, store):
+def test_old_columns_are_readable_throughout_a_migration(spark, awkward_dir, store, published):
     migrated = incremental.schema_migration(spark, awkward_dir, store.root)
-    table = store.table("migrated_postings")
-    old, mixed = (table.read(table.manifest(version)) for version in (1, 2))
+    old, mixed, _ = published["migrated_postings"]
     assert "salary_range_category" not in old.columns
     assert_same_rows(mixed.where("salary_range_category IS NULL").select(*old.columns), old)
     assert_same_rows(mixed.select(*old.columns), migrated.select(*old.columns))
@@ -99,4 +98,41 @@ def test_a_restore_keeps_the_newer_state_readable(spark, tmp_path, store):
     incremental.time_travel_restore(spark, data_dir, store.root)
     table = store.table("restored_postings")
     assert table.read().first()[SALARY] == 9
-    assert table.read(table.manifest(1)).first()[SALARY] == 10
+    assert store.table("postings_before_restore").read().first()[SALARY] == 10
+
+
+def test_a_refreshed_summary_takes_in_late_tied_and_repeated_rows(spark, tmp_path, store):
+    def arrive(*rows: tuple[int, int, int, int]):
+        feed = [
+            {"feed_id": feed_id, "job_id": job, "load_timestamp": datetime(2024, 3, day)}
+            | {SALARY: salary, "job_posted_date": date(2024, 3, 20)}
+            for feed_id, job, day, salary in rows
+        ]
+        data_dir = add_file(tmp_path, "job_postings_feed", feed)
+        summary = incremental.daily_summary_refresh(spark, data_dir, store.root)
+        return summary.select("posting_count", "avg_salary")
+
+    assert_same_rows(arrive((10, 1, 26, 100), (11, 2, 20, 200)), [(2, 150.0)])
+    tied, earlier = (12, 3, 26, 600), (13, 4, 2, 0)
+    outdated, repeated = (14, 1, 9, 5), (15, 2, 20, 300)
+    assert_same_rows(arrive(tied, earlier, outdated, repeated), [(4, 250.0)])
+    assert_same_rows(arrive((1, 5, 1, 1000)), [(5, 400.0)])
+
+
+def test_a_correction_that_ships_late_reaches_the_stored_history(spark, tmp_path, store):
+    def ship(change_id: int, day: int, salary: int | None):
+        entry = {
+            "change_id": change_id,
+            "job_id": 1,
+            "operation_type": "UPDATE" if salary else "DELETE",
+            "changed_at": datetime(2024, 3, day),
+            "effective_date": date(2024, 1, 1),
+            SALARY: salary,
+        }
+        data_dir = add_file(tmp_path, "job_change_log", [entry, entry])
+        return history.salaries_as_believed(spark, data_dir, store.root).select(SALARY)
+
+    assert_same_rows(ship(5, 1, 100), [(100,)])
+    assert_same_rows(ship(2, 10, 200), [(200,)])
+    assert_same_rows(ship(9, 5, 300), [(200,)])
+    assert_same_rows(ship(3, 10, None), [])

@@ -3,6 +3,7 @@
 import json
 import logging
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -15,9 +16,9 @@ from tests.support import assert_same_rows, data_files, write_warehouse
 GOOD_LINE = '1,Analyst,"90,000",true,2024-01-05,"Ulm, DE"'
 
 
-def landed(tmp_path, *lines):
+def landed(tmp_path, *lines, payload_format="csv"):
     raw = [
-        {"raw_id": number, "payload_format": "csv", "raw_payload": line}
+        {"raw_id": number, "payload_format": payload_format, "raw_payload": line}
         for number, line in enumerate(lines)
     ]
     return write_warehouse(tmp_path / "data", job_postings_raw=raw)
@@ -31,6 +32,20 @@ def test_the_csv_load_reports_its_counts_and_writes_snappy(spark, tmp_path, stor
     assert all(".snappy." in path.name for path in data_files(store.root))
 
 
+def test_malformed_lines_reach_the_landing_files_unchanged(spark, tmp_path, store):
+    ingest.csv_to_parquet_load(spark, landed(tmp_path, '3,"cut off', GOOD_LINE), store.root)
+    (landing,) = Path(store.path("csv_landing")).rglob("part-*")
+    header, *lines = landing.read_text().splitlines()
+    assert header.startswith("job_id,job_title_short,") and lines == ['3,"cut off', GOOD_LINE]
+
+
+def test_a_repeated_key_spoils_neither_its_record_nor_its_page(spark, tmp_path):
+    record = '{"id": %d, "title": "Old", "posted_at": "2024-01-05"%s}'
+    page = f'''{{"data": [{record % (1, "")}, {record % (2, ', "title": "New"')}]}}'''
+    loaded = ingest.api_pages_load(spark, landed(tmp_path, page, payload_format="page"))
+    assert_same_rows(loaded.select("job_id", "job_title_short"), [(1, "Old"), (2, "New")])
+
+
 def test_quarantine_keeps_the_line_as_it_came(spark, tmp_path, store, caplog):
     caplog.set_level(logging.INFO, "martkit")
     ingest.quarantine_load(spark, landed(tmp_path, GOOD_LINE), store.root)
@@ -45,7 +60,7 @@ def test_loading_the_pages_again_inserts_nothing(spark, awkward_dir, store):
     assert ingest.api_pages_load(spark, awkward_dir, store.root).count() == 0
 
 
-def test_a_failed_load_restarts_from_staging(spark, awkward_dir, store, monkeypatch):
+def test_a_failed_load_restarts_from_staging(spark, awkward_dir, store, monkeypatch, published):
     def broken_merge(fact, staged):
         raise OSError("the target is unavailable")
 
@@ -53,7 +68,7 @@ def test_a_failed_load_restarts_from_staging(spark, awkward_dir, store, monkeypa
         patch.setattr(layers, "merge_staged", broken_merge)
         ingest.extract_clean_merge(spark, awkward_dir, store.root)
     merged = ingest.extract_clean_merge(spark, awkward_dir, store.root)
-    assert [store.table(name).version() for name in (layers.EXTRACT, layers.STAGING)] == [1, 1]
+    assert [len(published[name]) for name in (layers.EXTRACT, layers.STAGING)] == [1, 1]
     next_run = ingest.extract_clean_merge(spark, awkward_dir, store.root, as_of=date(2024, 4, 1))
     assert_same_rows(next_run, merged)
 

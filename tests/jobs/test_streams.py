@@ -1,8 +1,16 @@
-from datetime import datetime, timedelta
+import json
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, timedelta
 
-from martkit.jobs import streams
-from tests.support import assert_same_rows, write_warehouse
+import pytest
 
+from martkit.jobs import equivalent_sql, streams
+from tests.awkward_data import AwkwardData
+from tests.support import add_file, assert_matches_sql, assert_same_rows, write_warehouse
+
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
+FEED, EVENTS = "job_postings_feed", "candidate_events"
 START, MINUTE = datetime(2024, 1, 1), timedelta(minutes=1)
 
 
@@ -16,35 +24,66 @@ def feed_row(feed_id: int, sent: int, arrived: int) -> dict:
     }
 
 
-def test_producers_are_paused_until_the_backlog_has_shrunk(spark, tmp_path, store):
-    feed = [feed_row(number, number, number) for number in range(30)]
-    data_dir = write_warehouse(tmp_path / "data", job_postings_feed=feed)
-    fact = streams.stream_exactly_once_load(spark, data_dir, store.root)
+def test_every_job_resumes_over_new_files_with_the_result_of_one_pass(spark, tmp_path):
+    tables = AwkwardData(seed=2).tables()
+    for number, time in enumerate([datetime(1969, 7, 1), datetime(2030, 1, 1)], 10_000):
+        arrival = min(time, START)
+        posting = {"job_id": 1, "salary_year_avg": 5, "event_time": time, "load_timestamp": arrival}
+        event = {"event_id": number, "candidate_id": 1, "job_id": 1, "event_type": "apply"}
+        tables[FEED].append(posting)
+        tables[EVENTS].append(event | {"event_timestamp": time, "received_at": arrival})
+    by_arrival = sorted(tables[FEED], key=lambda row: row["load_timestamp"])
+    tables[FEED] = [row | {"feed_id": number} for number, row in enumerate(by_arrival)]
+    whole, growing = write_warehouse(tmp_path / "whole", **tables), tmp_path / "growing"
+    for name in ("company_dim", "job_change_log"):
+        add_file(growing, name, tables[name])
+    logs = {FEED: "load_timestamp", EVENTS: "received_at", "job_postings_raw": "extracted_at"}
+    jobs = [getattr(streams, name) for name in streams.__all__ if name.startswith("s")]
+
+    def deliver(start: datetime, end: datetime) -> None:
+        for name, time in logs.items():
+            add_file(growing, name, [row for row in tables[name] if start <= row[time] < end])
+
+    def run(job):
+        return job(spark, str(growing), str(tmp_path / "marts"), max_files=1)
+
+    first, second = (by_arrival[place]["load_timestamp"] for place in (150, 300))
+    with ThreadPoolExecutor(4) as pool:
+        deliver(datetime.min, first)
+        deliver(first, second)
+        list(pool.map(run, jobs))
+        deliver(second, datetime.max)
+        for job, result in zip(jobs, pool.map(run, jobs), strict=True):
+            assert_matches_sql(result, equivalent_sql(job), whole)
+    assert len(jobs) == 11
+
+
+def test_producers_pause_while_more_than_two_batches_wait(spark, tmp_path, published):
+    for number in range(5):
+        data_dir = add_file(tmp_path, FEED, [feed_row(number, number, number)])
+    fact = streams.stream_exactly_once_load(spark, data_dir, max_files=2)
     assert_same_rows(fact.select("feed_id"), [(0,), (1,)])
-    control = store.table("ingest_control")
-    signals = [control.read(control.manifest(version)).first() for version in (1, 2, 3)]
-    assert signals == [(30, "PAUSE"), (20, "CONTINUE"), (10, "CONTINUE")]
+    signals = [state.first() for state in published["ingest_control"]]
+    assert signals == [(5, "PAUSE"), (3, "CONTINUE"), (1, "CONTINUE"), (0, "CONTINUE")]
 
 
 def test_a_late_row_merges_two_sessions(spark, tmp_path, store):
-    feed = [feed_row(0, 0, 0), feed_row(1, 600, 600), feed_row(2, 300, 9000)]
-    data_dir = write_warehouse(tmp_path / "data", job_postings_feed=feed)
+    data_dir = add_file(tmp_path, FEED, [feed_row(0, 0, 0), feed_row(1, 600, 600)])
+    assert streams.stream_location_sessions(spark, data_dir, store.root).count() == 2
+    add_file(tmp_path, FEED, [feed_row(2, 300, 9000)])
     merged = streams.stream_location_sessions(spark, data_dir, store.root)
-    table = store.table("location_sessions")
-    assert table.read(table.manifest(1)).count() == 2
     assert_same_rows(merged, [("Ulm", START, START + 960 * MINUTE, 3, None)])
 
 
-def test_a_day_has_preliminary_totals_before_it_closes(spark, tmp_path, store):
-    feed = [feed_row(0, 0, 0), feed_row(1, 1, 1), feed_row(2, 2, 182), feed_row(3, 2, 183)]
-    data_dir = write_warehouse(tmp_path / "data", job_postings_feed=feed)
-    final = streams.stream_daily_budget(spark, data_dir, store.root)
-    totals = store.table("daily_budget")
-    assert totals.read(totals.manifest(1)).first().posting_count == 2
-    assert_same_rows(final.select("posting_count", "late_count"), [(3, 1)])
+def test_a_day_has_preliminary_totals_before_it_closes(spark, tmp_path, published):
+    add_file(tmp_path, FEED, [feed_row(0, 0, 0), feed_row(1, 1, 1)])
+    data_dir = add_file(tmp_path, FEED, [feed_row(2, 2, 182), feed_row(3, 2, 183)])
+    final = streams.stream_daily_budget(spark, data_dir, max_files=1)
+    assert [state.first().posting_count for state in published["daily_budget"]] == [2, 3]
+    assert_same_rows(final, [(date(2024, 1, 1), "Ulm", 3, None, 1, None)])
 
 
-def test_an_application_between_two_others_can_complete_the_funnel(spark, tmp_path):
+def test_a_late_view_finds_an_application_between_two_others(spark, tmp_path, store):
     histories = {1: "apply view apply interview apply", 2: "apply view save interview apply"}
     events = [
         {
@@ -53,15 +92,39 @@ def test_an_application_between_two_others_can_complete_the_funnel(spark, tmp_pa
             "job_id": 7,
             "event_type": event_type,
             "event_timestamp": START + step * MINUTE,
-            "received_at": START + (9 - step) * MINUTE,
+            "received_at": START + (20 if event_type == "view" else 10) * MINUTE,
         }
         for candidate, history in histories.items()
         for step, event_type in enumerate(history.split())
     ]
-    data_dir = write_warehouse(tmp_path, candidate_events=events)
-    episodes = streams.stream_funnel_state(spark, data_dir)
+    much_later = dict.fromkeys(["event_timestamp", "received_at"], START + timedelta(days=8))
+    add_file(tmp_path, EVENTS, [event for event in events if event["event_type"] != "view"])
+    add_file(tmp_path, EVENTS, events)
+    data_dir = add_file(tmp_path, EVENTS, [events[1] | much_later | {"event_id": 99}])
+    episodes = streams.stream_funnel_state(spark, data_dir, store.root, max_files=1)
     stages = episodes.select("candidate_id", "event_count", "stage")
-    assert_same_rows(stages, [(1, 5, 3), (2, 5, 2)])
+    assert_same_rows(stages, [(1, 5, 3), (2, 5, 2), (1, 1, 1)])
+    assert store.table("funnel_episodes").read_partitions(["open"]).count() == 1
+
+
+def test_an_older_change_neither_overwrites_nor_revives(spark, tmp_path_factory, store):
+    inbox = tmp_path_factory.mktemp("inbox")
+
+    def send(name: str, *changes: tuple[int, int, int, str]):
+        messages = (
+            {"change_id": number, "job_id": job, "operation_type": operation, "job_location": ""}
+            | {"changed_at": f"2024-01-01T00:00:00.00000{tick}"}
+            for number, job, tick, operation in changes
+        )
+        (inbox / name).write_text("\n".join(map(json.dumps, messages)))
+        replica = streams.replicate_changes(spark, str(inbox), store.root)
+        return replica.select("job_id", "change_id", "job_location")
+
+    assert_same_rows(send("a", (1, 1, 5, "UPDATE"), (2, 2, 5, "DELETE")), [(1, 1, "")])
+    # The file is deliberately spoiled for this test; reading it again would fail.
+    (inbox / "a").write_text("not JSON")
+    later = (3, 1, 4, "UPDATE"), (4, 2, 4, "INSERT"), (5, 3, 1, "UPDATE"), (6, 3, 1, "UPDATE")
+    assert_same_rows(send("b", *later), [(1, 1, ""), (3, 6, "")])
 
 
 def test_a_consumer_that_has_caught_up_reads_nothing_again(spark, awkward_dir, store):

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators import merge
-from martkit.operators.dedup import collapse_floods, keep_first, keep_last
+from martkit.operators.dedup import keep_first, keep_last
 from martkit.sources.schemas import inline_rows
 from tests.support import assert_same_rows
 
@@ -71,7 +71,15 @@ def test_deduplication_takes_whole_rows_and_sorts_null_lowest(spark):
     assert_same_rows(keep_first(rows, ["key"], ["version"]), [(1, "undated", None)])
 
 
-def test_only_a_flood_of_copies_is_collapsed(spark):
-    rows = spark.range(300_000).selectExpr("if(id < 100000, -1, id div 2) AS key")
-    counts = collapse_floods(rows, ["key"]).groupBy(F.col("key") < 0).count()
-    assert_same_rows(counts, [(True, 1), (False, 200_000)])
+def test_a_small_change_leaves_the_files_of_other_partitions_alone(spark, store):
+    table = merge.KeyedTable(store, "keyed", merge.by_id_block("id", block_bits=4))
+    table.overwrite(spark.range(64).withColumn("value", F.lit("old")))
+    before = set(table.read().inputFiles())
+    change = inline_rows(spark, [(20, "new"), (100, "new")], "id bigint, value string")
+    table.merge(change, lambda stored, new: merge.upsert(stored, new, ["id"]))
+    merged = set(table.read().inputFiles())
+    assert [path.split("/")[-2] for path in before - merged] == ["part=1"]
+    table.append_missing(spark.range(63, 65).withColumn("value", F.lit("new")), ["id"])
+    assert merged < set(table.read().inputFiles())
+    expected = [(n, "new" if n in (20, 64, 100) else "old") for n in [*range(65), 100]]
+    assert_same_rows(table.read(), expected)

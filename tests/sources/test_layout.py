@@ -45,10 +45,9 @@ def test_clustering_lets_every_column_skip_files(spark, store):
         assert 0 < statistics.where(layout.may_hold({column: (value, value)})).count() <= 20
 
 
-def test_a_large_bucketed_table_is_not_read_in_one_task_per_bucket(spark, store):
+def test_a_bucketed_table_of_any_size_needs_no_shuffle(spark, store, monkeypatch):
+    monkeypatch.setattr(layout.files, "size_in_bytes", lambda *_: 2**50)
     table = layout.BucketedTable("two_buckets", store.path("buckets"), "id", 2)
     table.create(spark.range(0, 100, 1, 4))
-    by_bucket, by_file = table.read(spark), table.read(spark, max_bytes=1)
-    assert "Exchange" not in plan_of(by_bucket.distinct())
-    assert "Exchange" in plan_of(by_file.distinct())
-    assert_same_rows(by_file, by_bucket)
+    assert "Exchange" not in plan_of(table.read(spark).distinct())
+    assert_same_rows(table.read(spark), spark.range(100))

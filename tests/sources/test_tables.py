@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -19,7 +20,8 @@ def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, store):
     table.overwrite(spark.range(2))
     table.overwrite(table.read().selectExpr("id + 10 AS id"), reason="shifted")
     assert_same_rows(table.read(), [(10,), (11,)])
-    assert_same_rows(table.read(table.manifest(1)), [(0,), (1,)])
+    assert_same_rows(spark.read.parquet(*table.paths(table.manifest())), [(10,), (11,)])
+    assert [path.name for path in Path(table.root).glob("*.json*")] == ["manifest.json"]
     assert table.notes() == {"reason": "shifted"}
 
 
@@ -32,11 +34,13 @@ def test_readers_see_neither_staged_nor_failed_writes(spark, store):
     assert_same_rows(table.read(), [(0,)])
 
 
-def test_appends_may_add_columns_but_not_change_types(spark, store):
+def test_appends_may_neither_add_columns_nor_change_types(spark, store):
     table = store.table("growing")
     table.append(spark.range(1))
-    table.append(inline_rows(spark, [(1, "new")], "id bigint, label string"))
-    assert_same_rows(table.read(), [(0, None), (1, "new")])
+    table.append(spark.range(1, 2))
+    assert_same_rows(table.read(), [(0,), (1,)])
+    with pytest.raises(SchemaError, match="label"):
+        table.append(inline_rows(spark, [(1, "new")], "id bigint, label string"))
     with pytest.raises(SchemaError, match="id"):
         table.append(inline_rows(spark, [("x",)], "id string"))
 

@@ -2,102 +2,122 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from martkit.errors import LoadError
+from martkit.operators.merge import KeyedTable, by_hash
 from martkit.sources.schemas import inline_rows
 from martkit.streaming import event_time, offsets, sinks, sources
-from martkit.streaming.replay import Log, Replay
-from tests.support import assert_same_rows
+from tests.support import add_file, assert_same_rows
+
+pytestmark = pytest.mark.usefixtures("few_partitions")
 
 START, HOUR = datetime(2024, 1, 1), timedelta(hours=1)
-LATENESS = event_time.Lateness("sent", "arrived", timedelta(minutes=15), timedelta(0))
+LATENESS = event_time.Lateness("event_time", "load_timestamp", timedelta(minutes=15))
+FEED = "job_postings_feed"
 
 
-@pytest.fixture
-def hourly_log(spark):
-    data = [(n, 1, START + n * HOUR, START + n * HOUR) for n in range(48)]
-    schema = "id int, key int, sent timestamp_ntz, arrived timestamp_ntz"
-    return Log(inline_rows(spark, data, schema), "arrived")
+def hourly_rows(hours: range) -> list[dict]:
+    times = {hour: START + hour * HOUR for hour in hours}
+    return [
+        {"feed_id": hour, "job_id": 1, "event_time": time, "load_timestamp": time}
+        for hour, time in times.items()
+    ]
 
 
-def state_rows(spark, table, **options) -> int:
-    return spark.read.load(f"{table.root}/checkpoint", "statestore", **options).count()
+def state_rows(spark, folder: str, **options) -> int:
+    return spark.read.load(f"{folder}/_checkpoint", "statestore", **options).count()
 
 
-def test_a_retried_batch_changes_nothing(spark, store):
-    appended, upserted = store.table("appended"), store.table("upserted")
-    for write in (sinks.appending(appended), sinks.upserting(upserted, ["key"])):
-        for batch_id in (0, 1, 1, 0):
-            write(inline_rows(spark, [(None, batch_id)], "key int, value int"), batch_id)
-    assert_same_rows(appended.read(), [(None, 0), (None, 1)])
-    assert_same_rows(upserted.read(), [(None, 1)])
+def add_up(stored, new):
+    totals = F.sum("value").alias("value"), F.max(sinks.LAST_BATCH).alias(sinks.LAST_BATCH)
+    return stored.unionByName(new).groupBy("key").agg(*totals)
+
 
+def count_by_hour(spark, data_dir: str, table: KeyedTable) -> None:
+    punctual = LATENESS.punctual(sources.table_stream(spark, data_dir, FEED, max_files=1))
+    counts = punctual.groupBy(event_time.time_window("clock", HOUR)).count()
+    counts = counts.select(event_time.clock_time("window.start").alias("hour"), "count")
+    sources.drain(spark, [sinks.upsert_into(counts, table, ["hour"])])
 
-def test_a_replay_resumes_after_a_stop_between_writing_and_saving_progress(store, hourly_log):
-    table = store.table("copy")
 
-    def write_then_fail(batch, batch_id):
-        sinks.appending(table)(batch, batch_id)
-        if batch_id == 1:
+def test_a_retried_batch_changes_nothing(spark, store):
+    summed, upserted = (KeyedTable(store, name, by_hash("key")) for name in ("summed", "upserted"))
+    for batch_id in (0, 0, 1, 1):
+        batch = inline_rows(spark, [(None, 10 + batch_id)], "key int, value bigint")
+        sinks.accumulate(summed, batch, batch_id, add_up)
+        sinks.upserting(upserted, ["key"])(batch, batch_id)
+    assert_same_rows(summed.read(), [(None, 21, 1)])
+    assert_same_rows(upserted.read(), [(None, 11)])
+
+
+def test_a_stream_resumes_after_a_stop_between_writing_and_saving_progress(spark, tmp_path, store):
+    for first in (0, 10, 20):
+        data_dir = add_file(tmp_path, FEED, hourly_rows(range(first, first + 10)))
+    table, batches = KeyedTable(store, "total", by_hash("key")), []
+
+    def write_then_fail_once(batch, batch_id):
+        batches.append((batch_id, batch.count()))
+        sinks.accumulate(table, batch.selectExpr("job_id AS key", "1L AS value"), batch_id, add_up)
+        if len(batches) == 2:
             raise OSError("stopped before the checkpoint")
 
-    first = Replay(store, "test", [hourly_log], min_segments=3)
+    stream = sources.table_stream(spark, data_dir, FEED, max_files=1)
     with pytest.raises(StreamingQueryException):
-        first.play([sinks.to_table(first.streams[0], table, write_then_fail, "append")])
-    assert 0 < first.backlog() < 24
-    second = Replay(store, "test", [hourly_log])
-    second.play([sinks.append_to(second.streams[0], table)])
-    assert_same_rows(table.read(), hourly_log.rows)
-
-
-def test_a_replay_refuses_to_resume_over_a_log_that_has_grown(store, hourly_log):
-    Replay(store, "test", [Log(hourly_log.rows.where("id < 10"), "arrived")])
-    with pytest.raises(LoadError, match="has changed"):
-        Replay(store, "test", [hourly_log])
-
-
-def test_finished_windows_are_written_once_and_leave_the_state(spark, store, hourly_log):
-    replay = Replay(store, "test", [hourly_log.with_heartbeat("sent", 3 * HOUR)])
-    table = store.table("windows")
-    windows = LATENESS.punctual(replay.streams[0]).groupBy(event_time.time_window("clock", HOUR))
-    replay.play([sinks.append_to(windows.count().select("count"), table)])
-    assert_same_rows(table.read(), [(1,)] * 48)
-    assert state_rows(spark, table) == 1
-
-
-def test_an_interval_join_releases_rows_that_cannot_match(spark, store, hourly_log):
-    replay, table = Replay(store, "test", [hourly_log, hourly_log]), store.table("matches")
+        sources.drain(spark, [sinks.for_each_batch(stream, table, write_then_fail_once)])
+    sources.drain(spark, [sinks.for_each_batch(stream, table, write_then_fail_once)])
+    assert batches == [(0, 10), (1, 10), (1, 10), (2, 10)]
+    assert_same_rows(table.read(), [(1, 30, 2)])
+
+
+def test_state_stays_flat_although_a_row_is_dated_years_ahead(spark, tmp_path, store):
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    ahead = {"event_time": datetime(2030, 1, 1), "load_timestamp": START}
+    for first in (0, 24, 48):
+        rows = hourly_rows(range(first, first + 24)) + [ahead] * (first == 0)
+        data_dir = add_file(tmp_path, FEED, rows)
+    table = KeyedTable(store, "windows", F.lit(0))
+    count_by_hour(spark, data_dir, table)
+    hours = [ahead["event_time"], *(START + hour * HOUR for hour in range(72))]
+    assert_same_rows(table.read(), [(hour, 1) for hour in hours])
+    assert state_rows(spark, table.root) == 4
+
+
+def test_files_out_of_arrival_order_are_reported(spark, tmp_path, store):
+    for first in (100, 101, 0):
+        data_dir = add_file(tmp_path, FEED, hourly_rows(range(first, first + 1)))
+    with pytest.raises(LoadError, match="arrival order"):
+        count_by_hour(spark, data_dir, KeyedTable(store, "windows", F.lit(0)))
+
+
+def test_an_interval_join_releases_rows_that_cannot_match(spark, tmp_path, store):
+    for first in (0, 24):
+        data_dir = add_file(tmp_path, FEED, hourly_rows(range(first, first + 24)))
+    stream = sources.table_stream(spark, data_dir, FEED, max_files=1)
     matches = event_time.interval_join(
-        LATENESS.punctual(replay.streams[0], "seen").select("id", "key", "seen"),
-        LATENESS.punctual(replay.streams[1], "fired").selectExpr("id AS cause", "key", "fired"),
-        ["key"],
+        LATENESS.punctual(stream, "seen").select("feed_id", "job_id", "seen"),
+        LATENESS.punctual(stream, "fired").selectExpr("feed_id AS cause", "job_id", "fired"),
+        ["job_id"],
         event_clock="seen",
         trigger_clock="fired",
         within=2 * HOUR,
-        hot=None,
-        spread_by="id",
-    )
-    replay.play([sinks.append_to(matches.select("id", "cause"), table)])
+        salts=2,
+        spread_by="feed_id",
+    ).select("feed_id", "cause")
+    path = store.path("matches")
+    sources.drain(spark, [sinks.to_files(matches, path)])
     pairs = [(n, cause) for n in range(48) for cause in range(max(0, n - 2), n + 1)]
-    assert_same_rows(table.read(), pairs)
-    assert state_rows(spark, table, joinSide="left") <= 1
-    assert state_rows(spark, table, joinSide="right") <= 10
-
-
-def test_the_number_of_files_per_batch_can_be_limited(spark, store):
-    spark.range(0, 4, 1, 4).write.parquet(store.path("in"))
-    stream = sources.file_stream(spark, store.path("in"), "id bigint", max_files=2)
-    sources.drain(spark, [sinks.append_to(stream, store.table("out"))])
-    assert store.table("out").notes() == {"batch_id": 1}
-    assert store.table("out").read().count() == 4
+    assert_same_rows(sinks.read_files(matches, path), pairs)
+    assert state_rows(spark, path, joinSide="left") <= 2
+    assert state_rows(spark, path, joinSide="right") <= 6 * 2 * 2
 
 
 def test_json_messages_are_decoded_from_any_source(spark, store, tmp_path_factory):
     topic = tmp_path_factory.mktemp("topic")
     (topic / "0.txt").write_text('{"id": 1}\n{"id": 2, "extra": true}\n')
     stream = sources.json_messages(spark, "text", {"path": str(topic)}, "id int")
-    sources.drain(spark, [sinks.append_to(stream, store.table("out"))])
-    assert_same_rows(store.table("out").read(), [(1,), (2,)])
+    sources.drain(spark, [sinks.to_files(stream, store.path("out"))])
+    assert_same_rows(spark.read.parquet(store.path("out")), [(1,), (2,)])
 
 
 def test_offsets_cover_new_partitions_and_never_fall(spark):

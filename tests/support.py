@@ -17,6 +17,8 @@ from martkit.sources.warehouse import SCHEMAS, table_path
 
 def data_folder(name: str) -> str:
     """Return one of the sample warehouses, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -30,6 +32,17 @@ def write_warehouse(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def add_file(folder: Path, table: str, rows: Sequence[Mapping]) -> str:
+    """Add a file to a table that is a folder, dated after the files that are there."""
+    target = Path(table_path(str(folder), table))
+    target.mkdir(parents=True, exist_ok=True)
+    number = len(list(target.iterdir()))
+    schema = pq.read_schema(table_path(data_folder("sf0.001"), table))
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f"{number}.parquet")
+    os.utime(target / f"{number}.parquet", (1e9 + number, 1e9 + number))
+    return str(folder)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a warehouse."""
     with duckdb.connect() as connection:
