@@ -1,5 +1,6 @@
 """Keep and query what was true in the past."""
 
+from martkit.jobs.history.audit_trail import posting_change_audit
 from martkit.jobs.history.audits import (
     bitemporal_history,
     daily_open_snapshot,
@@ -18,6 +19,7 @@ __all__ = [
     "daily_open_snapshot",
     "feature_store_lookup",
     "point_in_time_events",
+    "posting_change_audit",
     "salaries_as_believed",
     "salary_as_known",
     "scd2_job_history",

@@ -15,6 +15,7 @@ from martkit.jobs.quality.monitors import (
     quality_scorecard,
     salary_drift,
 )
+from martkit.jobs.quality.schema_drift import payload_schema_drift
 
 __all__ = [
     "arrival_delay_profile",
@@ -27,6 +28,7 @@ __all__ = [
     "freshness_sla",
     "lineage_impact",
     "log_offset_gaps",
+    "payload_schema_drift",
     "quality_scorecard",
     "salary_drift",
     "schema_contract_check",

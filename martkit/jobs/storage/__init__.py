@@ -1,5 +1,6 @@
 """Lay tables out in folders and files for cheap reads, residency and retention."""
 
+from martkit.jobs.storage.catalog_tables import catalog_table_load
 from martkit.jobs.storage.file_layouts import (
     bucketed_sorted_layout,
     multi_axis_clustering,
@@ -17,6 +18,7 @@ from martkit.jobs.storage.partitions import (
 __all__ = [
     "archive_old_postings",
     "bucketed_sorted_layout",
+    "catalog_table_load",
     "environment_subsets",
     "multi_axis_clustering",
     "narrow_feed_copy",
