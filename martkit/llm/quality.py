@@ -5,8 +5,9 @@ bit per failed rule. A policy is a mask over those bits. Trying another policy,
 rule contributes, reads only the ledger.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.corpus import filter_by_list, id_and_text, variant
+from martkit.llm.lexicon import ABUSIVE_WORDS
 from martkit.llm.words import Pieces, covered_places
 from martkit.llm.workers import Columns, map_batches
 from martkit.operators.joins import broadcast_if_small
@@ -54,11 +56,6 @@ RULES = {
     "abusive": "n_abusive_words >= 2 AND 200 * n_abusive_words > n_words",
 }
 
-# English insults. One of them alone fails no document, since most have a harmless use too.
-ABUSIVE_WORDS = """asshole bastard bitch clown cretin despicable dimwit disgusting dumb dumbass fool
-    fuck fucking garbage halfwit idiot idiotic imbecile jerk loser lowlife moron moronic pathetic
-    scum scumbag shit stupid trash vermin worthless""".split()
-
 _PHRASE_WORDS = 3
 _SYMBOL = "[#*$%&|<>]"
 _BULLET = r"^\s*[-*•‣◦]\s"
@@ -104,7 +101,9 @@ def rule_bit(rule: str) -> int:
     return 1 << list(RULES).index(rule)
 
 
-def write_ledger(documents: DataFrame, path: str | None = None) -> DataFrame:
+def write_ledger(
+    documents: DataFrame, path: str | None = None, abusive_words: Iterable[str] = ABUSIVE_WORDS
+) -> DataFrame:
     """Measure every document, evaluate every rule, store the result as Parquet and return it.
 
     A row has ``doc_id``, a hash of the text as ``variant``, the ``MEASUREMENTS`` and ``failures``.
@@ -116,7 +115,8 @@ def write_ledger(documents: DataFrame, path: str | None = None) -> DataFrame:
     schema = ", ".join(["doc_id bigint, variant int", *(f"{name} bigint" for name in MEASUREMENTS)])
     texts = id_and_text(documents).withColumn("variant", variant())
     bits = " | ".join(f"if({fails}, {rule_bit(rule)}L, 0L)" for rule, fails in RULES.items())
-    ledger = map_batches(texts, _measure, schema).withColumn("failures", F.expr(bits))
+    measure = partial(_measure, abusive=[word + end for word in abusive_words for end in ("", "s")])
+    ledger = map_batches(texts, measure, schema).withColumn("failures", F.expr(bits))
     ledger.write.parquet(path)
     return spark.read.schema(ledger.schema).parquet(path)
 
@@ -169,19 +169,18 @@ def keep_accepted(
     return filter_by_list(documents, rejected, keys, "left_anti")
 
 
-def _measure(batch: pa.RecordBatch) -> Columns:
+def _measure(batch: pa.RecordBatch, abusive: list[str]) -> Columns:
     return {
         "doc_id": batch["doc_id"],
         "variant": batch["variant"],
-        **_measure_words(Pieces.words(batch["text"])),
+        **_measure_words(Pieces.words(batch["text"]), abusive),
         **_measure_lines(Pieces.lines(batch["text"])),
     }
 
 
-def _measure_words(words: Pieces) -> Mapping[str, np.ndarray]:
+def _measure_words(words: Pieces, abusive: list[str]) -> Mapping[str, np.ndarray]:
     spellings, total = words.distinct, words.total_of_distinct
-    bare = pc.utf8_rtrim(pc.ascii_lower(pc.ascii_trim(spellings, _WORD_PUNCTUATION)), "s")
-    abusive = pa.array([word.rstrip("s") for word in ABUSIVE_WORDS], bare.type)
+    bare = pc.utf8_lower(pc.ascii_trim(spellings, _WORD_PUNCTUATION))
     own_codes = _number_pairs(words.owner, words.codes)
     top_word = np.zeros(len(words.counts), np.int64)
     np.maximum.at(top_word, words.owner, np.bincount(own_codes)[own_codes])
@@ -194,7 +193,7 @@ def _measure_words(words: Pieces) -> Mapping[str, np.ndarray]:
         "n_letter_words": total(pc.match_substring_regex(spellings, r"\pL")),
         "n_upper_words": total(pc.utf8_is_upper(spellings)),
         "n_garbled_words": total(pc.match_substring(spellings, "\ufffd")),
-        "n_abusive_words": total(pc.is_in(bare, abusive)),
+        "n_abusive_words": total(pc.is_in(bare, pa.array(abusive, bare.type))),
     }
 
 

@@ -17,10 +17,12 @@ from martkit.llm import (
     token_files,
 )
 from martkit.llm.corpus import read_corpus_table
+from martkit.llm.lexicon import ABUSIVE_WORDS, learn_abusive_words
 from martkit.llm.randomness import RandomnessModel, labelled_samples
 from martkit.llm.spans import spans_as_text
 from martkit.llm.tokenizing import ID_TYPE, Vocabulary, tokenizer_path
-from martkit.sources.files import scratch_folder
+from martkit.sources.files import exists, scratch_folder
+from martkit.sources.warehouse import table_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 EXPORT_TOKENIZER = "word_bpe_49k.json"
@@ -41,9 +43,19 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
+def abusive_words(documents: DataFrame, data_dir: str) -> list[str]:
+    """Return the fixed list of abusive words, with those that a ``labels`` table adds."""
+    spark = documents.sparkSession
+    if not exists(spark, table_path(data_dir, "labels")):
+        return list(ABUSIVE_WORDS)
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return [*ABUSIVE_WORDS, *learn_abusive_words(documents, labels)]
+
+
 def quality_rules(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Store the quality ledger of all documents and judge it by the current policy."""
-    ledger = quality.write_ledger(read_corpus_table(spark, data_dir, "documents"), ledger_path)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    ledger = quality.write_ledger(documents, ledger_path, abusive_words(documents, data_dir))
     return quality.apply_policy(ledger).select(
         "doc_id",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),

@@ -2,10 +2,13 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.llm import quality
+from martkit.llm.corpus import read_corpus_table
+from martkit.llm.lexicon import learn_abusive_words
 from martkit.llm.queries import quality_rules
-from martkit.sources.warehouse import table_path
+from martkit.sources.schemas import inline_rows
 from tests.llm.support import documents_of, odd_documents, prose, sample_documents, words_of
 from tests.support import assert_same_rows, data_folder
 
@@ -99,12 +102,32 @@ def test_an_empty_ledger_has_zero_ablations(spark):
     assert {row[2:] for row in quality.ablations(ledger).collect()} == {(0, 0, 0)}
 
 
+def test_learned_words_catch_held_out_toxic_documents_in_every_language(spark):
+    documents = read_corpus_table(spark, data_folder("sf0.1"), "documents")
+    labels = read_corpus_table(spark, data_folder("sf0.1"), "labels")
+    learned = learn_abusive_words(documents, labels.where("doc_id % 4 > 0"))
+    held_out = documents.join(labels.where("doc_id % 4 = 0 AND quality = 1"), "doc_id")
+    ledger = quality.write_ledger(held_out, abusive_words=learned)
+    judged = quality.apply_policy(ledger.where(quality.FORM_POLICY.keeps())).join(labels, "doc_id")
+    kept = dict(judged.groupBy("toxic").agg(F.avg(judged.kept.cast("int"))).collect())
+    assert kept[0] >= 0.995 and kept[1] <= 0.15
+
+
+def test_nothing_is_learned_from_copies_or_from_one_kind_of_label(spark):
+    copies = [(number, prose(1, 60)) for number in range(20, 40)]
+    documents = documents_of(spark, [*odd_documents(), *copies])
+    toxic = [(doc_id, 1) for doc_id, _ in copies]
+    for labels in ([], toxic, [*toxic, (6, 0), (1, 1), (None, 1), (7, None)]):
+        labelled = inline_rows(spark, labels, "doc_id bigint, toxic int")
+        assert learn_abusive_words(documents, labelled) == []
+
+
 def test_the_sample_matches_brute_force_and_its_labels(spark):
     judged = quality_rules(spark, data_folder("sf0.01"))
     measured = brute_force(sample_documents())
     expected = [(*row, row[1] < 50 or 2 * row[5] > row[1]) for row in measured]
     assert_same_rows(judged.select(*BASE, "base_failed"), expected)
-    labels = spark.read.parquet(table_path(data_folder("sf0.01"), "labels"))
+    labels = read_corpus_table(spark, data_folder("sf0.01"), "labels")
     labelled = judged.join(labels, "doc_id").where("n_words >= 50").collect()
     assert all(row.kept for row in labelled if row.quality and not row.toxic)
     assert not any(row.kept for row in labelled if not row.quality)
