@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm import decontamination, near_duplicates, packing, quality, secret_scan
 from martkit.llm.corpus import read_corpus_table
-from martkit.llm.queries import PACKING_TOKENIZER
+from martkit.llm.queries import PACKING_TOKENIZER, abusive_words
 from martkit.llm.randomness import RandomnessModel, labelled_samples
 from martkit.llm.tokenizing import Vocabulary, tokenizer_path
 from martkit.sources import files
@@ -19,7 +19,8 @@ from martkit.sources import files
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the current quality policy rejects, null and empty texts too."""
-    return quality.keep_accepted(docs, quality.write_ledger(docs))
+    ledger = quality.write_ledger(docs, abusive_words=abusive_words(docs, sf_dir))
+    return quality.keep_accepted(docs, ledger)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
