@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.corpus import id_and_text
-from martkit.llm.tokenizing import TEXT_BATCH_BYTES, Vocabulary
+from martkit.llm.tokenizing import Vocabulary
 from martkit.llm.workers import Columns, bounds_of, byte_slices, map_batches
 from martkit.plans.lineage import materialise
 from martkit.session import shuffle_partitions
@@ -40,7 +40,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAP
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     cut = partial(_cut_batch, vocabulary=vocabulary, capacity=capacity)
-    return map_batches(id_and_text(documents), cut, _PIECES, batch_bytes=TEXT_BATCH_BYTES)
+    return map_batches(id_and_text(documents), cut, _PIECES)
 
 
 def _cut_batch(batch: pa.RecordBatch, vocabulary: Vocabulary, capacity: int) -> Columns:

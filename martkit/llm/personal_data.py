@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martkit.llm.anchors import expand_anchors
 from martkit.llm.corpus import whole_text
 from martkit.llm.spans import redact
-from martkit.llm.workers import ship_library
+from martkit.llm.workers import prepare_workers
 
 FORM_KINDS = ("email", "ip", "card", "phone")
 
@@ -34,7 +34,7 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
 
 
 def _spans(documents: DataFrame) -> Column:
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return F.arrow_udf(_scan, "array<struct<kind: string, start: int, end: int>>")(whole_text())
 
 

@@ -16,8 +16,15 @@ from pyspark.sql import functions as F
 from martkit.llm import storage
 from martkit.llm.bit_packing import ShardReader, ShardWriter
 from martkit.llm.corpus import id_and_text, variant
-from martkit.llm.tokenizing import TEXT_BATCH_BYTES, Vocabulary
-from martkit.llm.workers import Columns, byte_slices, even_slices, map_partitions, sized_batches
+from martkit.llm.tokenizing import Vocabulary
+from martkit.llm.workers import (
+    BATCH_BYTES,
+    Columns,
+    byte_slices,
+    even_slices,
+    map_partitions,
+    sized_batches,
+)
 from martkit.session import shuffle_partitions
 from martkit.sources import files
 
@@ -53,7 +60,7 @@ def write_token_files(
 def _write_shards(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, bits: int, uri: str, limit: int
 ) -> Iterator[Columns]:
-    remaining = sized_batches(batches, "text", min(TEXT_BATCH_BYTES, limit))
+    remaining = sized_batches(batches, "text", min(BATCH_BYTES, limit))
     for number, first in enumerate(remaining):
         name = f"part-{TaskContext.get().partitionId():08}-{number:06}.tokens"
         with storage.create_file(f"{uri}/{name}") as stream:

@@ -6,6 +6,7 @@ chunks that a worker has not met yet go through the library, and Arrow gathers t
 
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -20,14 +21,14 @@ from martkit.llm.workers import bounds_of, byte_slices
 # Ids travel between operators as little-endian unsigned 32-bit integers in a binary column.
 ID_TYPE = np.dtype("<u4")
 END_OF_DOCUMENT = 2
-# Larger batches repeat more of their words.
-TEXT_BATCH_BYTES = 6 * 1024**2
 
 _REMEMBERED_BYTES = 48 * 1024**2
-_CHUNKS_PER_CALL = 2048
+_CHUNKS_PER_CALL = 256
 
 _SPACES = " \n"
 _PUNCTUATION = ".,;:!?#$%&*"
+# Chunks that can be strung together without changing their tokens.
+_PLAIN_WORD = r"(?s)^[ \n].*[A-Za-z]$"
 # The second-last bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
 # Pre-tokenizer steps that end a token before a space and between a letter and punctuation, and the
@@ -114,23 +115,35 @@ class _Encoder:
         known = places.drop_null().to_numpy()
         is_new = np.ones(len(chunks), bool)
         is_new[known] = False
-        new_chunks = chunks.filter(is_new)
-        new_ids = self._tokenize(new_chunks)
-        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        is_word = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(False) & self._cuts_words
+        words, others = np.flatnonzero(is_new & is_word), np.flatnonzero(is_new & ~is_word)
+        new = np.concatenate([words, others])
+        new_ids = [
+            *map(self._tokenize_together, _in_calls(chunks.take(words))),
+            *map(self._tokenize_each, _in_calls(chunks.take(others))),
+        ]
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *new_ids])
         if self._cuts_words and self._chunks.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
-            self._chunks = pa.concat_arrays([self._chunks, new_chunks])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
-        return ids.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
-
-    def _tokenize(self, chunks: pa.Array) -> pa.Array:
-        parts = [self._ids[:0]]
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            texts = chunks.slice(first, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False)
-            encodings = self._tokenizer.encode_batch_fast(
-                [text.decode(errors="replace") for text in texts], add_special_tokens=False
-            )
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        return pa.concat_arrays(parts)
+            self._chunks = pa.concat_arrays([self._chunks, chunks.take(new)])
+            self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _tokenize_each(self, texts: list[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+
+    def _tokenize_together(self, words: list[str]) -> pa.Array:
+        """Encode words as one text, which is cheaper, and deal the tokens back by their offsets."""
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        starts = [start for start, _ in encoding.offsets]
+        bounds = np.searchsorted(starts, bounds_of(list(map(len, words))))
+        return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+
+
+def _in_calls(chunks: pa.Array) -> Iterator[list[str]]:
+    for first in range(0, len(chunks), _CHUNKS_PER_CALL):
+        some = chunks.slice(first, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False)
+        yield [chunk.decode(errors="replace") for chunk in some]
 
 
 def _splits_between_words(definition: dict) -> bool:

@@ -23,6 +23,7 @@ Columns = Mapping[str, Any]
 
 BATCH_BYTES = 2 * 1024**2
 
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 _SHIPPING = threading.Lock()
 
@@ -33,12 +34,14 @@ def map_partitions(
     schema: str,
 ) -> DataFrame:
     """Stream each partition through ``transform``, which yields columns of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(as_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in transform(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+            # Workers outlive their tasks, and Arrow's allocator would hold on to its peak.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -49,14 +52,13 @@ def map_batches(
     schema: str,
     *,
     sized_by: str = "text",
-    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Apply ``transform`` to batches that hold about ``batch_bytes`` of the column ``sized_by``.
+    """Apply ``transform`` to batches that hold about ``BATCH_BYTES`` of the column ``sized_by``.
 
     A worker's memory therefore follows the larger of that size and the longest value.
     """
     return map_partitions(
-        rows, lambda batches: map(transform, sized_batches(batches, sized_by, batch_bytes)), schema
+        rows, lambda batches: map(transform, sized_batches(batches, sized_by, BATCH_BYTES)), schema
     )
 
 
@@ -100,11 +102,22 @@ def byte_slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send executors this library and, unless the session chose a size, use small transfers.
+
+    Spark's default of 64 MB is held several times over per task, all of it outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, str(BATCH_BYTES * 7 // 8))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library although it is installed only where the job starts."""
     package = Path(__file__).resolve().parents[1]
     with _SHIPPING:
-        if spark.sparkContext in _SUPPLIED:
+        if spark.sparkContext in _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SUPPLIED:
             return
         archive = io.BytesIO()
         with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
