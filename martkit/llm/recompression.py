@@ -15,6 +15,9 @@ import numpy as np
 
 from martkit.llm.words import pair_names, window_names
 
+# So many windows are parsed at a time, which keeps all levels in the processor's cache.
+_BLOCK_WINDOWS = 48 * 1024
+
 
 @dataclass(frozen=True)
 class Symbols:
@@ -36,9 +39,15 @@ def anchor_names(words: np.ndarray, width: int) -> np.ndarray:
     over a third of it. Neighbouring windows mostly agree on it. The few windows that have no such
     pair go by their own name.
     """
+    anchors = np.empty(max(0, len(words) - width + 1), np.uint64)
+    for first in range(0, len(anchors), _BLOCK_WINDOWS):
+        stop = first + _BLOCK_WINDOWS
+        anchors[first:stop] = _anchors_of_block(words[first : stop + width - 1], width)
+    return anchors
+
+
+def _anchors_of_block(words: np.ndarray, width: int) -> np.ndarray:
     windows = len(words) - width + 1
-    if windows <= 0:
-        return np.empty(0, np.uint64)
     best = np.zeros(windows + 2 * width, np.uint64)
     places = np.arange(len(words) + 1, dtype=np.int32)
     symbols = Symbols(words, places, places[:-1], places[1:])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.corpus import id_and_text, variant
 from martkit.llm.recompression import anchor_names
-from martkit.llm.words import Pieces, covered_places, pair_names, window_names
+from martkit.llm.words import WordRanges, covered_places, pair_names, window_names
 from martkit.llm.workers import Columns, bounds_of, map_batches
 from martkit.operators.joins import lookup_join
 from martkit.plans.lineage import materialise
@@ -77,35 +77,34 @@ def _stretches(reports: DataFrame) -> DataFrame:
 
 
 def _report_symbols(batch: pa.RecordBatch, width: int) -> Columns:
-    words = Pieces.words(batch["text"])
+    words = WordRanges.of(batch["text"])
     starts = words.window_starts(width)
     anchors = anchor_names(words.names(), width)[starts]
     first, counts = _runs(words, starts, anchors)
     starts, anchors = starts[first], anchors[first]
-    groups = pd.factorize(anchors)[0]
-    is_repeat = pd.Index(groups).duplicated()
-    asking = ~is_repeat
+    groups, asking = _group(anchors)
+    is_repeat = ~asking
     seen_twice = np.bincount(groups)[groups[asking]] > 1
     asked = _reports(batch, words, starts[asking], counts[asking], seen_twice, anchors[asking])
     stops = starts + counts
-    repeated = np.flatnonzero(covered_places(len(words.codes), starts[is_repeat], stops[is_repeat]))
+    repeated = np.flatnonzero(covered_places(len(words.owner), starts[is_repeat], stops[is_repeat]))
     return _stack(asked, _settled_reports(batch, words, repeated))
 
 
 def _report_windows(batch: pa.RecordBatch, width: int) -> Columns:
     batch = batch.sort_by("doc_id")
-    words = Pieces.words(batch["text"])
+    words = WordRanges.of(batch["text"])
     starts = _marked_windows(batch, words)
     # Only the suspected words are parsed again, which gives their windows the same symbols.
-    is_needed = covered_places(len(words.codes), starts, starts + width)
-    needed, places = words.names()[is_needed], np.cumsum(is_needed)[starts] - 1
+    is_needed = covered_places(len(words.owner), starts, starts + width)
+    needed, places = words.names(is_needed), np.cumsum(is_needed)[starts] - 1
     names = window_names(needed, width)[places]
     symbols = anchor_names(needed, width)[places].astype(np.int32)
 
-    groups = pd.factorize(names)[0]
+    groups, is_first = _group(names)
     owner = words.owner[starts]
     id_rank = pc.rank(batch["doc_id"], tiebreaker="dense").to_numpy()[owner]
-    is_later = id_rank > id_rank[~pd.Index(groups).duplicated()][groups]
+    is_later = id_rank > id_rank[is_first][groups]
     # A text asks once per window, and copies of a whole row share the answer.
     text_key = batch["variant"].to_numpy().view(np.uint32)[owner]
     asking = ~is_later & ~pd.Index(groups << 32 | text_key).duplicated()
@@ -116,13 +115,17 @@ def _report_windows(batch: pa.RecordBatch, width: int) -> Columns:
 
 
 def _cut(batch: pa.RecordBatch, width: int) -> Columns:
-    words = Pieces.words(batch["text"])
+    words = WordRanges.of(batch["text"])
     names, starts = window_names(words.names(), width), words.window_starts(width)
     marked = _marked_windows(batch, words)
     # A text asked once about each of its windows, and the answer holds for all their occurrences.
+    is_open = np.repeat(np.diff(np.searchsorted(marked, words.bounds)) > 0, words.counts)
+    is_open[marked] = False
+    starts = starts[is_open[starts]]
     occurrences = pd.Index(pair_names(names[starts], words.owner[starts]))
-    starts = starts[occurrences.isin(pair_names(names[marked], words.owner[marked]))]
-    is_removed = covered_places(len(words.codes), starts, starts + width)
+    recurs = occurrences.isin(pair_names(names[marked], words.owner[marked]))
+    starts = np.concatenate([marked, starts[recurs]])
+    is_removed = covered_places(len(words.owner), starts, starts + width)
     n_removed = words.total(is_removed)
 
     removed = np.flatnonzero(is_removed)
@@ -130,7 +133,7 @@ def _cut(batch: pa.RecordBatch, width: int) -> Columns:
     owner = words.owner[removed[first]]
     offsets = removed[first] - words.bounds[owner]
     ranges = pa.StructArray.from_arrays([offsets, offsets + counts], ["start", "stop"])
-    kept = words.distinct.take(words.codes[~is_removed])
+    kept = words.spellings(np.flatnonzero(~is_removed))
     return {
         "doc_id": batch["doc_id"],
         "n_words": words.counts,
@@ -140,11 +143,19 @@ def _cut(batch: pa.RecordBatch, width: int) -> Columns:
     }
 
 
+def _group(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct names in their order of appearance, and mark where each first appears."""
+    groups = pd.factorize(names)[0]
+    return groups, np.diff(np.maximum.accumulate(groups), prepend=-1) > 0
+
+
 def _lists(sizes: np.ndarray, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), values)
 
 
-def _runs(words: Pieces, places: np.ndarray, *labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _runs(
+    words: WordRanges, places: np.ndarray, *labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Group consecutive ``places`` of one text that agree in ``labels``: first indexes, counts."""
     is_first = np.ones(len(places), bool)
     is_first[1:] = np.diff(places) != 1
@@ -156,7 +167,7 @@ def _runs(words: Pieces, places: np.ndarray, *labels: np.ndarray) -> tuple[np.nd
 
 def _reports(
     batch: pa.RecordBatch,
-    words: Pieces,
+    words: WordRanges,
     starts: np.ndarray,
     counts: np.ndarray | int,
     settled: np.ndarray | bool,
@@ -172,7 +183,7 @@ def _reports(
     }
 
 
-def _settled_reports(batch: pa.RecordBatch, words: Pieces, starts: np.ndarray) -> Columns:
+def _settled_reports(batch: pa.RecordBatch, words: WordRanges, starts: np.ndarray) -> Columns:
     """Report windows whose answer is known, under names that only spread them over the tasks."""
     first, counts = _runs(words, starts)
     starts = starts[first]
@@ -184,10 +195,10 @@ def _stack(upper: Columns, lower: Columns) -> Columns:
     return {name: pa.concat_arrays([upper[name], lower[name]]) for name in upper}
 
 
-def _marked_windows(batch: pa.RecordBatch, words: Pieces) -> np.ndarray:
+def _marked_windows(batch: pa.RecordBatch, words: WordRanges) -> np.ndarray:
     """Return the places in the batch of the windows in its ``stretches``."""
     stretches = batch["stretches"].flatten().to_numpy() >> 1
     owner = pc.list_parent_indices(batch["stretches"]).to_numpy()
     starts = words.bounds[owner] + (stretches >> _COUNT_BITS)
     stops = starts + (stretches & (1 << _COUNT_BITS) - 1)
-    return np.flatnonzero(covered_places(len(words.codes), starts, stops))
+    return np.flatnonzero(covered_places(len(words.owner), starts, stops))

@@ -12,27 +12,97 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from martkit.llm.workers import bounds_of
+from martkit.llm.workers import bounds_of, byte_slices
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
+_CHUNK_BYTES = 8
+_FIRST_BYTES = np.array([256**count - 1 for count in range(_CHUNK_BYTES + 1)], np.uint64)
+# Longer words are few, so hashing each on its own is cheaper than more passes over the batch.
+_SHORT_WORD_BYTES = 4 * _CHUNK_BYTES
+
 
 @dataclass(frozen=True)
-class Pieces:
+class Layout:
     """The words or lines of several texts, laid end to end.
 
-    Piece ``i`` is ``distinct[codes[i]]`` and belongs to text ``owner[i]``. Text ``t`` has the
-    pieces from ``bounds[t]`` up to ``bounds[t + 1]``.
+    Piece ``i`` belongs to text ``owner[i]``. Text ``t`` has the pieces from ``bounds[t]`` up to
+    ``bounds[t + 1]``.
     """
 
-    distinct: pa.Array
-    codes: np.ndarray
     owner: np.ndarray
     bounds: np.ndarray
 
+    @property
+    def counts(self) -> np.ndarray:
+        """The number of pieces in each text."""
+        return np.diff(self.bounds)
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """Add up one value per piece into one sum per text."""
+        return np.diff(bounds_of(values)[self.bounds])
+
+    def window_starts(self, width: int) -> np.ndarray:
+        """Return the places at which ``width`` consecutive pieces of one text begin."""
+        last_owner = self.owner[width - 1 :]
+        return np.flatnonzero(self.owner[: len(last_owner)] == last_owner)
+
+
+@dataclass(frozen=True)
+class WordRanges(Layout):
+    """Words left in place: word ``i`` is ``data[edges[2 * i] : edges[2 * i + 1]]``.
+
+    This spares the dictionary that ``Pieces`` builds, for work that only names and copies words.
+    """
+
+    data: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Self:
+        """Split at spaces, tabs and the four ASCII line and page breaks."""
+        padded = [b"", *texts.cast(pa.large_binary()).to_pylist(), b" " * _CHUNK_BYTES]
+        data = np.frombuffer(b" ".join(padded), np.uint8)
+        is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+        edges = np.flatnonzero(np.diff(is_space, prepend=True))
+        bounds = np.searchsorted(edges[::2], 1 + bounds_of(pc.binary_length(texts).to_numpy() + 1))
+        return cls(np.repeat(np.arange(len(texts)), np.diff(bounds)), bounds, data, edges)
+
+    def names(self, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Name the words at ``places`` by their length and their bytes, eight at a time."""
+        starts = self.edges[::2][places]
+        sizes = self.edges[1::2][places] - starts
+        names = pair_names(self._chunks(starts, sizes), sizes)
+        longer = np.flatnonzero(sizes > _CHUNK_BYTES)
+        for done in range(_CHUNK_BYTES, _SHORT_WORD_BYTES, _CHUNK_BYTES):
+            rest = sizes[longer] - done
+            names[longer] = pair_names(names[longer], self._chunks(starts[longer] + done, rest))
+            longer = longer[rest > _CHUNK_BYTES]
+        for word in longer:
+            names[word] = xxhash.xxh3_64_intdigest(self.data[starts[word] :][: sizes[word]])
+        return names
+
+    def spellings(self, places: np.ndarray) -> pa.Array:
+        """Return the words at ``places`` as strings."""
+        words_and_gaps = byte_slices(self.data, np.append(self.edges, len(self.data)))
+        return words_and_gaps.take(2 * places).view(pa.large_string())
+
+    def _chunks(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Read the first bytes of each range as one number."""
+        at_every_byte = np.ndarray(len(self.data) - _CHUNK_BYTES + 1, "<u8", self.data, strides=[1])
+        return at_every_byte[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+
+
+@dataclass(frozen=True)
+class Pieces(Layout):
+    """Words or lines with a dictionary: piece ``i`` is ``distinct[codes[i]]``."""
+
+    distinct: pa.Array
+    codes: np.ndarray
+
     @classmethod
     def words(cls, texts: pa.Array) -> Self:
         """Split at spaces, tabs and the four ASCII line and page breaks."""
@@ -51,16 +121,7 @@ class Pieces:
         kept = filled[codes]
         owner = pc.list_parent_indices(lists).to_numpy()[kept]
         bounds = bounds_of(np.bincount(owner, minlength=len(lists)))
-        return cls(encoded.dictionary, codes[kept], owner, bounds)
-
-    @property
-    def counts(self) -> np.ndarray:
-        """The number of pieces in each text."""
-        return np.diff(self.bounds)
-
-    def total(self, values: np.ndarray) -> np.ndarray:
-        """Add up one value per piece into one sum per text."""
-        return np.diff(bounds_of(values)[self.bounds])
+        return cls(owner, bounds, encoded.dictionary, codes[kept])
 
     def total_of_distinct(self, values: pa.Array) -> np.ndarray:
         """Like ``total``, for values that were computed once per distinct piece."""
@@ -71,11 +132,6 @@ class Pieces:
         spellings = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
 
-    def window_starts(self, width: int) -> np.ndarray:
-        """Return the places at which ``width`` consecutive pieces of one text begin."""
-        last_owner = self.owner[width - 1 :]
-        return np.flatnonzero(self.owner[: len(last_owner)] == last_owner)
-
 
 def pair_names(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     """Name ordered pairs of names or numbers."""
