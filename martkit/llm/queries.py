@@ -13,9 +13,14 @@ from martkit.llm import (
     personal_data,
     quality,
     secret_scan,
+    source_divergence,
     substrings,
+    suffix_dedup,
+    token_alignment,
     token_files,
+    token_links,
 )
+from martkit.llm.byte_tokenizers import ByteLevelTokenizer, PieceTokenizer
 from martkit.llm.corpus import read_corpus_table
 from martkit.llm.lexicon import ABUSIVE_WORDS, learn_abusive_words
 from martkit.llm.randomness import RandomnessModel, labelled_samples
@@ -26,6 +31,7 @@ from martkit.sources.warehouse import table_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 EXPORT_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def best_fit_packing(
@@ -124,6 +130,36 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination_report(documents, leaks)
 
 
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each source's distance from the others of its language, and its ten overused terms."""
+    return source_divergence.audit_sources(read_corpus_table(spark, data_dir, "documents"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every occurrence of 400 bytes that occur twice in the corpus; digest what is left."""
+    cleaned = suffix_dedup.remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.selectExpr(
+        *("doc_id", "n_bytes", "n_removed"),
+        *("bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"),
+    )
+
+
+def cross_tokenizer_alignment(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and score their links."""
+    aligned = token_alignment.align_tokens(
+        read_corpus_table(spark, data_dir, "documents"),
+        ByteLevelTokenizer.from_file(tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)),
+        PieceTokenizer.from_file(tokenizer_path(PIECE_TOKENIZER, tokenizer_dir)),
+    )
+    digest = F.expr("if(n_groups = 0, '', sha2(groups, 256))")
+    scored = token_links.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def _summarise_spans(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Count and digest the spans of the kinds that fixed rules define, and list all spans."""
 

@@ -6,6 +6,7 @@ chunks that a worker has not met yet go through the library, and Arrow gathers t
 
 import json
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -81,27 +82,26 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> "_Encoder":
-    return _Encoder(definition)
+def _encoder(definition: str) -> "JsonEncoder":
+    return JsonEncoder(definition)
 
 
-class _Encoder:
-    """A tokenizer with a memory of bounded size for the chunks that it has encoded."""
+class ChunkEncoder(ABC):
+    """A tokenizer with a memory of bounded size for the chunks that it has encoded.
 
-    def __init__(self, definition: str):
-        # Spark already runs one worker per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cuts_words = _splits_between_words(json.loads(definition))
+    Unless it ``cuts_words``, every text is one chunk.
+    """
+
+    def __init__(self, cuts_words: bool):
+        self._cuts_words = cuts_words
         self._chunks = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids of all texts and the bounds between them."""
         text_bounds = bounds_of(pc.binary_length(texts).to_numpy())
         data = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
-        is_cut = _word_boundaries(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
+        is_cut = word_boundaries(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = byte_slices(data, cuts).dictionary_encode()
@@ -128,6 +128,26 @@ class _Encoder:
             self._ids = pa.concat_arrays([self._ids, *new_ids])
         return ids.take(np.argsort(np.concatenate([known, new])))
 
+    @abstractmethod
+    def _tokenize_each(self, texts: list[str]) -> pa.Array:
+        """Return a list of ids for each text."""
+
+    def _tokenize_together(self, words: list[str]) -> pa.Array:
+        """Do the same for words that can be strung together without changing their tokens."""
+        return self._tokenize_each(words)
+
+
+class JsonEncoder(ChunkEncoder):
+    """Encodes with a definition in the JSON format of the ``tokenizers`` library."""
+
+    def __init__(self, definition: str):
+        super().__init__(_splits_between_words(json.loads(definition)))
+        # Spark already runs one worker per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
     def _tokenize_each(self, texts: list[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], self._ids.type)
@@ -168,7 +188,7 @@ def _byte_set(members: bytes | tuple[int, ...]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-def _word_boundaries(data: np.ndarray) -> np.ndarray:
+def word_boundaries(data: np.ndarray) -> np.ndarray:
     """Mark the places before a space that follows a word, and between a letter and punctuation."""
     places = 2 + np.flatnonzero(_byte_set((_SPACES + _PUNCTUATION).encode())[data[2:]])
     before = data[places - 1]
