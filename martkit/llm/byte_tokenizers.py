@@ -107,7 +107,7 @@ class _PieceEncoder(ChunkEncoder):
 
 
 def _stay_within_words(spellings: list[bytes]) -> bool:
-    """Tell whether no piece holds a line feed beside other bytes, or a place where texts are cut."""
+    """Tell whether no piece merges a line feed or spans a place where texts are cut."""
     merged = [spelling for spelling in spellings if len(spelling) > 1]
     # Texts are cut neither before nor after a null byte.
     listing = b"\0\0" + b"\0\0".join(merged)

@@ -37,7 +37,9 @@ class Fragments:
     anchors: np.ndarray
 
 
-def fragments_of(data: np.ndarray, bounds: np.ndarray, gram: int, width: int) -> Iterator[Fragments]:
+def fragments_of(
+    data: np.ndarray, bounds: np.ndarray, gram: int, width: int
+) -> Iterator[Fragments]:
     """Put each window of ``width`` bytes of the texts between ``bounds`` into one fragment.
 
     A fragment has at most ``width`` windows, and depends on nothing outside its own text.

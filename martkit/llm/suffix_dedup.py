@@ -124,7 +124,9 @@ def _sort_buckets(fragments: DataFrame, width: int) -> DataFrame:
     return map_partitions(together, partial(_shared_suffixes, width=width), _REPEATS)
 
 
-def _locate_fragments(batches: Iterator[pa.RecordBatch], gram: int, width: int) -> Iterator[Columns]:
+def _locate_fragments(
+    batches: Iterator[pa.RecordBatch], gram: int, width: int
+) -> Iterator[Columns]:
     for batch in batches:
         data, bounds = flat_bytes(batch["data"])
         for found in fragments_of(data, bounds, gram, width):
@@ -165,7 +167,8 @@ def _shared_suffixes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
         batch = _once_each(batch)
         data, bounds = flat_bytes(batch["data"])
         windows = np.diff(bounds) - width + 1
-        fragment, starts = np.repeat(np.arange(len(batch)), windows), places_in(bounds[:-1], windows)
+        fragment = np.repeat(np.arange(len(batch)), windows)
+        starts = places_in(bounds[:-1], windows)
         pointers = sort_suffixes(data, width)[1][starts]
         is_shared = np.bincount(pointers, batch["copies"].to_numpy()[fragment])[pointers] > 1
         runs = run_bounds(fragment, is_shared)

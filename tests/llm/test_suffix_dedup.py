@@ -62,9 +62,8 @@ def test_every_window_is_in_one_fragment_and_equal_ones_share_a_bucket(texts, gr
             for start in range(first, first + windows):
                 places.append((text, start))
                 assert buckets.setdefault(texts[text][start : start + width], bucket) == bucket
-    assert places == [
-        (number, start) for number, text in enumerate(texts) for start in range(len(text) - width + 1)
-    ]
+    counts = enumerate(len(text) - width + 1 for text in texts)
+    assert places == [(text, start) for text, count in counts for start in range(count)]
 
 
 def test_odd_rows_and_the_edges_of_a_repeat(spark):
