@@ -74,8 +74,11 @@ _RULES = (
 
 
 def stem(word: ColumnOrName) -> Column:
-    """Stem a lower-case word. What cannot be an English word with a suffix stays as it is."""
+    """Stem a lower-case word of letters and digits; all but a, e, i, o, u and y are consonants.
+
+    As in Porter's own programs, a word of one or two characters stays as it is.
+    """
     word = stemmed = as_column(word)
     for pattern, replacement in _RULES:
         stemmed = F.regexp_replace(stemmed, pattern, replacement)
-    return F.when(word.rlike(r"\A[a-z]{3,}\z"), stemmed).otherwise(word)
+    return F.when(F.length(word) > 2, stemmed).otherwise(word)

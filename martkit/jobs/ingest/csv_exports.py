@@ -24,7 +24,7 @@ from martkit.operators.joins import labelled_union
 from martkit.plans.lineage import cached
 from martkit.sources.schemas import as_schema, enforce_schema
 from martkit.sources.tables import Store, Table
-from martkit.sources.text_files import CORRUPT_RECORD, LINE_END, read_csv, write_csv_lines
+from martkit.sources.text_files import CORRUPT_RECORD, read_csv, write_csv_lines
 from martkit.sources.warehouse import AS_OF
 
 logger = logging.getLogger(__name__)
@@ -81,8 +81,9 @@ def csv_to_parquet_load(
     """Land the CSV lines as they came, under a header, then load them into typed Parquet."""
     store = Store(spark, out_dir)
     landing = store.path(f"csv_landing/{uuid.uuid4()}")
-    write_csv_lines(read_payloads(spark, data_dir, "csv"), landing, "raw_payload", POSTING)
-    return load_csv_files(spark, landing, store.table("exported_postings"), LINE_END)
+    payloads = read_payloads(spark, data_dir, "csv")
+    line_end = write_csv_lines(payloads, landing, "raw_payload", POSTING)
+    return load_csv_files(spark, landing, store.table("exported_postings"), line_end)
 
 
 def judge_lines(lines: DataFrame, as_of: date) -> DataFrame:

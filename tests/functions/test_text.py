@@ -11,7 +11,8 @@ STEMS = """caresses:caress ponies:poni caress:caress cats:cat feed:feed agreed:a
     allowance:allow airliner:airlin replacement:replac adjustment:adjust adoption:adopt
     communism:commun effective:effect probate:probat rate:rate cease:ceas controlling:control
     roll:roll generalizations:gener oscillators:oscil engineering:engin engineers:engin
-    employment:employ opinion:opinion is:is données:données s3:s3"""
+    employment:employ opinion:opinion is:is s3:s3 données:donné résumés:résumé cafés:café
+    ec2s:ec2 naïvely:naïv データ:データ"""
 
 
 def test_stems_follow_the_published_algorithm(spark):

@@ -32,6 +32,14 @@ def test_the_csv_load_reports_its_counts_and_writes_snappy(spark, tmp_path, stor
     assert all(".snappy." in path.name for path in data_files(store.root))
 
 
+def test_no_line_fails_the_csv_load_or_spills_into_another(spark, tmp_path):
+    names = "job_title_short,job_id,salary_year_avg,job_work_from_home,job_posted_date,job_location"
+    lines = names, '2,"two\r\nlines",5,true,2024-01-05,', f"{GOOD_LINE}\r\n{GOOD_LINE}", GOOD_LINE
+    loaded = ingest.csv_to_parquet_load(spark, landed(tmp_path, *lines))
+    titles = loaded.select("job_id", "job_title_short")
+    assert_same_rows(titles, [(1, "Analyst"), (2, "two\r\nlines")])
+
+
 def test_malformed_lines_reach_the_landing_files_unchanged(spark, tmp_path, store):
     ingest.csv_to_parquet_load(spark, landed(tmp_path, '3,"cut off', GOOD_LINE), store.root)
     (landing,) = Path(store.path("csv_landing")).rglob("part-*")
