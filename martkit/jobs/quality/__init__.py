@@ -8,6 +8,7 @@ from martkit.jobs.quality.catalogue import (
 )
 from martkit.jobs.quality.data_tests import data_test_suite, schema_contract_check
 from martkit.jobs.quality.feed_health import arrival_delay_profile, log_offset_gaps
+from martkit.jobs.quality.lineage import lineage_cycles_and_paths
 from martkit.jobs.quality.monitors import (
     baseline_anomalies,
     daily_load_monitor,
@@ -26,6 +27,7 @@ __all__ = [
     "data_test_suite",
     "dataset_version_record",
     "freshness_sla",
+    "lineage_cycles_and_paths",
     "lineage_impact",
     "log_offset_gaps",
     "payload_schema_drift",

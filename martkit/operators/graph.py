@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import non_null
-from martkit.operators.joins import labelled_union, lookup_join
+from martkit.operators.joins import labelled_union, lookup_join, salted_join
 from martkit.plans.lineage import materialise, materialise_and_measure
+from martkit.plans.skew import find_hot_keys
 
 _LEVELS_PER_MERGE = 12
 _TILE_BITS = 8
@@ -37,7 +38,7 @@ def walk_hierarchy(rows: DataFrame, node: str, parent: str) -> DataFrame:
     unresolved = F.count_if(F.isnull("status"))
     chains, waiting = materialise_and_measure(start, unresolved)
     while waiting:
-        jumped, still_waiting = materialise_and_measure(_jump(chains), unresolved)
+        jumped, still_waiting = materialise_and_measure(_jump(chains, waiting), unresolved)
         chains = chains.where("status IS NOT NULL").unionByName(jumped)
         # A chain with an end always has a node close enough to it to be resolved in this pass.
         waiting = still_waiting if still_waiting < waiting else 0
@@ -48,12 +49,13 @@ def walk_hierarchy(rows: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
-def _jump(chains: DataFrame) -> DataFrame:
+def _jump(chains: DataFrame, waiting: int) -> DataFrame:
     """Extend every unresolved chain by the chain of the ancestor at which it stands."""
     ancestors = chains.selectExpr("node AS ancestor", "struct(ancestor, path, status) AS above")
     # Every pass gathers more chains at fewer ancestors.
     unresolved = chains.where("status IS NULL")
-    return lookup_join(unresolved, ancestors, ["ancestor"], spread_by="node").selectExpr(
+    hot = find_hot_keys(unresolved, ["ancestor"], row_count=waiting)
+    return salted_join(unresolved, ancestors, ["ancestor"], hot, "node", "left").selectExpr(
         "node",
         "above.ancestor",
         "concat(above.path, path) AS path",

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import all_of, is_true
@@ -56,6 +56,11 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if (size or 0) <= max_bytes else rows
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Return enough salts to spread a hot key evenly over the session's tasks."""
+    return min(_MAX_SALTS, 4 * shuffle_partitions(spark))
+
+
 def add_salt(
     rows: DataFrame, other: DataFrame, hot: HotKeys | None, spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -66,8 +71,7 @@ def add_salt(
     """
     if hot is None:
         return rows.withColumn(SALT, F.lit(0)), other.withColumn(SALT, F.lit(0))
-    salts = min(_MAX_SALTS, 4 * shuffle_partitions(rows.sparkSession))
-    count = F.when(hot.is_hot, salts).otherwise(1)
+    count = F.when(hot.is_hot, salt_count(rows.sparkSession)).otherwise(1)
     return (
         rows.withColumn(SALT, F.pmod(F.hash(spread_by), count)),
         other.withColumn(SALT, F.explode(F.sequence(F.lit(0), count - 1))),

@@ -45,13 +45,14 @@ class HotKeys:
 
 
 def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
 ) -> HotKeys | None:
     """Look for hot keys and cut each into even slices along ``order``; None if there are none.
 
-    This scans the key and order columns twice, so pass rows from before any shuffle.
+    This scans the key and order columns twice, so pass rows from before any shuffle. A rough
+    ``row_count``, where one is known, saves the first scan.
     """
-    total = rows.count()
+    total = rows.count() if row_count is None else row_count
     limit = _hot_key_rows(rows, total)
     if total <= limit:
         return None
@@ -80,6 +81,17 @@ def find_hot_keys(
     return HotKeys(is_hot, F.when(is_hot, number).otherwise(0), last_slices[key_hash])
 
 
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Return the ``xxhash64`` of each hot key, for a list that can be stored."""
+    total = rows.count()
+    limit = _hot_key_rows(rows, total)
+    if total <= limit:
+        return []
+    hits = min(limit, _SAMPLES_PER_HOT_KEY)
+    sampled = rows.sample(fraction=hits / limit, seed=0).groupBy(F.xxhash64(*keys)).count()
+    return sorted(key for key, _ in sampled.where(F.col("count") >= _ENOUGH_HITS * hits).collect())
+
+
 def _hot_key_rows(rows: DataFrame, total: int) -> int:
     spark = rows.sparkSession
     default = max(MIN_HOT_KEY_ROWS, total // (2 * shuffle_partitions(spark)))
