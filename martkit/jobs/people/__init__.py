@@ -1,6 +1,7 @@
 """Reports on staff and candidates."""
 
 from martkit.jobs.people.candidates import (
+    application_attribution,
     candidate_daily_activity,
     candidate_sessions,
     cohort_retention,
@@ -16,6 +17,7 @@ from martkit.jobs.people.staff import (
 )
 
 __all__ = [
+    "application_attribution",
     "candidate_daily_activity",
     "candidate_sessions",
     "career_ladder",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.columns import non_null
 from martkit.functions.numbers import percentage
+from martkit.operators.asof import asof_join
 from martkit.operators.behaviour import funnel_progress, monthly_cohorts, runs, sessionize
 from martkit.operators.joins import lookup_join
 from martkit.operators.ordered import OrderedGroups
@@ -115,3 +116,24 @@ def repeated_event_runs(spark: SparkSession, data_dir: str, *, min_length: int =
         "last.event_timestamp AS run_end",
         "run_length",
     )
+
+
+def application_attribution(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
+    """Credit each application to the candidate's last view or save of the job within ``days``.
+
+    Of touches at one time the greatest id wins. An application without a touch keeps its row.
+    """
+    events, pair = read_table(spark, data_dir, "candidate_events"), ["candidate_id", "job_id"]
+    applications = events.where("event_type = 'apply'")
+    touches = events.where("event_type IN ('view', 'save')")
+    touches = touches.select(*pair, "event_id", "event_type", "event_timestamp")
+    return asof_join(
+        applications.selectExpr("event_id", *pair, "event_timestamp AS applied_at"),
+        touches.toDF(*pair, "touch_event_id", "touch_type", "touched_at"),
+        pair,
+        "applied_at",
+        "touched_at",
+        tolerance=timedelta(days=days),
+        tiebreak=["touch_event_id"],
+        drop_copies=True,
+    )

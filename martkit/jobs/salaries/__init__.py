@@ -1,6 +1,7 @@
 """Reports on pay."""
 
 from martkit.jobs.salaries.distributions import (
+    feed_salary_benchmark,
     median_salary_by_title,
     salary_distribution,
     salary_peers,
@@ -17,6 +18,7 @@ from martkit.jobs.salaries.trends import (
 )
 
 __all__ = [
+    "feed_salary_benchmark",
     "median_salary_by_title",
     "month_over_month_salary",
     "monthly_salary_pivot",

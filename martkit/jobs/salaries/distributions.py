@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martkit.functions.columns import first_match, non_null
 from martkit.functions.numbers import rounded_ratio
 from martkit.jobs.common import SALARY
+from martkit.operators.bands import band_join
 from martkit.operators.joins import labelled_union
 from martkit.operators.quantiles import distribution, equal_count_buckets
 from martkit.operators.ranking import (
@@ -125,3 +126,24 @@ def top_paying_postings(
     market_mean = F.lit(paid.agg(F.avg(SALARY)).first()[0]).cast("double")
     lead = (F.col(SALARY) - market_mean).alias("above_average")
     return labelled_union("list_name", lists).select("list_name", "place", *paid.columns, lead)
+
+
+def feed_salary_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each feed row with the stored postings of its title within 15% of its salary.
+
+    Returns their number and the nearest one. A job's own stored posting does not count.
+    """
+    columns = ["job_id", "job_title_short", SALARY]
+    benchmarked = band_join(
+        read_table(spark, data_dir, "job_postings_feed").select("feed_id", *columns),
+        read_table(spark, data_dir, "job_postings_fact"),
+        ["job_title_short"],
+        SALARY,
+        PEER_TOLERANCE,
+        id_column="job_id",
+        spread_by="feed_id",
+    )
+    return benchmarked.selectExpr(
+        *("feed_id", "job_id", SALARY, "peer_count"),
+        *("nearest_id AS nearest_job_id", f"nearest_value - {SALARY} AS salary_diff"),
+    )

@@ -1,11 +1,13 @@
 """Join each row to the version that was current at its time."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import non_null
+from martkit.functions.dates import interval
 from martkit.operators.dedup import keep_last
 from martkit.operators.joins import union_all
 from martkit.plans.skew import HotKeys, find_hot_keys
@@ -21,13 +23,15 @@ def asof_join(
     time: str,
     version_time: str,
     *,
+    tolerance: timedelta | None = None,
     tiebreak: Sequence[str] = (),
     drop_copies: bool = False,
 ) -> DataFrame:
     """Add the columns of the key's last version at or before each row's ``time``.
 
-    They are null without such a version, and for a null key or time. Of versions with the same
-    time, the greatest ``tiebreak`` wins. ``drop_copies`` keeps one of several identical rows.
+    They are null without such a version, if it is more than ``tolerance`` older than the row, and
+    for a null key or time. Of versions with the same time, the greatest ``tiebreak`` wins.
+    ``drop_copies`` keeps one of several identical rows.
 
     Both sides are sorted into one timeline per key, so the work grows with the sum of their
     sizes. A range join would grow with the product of a key's rows and versions.
@@ -60,6 +64,9 @@ def asof_join(
     so_far = Window.partitionBy(*keys, "_slice").orderBy("_time", "_is_lookup")
     current = F.last("_version", True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     matched = timeline.withColumn("_match", current).where("_is_lookup")
+    if tolerance is not None:
+        age = F.col(time) - F.col("_match")[version_time]
+        matched = matched.withColumn("_match", F.when(age <= interval(tolerance), F.col("_match")))
     return matched.select(*rows.columns, "_match.*")
 
 
