@@ -6,6 +6,7 @@ from martkit.jobs.modelling.facts import (
     hiring_milestones,
     salary_currency_conversion,
 )
+from martkit.jobs.modelling.keys import posting_key_map
 from martkit.jobs.modelling.semantic import salary_rollup, semantic_metrics_cube
 from martkit.jobs.modelling.skills import (
     flat_reporting_table,
@@ -28,6 +29,7 @@ __all__ = [
     "hiring_milestones",
     "late_employer_placeholders",
     "posting_documents",
+    "posting_key_map",
     "posting_triples",
     "salary_currency_conversion",
     "salary_rollup",

@@ -73,6 +73,10 @@ class Table:
         partitioned = reader.option("basePath", f"{self.root}/data").parquet(*paths)
         return partitioned.select(*schema.names)
 
+    def partition_values(self) -> set[str]:
+        """Return the values, as text, of the partitions that hold rows."""
+        return {_partition_value(folder) for folder in self.manifest().folders}
+
     def read_partitions(self, values: Iterable[Any]) -> DataFrame:
         """Read some partitions without so much as listing the others."""
         manifest, wanted = self.manifest(), {str(value) for value in values}
@@ -113,7 +117,7 @@ class Table:
     def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add ``rows``, all of them or none, and read just them back."""
         staged = self.stage(rows)
-        self.publish(self._added_to_current(staged), **notes)
+        self.publish(self.extended_by(staged), **notes)
         return self.read(staged)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[Any]) -> None:
@@ -128,11 +132,10 @@ class Table:
         strays = {_partition_value(folder) for folder in staged.folders} - replaced
         if strays:
             raise DataQualityError(f"rows fall outside the replaced partitions: {sorted(strays)}")
-        self.publish(self._added_to_current(staged, replaced))
+        self.publish(self.extended_by(staged, replaced))
 
-    def _added_to_current(
-        self, staged: Manifest, replaced: frozenset[str] = frozenset()
-    ) -> Manifest:
+    def extended_by(self, staged: Manifest, replaced: frozenset[str] = frozenset()) -> Manifest:
+        """Return, to be checked or published, the table with ``staged`` rows added."""
         if not self.exists():
             return staged
         current = self.manifest()
