@@ -3,16 +3,19 @@
 Each module has the stream transformations, which take any streaming DataFrame, and jobs that run
 them over the files of an input table. A job processes what has arrived, at most ``max_files`` per
 batch, and stops. Run again with the same ``out_dir``, it goes on with the files that came since.
+The result is the same for any order of the files. Only ``live_dashboard`` keeps running.
 """
 
 from martkit.jobs.streams.applications import (
     stream_application_enrichment,
     stream_application_match,
-    stream_funnel_state,
 )
+from martkit.jobs.streams.dashboard import live_dashboard
+from martkit.jobs.streams.funnel import stream_funnel_state
 from martkit.jobs.streams.loading import (
     consumer_lag,
     stream_exactly_once_load,
+    stream_message_dedup,
     stream_versioned_decode,
 )
 from martkit.jobs.streams.replica import replicate_changes
@@ -24,19 +27,23 @@ from martkit.jobs.streams.salary_windows import (
     stream_location_sessions,
     stream_title_salary_windows,
 )
+from martkit.jobs.streams.timeouts import stream_application_timeouts
 
 __all__ = [
     "consumer_lag",
+    "live_dashboard",
     "replicate_changes",
     "speed_batch_serving",
     "stream_application_enrichment",
     "stream_application_match",
+    "stream_application_timeouts",
     "stream_daily_budget",
     "stream_exactly_once_load",
     "stream_funnel_state",
     "stream_industry_totals",
     "stream_last_hour_by_location",
     "stream_location_sessions",
+    "stream_message_dedup",
     "stream_title_salary_windows",
     "stream_versioned_decode",
 ]

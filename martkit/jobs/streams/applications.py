@@ -1,34 +1,36 @@
-"""Streams of what candidates do."""
+"""Streams that join applications to the jobs that they are for."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from martkit.functions.columns import first_match, is_true, non_null
-from martkit.functions.dates import interval, moment
+from martkit.functions.columns import is_true
+from martkit.functions.dates import interval
 from martkit.jobs.common import SALARY, read_change_log
 from martkit.operators.changelog import ChangeLog
-from martkit.operators.joins import broadcast_if_small, lookup_join, union_all
-from martkit.operators.merge import KeyedTable, by_id_block
+from martkit.operators.joins import broadcast_if_small, union_all
+from martkit.operators.merge import KeyedTable, by_id_block, by_period
 from martkit.plans.lineage import cached
-from martkit.sources.tables import Store, Table
-from martkit.streaming.event_time import Lateness, interval_join, overlapping
-from martkit.streaming.sinks import LAST_BATCH, for_each_batch, read_files, to_files
-from martkit.streaming.sources import FILES_PER_BATCH, drain, table_stream
+from martkit.sources.tables import Store
+from martkit.streaming.event_time import Lateness, around, clock_time, interval_join
+from martkit.streaming.running import Flow, drain
+from martkit.streaming.salting import Salting
+from martkit.streaming.sinks import for_each_batch
+from martkit.streaming.sources import FILES_PER_BATCH, StoredStream, table_stream
+from martkit.streaming.stragglers import Batch, with_stragglers
 
 APPLICATION_WINDOW = timedelta(days=7)
 MATCH_GRACE = timedelta(days=1)
-EPISODE_GAP = timedelta(days=7)
-EPISODE_LATENESS = Lateness("event_timestamp", "received_at", timedelta(hours=3))
+APPLICATION_LATENESS = Lateness("event_timestamp", "received_at", MATCH_GRACE)
+POSTING_LATENESS = Lateness("event_time", "load_timestamp", MATCH_GRACE)
 
 _JOB_DETAILS = ("job_title_short", SALARY, "job_work_from_home")
 _PAIR = ("candidate_id", "job_id")
-_EPISODE = (*_PAIR, "episode_start", "episode_end")
+_MESSAGE = ("feed_id", "job_id", "job_title_short", SALARY)
 
 
-def enrich_applications(events: DataFrame, log: ChangeLog, table: KeyedTable) -> DataStreamWriter:
+def enrich_applications(events: DataFrame, log: ChangeLog, table: KeyedTable) -> Flow:
     """Write each application once, with its job's details if the job was open for applications."""
     opened = F.col("job_posted_date").cast("timestamp_ntz")
     in_window = F.col("event_timestamp").between(opened, opened + interval(APPLICATION_WINDOW))
@@ -63,19 +65,17 @@ def stream_application_enrichment(
     return table.read()
 
 
-def match_applications(events: DataFrame, feed: DataFrame, salts: int) -> DataFrame:
-    """Pair each application with its job's feed messages of the seven days before it."""
+def match_applications(events: DataFrame, feed: DataFrame, salting: Salting) -> DataFrame:
+    """Pair each application with its job's feed messages of the seven days before it.
+
+    Both inputs are streams, or both are stored tables.
+    """
     applications = (
-        Lateness("event_timestamp", "received_at", MATCH_GRACE)
-        .punctual(events.where("event_type = 'apply'"), "applied_at")
+        APPLICATION_LATENESS.punctual(events.where("event_type = 'apply'"), "applied_at")
         .select("event_id", *_PAIR, "applied_at")
         .dropDuplicates(["event_id", "applied_at"])
     )
-    postings = (
-        Lateness("event_time", "load_timestamp", MATCH_GRACE)
-        .punctual(feed, "posted_at")
-        .select("feed_id", "job_id", "job_title_short", SALARY, "posted_at")
-    )
+    postings = POSTING_LATENESS.punctual(feed, "posted_at").select(*_MESSAGE, "posted_at")
     matches = interval_join(
         applications,
         postings,
@@ -83,126 +83,66 @@ def match_applications(events: DataFrame, feed: DataFrame, salts: int) -> DataFr
         event_clock="applied_at",
         trigger_clock="posted_at",
         within=APPLICATION_WINDOW,
-        salts=salts,
         spread_by="event_id",
+        salting=salting,
     )
     return matches.select(
         "event_id", "feed_id", "job_id", "candidate_id", "job_title_short", SALARY
     )
 
 
-def stream_application_match(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    max_files: int = FILES_PER_BATCH,
-    salts: int = 8,
-) -> DataFrame:
-    """Join the streams of applications and postings, holding only what can still match.
-
-    A job's applications of one week are spread over ``salts`` tasks. That number must stay the
-    same for as long as ``out_dir`` is used.
-    """
-    events = table_stream(spark, data_dir, "candidate_events", max_files)
-    feed = table_stream(spark, data_dir, "job_postings_feed", max_files)
-    matches = match_applications(events, feed, salts)
-    path = Store(spark, out_dir).path("application_matches")
-    drain(spark, [to_files(matches, path)])
-    return read_files(matches, path)
-
-
-def track_episodes(events: DataFrame, table: Table, lateness: Lateness) -> DataStreamWriter:
-    """Extend the open episodes by every batch, and file away those that have expired.
+def write_matches(
+    events: StoredStream, feed: StoredStream, matches: KeyedTable, passed: KeyedTable
+) -> Flow:
+    """Write every match once, in whatever order the files of the two inputs come.
 
-    The table's partition 'open' is the state: a row per open episode, and one for each of its
-    applications, which a view that is still on its way may turn out to precede. A batch reads and
-    replaces only that partition, and adds one of its own for the episodes that it closes.
+    A straggler's partners have left the state, so they are looked up in the stored input. A feed
+    message that straggles is also kept in ``passed``, since applications for it may yet arrive.
     """
-
-    def time_of(event_type: str) -> Column:
-        return F.when(F.col("event_type") == event_type, F.col("event_timestamp"))
-
-    single_events = (
-        lateness.punctual(events.where(non_null(*_PAIR)))
-        .dropDuplicates(["event_id", "clock"])
-        .select(
-            *_PAIR,
-            "received_at",
-            F.col("event_timestamp").alias("episode_start"),
-            F.col("event_timestamp").alias("episode_end"),
-            F.lit(1).alias("event_count"),
-            time_of("view").alias("first_view"),
-            time_of("apply").alias("applied_at"),
-            time_of("interview").alias("last_interview"),
-        )
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        now = batch.agg(F.max("received_at")).first()[0]
-        if table.exists():
-            state = table.read_partitions(["open"])
-            if not now or not state.where(F.col(LAST_BATCH) >= batch_id).isEmpty():
-                return
-            batch = union_all([batch, state])
-        expires = F.col("episode_end") + interval(EPISODE_GAP + lateness.watermark_delay)
-        closed = f"closed-{batch_id}"
-        part = F.when(expires < moment(now or datetime.min), closed).otherwise("open")
-        with cached(_merge_episodes(batch)) as episodes:
-            rows = _assign_stages(episodes, batch.where(non_null("applied_at")))
-            rows = rows.withColumns({table.partition_by: part, LAST_BATCH: F.lit(batch_id)})
-            needed = F.isnull("applied_at") | (part == "open")
-            table.replace_partitions(rows.where(needed), ["open", closed])
-
-    return for_each_batch(single_events, table, write)
-
-
-def _merge_episodes(parts: DataFrame) -> DataFrame:
-    """Join the events and stored episodes of a pair that are at most a week apart."""
-    reach = F.col("episode_end") + interval(EPISODE_GAP)
-    return (
-        parts.where(non_null("event_count"))
-        .groupBy(*_PAIR, overlapping("episode_start", reach))
-        .agg(
-            F.min("episode_start").alias("episode_start"),
-            F.max("episode_end").alias("episode_end"),
-            F.sum("event_count").alias("event_count"),
-            F.min("first_view").alias("first_view"),
-            F.max("last_interview").alias("last_interview"),
-        )
-        .drop("session_window")
-    )
-
-
-def _assign_stages(episodes: DataFrame, applications: DataFrame) -> DataFrame:
-    """Return the episodes with their funnel ``stage``, and the applications with their episode."""
-    applications = applications.select(*_PAIR, "applied_at").distinct()
-    applications = lookup_join(applications, episodes, _PAIR, "inner", spread_by="applied_at")
-    applications = applications.where("applied_at BETWEEN episode_start AND episode_end")
-    after_view = (
-        applications.where("first_view < applied_at")
-        .groupBy(*_EPISODE)
-        .agg(F.min("applied_at").alias("follow_up"))
-    )
-    stages = {
-        3: F.expr("follow_up < last_interview"),
-        2: F.isnotnull("follow_up"),
-        1: F.isnotnull("first_view"),
+    events = events.transform(lambda rows: rows.where("event_type = 'apply'"))
+    feed = feed.transform(lambda rows: rows.select(*_MESSAGE, "event_time", "load_timestamp"))
+    salting = Salting.declared(matches.root, events.stored(), ["job_id"])
+    week = APPLICATION_WINDOW
+
+    def write(batch: Batch) -> None:
+        applications, messages = batch.stragglers["application"], batch.stragglers["message"]
+        found = [batch.results]
+        if not applications.isEmpty():
+            partners = around(feed.stored(), "event_time", applications, "event_timestamp", week)
+            found.append(match_applications(applications, partners, salting))
+        if not messages.isEmpty():
+            passed.append_missing(messages, ["feed_id"])
+        if passed.exists():
+            still_open = F.col("event_time") >= clock_time(batch.watermark) - interval(week)
+            messages = messages.unionByName(passed.read().where(still_open))
+            partners = around(events.stored(), "event_timestamp", messages, "event_time", week)
+            found.append(match_applications(partners, messages, salting))
+        with cached(union_all(found).distinct()) as pairs:
+            matches.append_missing(pairs, ["event_id", "feed_id"])
+
+    inputs = {
+        "application": (events.stream, APPLICATION_LATENESS),
+        "message": (feed.stream, POSTING_LATENESS),
     }
-    staged = episodes.join(after_view, list(_EPISODE), "left")
-    staged = staged.select(*episodes.columns, first_match(stages, 0).alias("stage"))
-    return union_all([staged, applications.select(*_EPISODE, "applied_at")])
+    pairs = match_applications(events.stream, feed.stream, salting)
+    return with_stragglers(pairs, inputs, matches, write)
 
 
-def stream_funnel_state(
+def stream_application_match(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
     max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Follow candidates from view to application to interview, until they go quiet for a week."""
-    events = table_stream(spark, data_dir, "candidate_events", max_files)
-    table = Store(spark, out_dir).table("funnel_episodes", "status")
-    drain(spark, [track_episodes(events, table, EPISODE_LATENESS)])
-    return table.read().where(non_null("stage")).select(*_EPISODE, "event_count", "stage")
+    """Join the streams of applications and postings, holding only what can still match.
+
+    The applications of the jobs that are hot at the first run are spread over all tasks.
+    """
+    store = Store(spark, out_dir)
+    events = StoredStream.of_table(spark, data_dir, "candidate_events", max_files)
+    feed = StoredStream.of_table(spark, data_dir, "job_postings_feed", max_files)
+    matches = KeyedTable(store, "application_matches", by_id_block("event_id"))
+    passed = KeyedTable(store, "straggling_messages", by_period("event_time"))
+    drain(spark, [write_matches(events, feed, matches, passed)])
+    return matches.read()

@@ -1,7 +1,7 @@
 """Streams that land messages in tables."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,16 @@ from martkit.functions.documents import (
 from martkit.jobs.common import POSTING, SALARY
 from martkit.operators.dedup import keep_first
 from martkit.operators.joins import union_all
-from martkit.operators.merge import KeyedTable, by_id_block
+from martkit.operators.merge import KeyedTable, by_id_block, by_period
 from martkit.sources.schemas import inline_rows
 from martkit.sources.tables import Store, Table
-from martkit.sources.warehouse import read_table
+from martkit.sources.warehouse import POSTING_COLUMNS, read_table
 from martkit.streaming import offsets
+from martkit.streaming.dedup import log_each_once
+from martkit.streaming.running import drain
+from martkit.streaming.salting import Salting
 from martkit.streaming.sinks import for_each_batch, read_files, to_files
-from martkit.streaming.sources import FILES_PER_BATCH, drain, table_stream
+from martkit.streaming.sources import FILES_PER_BATCH, StoredStream, table_stream
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +38,9 @@ MESSAGE_SCHEMAS = {
     2: "struct<id: bigint, title: string, salary: bigint>",
 }
 
+# Feed rows that agree on these columns are copies of one message.
+MESSAGE = ("job_id", "company_id", *POSTING_COLUMNS, "job_source", "job_skills", "event_time")
+
 _FEED = "job_postings_feed"
 
 
@@ -42,9 +48,23 @@ def load_first_arrivals(messages: DataFrame, fact: KeyedTable) -> None:
     """Add each job's first message to ``fact`` and ignore the rest, however late they come.
 
     The table itself remembers which jobs were seen; stream state would have to grow for ever.
+    Stored rows are rewritten only if a file that was read out of order holds an earlier message.
     """
-    firsts = keep_first(messages.select(*POSTING, "feed_id"), ["job_id"], ["feed_id"])
-    fact.append_missing(firsts, ["job_id"])
+
+    def first_of(*parts: DataFrame) -> DataFrame:
+        return keep_first(union_all(parts), ["job_id"], ["feed_id"])
+
+    firsts = first_of(messages.select(*POSTING, "feed_id"))
+    if fact.exists() and _precede_any(messages, fact.partitions_of(messages)):
+        fact.merge(firsts, first_of)
+    else:
+        fact.append_missing(firsts, ["job_id"])
+
+
+def _precede_any(messages: DataFrame, stored: DataFrame) -> bool:
+    earliest = messages.agg(F.min("feed_id")).first()[0]
+    later = stored.where(F.col("feed_id") > F.lit(earliest)).selectExpr("job_id", "feed_id AS kept")
+    return not messages.join(later, "job_id").where("feed_id < kept").isEmpty()
 
 
 def signal_producers(control: Table, arrived: int, read: int, max_files: int) -> None:
@@ -67,24 +87,22 @@ def stream_exactly_once_load(
 
     A control table asks the producers to pause while more than twice ``max_files`` are waiting.
     """
-    store, feed = Store(spark, out_dir), table_stream(spark, data_dir, _FEED, max_files)
+    store, feed = Store(spark, out_dir), StoredStream.of_table(spark, data_dir, _FEED, max_files)
     fact = KeyedTable(store, "streamed_postings", by_id_block("job_id"))
     control = store.table("ingest_control")
     files_read = control.notes().get("files_read", 0)
-
-    def files_arrived() -> int:
-        return len(read_table(spark, data_dir, _FEED).inputFiles())
+    # A run takes the files that are there when it starts, so they need listing only once.
+    files_arrived = len(feed.stored().inputFiles())
 
     def write(batch: DataFrame, _: int) -> None:
         nonlocal files_read
-        signal_producers(control, files_arrived(), files_read, max_files)
+        signal_producers(control, files_arrived, files_read, max_files)
         load_first_arrivals(batch, fact)
         files_read += batch.select("file_path").distinct().count()
 
-    at_start = files_arrived()
-    messages = feed.select(*POSTING, "feed_id", "_metadata.file_path")
+    messages = feed.stream.select(*POSTING, "feed_id", "_metadata.file_path")
     drain(spark, [for_each_batch(messages, fact, write)])
-    signal_producers(control, files_arrived(), at_start, max_files)
+    signal_producers(control, files_arrived, files_arrived, max_files)
     store.table("streamed_postings_per_day").overwrite(
         fact.read()
         .groupBy("job_posted_date")
@@ -93,6 +111,35 @@ def stream_exactly_once_load(
     return fact.read()
 
 
+def stream_message_dedup(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    memory_hours: float = 24,
+    max_files: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep a log of the feed's messages without resent copies, but with every correction.
+
+    The stream remembers a message for ``memory_hours`` of arrival time. Later copies are caught by
+    the log, of which a batch reads only the weeks that its messages were sent in.
+    """
+    feed = StoredStream.of_table(spark, data_dir, _FEED, max_files)
+    sent = F.coalesce(F.to_date("event_time"), "job_posted_date")
+    log = KeyedTable(Store(spark, out_dir), "message_log", by_period(sent))
+    flow = log_each_once(
+        feed.stream,
+        log,
+        MESSAGE,
+        delivery_id="feed_id",
+        arrival_time="load_timestamp",
+        memory=timedelta(hours=memory_hours),
+        salting=Salting.declared(log.root, feed.stored(), MESSAGE),
+    )
+    drain(spark, [flow])
+    return log.read()
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add each message's ``status`` and, where that is 'ok', its fields in the current shape."""
     message = F.col("message")

@@ -1,15 +1,15 @@
 """A replica of the postings table, kept current from captured changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from martkit.jobs.common import POSTING
 from martkit.operators.changelog import ChangeLog
 from martkit.operators.merge import KeyedTable, by_id_block
 from martkit.sources.tables import Store
 from martkit.sources.warehouse import POSTING_COLUMNS, SCHEMAS
+from martkit.streaming.running import Flow, drain
 from martkit.streaming.sinks import for_each_batch
-from martkit.streaming.sources import FILES_PER_BATCH, drain, json_messages
+from martkit.streaming.sources import FILES_PER_BATCH, json_messages
 
 _REPLICA = (*POSTING, "change_id", "changed_at")
 
@@ -18,7 +18,7 @@ def _as_log(entries: DataFrame) -> ChangeLog:
     return ChangeLog(entries, ["job_id"], POSTING_COLUMNS)
 
 
-def apply_changes(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
+def apply_changes(changes: DataFrame, table: KeyedTable) -> Flow:
     """Keep each job's latest change, however late or often the changes come.
 
     A delete is kept too, so that an older change cannot bring its job back.

@@ -4,18 +4,18 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from martkit.functions.columns import non_null
-from martkit.functions.dates import MICROSECOND, interval, midnight, moment
-from martkit.functions.numbers import exact_sum
-from martkit.jobs.common import SALARY, mean_salary
+from martkit.functions.dates import midnight, moment
+from martkit.functions.numbers import exact_sum, rounded_ratio
+from martkit.jobs.common import SALARY
 from martkit.operators.joins import labelled_union
 from martkit.operators.merge import KeyedTable, by_hash, by_period, side_by_side
 from martkit.operators.quantiles import distribution
 from martkit.sources.tables import Store
 from martkit.sources.warehouse import AS_OF, read_table
-from martkit.streaming.event_time import Lateness, clock_time, overlapping, time_window
+from martkit.streaming.event_time import Lateness, time_window
+from martkit.streaming.running import Flow, drain
 from martkit.streaming.sinks import (
     LAST_BATCH,
     accumulate,
@@ -24,7 +24,8 @@ from martkit.streaming.sinks import (
     to_files,
     upsert_into,
 )
-from martkit.streaming.sources import FILES_PER_BATCH, drain, table_stream
+from martkit.streaming.sources import FILES_PER_BATCH, table_stream
+from martkit.streaming.windows import session_totals, window_totals
 
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 
@@ -64,15 +65,17 @@ def stream_title_salary_windows(
     return labelled_union("window_kind", {kind: table.read() for kind, table in tables.items()})
 
 
-def last_hour_by_location(feed: DataFrame, lateness: Lateness = LAST_HOUR_LATENESS) -> DataFrame:
+def last_hour_by_location(feed: DataFrame, table: KeyedTable) -> Flow:
     """Total the punctual rows with a salary in one-hour windows that start every five minutes."""
-    location = F.expr("if(job_work_from_home, 'Remote', job_location) AS location")
-    return (
-        lateness.punctual(feed.where(non_null(SALARY)))
-        .groupBy(time_window("clock", HOUR, timedelta(minutes=5)), location)
-        .agg(F.count("*").alias("posting_count"), mean_salary(2).alias("avg_salary"))
-        .select(clock_time("window.end").alias("window_end"), "*")
-        .drop("window")
+    location = "if(job_work_from_home, 'Remote', job_location) AS location"
+    return window_totals(
+        feed.where(non_null(SALARY)).selectExpr(location, SALARY, "event_time", "load_timestamp"),
+        table,
+        ["location"],
+        {"posting_count": F.count("*"), "salary_sum": exact_sum(SALARY)},
+        lateness=LAST_HOUR_LATENESS,
+        size=HOUR,
+        slide=timedelta(minutes=5),
     )
 
 
@@ -87,43 +90,24 @@ def stream_last_hour_by_location(
 
     The table holds open windows too. Once a window can no longer change, its state is released.
     """
-    windows = last_hour_by_location(table_stream(spark, data_dir, _FEED, max_files))
     table = KeyedTable(Store(spark, out_dir), "last_hour_by_location", by_period("window_end"))
-    drain(spark, [upsert_into(windows, table, ["window_end", "location"])])
-    return table.read()
-
-
-def location_sessions(feed: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Merge every batch into the stored bursts of its locations.
-
-    A late row may bridge any two bursts, so none is ever final. The table serves as the state.
-    """
-    single_rows = feed.where(non_null("event_time", "job_location")).select(
-        "job_location",
-        F.col("event_time").alias("session_start"),
-        (F.col("event_time") + interval(SESSION_GAP)).alias("session_end"),
-        F.lit(1).cast("bigint").alias("postings_in_session"),
-        F.isnotnull(SALARY).cast("bigint").alias("salary_count"),
-        F.col(SALARY).cast("decimal(38,0)").alias("salary_sum"),
+    drain(spark, [last_hour_by_location(table_stream(spark, data_dir, _FEED, max_files), table)])
+    mean = rounded_ratio("salary_sum", "posting_count", 2).cast("double")
+    return table.read().select("window_end", "location", "posting_count", mean.alias("avg_salary"))
+
+
+def location_sessions(feed: DataFrame, table: KeyedTable) -> Flow:
+    """Merge every batch into the stored bursts that it touches."""
+    amounts = {
+        "postings_in_session": F.lit(1).cast("bigint"),
+        "salary_count": F.isnotnull(SALARY).cast("bigint"),
+        "salary_sum": F.col(SALARY).cast("decimal(38,0)"),
+    }
+    located = feed.where(non_null("job_location"))
+    return session_totals(
+        located, table, ["job_location"], amounts, time="event_time", gap=SESSION_GAP
     )
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        last_moment = F.col("session_end") - interval(MICROSECOND)
-        sums = ("postings_in_session", "salary_count", "salary_sum")
-        return (
-            new.unionByName(stored)
-            .groupBy("job_location", overlapping("session_start", last_moment))
-            .agg(
-                F.min("session_start").alias("session_start"),
-                F.max("session_end").alias("session_end"),
-                *(F.sum(name).alias(name) for name in sums),
-                F.max(LAST_BATCH).alias(LAST_BATCH),
-            )
-            .drop("session_window")
-        )
-
-    return for_each_batch(single_rows, table, lambda *batch: accumulate(table, *batch, combine))
-
 
 def stream_location_sessions(
     spark: SparkSession,
@@ -133,22 +117,18 @@ def stream_location_sessions(
     max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Group each location's streamed postings into bursts that close after six idle hours."""
-    table = KeyedTable(Store(spark, out_dir), "location_sessions", by_hash("job_location"))
+    table = KeyedTable(Store(spark, out_dir), "location_sessions", by_period("session_end"))
     drain(spark, [location_sessions(table_stream(spark, data_dir, _FEED, max_files), table)])
     return table.read().selectExpr(
         "job_location", "session_start", "session_end", "postings_in_session", _MEAN_SALARY
     )
 
 
-def daily_budget(feed: DataFrame, lateness: Lateness = BUDGET_LATENESS) -> DataFrame:
+def daily_budget(feed: DataFrame, table: KeyedTable) -> Flow:
     """Total the punctual rows per day and location."""
-    return (
-        lateness.punctual(feed)
-        .groupBy(time_window("clock", DAY), "job_location")
-        .agg(F.count("*").alias("posting_count"), F.sum(SALARY).alias("total_salary_budget"))
-        .select(F.to_date(clock_time("window.start")).alias("window_day"), "*")
-        .drop("window")
-    )
+    rows = feed.select("job_location", SALARY, "event_time", "load_timestamp")
+    sums = {"posting_count": F.count("*"), "total_salary_budget": F.sum(SALARY)}
+    return window_totals(rows, table, ["job_location"], sums, lateness=BUDGET_LATENESS, size=DAY)
 
 
 def stream_daily_budget(
@@ -165,21 +145,22 @@ def stream_daily_budget(
     """
     store, feed = Store(spark, out_dir), table_stream(spark, data_dir, _FEED, max_files)
     feed = feed.select("feed_id", "job_id", "job_location", SALARY, "event_time", "load_timestamp")
-    totals = KeyedTable(store, "daily_budget", by_period("window_day"))
+    totals = KeyedTable(store, "daily_budget", by_period("window_start"))
     keys, corrections = ["window_day", "job_location"], store.path("daily_budget_corrections")
     late_rows = BUDGET_LATENESS.late(feed)
-    drain(spark, [upsert_into(daily_budget(feed), totals, keys), to_files(late_rows, corrections)])
+    drain(spark, [daily_budget(feed, totals), to_files(late_rows, corrections)])
     late = (
         read_files(late_rows, corrections)
         .groupBy(F.to_date("event_time").alias("window_day"), "job_location")
         .agg(F.count("*").alias("late_count"), F.sum(SALARY).alias("late_salary"))
     )
     measures = ["old.posting_count", "old.total_salary_budget", "new.late_count", "new.late_salary"]
-    both = side_by_side(totals.read(), late, keys).select(*keys, *measures)
+    punctual = totals.read().withColumn("window_day", F.to_date("window_start"))
+    both = side_by_side(punctual, late, keys).select(*keys, *measures)
     return both.fillna({"posting_count": 0, "late_count": 0})
 
 
-def industry_totals(feed: DataFrame, companies: DataFrame, table: KeyedTable) -> DataStreamWriter:
+def industry_totals(feed: DataFrame, companies: DataFrame, table: KeyedTable) -> Flow:
     """Add every batch to the totals by industry and title; unknown employers are left out.
 
     A batch is totalled by employer before the join, so a dominant one is a few rows by then.

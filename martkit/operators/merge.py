@@ -17,6 +17,8 @@ from martkit.sources.tables import Store, Table
 # Gives the next state of some stored rows from those rows and the changes to them.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+IS_REMOVAL = "is_removal"
+
 _PART = "part"
 
 
@@ -44,6 +46,12 @@ def insert_ignore(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return union_all([target, missing_from(source, target, keys)])
 
 
+def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop every key that ``changes`` name, and insert those of them without ``IS_REMOVAL``."""
+    added = changes.where(~F.col(IS_REMOVAL))
+    return union_all([missing_from(target, changes, keys), added]).drop(IS_REMOVAL)
+
+
 def append_missing(table: Table, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the source rows whose key a stored table lacks, and return them."""
     return table.append(missing_from(source, table.read(), keys) if table.exists() else source)
@@ -132,7 +140,7 @@ def by_id_block(column: str, block_bits: int = 14, parts: int = 4096) -> Column:
     return F.pmod(F.shiftright(F.zeroifnull(column), block_bits), F.lit(parts))
 
 
-def by_period(column: str, days: int = 7) -> Column:
+def by_period(column: ColumnOrName, days: int = 7) -> Column:
     """Give each period of ``days`` a partition."""
     return F.floor(F.zeroifnull(F.unix_date(F.to_date(column))) / days)
 
@@ -160,6 +168,16 @@ class KeyedTable:
         """Return all rows."""
         return self._table.read().drop(_PART)
 
+    def partitions_of(self, rows: DataFrame) -> DataFrame:
+        """Return the stored rows of the partitions into which some ``rows`` fall."""
+        return self._touched(rows)[1]
+
+    def from_first_partition_of(self, rows: DataFrame) -> DataFrame:
+        """Return the stored rows of the lowest partition of some ``rows``, and of all above it."""
+        first = rows.agg(F.min(self._part)).first()[0]
+        stored = () if first is None else map(int, self._table.partition_values())
+        return self._table.read_partitions(part for part in stored if part >= first).drop(_PART)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._table.publish(self._table.stage(self._arranged(rows)))
@@ -176,7 +194,7 @@ class KeyedTable:
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the ``rows`` whose key is new, without rewriting any that are stored."""
         if self.exists():
-            rows = missing_from(rows, self._touched(rows)[1], keys)
+            rows = missing_from(rows, self.partitions_of(rows), keys)
         self._table.append(self._arranged(rows))
 
     def _touched(self, rows: DataFrame) -> tuple[list[int], DataFrame]:

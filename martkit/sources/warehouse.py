@@ -65,9 +65,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
+    """Read an input table with its declared schema; ``options`` go to the Parquet reader."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name), **options)
 
 
 def register_tables(spark: SparkSession, data_dir: str) -> None:

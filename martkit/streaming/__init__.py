@@ -1 +1 @@
-"""Structured Streaming parts: sources, event-time operators, repeatable sinks and log replay."""
+"""Structured Streaming parts: sources, event time, keyed state, repeatable sinks and log replay."""

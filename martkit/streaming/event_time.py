@@ -4,6 +4,7 @@ Spark's watermark usually follows the greatest event time. Which rows it drops t
 they fell into batches, and one row dated far ahead makes all later ones late. Here a row is late by
 its own two timestamps alone, and the watermark follows the time of arrival. Results are then the
 same for any batch sizes, and a row from the future just waits in the state until its time comes.
+Files that are read out of order are the subject of ``stragglers``.
 """
 
 from collections.abc import Sequence
@@ -13,8 +14,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import all_of
-from martkit.functions.dates import MICROSECOND, duration_text, from_instant, interval, to_instant
+from martkit.functions.columns import ColumnOrName, all_of
+from martkit.functions.dates import (
+    MICROSECOND,
+    duration_text,
+    from_instant,
+    interval,
+    moment,
+    to_instant,
+)
+from martkit.streaming.salting import NO_SALTING, Salting
 
 # Watermarks start in 1970, so clocks run 10,000 years ahead, in whole weeks to align windows.
 _CLOCK_LEAD = timedelta(weeks=520_000)
@@ -25,7 +34,7 @@ _CLOCK_CHANGE = timedelta(hours=2)
 class Lateness:
     """How long after its ``event_time`` a row may arrive.
 
-    Batches must follow ``arrival_time``, but may overlap in it by less than ``disorder``.
+    Batches may overlap in ``arrival_time`` by less than ``disorder`` without making stragglers.
     """
 
     event_time: str
@@ -45,6 +54,10 @@ class Lateness:
         """Return the rows that arrived too late, for a corrections table."""
         return stream.where(self.is_late())
 
+    def clock(self) -> Column:
+        """Return a row's event time as the watermark sees it."""
+        return _on_clock(self.event_time)
+
     def punctual(self, stream: DataFrame, clock: str = "clock") -> DataFrame:
         """Return the rows that arrived in time, with their watermarked event time as ``clock``.
 
@@ -53,7 +66,7 @@ class Lateness:
         timed = stream.where(~self.is_late()).withColumn(clock, _on_clock(self.arrival_time))
         timed = timed.withWatermark(clock, duration_text(self.watermark_delay))
         # Stateful operators know the event time by the metadata that the watermark gave it.
-        marked = _on_clock(self.event_time).alias(clock, metadata=timed.schema[clock].metadata)
+        marked = self.clock().alias(clock, metadata=timed.schema[clock].metadata)
         return timed.select(*stream.columns, marked)
 
 
@@ -61,7 +74,7 @@ def _on_clock(time: str) -> Column:
     return to_instant(F.col(time) + interval(_CLOCK_LEAD))
 
 
-def clock_time(clock: str) -> Column:
+def clock_time(clock: ColumnOrName) -> Column:
     """Return the time that a value of a watermarked clock stands for."""
     return from_instant(clock) - interval(_CLOCK_LEAD)
 
@@ -77,6 +90,18 @@ def overlapping(start: str, last: Column) -> Column:
     return F.session_window(start, F.make_interval(secs=seconds))
 
 
+def around(stored: DataFrame, time: str, rows: DataFrame, own: str, reach: timedelta) -> DataFrame:
+    """Keep the ``stored`` rows within ``reach`` of the span of times ``own`` of some ``rows``.
+
+    The bounds are literals, so Spark skips the files and row groups that lie outside them.
+    """
+    first, last = rows.agg(F.min(own), F.max(own)).first()
+    if first is None:
+        return stored.limit(0)
+    margin = interval(reach)
+    return stored.where(F.col(time).between(moment(first) - margin, moment(last) + margin))
+
+
 def interval_join(
     events: DataFrame,
     triggers: DataFrame,
@@ -85,22 +110,22 @@ def interval_join(
     event_clock: str,
     trigger_clock: str,
     within: timedelta,
-    salts: int,
     spread_by: str,
+    salting: Salting = NO_SALTING,
 ) -> DataFrame:
     """Match each event to its key's triggers of the ``within`` before it, both ends inclusive.
 
     Both streams need a watermark on their clock, which lets Spark release rows that can no longer
     match. The join also keys on a period of length ``within``, so that a row is compared only
-    with its neighbours in time. A stream cannot know its hot keys beforehand, so every key's events
-    are dealt by ``spread_by`` over ``salts`` tasks, each of which holds the key's triggers.
+    with its neighbours in time. The events of a hot key are dealt by ``spread_by`` over many
+    tasks, each of which holds the key's triggers. Stored tables can be joined the same way.
     """
 
     def period(clock: str) -> Column:
         return F.floor(F.unix_micros(clock) / (within // MICROSECOND))
 
-    events = events.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    triggers = triggers.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    events = events.withColumn("_salt", salting.one_salt(spread_by))
+    triggers = triggers.withColumn("_salt", F.explode(salting.all_salts()))
     events = events.withColumn("_period", period(event_clock))
     reach = F.sequence(period(trigger_clock), period(trigger_clock) + 1)
     aliases = {name: f"_trigger_{name}" for name in [*keys, "_period", "_salt"]}

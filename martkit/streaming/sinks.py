@@ -9,22 +9,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from martkit.operators.merge import KeyedTable, Merge, upsert
 from martkit.plans.lineage import cached
 from martkit.sources.tables import Table
+from martkit.streaming.running import Flow
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 LAST_BATCH = "last_batch"
 
 
-def to_files(stream: DataFrame, path: str) -> DataStreamWriter:
+def checkpoint_of(folder: str) -> str:
+    """Return where the stream that feeds ``folder`` keeps its progress and state."""
+    return f"{folder}/_checkpoint"
+
+
+def to_files(stream: DataFrame, path: str) -> Flow:
     """Append final rows, exactly once, to an ordinary Parquet folder."""
-    return stream.writeStream.format("parquet").options(
-        path=path, checkpointLocation=f"{path}/_checkpoint"
-    )
+    return Flow(stream.writeStream.format("parquet").option("path", path), checkpoint_of(path))
 
 
 def read_files(stream: DataFrame, path: str) -> DataFrame:
@@ -34,15 +37,15 @@ def read_files(stream: DataFrame, path: str) -> DataFrame:
 
 def for_each_batch(
     stream: DataFrame, table: KeyedTable | Table, write: BatchWriter, mode: str = "append"
-) -> DataStreamWriter:
-    """Return a writer that feeds ``table`` by ``write``, and keeps its progress beside it."""
+) -> Flow:
+    """Return a flow that feeds ``table`` by ``write``, and keeps its progress beside it."""
 
     def write_cached(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             write(batch, batch_id)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_cached)
-    return writer.option("checkpointLocation", f"{table.root}/_checkpoint")
+    return Flow(writer, checkpoint_of(table.root))
 
 
 def upserting(table: KeyedTable, keys: Sequence[str]) -> BatchWriter:
@@ -50,11 +53,16 @@ def upserting(table: KeyedTable, keys: Sequence[str]) -> BatchWriter:
     return lambda batch, _: table.merge(batch, lambda old, new: upsert(old, new, keys))
 
 
-def upsert_into(stream: DataFrame, table: KeyedTable, keys: Sequence[str]) -> DataStreamWriter:
+def upsert_into(stream: DataFrame, table: KeyedTable, keys: Sequence[str]) -> Flow:
     """Keep the latest value of every aggregate, writing only those that a batch changed."""
     return for_each_batch(stream, table, upserting(table, keys), "update")
 
 
+def includes_batch(stored: DataFrame, batch_id: int) -> bool:
+    """Tell whether an earlier attempt has already merged a batch into the ``stored`` rows."""
+    return not stored.where(F.col(LAST_BATCH) >= batch_id).isEmpty()
+
+
 def accumulate(table: KeyedTable, additions: DataFrame, batch_id: int, combine: Merge) -> None:
     """Merge a batch's ``additions`` into a table, unless its rows already include that batch.
 
@@ -62,7 +70,6 @@ def accumulate(table: KeyedTable, additions: DataFrame, batch_id: int, combine:
     """
 
     def combine_once(stored: DataFrame, new: DataFrame) -> DataFrame:
-        is_retry = not stored.where(F.col(LAST_BATCH) >= batch_id).isEmpty()
-        return stored if is_retry else combine(stored, new)
+        return stored if includes_batch(stored, batch_id) else combine(stored, new)
 
     table.merge(additions.withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint")), combine_once)

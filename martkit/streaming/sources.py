@@ -1,30 +1,18 @@
-"""Open streams with a declared schema and a limit per batch, and run them."""
+"""Open streams with a declared schema and a limit per batch."""
 
-import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from martkit.errors import LoadError
-from martkit.session import session_settings
 from martkit.sources import files
-from martkit.sources.warehouse import SCHEMAS, table_path
+from martkit.sources.warehouse import SCHEMAS, read_table, table_path
 
 FILES_PER_BATCH = 1000
 
-STREAM_SETTINGS = {
-    # Merge sessions before the shuffle, so that a hot key sends sessions rather than rows.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # A run's batches are all checked for dropped rows at its end.
-    "spark.sql.streaming.numRecentProgressUpdates": "10000",
-}
-
-# Queries take their settings from the shared session, so they are started one group at a time.
-_starting = threading.Lock()
-
 
 def file_stream(
     spark: SparkSession, path: str, schema: StructType | str, max_files: int = FILES_PER_BATCH
@@ -46,6 +34,24 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int)
     return file_stream(spark, table_path(data_dir, name), SCHEMAS[name], max_files)
 
 
+@dataclass(frozen=True)
+class StoredStream:
+    """A ``stream`` whose input stays on disk, so that ``stored`` can read all that has arrived."""
+
+    stream: DataFrame
+    stored: Callable[[], DataFrame]
+
+    @classmethod
+    def of_table(cls, spark: SparkSession, data_dir: str, name: str, max_files: int) -> Self:
+        """Open an input table both ways."""
+        stream = table_stream(spark, data_dir, name, max_files)
+        return cls(stream, lambda: read_table(spark, data_dir, name, recursiveFileLookup=True))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a stateless step to both."""
+        return StoredStream(step(self.stream), lambda: step(self.stored()))
+
+
 def json_messages(
     spark: SparkSession, source: str, options: Mapping[str, object], schema: StructType | str
 ) -> DataFrame:
@@ -56,26 +62,3 @@ def json_messages(
     messages = spark.readStream.format(source).options(**options).load()
     decoded = F.from_json(F.col("value").cast("string"), schema, {"mode": "FAILFAST"})
     return messages.select(decoded.alias("message")).select("message.*")
-
-
-def start(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> list[StreamingQuery]:
-    """Start one query per writer. A query keeps the settings that it was started under."""
-    with _starting, session_settings(spark, STREAM_SETTINGS):
-        return [writer.start() for writer in writers]
-
-
-def drain(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
-    """Resume the queries from their checkpoints, process what has arrived, and stop.
-
-    Raises if a watermark dropped rows, which means that the input was not in arrival order.
-    """
-    queries = start(spark, [writer.trigger(availableNow=True) for writer in writers])
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-    batches = [batch for query in queries for batch in query.recentProgress]
-    if any(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
-        raise LoadError("rows came out of arrival order and were left out; rebuild in a new folder")

@@ -29,6 +29,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.leafNodeDefaultParallelism": "3",
+            # RocksDB would reserve megabytes of disk for every small state partition.
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
             # The default local file system writes a checksum file beside every file.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         },

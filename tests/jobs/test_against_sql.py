@@ -10,7 +10,7 @@ from martkit.errors import DataQualityError
 from martkit.jobs import all_jobs, equivalent_sql
 from martkit.plans.skew import HOT_KEY_ROWS_SETTING
 from martkit.session import session_settings
-from tests.support import assert_matches_sql, data_folder, plan_of, write_warehouse
+from tests.support import assert_job_matches_sql, data_folder, plan_of, write_warehouse
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
@@ -61,7 +61,7 @@ def outcomes(request, spark, warehouse, awkward_dir, tmp_path_factory):
         writes = "out_dir" in inspect.signature(job).parameters
         result = job(spark, data_dir, out_dir) if writes else job(spark, data_dir)
         assert_scalable(result)
-        assert_matches_sql(result, equivalent_sql(job), data_dir)
+        assert_job_matches_sql(job, result, data_dir)
 
     tests = [item for item in request.session.items if item.module is request.module]
     cases = [test.callspec.params for test in tests]

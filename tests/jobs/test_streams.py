@@ -1,18 +1,39 @@
 import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import pytest
 
-from martkit.jobs import equivalent_sql, streams
+from martkit.jobs import streams
+from martkit.operators.merge import KeyedTable
 from tests.awkward_data import AwkwardData
-from tests.support import add_file, assert_matches_sql, assert_same_rows, write_warehouse
+from tests.support import (
+    add_file,
+    assert_job_matches_sql,
+    assert_same_rows,
+    state_rows,
+    write_warehouse,
+)
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
 FEED, EVENTS = "job_postings_feed", "candidate_events"
 START, MINUTE = datetime(2024, 1, 1), timedelta(minutes=1)
 
+ALL_JOBS = [getattr(streams, name) for name in streams.__all__ if name.startswith("s")]
+# The jobs whose watermark or state depends on the order in which they see rows.
+ORDER_MINDED_JOBS = [
+    streams.stream_application_match,
+    streams.stream_application_timeouts,
+    streams.stream_daily_budget,
+    streams.stream_exactly_once_load,
+    streams.stream_funnel_state,
+    streams.stream_last_hour_by_location,
+    streams.stream_location_sessions,
+    streams.stream_message_dedup,
+]
+
 
 def feed_row(feed_id: int, sent: int, arrived: int) -> dict:
     return {
@@ -24,7 +45,12 @@ def feed_row(feed_id: int, sent: int, arrived: int) -> dict:
     }
 
 
-def test_every_job_resumes_over_new_files_with_the_result_of_one_pass(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("jobs", "runs"),
+    [(ALL_JOBS, [[0, 1], [2]]), (ORDER_MINDED_JOBS, [[3, 2, 1], [0, 4]])],
+    ids=["in order", "out of order"],
+)
+def test_jobs_resume_over_new_files_with_the_result_of_one_pass(spark, tmp_path, jobs, runs):
     tables = AwkwardData(seed=2).tables()
     for number, time in enumerate([datetime(1969, 7, 1), datetime(2030, 1, 1)], 10_000):
         arrival = min(time, START)
@@ -38,7 +64,6 @@ def test_every_job_resumes_over_new_files_with_the_result_of_one_pass(spark, tmp
     for name in ("company_dim", "job_change_log"):
         add_file(growing, name, tables[name])
     logs = {FEED: "load_timestamp", EVENTS: "received_at", "job_postings_raw": "extracted_at"}
-    jobs = [getattr(streams, name) for name in streams.__all__ if name.startswith("s")]
 
     def deliver(start: datetime, end: datetime) -> None:
         for name, time in logs.items():
@@ -47,15 +72,16 @@ def test_every_job_resumes_over_new_files_with_the_result_of_one_pass(spark, tmp
     def run(job):
         return job(spark, str(growing), str(tmp_path / "marts"), max_files=1)
 
-    first, second = (by_arrival[place]["load_timestamp"] for place in (150, 300))
-    with ThreadPoolExecutor(4) as pool:
-        deliver(datetime.min, first)
-        deliver(first, second)
-        list(pool.map(run, jobs))
-        deliver(second, datetime.max)
-        for job, result in zip(jobs, pool.map(run, jobs), strict=True):
-            assert_matches_sql(result, equivalent_sql(job), whole)
-    assert len(jobs) == 11
+    step = len(by_arrival) // sum(map(len, runs)) + 1
+    cuts = [datetime.min, *(row["load_timestamp"] for row in by_arrival[step::step]), datetime.max]
+    with ThreadPoolExecutor(8) as pool:
+        for parts in runs:
+            for part in parts:
+                deliver(cuts[part], cuts[part + 1])
+            results = list(pool.map(run, jobs))
+    for job, result in zip(jobs, results, strict=True):
+        assert_job_matches_sql(job, result, whole)
+    assert len(ALL_JOBS) == 13
 
 
 def test_producers_pause_while_more_than_two_batches_wait(spark, tmp_path, published):
@@ -104,7 +130,54 @@ def test_a_late_view_finds_an_application_between_two_others(spark, tmp_path, st
     episodes = streams.stream_funnel_state(spark, data_dir, store.root, max_files=1)
     stages = episodes.select("candidate_id", "event_count", "stage")
     assert_same_rows(stages, [(1, 5, 3), (2, 5, 2), (1, 1, 1)])
-    assert store.table("funnel_episodes").read_partitions(["open"]).count() == 1
+    assert not store.table("funnel_pairs_set_aside").exists()
+    assert state_rows(spark, store.path("funnel_episodes")) == 1
+    add_file(tmp_path, EVENTS, [{"event_id": 100, "received_at": START + timedelta(days=16)}])
+    assert streams.stream_funnel_state(spark, data_dir, store.root).count() == 3
+    assert state_rows(spark, store.path("funnel_episodes")) == 0
+
+
+def test_equal_batches_of_sessions_write_equal_amounts(spark, tmp_path, published):
+    for week in range(4):
+        minutes = [week * 7 * 24 * 60 + 480 * step for step in range(21)]
+        data_dir = add_file(tmp_path, FEED, [feed_row(at, at, at) for at in minutes])
+    assert streams.stream_location_sessions(spark, data_dir, max_files=1).count() == 84
+    files = [set(state.inputFiles()) for state in published["location_sessions"]]
+    written = [spark.read.parquet(*(now - before)).count() for before, now in pairwise(files)]
+    assert written[0] <= written[1] == written[2] < 2 * 21
+
+
+def test_a_straggling_message_matches_an_application_that_comes_later(spark, tmp_path, store):
+    def application(event_id: int, minute: int) -> dict:
+        times = dict.fromkeys(["event_timestamp", "received_at"], START + minute * MINUTE)
+        return {"event_id": event_id, "job_id": 1, "event_type": "apply", **times}
+
+    add_file(tmp_path, FEED, [feed_row(0, 5000, 5000)])
+    deliveries = (EVENTS, application(1, 5000)), (FEED, feed_row(1, 0, 0))
+    for table, row in (*deliveries, (EVENTS, application(2, 6000))):
+        data_dir = add_file(tmp_path, table, [row])
+        matches = streams.stream_application_match(spark, data_dir, store.root)
+    assert_same_rows(matches.select("event_id", "feed_id"), [(1, 1), (2, 1)])
+
+
+def test_copies_are_dropped_by_the_state_and_later_by_the_log(spark, tmp_path, store, monkeypatch):
+    hours, offered = 60, []
+    append_missing = KeyedTable.append_missing
+
+    def record_and_append(log, rows, keys):
+        offered.extend(row.feed_id for row in rows.collect())
+        append_missing(log, rows, keys)
+
+    monkeypatch.setattr(KeyedTable, "append_missing", record_and_append)
+    add_file(tmp_path, FEED, [feed_row(0, 0, 0), feed_row(2, 0, 1)])
+    add_file(tmp_path, FEED, [feed_row(4, 0, 23 * hours), feed_row(6, 1, 23 * hours)])
+    data_dir = add_file(tmp_path, FEED, [feed_row(8, 2, 50 * hours)])
+    streams.stream_message_dedup(spark, data_dir, store.root, max_files=1)
+    assert state_rows(spark, store.path("message_log")) == 1
+    add_file(tmp_path, FEED, [feed_row(10, 0, 51 * hours)])
+    log = streams.stream_message_dedup(spark, data_dir, store.root)
+    assert offered == [0, 6, 8, 10]
+    assert_same_rows(log.select("feed_id"), [(0,), (6,), (8,)])
 
 
 def test_an_older_change_neither_overwrites_nor_revives(spark, tmp_path_factory, store):

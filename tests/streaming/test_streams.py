@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from martkit.errors import LoadError
 from martkit.operators.merge import KeyedTable, by_hash
+from martkit.plans.skew import HOT_KEY_ROWS_SETTING
+from martkit.session import session_settings
 from martkit.sources.schemas import inline_rows
-from martkit.streaming import event_time, offsets, sinks, sources
-from tests.support import add_file, assert_same_rows
+from martkit.streaming import event_time, offsets, running, sinks, sources
+from martkit.streaming.salting import Salting
+from tests.support import add_file, assert_same_rows, state_rows
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -25,10 +28,6 @@ def hourly_rows(hours: range) -> list[dict]:
     ]
 
 
-def state_rows(spark, folder: str, **options) -> int:
-    return spark.read.load(f"{folder}/_checkpoint", "statestore", **options).count()
-
-
 def add_up(stored, new):
     totals = F.sum("value").alias("value"), F.max(sinks.LAST_BATCH).alias(sinks.LAST_BATCH)
     return stored.unionByName(new).groupBy("key").agg(*totals)
@@ -38,7 +37,7 @@ def count_by_hour(spark, data_dir: str, table: KeyedTable) -> None:
     punctual = LATENESS.punctual(sources.table_stream(spark, data_dir, FEED, max_files=1))
     counts = punctual.groupBy(event_time.time_window("clock", HOUR)).count()
     counts = counts.select(event_time.clock_time("window.start").alias("hour"), "count")
-    sources.drain(spark, [sinks.upsert_into(counts, table, ["hour"])])
+    running.drain(spark, [sinks.upsert_into(counts, table, ["hour"])])
 
 
 def test_a_retried_batch_changes_nothing(spark, store):
@@ -64,8 +63,8 @@ def test_a_stream_resumes_after_a_stop_between_writing_and_saving_progress(spark
 
     stream = sources.table_stream(spark, data_dir, FEED, max_files=1)
     with pytest.raises(StreamingQueryException):
-        sources.drain(spark, [sinks.for_each_batch(stream, table, write_then_fail_once)])
-    sources.drain(spark, [sinks.for_each_batch(stream, table, write_then_fail_once)])
+        running.drain(spark, [sinks.for_each_batch(stream, table, write_then_fail_once)])
+    running.drain(spark, [sinks.for_each_batch(stream, table, write_then_fail_once)])
     assert batches == [(0, 10), (1, 10), (1, 10), (2, 10)]
     assert_same_rows(table.read(), [(1, 30, 2)])
 
@@ -83,11 +82,12 @@ def test_state_stays_flat_although_a_row_is_dated_years_ahead(spark, tmp_path, s
     assert state_rows(spark, table.root) == 4
 
 
-def test_files_out_of_arrival_order_are_reported(spark, tmp_path, store):
+def test_a_flow_that_dropped_rows_fails_in_every_later_run_too(spark, tmp_path, store):
     for first in (100, 101, 0):
         data_dir = add_file(tmp_path, FEED, hourly_rows(range(first, first + 1)))
-    with pytest.raises(LoadError, match="arrival order"):
-        count_by_hour(spark, data_dir, KeyedTable(store, "windows", F.lit(0)))
+    for _ in range(2):
+        with pytest.raises(LoadError, match="arrival order"):
+            count_by_hour(spark, data_dir, KeyedTable(store, "windows", F.lit(0)))
 
 
 def test_an_interval_join_releases_rows_that_cannot_match(spark, tmp_path, store):
@@ -101,22 +101,32 @@ def test_an_interval_join_releases_rows_that_cannot_match(spark, tmp_path, store
         event_clock="seen",
         trigger_clock="fired",
         within=2 * HOUR,
-        salts=2,
         spread_by="feed_id",
+        salting=Salting(["job_id"], list(spark.sql("SELECT xxhash64(1L)").first()), salts=2),
     ).select("feed_id", "cause")
     path = store.path("matches")
-    sources.drain(spark, [sinks.to_files(matches, path)])
+    running.drain(spark, [sinks.to_files(matches, path)])
     pairs = [(n, cause) for n in range(48) for cause in range(max(0, n - 2), n + 1)]
     assert_same_rows(sinks.read_files(matches, path), pairs)
     assert state_rows(spark, path, joinSide="left") <= 2
     assert state_rows(spark, path, joinSide="right") <= 6 * 2 * 2
 
 
+def test_only_the_keys_that_were_hot_at_first_are_salted(spark, store):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "200"}):
+        Salting.declared(store.root, rows, ["key"])
+    salting = Salting.declared(store.root, rows.limit(0), ["key"])
+    salts = rows.groupBy("key").agg(F.count_distinct(salting.one_salt("id")).alias("used"))
+    spread = salts.select("key", "used", F.size(salting.all_salts()).alias("all")).where("all > 1")
+    assert_same_rows(spread, [(0, 8, 8)])
+
+
 def test_json_messages_are_decoded_from_any_source(spark, store, tmp_path_factory):
     topic = tmp_path_factory.mktemp("topic")
     (topic / "0.txt").write_text('{"id": 1}\n{"id": 2, "extra": true}\n')
     stream = sources.json_messages(spark, "text", {"path": str(topic)}, "id int")
-    sources.drain(spark, [sinks.to_files(stream, store.path("out"))])
+    running.drain(spark, [sinks.to_files(stream, store.path("out"))])
     assert_same_rows(spark.read.parquet(store.path("out")), [(1,), (2,)])
 
 

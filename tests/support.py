@@ -11,8 +11,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
 
+from martkit.jobs import Job, equivalent_sql
 from martkit.sources.schemas import inline_rows
 from martkit.sources.warehouse import SCHEMAS, table_path
+from martkit.streaming.sinks import checkpoint_of
+
+FREE_COLUMNS = {"stream_message_dedup": ["feed_id"]}
 
 
 def data_folder(name: str) -> str:
@@ -90,6 +94,12 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(result, expected)
 
 
+def assert_job_matches_sql(job: Job, result: DataFrame, data_dir: str) -> None:
+    """Compare a job's result with its SQL, but for the columns whose values the job may choose."""
+    fixed = result.drop(*FREE_COLUMNS.get(job.__name__, ()))
+    assert_matches_sql(fixed, equivalent_sql(job), data_dir)
+
+
 def evaluate(spark: SparkSession, expression: Column, values: Sequence, data_type="string") -> list:
     """Apply an expression over the column ``x`` to each of ``values``, keeping their order."""
     rows = inline_rows(spark, enumerate(values), f"place int, x {data_type}")
@@ -102,6 +112,11 @@ def plan_of(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def state_rows(spark: SparkSession, folder: str, **options) -> int:
+    """Count the keys in the latest state of the stream that feeds ``folder``."""
+    return spark.read.load(checkpoint_of(folder), "statestore", **options).count()
+
+
 def data_files(folder: str | Path) -> list[Path]:
     """List the Parquet files below a local folder."""
     return sorted(Path(folder).rglob("part-*.parquet"))
