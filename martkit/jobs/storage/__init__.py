@@ -1,6 +1,6 @@
 """Lay tables out in folders and files for cheap reads, residency and retention."""
 
-from martkit.jobs.storage.catalog_tables import catalog_table_load
+from martkit.jobs.storage.catalog_tables import catalog_table_load, staged_catalog_merge
 from martkit.jobs.storage.file_layouts import (
     bucketed_sorted_layout,
     multi_axis_clustering,
@@ -26,4 +26,5 @@ __all__ = [
     "residency_split",
     "retention_tiers",
     "small_file_compaction",
+    "staged_catalog_merge",
 ]

@@ -1,30 +1,62 @@
-"""Tables in Spark's own catalog, for readers that know only SQL or only Parquet."""
+"""Tables in Spark's own catalog, for readers that know only SQL."""
 
-import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.jobs.common import POSTING, latest_per_job
+from martkit.functions.dates import moment
+from martkit.jobs.common import POSTING, SALARY, latest_per_job
+from martkit.operators.dedup import keep_last
+from martkit.operators.merge import upsert
+from martkit.sources.catalog import CatalogTable, StagingTable
 from martkit.sources.tables import Store
-from martkit.sources.warehouse import read_table
+from martkit.sources.warehouse import POSTING_COLUMNS, read_table
 
 
 def catalog_table_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, view: str = "all_postings"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, name: str = "all_postings"
 ) -> DataFrame:
-    """Refresh a catalog table of all known postings in full, and count them by origin and title.
+    """Refresh the catalog table of all known postings in full, and count them by origin and title.
 
-    The table is created from the fact table, and the jobs that only the feed knows are inserted.
-    Each run makes a new table in a plain Parquet folder and then points ``view`` at it.
+    It holds the fact table's postings and the jobs that only the feed knows.
     """
-    name = f"{view}_{uuid.uuid4().hex}"
     fact = read_table(spark, data_dir, "job_postings_fact")
-    created = fact.selectExpr(*POSTING, "'fact' AS origin").write.partitionBy("origin")
-    created.saveAsTable(name, "parquet", path=Store(spark, out_dir).path(name))
     latest = latest_per_job(read_table(spark, data_dir, "job_postings_feed"))
-    new_jobs = latest.join(fact, "job_id", "left_anti")
-    new_jobs.selectExpr(*POSTING, "'feed' AS origin").write.insertInto(name)
-    spark.table(name).createOrReplaceTempView(view)
-    by_title = spark.table(name).groupBy("origin", "job_title_short")
+    new_jobs = latest.join(fact, "job_id", "left_anti").selectExpr(*POSTING, "'feed' AS origin")
+    table = CatalogTable(Store(spark, out_dir), name)
+    table.refresh(fact.selectExpr(*POSTING, "'fact' AS origin").union(new_jobs))
+    by_title = table.read().groupBy("origin", "job_title_short")
     return by_title.agg(F.count("*").alias("posting_count"))
+
+
+def merge_through_staging(fact: CatalogTable, staging: StagingTable, feed: DataFrame) -> None:
+    """Stage one run's feed rows and merge each job's last one. Repeating a run changes nothing.
+
+    A new job is inserted. A known one takes only the salary, even a null.
+    """
+    with staging.holding(feed.select("feed_id", *POSTING)) as staged:
+        latest = keep_last(staged, ["job_id"], ["feed_id"], POSTING_COLUMNS)
+        fixed = [column for column in POSTING_COLUMNS if column != SALARY]
+        fact.refresh(upsert(fact.read(), latest, ["job_id"], insert_only=fixed))
+
+
+def staged_catalog_merge(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    name: str = "merged_postings",
+    second_run_from: datetime = datetime(2024, 3, 1),
+) -> DataFrame:
+    """Load the feed in two runs, through a staging table, into a catalog copy of the fact table.
+
+    Returns the table as another session reads it by ``name``.
+    """
+    store, feed = Store(spark, out_dir), read_table(spark, data_dir, "job_postings_feed")
+    fact, staging = CatalogTable(store, name), StagingTable(store, f"{name}_staging")
+    fact.create_if_missing(read_table(spark, data_dir, "job_postings_fact").select(*POSTING))
+    is_early = F.col("load_timestamp") < moment(second_run_from)
+    for in_run in (is_early, ~is_early):
+        merge_through_staging(fact, staging, feed.where(in_run))
+    return fact.read(spark.newSession())

@@ -30,6 +30,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """Like ``full_uri``, but without escapes, which is how Spark's SQL takes a location."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     system, location = _locate(spark, path)
