@@ -36,6 +36,7 @@ _OPTION_TYPES: dict[Any, dict[str, Any]] = {
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "metavar": "TIME", "nargs": "+"},
+    Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
 }
 
