@@ -7,7 +7,12 @@ from martkit.jobs.market.employers import (
     market_set_comparison,
     postings_without_applications,
 )
-from martkit.jobs.market.skills import required_skills_by_location, skill_demand, skill_pairs
+from martkit.jobs.market.skills import (
+    required_skills_by_location,
+    similar_jobs_by_skills,
+    skill_demand,
+    skill_pairs,
+)
 
 __all__ = [
     "application_weighted_salary",
@@ -16,6 +21,7 @@ __all__ = [
     "market_set_comparison",
     "postings_without_applications",
     "required_skills_by_location",
+    "similar_jobs_by_skills",
     "skill_demand",
     "skill_pairs",
 ]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martkit.jobs.common import SALARY, mean_salary
 from martkit.operators.graph import co_occurrence
 from martkit.operators.joins import has_all
+from martkit.operators.similar_sets import most_similar
 from martkit.sources.warehouse import read_table
 
 
@@ -41,6 +42,18 @@ def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.toDF("skill_a", "skill_b", "shared_jobs", "jobs_a", "jobs_b")
 
 
+def similar_jobs_by_skills(
+    spark: SparkSession, data_dir: str, *, per_job: int = 5, min_similarity: float = 0.5
+) -> DataFrame:
+    """Recommend for each job the others whose skills overlap most with its own.
+
+    Similarity is the share of two jobs' skills that both have. A list may miss a better partner.
+    """
+    links = read_table(spark, data_dir, "skills_job_dim")
+    similar = most_similar(links, "job_id", "skill_id", per_job, min_similarity)
+    return similar.toDF("job_id", "place", "similar_job_id", "shared_skills", "similarity")
+
+
 def required_skills_by_location(
     spark: SparkSession, data_dir: str, *, skills: Sequence[str] = ("Python", "SQL")
 ) -> DataFrame:
