@@ -1,5 +1,7 @@
 """Order MinHash (Marçais et al., 2019) over word shingles: the work inside one batch of texts."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -14,81 +16,131 @@ from martkit.llm.workers import bounds_of
 
 # Keeps a product such as 0.8 * 35 on the right side of a whole number.
 ROUNDING = 1e-9
+WORD_TYPE = np.dtype(np.uint32)
+BAG_BITS = 256
 
-_RANKS_AT_ONCE = 4 * 1024**2
+_FURTHER_SAMPLES, _BITS_PER_SAMPLE = 10, 3
+_RANKS_AT_ONCE = 1024**2
 _LAST_RANK = np.iinfo(np.uint32).max
 
 
+@dataclass(frozen=True)
+class Sketches:
+    """One row per text: its ``length`` in words, and for each band a bucket and a path.
+
+    A path spells out further samples, the first in its highest bits. Sorting a bucket by it splits
+    the bucket as each additional sample would. ``bags`` are one-bit MinHashes of the words.
+    """
+
+    length: np.ndarray
+    buckets: np.ndarray
+    paths: np.ndarray
+    bags: np.ndarray
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """What counts as a near copy, and how hard to look for it.
 
-    A text is the sequence of its lower-cased shingles of ``shingle_words`` words. The similarity
-    of two texts is one minus the edit distance of these sequences over the longer one's length.
+    The similarity of two texts is one minus the edit distance of their lower-cased words over the
+    longer one's length.
 
-    Each of the ``bands`` ranks the shingles at random and takes the first ``samples`` in the order
-    of the text. By default two texts of a hundred words or more share a band with a probability of
-    about 0.999 at the threshold, and of over 0.99999 from a similarity of 0.86.
+    Each of the ``bands`` ranks the occurrence-labelled shingles of ``shingle_words`` words at
+    random, and takes the first ``samples`` in the order of the text. With a tenth of the words
+    changed at random, two long texts share a band almost surely; at the threshold, 9 in 10 do.
+    Texts without a shingle in common never do.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    samples: int = 4
-    bands: int = 32
+    samples: int = 2
+    bands: int = 64
 
     def __post_init__(self):
         if min(self.shingle_words, self.samples, self.bands) < 1 or not 0 < self.similarity <= 1:
             raise ValueError("counts must be positive and the similarity above 0 and at most 1")
 
-    def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the names of all texts' shingles and their bounds. A short text is one shingle."""
+    def sketch(self, texts: pa.Array) -> Sketches:
+        """Sketch each text. One that is shorter than a shingle is a single shingle."""
         words = Pieces.words(pc.utf8_lower(texts))
-        padding = np.maximum(self.shingle_words - words.counts, 0)
-        padded = np.insert(words.names(), np.repeat(words.bounds[1:], padding), 0)
-        counts = words.counts + padding - self.shingle_words + 1
-        owner = np.repeat(np.arange(len(counts)), counts)
-        starts = np.arange(len(owner)) + owner * (self.shingle_words - 1)
-        return window_names(padded, self.shingle_words)[starts], bounds_of(counts)
-
-    def sketch(self, texts: pa.Array) -> np.ndarray:
-        """Return one bucket per text and band."""
-        shingles, bounds = self.shingles(texts)
-        keys = occurrence_labels(shingles, bounds).astype(np.uint32)
-        buckets = pair_names(np.arange(self.bands, dtype=np.uint64), 1)
-        multipliers = buckets.astype(np.uint32) | 1
-        places = np.empty((len(texts), self.bands, self.samples), np.int64)
-        for text, (start, stop) in enumerate(pairwise(bounds)):
-            places[text] = start + self._first_ranked(keys[start:stop], multipliers)
-        places.sort()
-        buckets = np.broadcast_to(buckets, places.shape[:2])
-        for sample in range(self.samples):
-            buckets = pair_names(buckets, shingles[places[:, :, sample]])
-        return buckets
-
-    def _first_ranked(self, keys: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-        places = np.empty((self.bands, self.samples), np.int64)
-        step = max(1, _RANKS_AT_ONCE // len(keys))
-        for band in range(0, self.bands, step):
-            ranks = np.multiply.outer(multipliers[band : band + step], keys)
-            rows = np.arange(len(ranks))
-            for sample in range(self.samples):
-                places[band : band + step, sample] = first = ranks.argmin(axis=1)
-                ranks[rows, first] = _LAST_RANK
-        return places
+        names = words.names()
+        shingles, bounds = self._shingles(names, words.bounds)
+        places = _first_ranked(shingles, bounds, self.bands, self.samples + _FURTHER_SAMPLES)
+        buckets = np.tile(np.arange(self.bands, dtype=np.uint64), (len(texts), 1))
+        for in_order in np.sort(places[: self.samples], axis=0):
+            buckets = pair_names(buckets, shingles[in_order])
+        paths = np.zeros(buckets.shape, np.uint64)
+        for sample in range(self.samples, len(places)):
+            position = (places[:sample] < places[sample]).sum(axis=0)
+            step = pair_names(shingles[places[sample]], position) >> 64 - _BITS_PER_SAMPLE
+            paths = paths << _BITS_PER_SAMPLE | step
+        bags = _bags(names, words.bounds)
+        return Sketches(words.counts, buckets.view(np.int64), paths.astype(np.int32), bags)
+
+    def max_bag_distance(self) -> int:
+        """Return in how many bits the bags of texts at the threshold differ, 99 times in 100."""
+        differ = (1 - self.similarity) / (2 - self.similarity)
+        return math.ceil(BAG_BITS * differ + 2.4 * math.sqrt(BAG_BITS * differ * (1 - differ)))
 
     def are_similar(self, left: np.ndarray, right: np.ndarray) -> bool:
-        """Decide exactly, by banded alignment of two sequences of shingles."""
+        """Decide exactly, by banded alignment of two sequences of words."""
         shorter, longer = sorted((left, right), key=len)
         limit = int((1 - self.similarity) * len(longer) + ROUNDING)
         unmatched = np.count_nonzero(np.isin(longer, shorter, invert=True))
         return bool(unmatched <= limit and within_edits(shorter, longer, limit))
 
+    def _shingles(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        padding = np.maximum(self.shingle_words - np.diff(bounds), 0)
+        padded = np.insert(words, np.repeat(bounds[1:], padding), 0)
+        counts = np.diff(bounds) + padding - self.shingle_words + 1
+        owner = np.repeat(np.arange(len(counts)), counts)
+        starts = np.arange(len(owner)) + owner * (self.shingle_words - 1)
+        return window_names(padded, self.shingle_words)[starts], bounds_of(counts)
+
+
+def word_names(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the names of all texts' lower-cased words, for alignment, and their bounds."""
+    words = Pieces.words(pc.utf8_lower(texts))
+    return words.names().astype(WORD_TYPE), words.bounds
+
 
-def occurrence_labels(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Name each shingle together with how often its text has held it before."""
+def occurrence_labels(items: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Name each shingle or word together with how often its text has held it before."""
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    own = pd.Series(pair_names(shingles, owner))
+    own = pd.Series(pair_names(items, owner))
     repeats = own[own.duplicated()]
-    earlier = np.zeros(len(shingles), np.int64)
+    earlier = np.zeros(len(items), np.int64)
     earlier[repeats.index] = repeats.groupby(repeats, sort=False).cumcount() + 1
-    return pair_names(shingles, earlier)
+    return pair_names(items, earlier)
+
+
+def _rankings(
+    items: np.ndarray, bounds: np.ndarray, orders: int
+) -> Iterator[tuple[int, slice, np.ndarray]]:
+    """Yield a text, some of the random orders, and the ranks of its labelled items in those."""
+    keys = occurrence_labels(items, bounds).astype(np.uint32)
+    multipliers = pair_names(np.arange(orders, dtype=np.uint64), 1).astype(np.uint32) | 1
+    for text, (start, stop) in enumerate(pairwise(bounds.tolist())):
+        if start < stop:
+            step = max(1, _RANKS_AT_ONCE // (stop - start))
+            for first in range(0, orders, step):
+                some = slice(first, first + step)
+                yield text, some, np.multiply.outer(multipliers[some], keys[start:stop])
+
+
+def _first_ranked(shingles: np.ndarray, bounds: np.ndarray, bands: int, count: int) -> np.ndarray:
+    """Return by sample, text and band the places of the first ``count`` shingles in rank."""
+    places = np.empty((count, len(bounds) - 1, bands), np.int64)
+    for text, some, ranks in _rankings(shingles, bounds, bands):
+        rows = np.arange(len(ranks))
+        for sample in range(count):
+            places[sample, text, some] = first = ranks.argmin(axis=1)
+            ranks[rows, first] = _LAST_RANK
+    return places + bounds[:-1, None]
+
+
+def _bags(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    least = np.zeros((len(bounds) - 1, BAG_BITS), np.uint32)
+    for text, some, ranks in _rankings(words, bounds, BAG_BITS):
+        least[text, some] = ranks.min(axis=1)
+    return np.packbits(np.bitwise_count(least) & 1, axis=1).view(np.int64)
