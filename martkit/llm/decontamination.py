@@ -1,18 +1,22 @@
 """Find benchmark items in a corpus, also with other numbers, names and units.
 
-Windows of the documents' templates are hash-joined to those of the items. Matches at one offset
-between a document and an item form an alignment. It counts if its slots are consistent: each of
-the item's values is replaced by one value throughout, and different names or units stay different.
-Windows that match word for word always count. Only Spark's own functions are used.
+Windows of the documents' words and of their templates are hash-joined to those of the items. The
+template matches at one offset form an alignment, whose slots must be consistent: each of the item's
+values is replaced by one value throughout, and different names or units stay different. A slot that
+clashes does not count, and neither does an alignment in which most of the names clash.
+
+Wording that many items share, such as an instruction, is no evidence for any of them and is not
+joined. A window thus meets a bounded number of items. Only Spark's own functions are used.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.corpus import filter_by_list, id_and_text, variant, whole_text
-from martkit.llm.templates import NAME, NUMBER, UNIT, with_template
+from martkit.llm.templates import IS_SLOT, NAME, NUMBER, with_template
 from martkit.operators.joins import broadcast_if_small, lookup_join
 from martkit.plans.lineage import materialise, materialise_and_measure
 
@@ -21,23 +25,28 @@ from martkit.plans.lineage import materialise, materialise_and_measure
 MAX_BROADCAST_KEYS = 8_000_000
 
 _DOCUMENT = ("doc_id", "variant")
-_IS_SLOT = f"BETWEEN {NUMBER} AND {UNIT}"
+_ITEM = ("item", "item_id", "item_tokens")
+# A window is cut from the array of this name.
+_LITERAL, _GENERAL = "tokens", "template"
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """How much of an item a document must hold.
 
-    Matching windows of ``window`` tokens must cover ``min_tokens`` of the item or ``min_share`` of
-    it. A shorter item is one window, and under ``shortest_item`` tokens it proves nothing and is
-    ignored. A window with under ``min_fixed`` tokens that are not slots matches only word for word.
+    A window of ``window`` tokens is telling if at most ``max_sharing`` items have it. Matches must
+    cover ``min_tokens`` of an item, or ``min_share`` of what its telling windows cover. A shorter
+    item is one window. A window with under ``min_fixed`` tokens that are not slots matches only
+    word for word, as does an item without telling windows, which must be there in full. An item of
+    under ``shortest_passage`` tokens must be the whole document.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.7
-    shortest_item: int = 4
+    shortest_passage: int = 4
     min_fixed: int = 3
+    max_sharing: int = 4
 
 
 DEFAULT_RULE = LeakRule()
@@ -49,29 +58,39 @@ def find_leaks(
     """Return a row for each ``doc_id``, ``variant`` of its text and ``item_id`` that it holds.
 
     ``matched_tokens`` of the ``item_tokens`` were found, ``verbatim_tokens`` of them unchanged.
-    ``benchmark`` has ``item_id`` and ``text``; equal items count once, under their smallest id.
-    Null and empty texts match nothing on either side.
+    ``benchmark`` has ``item_id`` and ``text``. Equal items count once, under their smallest id, and
+    a rewrite counts for the first of the items that have its template. Texts without a token, null
+    and empty ones included, match nothing on either side.
     """
-    summary = F.struct(F.count("*").alias("count"), F.collect_set("width").alias("widths"))
-    items, (count, widths) = materialise_and_measure(_item_windows(benchmark, rule), summary)
-    keys = items.select("key").distinct()
+    texts = id_and_text(documents).withColumn("variant", variant())
+    items = materialise(_distinct_items(benchmark))
+    summary = F.struct(F.count("*"), F.collect_set(F.struct("track", "width")))
+    windows, (count, shapes) = materialise_and_measure(_telling_windows(items, rule), summary)
+    keys = windows.select("key").distinct()
     matches = (
-        _document_windows(documents, sorted(widths) or [rule.window])
+        _document_windows(texts, sorted(shapes) or [(_LITERAL, rule.window)])
         .join(F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys, "key")
-        .join(broadcast_if_small(items), "key")
+        .join(broadcast_if_small(windows), "key")
     )
     leaks = (
         _alignments(matches)
-        .groupBy(*_DOCUMENT, "item", "item_id", "item_tokens")
-        .agg(_count_places("matched"), _count_places("verbatim"))
+        .groupBy(*_DOCUMENT, *_ITEM, "needed")
+        .agg(*(_count_places(name).alias(f"{name}_tokens") for name in ("matched", "verbatim")))
+        .where("matched_tokens >= needed")
+        .drop("item", "needed")
     )
-    enough = F.least(F.lit(rule.min_tokens), F.col("item_tokens") * rule.min_share)
-    return materialise(leaks.where(F.col("matched_tokens") >= enough).drop("item"))
+    plain = items.join(windows, "item", "left_anti")
+    plain = plain.withColumn("width", F.least("item_tokens", F.lit(rule.window)))
+    if widths := [width for (width,) in plain.select("width").distinct().collect()]:
+        leaks = leaks.unionByName(_whole_items(texts, plain, widths, rule))
+    return materialise(leaks)
 
 
 def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """Say of each row whether it is ``contaminated``, by how many items, and by which one most."""
-    strongest = F.expr("min(struct(-matched_tokens, item_id, matched_tokens, verbatim_tokens))")
+    strongest = F.expr(
+        "min(struct(-matched_tokens, -verbatim_tokens, item_id, matched_tokens, verbatim_tokens))"
+    )
     found = leaks.groupBy(*_DOCUMENT).agg(F.count("*").alias("n_items"), strongest.alias("best"))
     rows = documents.select("doc_id", variant().alias("variant"))
     return lookup_join(rows, found, _DOCUMENT).selectExpr(
@@ -94,37 +113,77 @@ def _window(column: str, width: Column | int) -> Column:
     return F.slice(column, F.col("at") + 1, width)
 
 
-def _key(column: str, width: Column | int) -> Column:
-    return F.xxhash64(F.lit(width), _window(column, width))
+def _key(track: str, width: Column | int) -> Column:
+    return F.xxhash64(F.lit(track == _LITERAL), F.lit(width), _window(track, width))
 
 
-def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    width = F.col("width")
-    fixed = width - F.expr(f"size(filter(kinds, kind -> kind {_IS_SLOT}))")
-    literal = _key("tokens", width)
-    general = F.when(fixed >= rule.min_fixed, _key("template", width)).otherwise(literal)
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
     return (
         with_template(benchmark.select("item_id", whole_text().alias("text")))
-        .groupBy("tokens", "template")
+        .groupBy("tokens", "template", "values", "starts")
         .agg(F.min("item_id").alias("item_id"))
         .withColumns({"item": F.xxhash64("tokens", "template"), "item_tokens": F.size("tokens")})
-        .where(F.col("item_tokens") >= max(1, rule.shortest_item))
-        .withColumn("width", F.least("item_tokens", F.lit(rule.window)))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.col("item_tokens") - width)))
-        .withColumns({"expected": _window("tokens", width), "kinds": _window("template", width)})
-        .withColumn("key", F.explode(F.array_distinct(F.array(literal, general))))
-        .withColumnRenamed("at", "item_at")
-        .drop("tokens", "template")
+        .where("item_tokens > 0")
     )
 
 
-def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
-    keys = [_key(column, width) for width in widths for column in ("tokens", "template")]
+def _item_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Return each window's ``key``, the ``places`` of the tokens in it, and its ``slots``."""
+
+    def cut(track: str, first: str, stop: str) -> DataFrame:
+        slot = "struct(k AS k, starts[at + k] AS place, kind AS kind, values[at + k] AS old)"
+        parts = f"slice(template, at + 1, if(track = '{_GENERAL}', width, 0))"
+        slots = f"filter(transform({parts}, (kind, k) -> {slot}), slot -> slot.kind {IS_SLOT})"
+        width = F.col("width")
+        return (
+            items.withColumn("width", F.least(F.size(track), F.lit(rule.window)))
+            .withColumn("at", F.explode(F.sequence(F.lit(0), F.size(track) - width)))
+            .withColumns({"track": F.lit(track), "key": _key(track, width)})
+            .selectExpr(
+                *(*_ITEM, "form", "track", "width", "key", "at AS item_at"),
+                f"sequence({first}, {stop} - 1) AS places",
+                f"xxhash64(slice(tokens, {first} + 1, {stop} - {first})) AS wording",
+                f"{slots} AS slots",
+            )
+        )
+
+    items = items.where(F.col("item_tokens") >= rule.shortest_passage)
+    items = items.withColumn("form", F.xxhash64("template"))
+    general = cut(_GENERAL, "starts[at]", "coalesce(get(starts, at + width), item_tokens)")
+    general = general.where(F.col("width") - F.size("slots") >= rule.min_fixed)
+    return cut(_LITERAL, "at", "at + width").union(general)
+
+
+def _telling_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Keep the windows that few items share, with the tokens ``needed`` for their item.
+
+    Items of one template are one question with other values. They count once towards the sharing
+    of a template window, unless they all have it word for word, and the first stands for the rest.
+    """
+    windows = materialise(_item_windows(items, rule))
+    forms = windows.groupBy("key", "form").agg(
+        F.count_distinct("item").alias("items"),
+        F.min(F.struct("item_id", "item"))["item"].alias("first_item"),
+        F.min("wording").alias("low"),
+        F.max("wording").alias("high"),
+    )
+    sharing = F.when(F.min("low") == F.max("high"), F.sum("items")).otherwise(F.count("*"))
+    rare = forms.groupBy("key").agg(sharing.alias("sharing"))
+    rare = forms.join(rare.where(F.col("sharing") <= rule.max_sharing), "key", "left_semi")
+    telling = windows.join(rare, ["key", "form"])
+    telling = telling.where((F.col("track") == _LITERAL) | F.expr("item = first_item"))
+    needed = F.least(F.lit(rule.min_tokens), _count_places("places") * rule.min_share)
+    enough = telling.groupBy("item").agg(needed.alias("needed"))
+    return telling.select(*windows.columns).drop("form", "wording").join(enough, "item")
+
+
+def _document_windows(texts: DataFrame, shapes: Sequence[tuple[str, int]]) -> DataFrame:
+    found = _window("values", max(width for _, width in shapes))
     return (
-        with_template(id_and_text(documents).withColumn("variant", variant()))
+        with_template(texts)
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("tokens"))))
-        .withColumn("key", F.explode(F.array(*keys)))
-        .select(*_DOCUMENT, "at", "key", _window("tokens", max(widths)).alias("found"))
+        .withColumn("key", F.explode(F.array(*(_key(*shape) for shape in shapes))))
+        .select(*_DOCUMENT, "at", "key", found.alias("found"), F.size("tokens").alias("doc_tokens"))
     )
 
 
@@ -133,28 +192,55 @@ def _alignments(matches: DataFrame) -> DataFrame:
 
     Every set that is collected here is bounded by the length of the item.
     """
-    bindings = matches.selectExpr(
-        *_DOCUMENT,
-        *("item", "item_id", "item_tokens", "at - item_at AS shift"),
-        "slice(found, 1, width) = expected AS is_verbatim",
-        """inline(transform(kinds, (kind, k) ->
-            struct(item_at + k AS place, kind AS kind, expected[k] AS old, found[k] AS new)))""",
+    bound = "transform(slots, one -> struct(one.place, one.kind, one.old, found[one.k] AS new))"
+    alignments = matches.groupBy(*_DOCUMENT, *_ITEM, "needed", "track", F.expr("at - item_at")).agg(
+        F.expr("array_distinct(flatten(collect_set(places))) AS covered"),
+        F.expr(f"array_distinct(flatten(collect_set({bound}))) AS slots"),
     )
-    alignments = bindings.groupBy(*_DOCUMENT, "item", "item_id", "item_tokens", "shift").agg(
-        F.expr("collect_set(place) AS covered"),
-        F.expr("collect_set(place) FILTER (WHERE is_verbatim) AS verbatim"),
-        F.expr(f"collect_set(struct(kind, old, new)) FILTER (WHERE kind {_IS_SLOT}) AS slots"),
+    # Two numbers may become equal by chance; two names or units may not.
+    clashing = f"""filter(slots, one -> exists(slots, other -> one.kind = other.kind AND if(
+        one.old = other.old, one.new != other.new, one.new = other.new AND one.kind != {NUMBER}
+    )))"""
+
+    def names(slots: str) -> Column:
+        return F.size(F.filter(slots, lambda slot: slot.kind == NAME))
+
+    nothing = F.array().cast("array<int>")
+    consistent = F.array_except("covered", "clashing.place")
+    is_void = 2 * names("clashing") > names("slots")
+    return alignments.withColumn("clashing", F.expr(clashing)).withColumns(
+        {
+            "matched": F.when(is_void, nothing).otherwise(consistent),
+            "verbatim": F.when(F.col("track") == _LITERAL, F.col("covered")).otherwise(nothing),
+        }
     )
-    distinct_things = F.filter("slots", lambda slot: slot.kind.isin(NAME, UNIT))
-    consistent = _all_differ(F.col("slots.old")) & _all_differ(distinct_things["new"])
-    matched = F.when(consistent, F.col("covered")).otherwise(F.col("verbatim"))
-    return alignments.withColumn("matched", matched)
 
 
-def _all_differ(values: Column) -> Column:
-    return F.size(F.array_distinct(values)) == F.size(values)
+def _count_places(column: str) -> Column:
+    return F.size(F.array_distinct(F.flatten(F.collect_set(F.sort_array(column)))))
 
 
-def _count_places(column: str) -> Column:
-    places = F.array_distinct(F.flatten(F.collect_set(F.sort_array(column))))
-    return F.size(places).alias(f"{column}_tokens")
+def _whole_items(
+    texts: DataFrame, items: DataFrame, widths: Sequence[int], rule: LeakRule
+) -> DataFrame:
+    """Find items in full: by their opening, and then by one hash for each length that it has."""
+    openings = items.withColumn("at", F.lit(0)).withColumn("key", _key(_LITERAL, F.col("width")))
+    stretches = (
+        _document_windows(texts, [(_LITERAL, width) for width in widths])
+        .join(broadcast_if_small(openings.select("key", "item_tokens").distinct()), "key")
+        .where(f"item_tokens >= {rule.shortest_passage} OR item_tokens = doc_tokens")
+        .groupBy(*_DOCUMENT)
+        .agg(F.collect_set(F.struct("at", "item_tokens")).alias("stretches"))
+    )
+    candidates = lookup_join(texts, broadcast_if_small(materialise(stretches)), _DOCUMENT, "inner")
+    return (
+        with_template(candidates)
+        .select(*_DOCUMENT, "tokens", F.inline("stretches"))
+        .select(*_DOCUMENT, F.xxhash64(_window("tokens", F.col("item_tokens"))).alias("wording"))
+        .distinct()
+        .join(items.withColumn("wording", F.xxhash64("tokens")), "wording")
+        .selectExpr(
+            *(*_DOCUMENT, "item_id", "item_tokens"),
+            *("item_tokens AS matched_tokens", "item_tokens AS verbatim_tokens"),
+        )
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # The placeholders. Every other token of a template is the hash of its lower-cased spelling.
 NUMBER, NAME, UNIT = 1, 2, 3
+IS_SLOT = f"BETWEEN {NUMBER} AND {UNIT}"
 
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
     fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
@@ -28,18 +29,33 @@ SENTENCE_OPENERS = """a after all an and answer are as at before both but by cal
     question she since so solve suppose that the their then there these they this to was we what
     when where which while who why with you""".split()
 
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,:/][0-9]++)*+|[%$€£¥°]"
+# Scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = (
+    r"฀-໿က-႟ក-៿぀-ヿ"
+    r"㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+)
+_DIGITS = r"[0-9]++(?:[.,:/][0-9]++)*+"
+_LETTERS = rf"(?:[a-zA-Z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])++"
+_TOKEN = f"{_LETTERS}|{_DIGITS}|[%$€£¥°{_UNSPACED}]"
+_SIGN_BEFORE_AMOUNT = rf"([$€£¥]) ?({_DIGITS}(?: (?i:thousand|million|billion)\b)?)"
 
 
 def with_template(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``tokens`` and ``template``, two arrays of numbers of equal length.
+    """Replace ``text`` by its ``tokens``, and by its ``template`` with the ``values`` in it.
 
-    Case, spacing and punctuation are ignored. A name is a capitalised word.
+    All are arrays of numbers, and ``starts`` says at which token each part of the template begins.
+    Case, spacing and punctuation are ignored. A token is a word, or one character of a script
+    without spaces. A name is a run of capitalised words and a number a run of numerals, each known
+    by its first. A currency sign is moved behind its amount, where other units stand.
     """
 
     def listed(words: Iterable[str]) -> str:
         return ", ".join(f"'{word}'" for word in words)
 
+    def one_per_run(column: str) -> str:
+        continues = f"kinds[at] {IS_SLOT} AND at > 0 AND kinds[at] = kinds[at - 1]"
+        return f"filter({column}, (one, at) -> NOT ({continues}))"
+
     placeholder = rf"""CASE
         WHEN word IN ({listed(UNITS)}) THEN {UNIT}
         WHEN word < ':' OR word IN ({listed(NUMBER_WORDS)}) THEN {NUMBER}
@@ -47,12 +63,20 @@ def with_template(rows: DataFrame) -> DataFrame:
             AND written RLIKE r'^\p{{Lu}}\p{{Ll}}' THEN {NAME}
         ELSE xxhash64(word) END"""
     others = [column for column in rows.columns if column != "text"]
+    text = F.regexp_replace("text", _SIGN_BEFORE_AMOUNT, " $2 $1")
     return (
-        rows.withColumn("spellings", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+        rows.withColumn("spellings", F.regexp_extract_all(text, F.lit(_TOKEN), 0))
         .withColumn("words", F.expr("transform(spellings, written -> lower(written))"))
         .selectExpr(
             *others,
             "transform(words, word -> xxhash64(word)) AS tokens",
-            f"zip_with(spellings, words, (written, word) -> {placeholder}) AS template",
+            f"zip_with(spellings, words, (written, word) -> {placeholder}) AS kinds",
+        )
+        .selectExpr(
+            *others,
+            "tokens",
+            f"{one_per_run('kinds')} AS template",
+            f"{one_per_run('tokens')} AS values",
+            f"{one_per_run('transform(kinds, (kind, place) -> place)')} AS starts",
         )
     )

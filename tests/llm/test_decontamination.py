@@ -1,6 +1,9 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
 import re
+from collections import defaultdict
+from itertools import groupby, product
 
 import pytest
 
@@ -8,6 +11,7 @@ from martkit.llm import decontamination
 from martkit.llm.corpus import read_corpus_table
 from martkit.llm.decontamination import contamination_report, find_leaks, remove_contaminated
 from martkit.llm.queries import benchmark_decontamination
+from martkit.llm.templates import UNITS
 from martkit.session import session_settings
 from martkit.sources.schemas import inline_rows
 from tests.llm.support import documents_of, odd_documents, prose, sample_documents
@@ -19,6 +23,9 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Alice", 12, "miles", "Bob", "Alice", "miles", 12)
 SHORT_ITEM = "Which planet has green rings?"
+SHOPPING = "{} has {} apples and buys {} more for {}. How many apples are in the basket at the end?"
+UNSPACED_ITEM = "小明有三个苹果又买了五个，他现在一共有多少个苹果？"
+INSTRUCTION = "read the following question with care and give only the letter of the best answer."
 ITEMS = [
     (1, ITEM),
     (2, ITEM),
@@ -28,6 +35,8 @@ ITEMS = [
     (6, "one"),
     (7, ""),
     (8, None),
+    (9, SHOPPING.format("Tom", 3, 3, "4 dollars")),
+    (10, UNSPACED_ITEM),
     (None, prose(10, 70)),
 ]
 # Passages, and the item that each one leaks.
@@ -38,8 +47,12 @@ CASES = [
     (QUESTION.format("Bob", "seven", "yards", "Alice", "Bob", "yards", "seven"), 1),
     (QUESTION.format("Carol", 9, "km", "Dan", "Erin", "km", 9), None),
     (QUESTION.format("Carol", 9, "km", "Carol", "Carol", "km", 9), None),
-    (QUESTION.format("Carol", 9, "km", "Dan", "Carol", "km", 8), None),
+    (QUESTION.format("Carol", 9, "km", "Dan", "Carol", "km", 8), 1),
     (QUESTION.format(4, "Carol", 5, "km", 4, 5, "Carol"), None),
+    (SHOPPING.format("Tom", 5, 7, "4 dollars"), 9),
+    (SHOPPING.format("Mary Ann", "twenty five", 2, "$4"), 9),
+    (f"问题：{UNSPACED_ITEM}", 10),
+    ("one", None),
     (SHORT_ITEM, 3),
     ("Which planet has red rings?", None),
     (" ".join(map(str, range(20))), 4),
@@ -70,12 +83,82 @@ def test_odd_rows_are_judged_each_by_its_own_text(spark):
     rows = [*odd_documents(), (7, ITEM), (7, ITEM), (8, f"{prose(6, 60_000)} {ITEM}")]
     documents = documents_of(spark, rows)
     leaks = find_leaks(documents, benchmark_of(spark, ITEMS))
-    clean = [row for row in odd_documents() if row[1] != prose(10, 70)]
+    clean = [row for row in odd_documents() if row[1] not in (prose(10, 70), "one")]
     assert_same_rows(remove_contaminated(documents, leaks), documents_of(spark, clean))
     report = contamination_report(documents, leaks).select("doc_id", "contaminated")
     assert_same_rows(report, [(row[0], row not in clean) for row in rows])
 
 
+def test_wording_that_many_items_share_flags_nothing(spark):
+    items = [f"{INSTRUCTION} {prose(seed, 20)}" for seed in range(100)]
+    items += [f"{prose(200, 15)} add {n} to {n + 1} and then halve what you get" for n in range(50)]
+    # Each window of these is shared by five items, although all of them differ.
+    parts = [[prose(300 + 10 * part + n, 8) for n in range(5)] for part in range(3)]
+    items += map(" ".join, product(*parts))
+    clean = [INSTRUCTION, prose(200, 15), " ".join([parts[0][1], parts[1][2]])] * 30
+    leaking = {7: items[7], 100: items[120].replace("20", "99"), 200: items[200]}
+    texts = [f"{prose(900, 9)} {text} {prose(901, 9)}" for text in [*leaking.values(), *clean]]
+    leaks = find_leaks(documents_of(spark, enumerate(texts)), benchmark_of(spark, enumerate(items)))
+    assert_same_rows(leaks.select("doc_id", "item_id"), enumerate(leaking))
+
+
+def matched_plainly(document: str, item: str) -> int:
+    """Count an item's matched tokens by comparing all windows of words and of templates."""
+
+    def kind(word):
+        return "#" if word.isdigit() else "N" if word.istitle() else "U" if word in UNITS else None
+
+    def parts(text):
+        runs = groupby(enumerate(text.split()), lambda token: kind(token[1]) or token)
+        runs = [list(zip(*run, strict=True)) for _, run in runs]
+        return [(kind(words[0]) or words[0], words[0], places) for places, words in runs]
+
+    def equal_windows(left, right):
+        starts = product(range(len(left) - 7), range(len(right) - 7))
+        return [(a, b) for a, b in starts if left[a : a + 8] == right[b : b + 8]]
+
+    matched = {b + k for _, b in equal_windows(document.split(), item.split()) for k in range(8)}
+    found, wanted, alignments = parts(document), parts(item), defaultdict(set)
+    for a, b in equal_windows(*([part[0] for part in side] for side in (found, wanted))):
+        if sum(part[0] not in "#NU" for part in wanted[b : b + 8]) >= 3:
+            alignments[a - b] |= {(*wanted[b + k], found[a + k][1]) for k in range(8)}
+    for bound in alignments.values():
+        clashing = {
+            (sort, places[0])
+            for sort, old, places, new in bound
+            for other_sort, other_old, _, other_new in bound
+            if sort == other_sort and (old == other_old) != (new == other_new)
+            if sort != "#" or old == other_old
+        }
+        if 2 * sum(sort == "N" for sort, _ in clashing) <= sum(part[0] == "N" for part in bound):
+            covered = {place for _, _, places, _ in bound for place in places}
+            matched |= covered - {place for _, place in clashing}
+    return len(matched)
+
+
+def test_templates_and_slots_match_a_brute_force(spark):
+    chance = random.Random(7)
+    values = [["Ann", "Bo", "Cy Lee"], ["1", "2", "3 000"], ["km", "miles"]]
+
+    def filled(pattern):
+        return " ".join(chance.choice(part) if isinstance(part, list) else part for part in pattern)
+
+    def with_slots(seed):
+        words = prose(seed, 24).replace(".", "").split()
+        return [chance.choice(values) if chance.random() < 0.25 else word for word in words]
+
+    patterns = list(map(with_slots, range(8)))
+    items, texts = list(map(filled, patterns)), []
+    for pattern in patterns * 25:
+        first, spoiled = chance.randrange(8), chance.randrange(40)
+        texts.append(filled("x" if n == spoiled else pattern[n] for n in range(first, 24)))
+    expected = [(n, n % 8, matched_plainly(text, items[n % 8])) for n, text in enumerate(texts)]
+    expected = [row for row in expected if row[2] >= 13]
+    leaks = find_leaks(documents_of(spark, enumerate(texts)), benchmark_of(spark, enumerate(items)))
+    assert_same_rows(leaks.select("doc_id", "item_id", "matched_tokens"), expected)
+    assert 50 < len(expected) < 190
+
+
 def test_either_table_may_be_empty(spark):
     assert find_leaks(documents_of(spark, [(1, ITEM)]), benchmark_of(spark, [])).count() == 0
     assert find_leaks(documents_of(spark, []), benchmark_of(spark, ITEMS)).count() == 0
