@@ -1,20 +1,30 @@
 """The wording by which licences are recognised, under their SPDX identifiers."""
 
 from dataclasses import dataclass
+from pathlib import Path
 
 
 @dataclass(frozen=True)
 class Template:
-    """One ``form`` of a licence: its 'text', its standard 'notice' or a one-line 'statement'.
+    """One ``form`` of a licence.
 
-    A passage matches only if it has every word of ``required``, which keeps wordings apart that
-    differ in just a name or a version.
+    That is its whole 'text', the 'heading' of a long text, its standard 'notice', a one-line
+    'statement' or 'claim', or an SPDX 'tag'. A passage matches only if it has every phrase of
+    ``required``, which keeps wordings apart that differ in just a name or a version.
     """
 
     license: str
     form: str
     wording: str
-    required: str = ""
+    required: tuple[str, ...] = ()
+
+
+def texts_in(folder: str) -> list[Template]:
+    """Read whole licences from files that are named after them, as in the SPDX licence list."""
+    return [
+        Template(path.name.removesuffix(".txt"), "text", path.read_text(encoding="utf-8"))
+        for path in sorted(Path(folder).iterdir())
+    ]
 
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
@@ -95,13 +105,42 @@ even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE
 more details.
 You should have received a copy of the {0} along with this program."""
 
-# The name and version of each GNU licence.
+# The name, version and date of each GNU licence.
 _GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3", "3 November 2008"),
+}
+
+# The name and version that a heading or notice of a long licence must give.
+_IDENTITIES = {
+    "Apache-2.0": ("Apache License", "version 2.0"),
+    "MPL-1.1": ("Mozilla Public License", "version 1.1"),
+    "MPL-2.0": ("Mozilla Public License", "version 2.0"),
+    "CC0-1.0": ("CC0 1.0",),
+    "Artistic-1.0": ("Artistic License",),
+    **{key: (name, f"version {version}") for key, (name, version, _) in _GNU_LICENSES.items()},
+}
+
+# How the whole texts of the long licences begin.
+HEADINGS = {
+    "Apache-2.0": """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/
+TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION""",
+    "MPL-1.1": 'MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions. 1.0.1. "Commercial Use" means',
+    "MPL-2.0": 'Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each',
+    "CC0-1.0": """Creative Commons Legal Code CC0 1.0 Universal
+CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM""",
+    "Artistic-1.0": 'The "Artistic License" Preamble The intent of this document is to state',
+    **{
+        key: f"{name} Version {version}, {date} Copyright (C)"
+        for key, (name, version, date) in _GNU_LICENSES.items()
+    },
 }
 
 # The notices that the long licences ask to have at the top of each file.
@@ -113,10 +152,12 @@ Unless required by applicable law or agreed to in writing, software distributed
 distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
 implied. See the License for the specific language governing permissions and limitations under the
 License.""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1
+(the "License"); you may not use this file except in compliance with the License.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/.""",
-    **{license_id: _GNU.format(*named) for license_id, named in _GNU_LICENSES.items()},
+    **{key: _GNU.format(*named) for key, named in _GNU_LICENSES.items() if "GPL" in key},
 }
 
 # The conditions of the Creative Commons licences, by their abbreviations.
@@ -136,7 +177,9 @@ _OPENINGS = (
     "Distributed under",
     "This work is licensed under",
     "This project is licensed under",
+    "Available under",
     "Text is available under",
+    "Licensed under the terms of",
 )
 _NAMES = (
     ("MIT", "the MIT License"),
@@ -146,7 +189,7 @@ _NAMES = (
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("MPL-2.0", "the Mozilla Public License 2.0"),
     ("CC0-1.0", "CC0 1.0"),
-    *((key, f"the {name}, version {version}") for key, (name, version) in _GNU_LICENSES.items()),
+    *((key, "the {}, {}".format(*_IDENTITIES[key])) for key in _GNU_LICENSES),
     *(
         (f"CC-{terms}-{version}", name)
         for terms, spelled in _COMMONS_TERMS.items()
@@ -155,13 +198,20 @@ _NAMES = (
     ),
 )
 
+_TAGGED = sorted({*TEXTS, *HEADINGS, *dict(_NAMES), "MIT-0"})
+
 TEMPLATES = (
-    *(Template(license_id, "text", wording) for license_id, wording in TEXTS.items()),
-    *(Template(license_id, "notice", wording) for license_id, wording in NOTICES.items()),
+    *(Template(key, "text", wording) for key, wording in TEXTS.items()),
+    *(Template(key, "heading", wording, _IDENTITIES[key]) for key, wording in HEADINGS.items()),
+    *(Template(key, "notice", wording, _IDENTITIES[key]) for key, wording in NOTICES.items()),
     *(
-        Template(license_id, "statement", f"{opening} {name}", name.removeprefix("a "))
-        for license_id, name in _NAMES
+        Template(key, "statement", f"{opening} {name}", ("under", name.removeprefix("a ")))
+        for key, name in _NAMES
         for opening in _OPENINGS
     ),
-    Template("LicenseRef-Proprietary", "statement", "All rights reserved"),
+    *(
+        Template(key, "tag", f"SPDX-License-Identifier: {key}", (f"Identifier {key}",))
+        for key in _TAGGED
+    ),
+    Template("LicenseRef-Proprietary", "claim", "All rights reserved"),
 )

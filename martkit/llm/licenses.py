@@ -1,10 +1,10 @@
 """Recognise licences by the Dice coefficient of word bigrams.
 
 A licence is usually a small part of a document, so what is compared with a template is a passage:
-any run of whole sentences or lines. With ``a`` and ``b`` bigrams, ``shared`` of them in common, the
-coefficient is ``2 * shared / (a + b)``. Since ``shared`` exceeds neither size, reaching ``t`` takes
-``t / (2 - t) <= a / b <= (2 - t) / t``. That bound picks the templates for a document and for each
-passage, and stops a passage from growing. It never loses a match.
+any run of words. With ``a`` and ``b`` bigrams, ``shared`` of them in common, the coefficient is
+``2 * shared / (a + b)``. Since ``shared`` exceeds neither size, reaching ``t`` takes
+``t / (2 - t) <= a / b <= (2 - t) / t``. That bound picks the templates for a document, and stops a
+passage from growing. It never loses a match.
 """
 
 import re
@@ -21,13 +21,18 @@ from pyspark.sql import functions as F
 
 from martkit.llm.corpus import id_and_text
 from martkit.llm.license_templates import TEMPLATES, Template
-from martkit.llm.workers import Columns, bounds_of, map_batches
+from martkit.llm.workers import Columns, map_batches
 
 MIN_DICE = 0.8
 
 _MATCHES = "array<struct<license: string, form: string, dice: double, start: int, end: int>>"
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
-_SENTENCE = re.compile(r"\S(?:[^\n.!?]++|[.!?](?!\s))*+[.!?]?")
+_PUNCTUATION = re.compile(r"[^\w\s]*")
+_CLAUSE_END = re.compile(r"[ \t]*(?:[^\w \t]|\Z)")
+_NEGATION = r"(?:\b(?:not|never|neither|nor|no longer)|n['’]t)\b"
+# A negation, at most two words before the end of what is searched.
+_JUST_NEGATED = re.compile(rf"(?i){_NEGATION}[*_ ]+(?:\w+ +){{0,2}}\Z")
+_NEGATION_REACH = 60
 # Spellings that do not change a licence's meaning.
 _SAME_WORD = {
     "licence": "license",
@@ -80,6 +85,20 @@ def normalised_words(text: str) -> list[str]:
     return list(map(_SAME_WORD.get, words, words))
 
 
+def _spaced(words: Sequence[str]) -> str:
+    return f" {' '.join(words)} "
+
+
+def _is_meant(text: str, start: int, end: int, form: str) -> bool:
+    """Tell whether a short passage is asserted: not negated and, if a claim, ending a clause."""
+    if form not in ("statement", "claim"):
+        return True
+    is_negated = _JUST_NEGATED.search(text, max(0, start - _NEGATION_REACH), start)
+    if is_negated or re.search(_NEGATION, text[start:end], re.IGNORECASE):
+        return False
+    return form != "claim" or bool(_CLAUSE_END.match(text, end))
+
+
 class TemplateIndex:
     """The templates as a table of how often each one has each bigram."""
 
@@ -89,7 +108,10 @@ class TemplateIndex:
             raise ValueError("templates need two words, and the threshold must be in (0, 1]")
         self._templates, self._min_dice = templates, min_dice - _ROUNDING
         self._min_ratio = self._min_dice / (2 - self._min_dice)
-        self._required = [set(normalised_words(template.required)) for template in templates]
+        self._required = [
+            [_spaced(normalised_words(phrase)) for phrase in template.required]
+            for template in templates
+        ]
         # Bigrams are numbered from 1, and 0 stands for all that no template has.
         self._numbers = {bigram: n for n, bigram in enumerate(sorted(set().union(*bags)), 1)}
         self._counts = np.zeros((len(self._numbers) + 1, len(bags)), np.int32)
@@ -107,40 +129,49 @@ class TemplateIndex:
         return chosen
 
     def passages(self, text: str) -> Iterator[tuple[float, Match]]:
-        """Yield every match, after its strength: its shared bigrams times its coefficient."""
-        words = normalised_words(text)
-        known = list(filter(None, map(self._numbers.get, pairwise(words))))
-        possible = self._shared(known) >= self._min_ratio * self._sizes
-        if not possible.any():
+        """Yield each template's strongest match from each word on, after its strength.
+
+        That is its shared bigrams times its coefficient. A match opens with a shared bigram.
+        """
+        known = Counter(filter(None, map(self._numbers.get, pairwise(normalised_words(text)))))
+        counts = np.array(list(known.values()), np.int32).reshape(-1, 1)
+        shared = np.minimum(self._counts[list(known)], counts).sum(axis=0)
+        possible = np.flatnonzero(shared >= self._min_ratio * self._sizes)
+        if not len(possible):
             return
-        sentences = list(_SENTENCE.finditer(text))
-        lengths = np.array([len(normalised_words(sentence[0])) for sentence in sentences])
-        spans = [sentences[number].span() for number in np.flatnonzero(lengths)]
-        bounds = bounds_of(lengths[lengths > 0]).tolist()
-        bigrams = [self._numbers.get(bigram, 0) for bigram in pairwise(words)]
-        known_before = bounds_of(np.sign(bigrams)).tolist()
-        longest = self._sizes[possible].max() / self._min_ratio
-        for first, start in enumerate(bounds[:-1]):
-            for last in range(first, len(spans)):
-                stop = bounds[last + 1] - 1
-                if stop - start > longest:
-                    break
-                if known_before[stop] - known_before[start] > self._min_ratio * (stop - start):
-                    passage = bigrams[start:stop], words[start : stop + 1]
-                    yield from self._score(*passage, possible, spans[first][0], spans[last][1])
-
-    def _score(
-        self, bigrams: list[int], words: list[str], possible: np.ndarray, start: int, end: int
-    ) -> Iterator[tuple[float, Match]]:
-        ratios = self._sizes / len(bigrams)
-        columns = np.flatnonzero(possible & (np.minimum(ratios, 1 / ratios) >= self._min_ratio))
-        for column, shared in zip(columns, self._shared(bigrams, columns), strict=True):
-            dice = float(2 * shared / (len(bigrams) + self._sizes[column]))
-            if dice >= self._min_dice and self._required[column].issubset(words):
-                template = self._templates[column]
-                yield shared * dice, Match(template.license, template.form, dice, start, end)
-
-    def _shared(self, bigrams: list[int], columns: np.ndarray | slice = slice(None)) -> np.ndarray:
-        bag = Counter(bigrams)
-        counts = np.array(list(bag.values()), np.int32).reshape(-1, 1)
-        return np.minimum(self._counts[list(bag)][:, columns], counts).sum(axis=0)
+        spelled = list(_WORD.finditer(text))
+        words = [_SAME_WORD.get(word := found[0].lower(), word) for found in spelled]
+        bigrams = np.array([self._numbers.get(bigram, 0) for bigram in pairwise(words)], int)
+        everything = _spaced(words)
+        for column in possible:
+            template, required = self._templates[column], self._required[column]
+            if not all(phrase in everything for phrase in required):
+                continue
+            for first, last, shared, dice in self._strongest_runs(bigrams, column):
+                start, end = spelled[first].start(), spelled[last].end()
+                is_named = all(phrase in _spaced(words[first : last + 1]) for phrase in required)
+                if is_named and _is_meant(text, start, end, template.form):
+                    end = _PUNCTUATION.match(text, end).end()
+                    yield shared * dice, Match(template.license, template.form, dice, start, end)
+
+    def _strongest_runs(self, bigrams: np.ndarray, column: int) -> Iterator[tuple]:
+        """Yield the first and last word, shared bigrams and coefficient of each match."""
+        allowed, size = self._counts[bigrams, column], self._sizes[column]
+        places = np.flatnonzero(allowed)
+        # A bigram is shared unless the passage also holds this earlier occurrence of it.
+        order = np.argsort(bigrams[places], kind="stable")
+        by_bigram = places[order]
+        earlier = np.arange(len(places)) - allowed[by_bigram]
+        uses_up = by_bigram.take(earlier, mode="clip")
+        surplus_after = np.empty(len(places), int)
+        is_same = (earlier >= 0) & (bigrams[uses_up] == bigrams[by_bigram])
+        surplus_after[order] = np.where(is_same, uses_up, -1)
+
+        stops = np.searchsorted(places, places + size / self._min_ratio)
+        for opening in np.flatnonzero(stops - np.arange(len(places)) >= self._min_ratio * size):
+            first, reach = places[opening], slice(opening, stops[opening])
+            shared = np.cumsum(surplus_after[reach] < first)
+            dice = 2 * shared / (places[reach] - first + 1 + size)
+            best = np.argmax(shared * dice * (dice >= self._min_dice))
+            if dice[best] >= self._min_dice:
+                yield first, places[reach][best] + 1, int(shared[best]), float(dice[best])

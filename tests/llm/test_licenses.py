@@ -2,17 +2,41 @@ import random
 import textwrap
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
-from martkit.llm.license_templates import NOTICES, TEMPLATES, TEXTS, Template
-from martkit.llm.licenses import MIN_DICE, TemplateIndex, scan_licenses
+from martkit.llm.license_templates import NOTICES, TEMPLATES, TEXTS, Template, texts_in
+from martkit.llm.licenses import MIN_DICE, TemplateIndex, normalised_words, scan_licenses
 from martkit.llm.queries import license_scan
 from tests.llm.support import documents_of, odd_documents, prose, sample_documents
 from tests.support import assert_same_rows, data_folder
 
 INDEX = TemplateIndex(TEMPLATES, MIN_DICE)
 
+# Debian and its relatives keep the whole texts of these licences here.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_TEXTS = {
+    **{name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()},
+    **{name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()},
+    "BSD": "BSD-3-Clause",
+}
+
+
+def strongest_runs(words, template, min_dice):
+    """Compare every run of words with a template, and yield the best from each word on."""
+    theirs = Counter(pairwise(normalised_words(template.wording)))
+    their_size = theirs.total()
+    for first, opening in enumerate(pairwise(words)):
+        runs, ours, shared = [], Counter(), 0
+        for size, bigram in enumerate(pairwise(words[first:]) if opening in theirs else (), 1):
+            ours[bigram] += 1
+            shared += ours[bigram] <= theirs[bigram]
+            dice = 2 * shared / (size + their_size)
+            runs += [(shared * dice, dice, first, first + size)] * (dice >= min_dice)
+        if runs:
+            yield max(runs, key=lambda run: run[0])
+
 
 def test_every_template_is_recognised_inside_other_text():
     before = f"{prose(1, 40)}\n"
@@ -37,6 +61,10 @@ def test_layout_spelling_and_small_edits_do_not_matter(name):
         "This work is licensed under the Example Public License, version 3.",
         "Licensed under the Apache License, Version 1.1.",
         "They argued that not all rights reserved for the crown were used.",
+        "They used all rights reserved for the crown.",
+        "This project is **not** licensed under the MIT License.",
+        "This project is not licensed under the MIT License.",
+        "It isn't currently distributed under the GNU General Public License, version 3.",
         TEXTS["MIT"][:400],
     ],
 )
@@ -44,6 +72,32 @@ def test_mentions_and_fragments_are_no_licence(text):
     assert INDEX.find(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+        ("This library is licensed under the MIT License, see the LICENSE file.", "MIT"),
+        ("Do not edit. Released under CC BY-SA 4.0 by its authors", "CC-BY-SA-4.0"),
+    ],
+)
+def test_tags_and_statements_inside_a_sentence(text, name):
+    assert [match.license for match in INDEX.find(text)] == [name]
+
+
+@pytest.mark.parametrize("file", SYSTEM_TEXTS)
+def test_whole_texts_get_their_own_name_and_version(file):
+    if not (SYSTEM_FOLDER / file).exists():
+        pytest.skip("this system has no copy of the licence")
+    assert INDEX.find((SYSTEM_FOLDER / file).read_text())[0].license == SYSTEM_TEXTS[file]
+
+
+def test_further_texts_come_from_a_folder(tmp_path):
+    (tmp_path / "Example-1.0.txt").write_text(prose(1, 3000))
+    (match,) = TemplateIndex(texts_in(tmp_path), MIN_DICE).find(prose(1, 2700))
+    assert match.license == "Example-1.0" and 0.94 < match.dice < 0.95
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
 def test_the_size_bounds_lose_no_match(min_dice):
     chance = random.Random(1)
@@ -54,16 +108,13 @@ def test_the_size_bounds_lose_no_match(min_dice):
     templates = [Template(str(number), "text", line(12)) for number in range(12)]
     index = TemplateIndex(templates, min_dice)
     for _ in range(30):
-        lines = [line(5).replace("d", "x", 1) for _ in range(8)]
-        expected = []
-        for first, stop in ((a, b) for a in range(8) for b in range(a + 1, 9)):
-            ours = Counter(pairwise(" ".join(lines[first:stop]).split()))
-            span = len("".join(lines[:first])) + first, len("\n".join(lines[:stop]))
-            for template in templates:
-                theirs = Counter(pairwise(template.wording.split()))
-                dice = 2 * (ours & theirs).total() / (ours + theirs).total()
-                expected += [(template.license, "text", dice, *span)] * (dice >= min_dice)
-        assert_same_rows([match for _, match in index.passages("\n".join(lines))], expected)
+        words = " ".join(line(5).replace("d", "x", 1) for _ in range(8)).split()
+        expected = [
+            (template.license, "text", dice, 2 * first, 2 * last + 1)
+            for template in templates
+            for _, dice, first, last in strongest_runs(words, template, min_dice)
+        ]
+        assert_same_rows([match for _, match in index.passages(" ".join(words))], expected)
 
 
 def test_odd_rows_have_no_licence_and_the_strongest_comes_first(spark):
@@ -79,6 +130,28 @@ def test_no_documents_give_no_rows(spark):
     assert scan_licenses(documents_of(spark, [])).collect() == []
 
 
+def test_the_sample_matches_a_comparison_of_every_passage(spark):
+    def strongest(text):
+        words = normalised_words(text)
+        spaced = f" {' '.join(words)} "
+        matches = [
+            (strength, template.license, dice)
+            for template, phrases in required.items()
+            if all(phrase in spaced for phrase in phrases)
+            for strength, dice, _, _ in strongest_runs(words, template, MIN_DICE)
+        ]
+        return max(matches, default=(0, None, None))[1:]
+
+    required = {
+        template: [f" {' '.join(normalised_words(phrase))} " for phrase in template.required]
+        for template in TEMPLATES
+    }
+    expected = [(doc_id, *strongest(text)) for doc_id, text in sample_documents("sf0.001")]
+    scanned = license_scan(spark, data_folder("sf0.001"))
+    assert_same_rows(scanned.select("doc_id", "license", "dice"), expected)
+    assert any(name for _, name, _ in expected)
+
+
 def test_the_sample_licences_are_all_found(spark):
     markers = {
         "MIT License": "MIT",
