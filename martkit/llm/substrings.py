@@ -8,26 +8,28 @@ Shuffling every window of a corpus would move several times its size. Three roun
    document for each. Two different windows would have to agree in 96 bits to be confused.
 3. Cut. Each document drops the words of the windows that an earlier one holds.
 
-A batch settles the repeats within itself and reports each name only once, so a passage that fills a
-third of the corpus sends one row per batch to its group.
+A batch settles the repeats within itself and reports each name only once. The names that are common
+in a sample of the texts are also sent to every task, with a document that holds them. Reports which
+that settles never go to their name's group, so no group is hot. No result depends on the sample.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.corpus import id_and_text, variant
 from martkit.llm.recompression import anchor_names
+from martkit.llm.steps import store_step
 from martkit.llm.words import WordRanges, covered_places, pair_names, window_names
 from martkit.llm.workers import Columns, bounds_of, map_batches
 from martkit.operators.joins import lookup_join
-from martkit.plans.lineage import materialise
-from martkit.session import session_settings
+from martkit.plans.lineage import materialise_and_measure
 
 WINDOW_WORDS = 13
 
@@ -39,7 +41,9 @@ _COUNT_BITS = 31
 _RESULT = """doc_id bigint, n_words bigint, n_removed bigint,
     removed array<struct<start: bigint, stop: bigint>>, text string"""
 _DOCUMENT = ("doc_id", "variant")
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SAMPLED_SHARE = 1 / 256
+# A common name has at least one part in this many of the sample's repeats, so they are no more.
+_MAX_COMMON_NAMES = 500_000
 
 
 def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -55,25 +59,51 @@ def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) ->
     if width < 1:
         raise ValueError("a window needs at least one word")
     texts = id_and_text(documents).withColumn("variant", variant())
-    settled = F.col("stretch").bitwiseAND(1) == 1
 
-    symbols = map_batches(texts, partial(_report_symbols, width=width), _REPORTS)
+    def symbols(some: DataFrame) -> DataFrame:
+        return map_batches(some, partial(_report_symbols, width=width), _REPORTS)
+
+    def windows(some: DataFrame) -> DataFrame:
+        suspected = lookup_join(some, suspects, _DOCUMENT, "inner")
+        return map_batches(suspected, partial(_report_windows, width=width), _WINDOW_REPORTS)
+
     is_shared = F.count("*").over(Window.partitionBy("name")) > 1
-    suspects = _stretches(symbols.withColumn("marked", settled | is_shared))
+    suspects = _stretches(_cooled(symbols, texts, ["name"], F.isnotnull("seen")), is_shared)
 
-    suspected = lookup_join(texts, suspects, _DOCUMENT, "inner")
-    windows = map_batches(suspected, partial(_report_windows, width=width), _WINDOW_REPORTS)
-    is_first = F.equal_null("doc_id", F.min("doc_id").over(Window.partitionBy("name", "symbol")))
-    repeats = _stretches(windows.withColumn("marked", settled | ~is_first))
+    name = ["name", "symbol"]
+    is_first = F.equal_null("doc_id", F.min("doc_id").over(Window.partitionBy(*name)))
+    follows_holder = F.expr("holder < doc_id OR doc_id IS NULL AND holder IS NOT NULL")
+    repeats = _stretches(_cooled(windows, texts, name, follows_holder), ~is_first)
 
     return map_batches(lookup_join(texts, repeats, _DOCUMENT), partial(_cut, width=width), _RESULT)
 
 
-def _stretches(reports: DataFrame) -> DataFrame:
-    """End a round: store each document's marked stretches, and let Spark free the round's files."""
-    marked = reports.where("marked").groupBy(*_DOCUMENT)
-    with session_settings(reports.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialise(marked.agg(F.collect_set("stretch").alias("stretches")))
+def _cooled(
+    report: Callable[[DataFrame], DataFrame], texts: DataFrame, name: list[str], is_settled: Column
+) -> DataFrame:
+    """Return the texts' reports, with those that a common name settles marked and spread out.
+
+    ``is_settled`` may use how often the sample has ``seen`` the name, and its first ``holder``.
+    """
+    sampled = report(texts.sample(fraction=_SAMPLED_SHARE, seed=0)).groupBy(*name)
+    sampled = sampled.agg(F.count("*").alias("seen"), F.min("doc_id").alias("holder"))
+    repeated, total = materialise_and_measure(sampled.where("seen > 2"), F.sum("seen"))
+    common = repeated.where(F.col("seen") * _MAX_COMMON_NAMES >= (total or 0))
+    reports = report(texts)
+    spread = F.xxhash64(*reports.columns)
+    return (
+        reports.join(F.broadcast(common), name, "left")
+        .withColumn("name", F.when(is_settled, spread).otherwise(F.col("name")))
+        .withColumn("stretch", F.col("stretch").bitwiseOR(F.when(is_settled, 1).otherwise(0)))
+        .select(*reports.columns)
+    )
+
+
+def _stretches(reports: DataFrame, is_marked: Column) -> DataFrame:
+    """End a round: store each document's stretches that are marked or were settled before."""
+    settled = F.col("stretch").bitwiseAND(1) == 1
+    marked = reports.withColumn("marked", settled | is_marked).where("marked").groupBy(*_DOCUMENT)
+    return store_step(marked.agg(F.collect_set("stretch").alias("stretches")))
 
 
 def _report_symbols(batch: pa.RecordBatch, width: int) -> Columns:

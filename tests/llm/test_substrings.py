@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from martkit.llm import substrings
 from martkit.llm.queries import substring_dedup
 from martkit.llm.recompression import Symbols, anchor_names, compress_pairs, compress_runs
 from martkit.llm.substrings import remove_repeated_passages
@@ -106,6 +107,20 @@ def test_odd_rows_match_brute_force(spark, partitions):
     assert_same_rows(cleaned(spark, odd_documents(), 13, partitions), brute_force(odd_documents()))
 
 
+def test_a_passage_in_every_batch_gathers_in_no_group(spark, monkeypatch):
+    rows = [(n, f"{prose(n, 5)} {prose(0, 20)}") for n in range(1, 400)]
+    rows, largest, stretches = [*rows, (None, rows[0][1]), rows[0]], [], substrings._stretches
+
+    def measure_and_store(reports, is_marked):
+        largest.append(reports.groupBy("name").count().agg({"count": "max"}).first()[0])
+        return stretches(reports, is_marked)
+
+    monkeypatch.setattr(substrings, "_stretches", measure_and_store)
+    monkeypatch.setattr(substrings, "_SAMPLED_SHARE", 0.5)
+    assert_same_rows(cleaned(spark, rows, partitions=16), brute_force(rows))
+    assert max(largest) < 8
+
+
 def test_no_documents_give_no_rows(spark):
     assert cleaned(spark, []).count() == 0
 
