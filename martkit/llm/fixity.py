@@ -118,7 +118,7 @@ def _subtree(
             child = yield from _subtree(name, members, depth + 1, start)
             digest.update(start.to_bytes(8) + child)
     else:
-        (stretch,) = stretches
+        (stretch,) = (stretch for stretch in stretches if stretch.length)
         node, digest = node | describe(stretch), hashlib.sha256(_LEAF_PREFIX + stretch.sha256)
     yield node | {"digest": digest.digest()}
     return digest.digest()

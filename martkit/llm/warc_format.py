@@ -16,8 +16,9 @@ _PLAIN_MAGIC = b"WARC/1."
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _GZIP_LEVEL = 3
 _CHUNK_BYTES = 8192
-_MAX_HEADER_BYTES = 1024**2
-_ESCAPES = str.maketrans({"\r": "%0D", "\n": "%0A", "\t": "%09", " ": "%20"})
+_ESCAPES = {code: f"%{code:02X}" for code in range(ord(" ") + 1)}
+
+Record = tuple[dict[str, str], bytes]
 
 
 @dataclass(frozen=True)
@@ -53,41 +54,84 @@ def encode_resource(name: str, url: str | None, html: str | None, captured: date
 def scan(stream: BinaryIO, compressed: bool) -> Iterator[Stretch]:
     """Divide a whole file into records and damaged stretches, holding one record at a time.
 
-    Damage ends where the next record seems to begin, so it never hides the records after it.
+    Damage ends where the next record seems to begin, so it never hides the records after it. Where
+    one gzip member holds several records, the last has its range and the others have length 0.
     """
-    read, magic = (_read_member, _GZIP_MAGIC) if compressed else (_read_record, _PLAIN_MAGIC)
+    read, magic = (_read_member, _GZIP_MAGIC) if compressed else (_read_plain, _PLAIN_MAGIC)
     offset, size = 0, stream.seek(0, io.SEEK_END)
     while offset < size:
         stream.seek(offset)
         try:
-            headers, block = read(stream, size - offset)
+            records = read(stream)
+            record = next(records)
+            for following in records:
+                yield Stretch(offset, 0, hashlib.sha256().digest(), *record)
+                record = following
             stop = stream.tell()
         except (ValueError, zlib.error):
-            headers, block, stop = None, None, _find(stream, magic, offset + 1, size)
-        yield Stretch(offset, stop - offset, _hash_range(stream, offset, stop), headers, block)
+            record, stop = (None, None), _find(stream, magic, offset + 1, size)
+        yield Stretch(offset, stop - offset, _hash_range(stream, offset, stop), *record)
         offset = stop
 
 
-def _read_member(stream: BinaryIO, available: int) -> tuple[dict[str, str], bytes]:
-    inflater, record = zlib.decompressobj(_GZIP_WINDOW), io.BytesIO()
-    while not inflater.eof:
-        if not (chunk := stream.read(min(available, _CHUNK_BYTES))):
-            raise ValueError("the gzip member is cut off")
-        record.write(inflater.decompress(chunk))
-    stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    size = record.tell()
-    record.seek(0)
-    parsed = _read_record(record, size)
-    if record.tell() != size:
-        raise ValueError("the gzip member holds more than one record")
-    return parsed
+class _Member(io.RawIOBase):
+    """The content of the gzip member at which a stream stands. It leaves the stream at its end."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self._inflater = stream, zlib.decompressobj(_GZIP_WINDOW)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflater, content = self._inflater, b""
+        while not (content or inflater.eof):
+            chunk = inflater.unconsumed_tail or self._stream.read(_CHUNK_BYTES)
+            content = inflater.decompress(chunk, len(buffer))
+            if inflater.eof:
+                self._stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
+            elif not (chunk or content):
+                raise ValueError("the gzip member is cut off")
+        buffer[: len(content)] = content
+        return len(content)
+
+
+def _read_member(stream: BinaryIO) -> Iterator[Record]:
+    content = io.BufferedReader(_Member(stream))
+    yield _read_record(content)
+    while content.peek(1):
+        yield _read_record(content)
+
+
+def _read_plain(stream: BinaryIO) -> Iterator[Record]:
+    yield _read_record(stream)
+
+
+def _read_line(stream: BinaryIO) -> str:
+    """Read a header line of any length, but give up in the zeros of a damaged file."""
+    chunks = [stream.readline(_CHUNK_BYTES)]
+    while not chunks[-1].endswith(b"\n"):
+        if not chunks[-1] or b"\0" in chunks[-1]:
+            raise ValueError("the header is cut off")
+        chunks.append(stream.readline(_CHUNK_BYTES))
+    return b"".join(chunks).decode(errors="replace")
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in chunks, so that a damaged length reserves no memory."""
+    block = io.BytesIO()
+    while block.tell() != length:
+        if length < 0 or not block.write(stream.read(min(length - block.tell(), _CHUNK_BYTES))):
+            raise ValueError("the block is cut off")
+    return block.getvalue()
 
 
-def _read_record(stream: BinaryIO, available: int) -> tuple[dict[str, str], bytes]:
-    if not stream.readline(_MAX_HEADER_BYTES).startswith(_PLAIN_MAGIC):
+def _read_record(stream: BinaryIO) -> Record:
+    if stream.read(len(_PLAIN_MAGIC)) != _PLAIN_MAGIC:
         raise ValueError("no version line")
+    _read_line(stream)
     headers, name = {}, None
-    while (line := stream.readline(_MAX_HEADER_BYTES).decode(errors="replace")) != "\r\n":
+    while (line := _read_line(stream)) != "\r\n":
         if name and line.startswith((" ", "\t")):
             headers[name] += f" {line.strip()}"
         elif ":" in line:
@@ -95,10 +139,7 @@ def _read_record(stream: BinaryIO, available: int) -> tuple[dict[str, str], byte
             headers[name := name.lower()] = value.strip()
         else:
             raise ValueError("the header is cut off")
-    length = int(headers.get("content-length", ""))
-    if not 0 <= length <= available:
-        raise ValueError("the block is cut off")
-    block = stream.read(length)
+    block = _read_block(stream, int(headers.get("content-length", "")))
     if stream.read(len(_END)) != _END or not _digest_holds(headers, block):
         raise ValueError("the block is not the one that the header describes")
     return headers, block

@@ -56,6 +56,23 @@ def test_plain_records_are_checked_against_their_digest():
     assert stretches[0].headers["note"] == "two lines"
 
 
+def test_a_header_line_of_any_length_reads_back():
+    url = f"http://example.org/{'a' * 3_000_000}\0"
+    content = io.BytesIO(warc_format.encode_resource("1", url, "x", CAPTURED))
+    (stretch,) = warc_format.scan(content, True)
+    assert stretch.headers["warc-target-uri"] == url.replace("\0", "%00")
+
+
+def test_an_archive_that_was_gzipped_as_a_whole_is_read_and_audited(spark, tmp_path):
+    whole = gzip.compress(b"".join(gzip.decompress(record(number)) for number in range(5)))
+    primary = archive(tmp_path / "primary", all=[whole, record(5)])
+    records = read_warc(spark, primary).select("url", "intact")
+    assert_same_rows(records, [(f"http://example.org/{number}", True) for number in range(6)])
+    replica = archive(tmp_path / "replica", all=[flipped(whole, len(whole) // 2), record(5)])
+    findings = audit_replicas(spark, primary, replica).select("offset", "length", "finding")
+    assert_same_rows(findings, [(0, len(whole), "replica_damaged")])
+
+
 @given(st.integers(0, 250), st.integers(0, 40), st.binary(max_size=20))
 def test_any_damage_is_covered_and_spares_the_neighbours(place, lost, inserted):
     first, middle, last = (record(number, 30) for number in range(3))
