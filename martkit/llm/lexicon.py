@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.columns import computed_once
 from martkit.llm.corpus import id_and_text
+from martkit.plans.lineage import materialise
 
 # English insults. One of them alone fails no document, since most have a harmless use too.
 ABUSIVE_WORDS = tuple(
@@ -19,7 +20,6 @@ def learn_abusive_words(
     labels: DataFrame,
     *,
     max_documents: int = 20_000,
-    max_words: int = 20_000,
     min_contexts: int = 5,
     min_ratio: float = 20.0,
 ) -> list[str]:
@@ -39,7 +39,7 @@ def learn_abusive_words(
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}++"), 0)
     neighbours = F.xxhash64(F.get("words", F.col("at") - 1), F.get("words", F.col("at") + 1))
     totals = Observation()
-    ranked = (
+    odds = materialise(
         id_and_text(documents)
         .join(F.broadcast(sample), "doc_id")
         .select("toxic", computed_once(words).alias("words"))
@@ -52,9 +52,8 @@ def learn_abusive_words(
         .observe(totals, F.sum("contexts").alias("toxic"), F.sum("harmless").alias("other"))
         .where(F.col("contexts") >= max(1, min_contexts))
         .select("word", (F.col("contexts") / (F.col("harmless") + 1)).alias("odds"))
-        .orderBy(F.desc("odds"), "word")
-        .limit(max_words)
-        .collect()
     )
-    scale = totals.get["other"] / totals.get["toxic"] if ranked else 0
-    return [word for word, odds in ranked if odds * scale >= min_ratio]
+    if odds.isEmpty():
+        return []
+    marked = odds.where(F.col("odds") * (totals.get["other"] / totals.get["toxic"]) >= min_ratio)
+    return sorted(word for word, _ in marked.collect())

@@ -5,6 +5,7 @@ bit per failed rule. A policy is a mask over those bits. Trying another policy,
 rule contributes, reads only the ledger.
 """
 
+import zlib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -55,6 +56,8 @@ RULES = {
     "teasers": "100 * n_ellipsis_lines > 30 * n_lines",
     "abusive": "n_abusive_words >= 2 AND 200 * n_abusive_words > n_words",
 }
+# Changes with any rule or threshold, so that a stored ledger says by which its bits were set.
+RULES_VERSION = zlib.crc32(repr(RULES).encode())
 
 _PHRASE_WORDS = 3
 _SYMBOL = "[#*$%&|<>]"
@@ -106,9 +109,9 @@ def write_ledger(
 ) -> DataFrame:
     """Measure every document, evaluate every rule, store the result as Parquet and return it.
 
-    A row has ``doc_id``, a hash of the text as ``variant``, the ``MEASUREMENTS`` and ``failures``.
-    A null or empty text measures 0 throughout and fails only 'too_short'. Repeated rows are
-    repeated in the ledger. Without a ``path`` the ledger goes to scratch space.
+    A row has ``doc_id``, a hash of the text as ``variant``, the ``MEASUREMENTS``, ``failures`` and
+    the ``rules_version``. A null or empty text measures 0 throughout and fails only 'too_short'.
+    Repeated rows are repeated in the ledger. Without a ``path`` it goes to scratch space.
     """
     spark = documents.sparkSession
     path = path or f"{scratch_folder(spark)}/ledger"
@@ -116,7 +119,8 @@ def write_ledger(
     texts = id_and_text(documents).withColumn("variant", variant())
     bits = " | ".join(f"if({fails}, {rule_bit(rule)}L, 0L)" for rule, fails in RULES.items())
     measure = partial(_measure, abusive=[word + end for word in abusive_words for end in ("", "s")])
-    ledger = map_batches(texts, measure, schema).withColumn("failures", F.expr(bits))
+    verdicts = {"failures": F.expr(bits), "rules_version": F.lit(RULES_VERSION).cast("bigint")}
+    ledger = map_batches(texts, measure, schema).withColumns(verdicts)
     ledger.write.parquet(path)
     return spark.read.schema(ledger.schema).parquet(path)
 

@@ -58,10 +58,12 @@ def abusive_words(documents: DataFrame, data_dir: str) -> list[str]:
     return [*ABUSIVE_WORDS, *learn_abusive_words(documents, labels)]
 
 
-def quality_rules(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
-    """Store the quality ledger of all documents and judge it by the current policy."""
+def quality_rules(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Judge all documents by the current policy, and store the 'ledger' and 'ablations'."""
+    folder = folder or scratch_folder(spark)
     documents = read_corpus_table(spark, data_dir, "documents")
-    ledger = quality.write_ledger(documents, ledger_path, abusive_words(documents, data_dir))
+    ledger = quality.write_ledger(documents, f"{folder}/ledger", abusive_words(documents, data_dir))
+    quality.ablations(ledger).write.parquet(f"{folder}/ablations")
     return quality.apply_policy(ledger).select(
         "doc_id",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),

@@ -122,8 +122,11 @@ def test_nothing_is_learned_from_copies_or_from_one_kind_of_label(spark):
         assert learn_abusive_words(documents, labelled) == []
 
 
-def test_the_sample_matches_brute_force_and_its_labels(spark):
-    judged = quality_rules(spark, data_folder("sf0.01"))
+def test_the_sample_matches_brute_force_and_its_labels(spark, store):
+    judged = quality_rules(spark, data_folder("sf0.01"), store.root)
+    assert spark.read.parquet(store.path("ledger")).first().rules_version == quality.RULES_VERSION
+    stored = spark.read.parquet(store.path("ablations")).select("rule", "kept_with")
+    assert_same_rows(stored, dict.fromkeys(quality.RULES, judged.where("kept").count()).items())
     measured = brute_force(sample_documents())
     expected = [(*row, row[1] < 50 or 2 * row[5] > row[1]) for row in measured]
     assert_same_rows(judged.select(*BASE, "base_failed"), expected)
