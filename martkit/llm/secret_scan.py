@@ -21,8 +21,15 @@ _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([a
 _MIN_ASSIGNED_CHARS = 6
 _ACCESS = r"AKIA[A-Z0-9]{16,}+"
 _HEX = r"[0-9a-f]{24,}+"
+# A UUID is random but names a thing, unless a word for a credential comes shortly before it.
+_UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
+_AFTER_CUE = "(?<=(?i:key|token|secret|passw|auth|bearer|credential).{0,24})"
 # Sixteen or more key characters, not all digits, that are not part of a word in another script.
-_CANDIDATE = r"(?<![\p{L}0-9+/_-])(?=[\w+/-]{16})[0-9+/_-]*+[\w+/-]++(?!\p{L})"
+_CANDIDATE = (
+    r"(?<![\p{L}0-9+/_-])(?=[\w+/-]{16})"
+    rf"(?:(?![\w+/-]*?{_UUID})|{_AFTER_CUE})"
+    r"[0-9+/_-]*+[\w+/-]++(?!\p{L})"
+)
 
 
 def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column:

@@ -59,6 +59,13 @@ def test_held_out_keys_are_flagged_and_real_identifiers_are_not(spark, model):
     assert flagged_share(spark, model, [name for name in names if len(name) >= 16]) <= 0.01
 
 
+def test_a_uuid_is_a_secret_only_after_a_word_for_a_credential(spark, model):
+    made_up = "3f9c2b7e-81d4-4a6f-b5c0-9e7d1a24c8f3"
+    texts = [f"order {made_up} and /orders/{made_up}", f"Authorization: Bearer {made_up}"]
+    found = find_secrets(documents_of(spark, enumerate(texts)), model)
+    assert_same_rows(found.select("doc_id", F.size("spans")), [(0, 0), (1, 1)])
+
+
 def test_the_chains_learn_from_their_labels(spark):
     samples = [("abababab", True), ("aaaabbbb", False), (None, True), ("", False), ("bb", None)]
     trained = RandomnessModel.train(inline_rows(spark, samples, "sample string, is_random boolean"))
