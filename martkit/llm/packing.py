@@ -63,8 +63,8 @@ def _cut_batch(batch: pa.RecordBatch, vocabulary: Vocabulary, capacity: int) ->
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, without gaps from 0.
 
-    Pieces need a ``length`` from 1 to ``capacity``. Their other columns are kept, and decide
-    between pieces of equal length, so a recomputed task places them alike.
+    Pieces need a ``length`` from 1 to ``capacity``. An earlier placement is replaced. Their other
+    columns are kept, and decide between pieces of equal length, so a retry places them alike.
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")

@@ -1,21 +1,15 @@
 """Run vectorised Python over a DataFrame in batches of bounded size."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
 from typing import Any
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from martkit.sources import files
+from martkit.plans.shipping import ship_library
 from martkit.sources.schemas import as_schema
 
 # Column names with their values, as lists, numpy arrays or Arrow arrays.
@@ -24,8 +18,6 @@ Columns = Mapping[str, Any]
 BATCH_BYTES = 2 * 1024**2
 
 _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SUPPLIED: WeakSet[SparkContext] = WeakSet()
-_SHIPPING = threading.Lock()
 
 
 def map_partitions(
@@ -109,20 +101,4 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_TRANSFER_BYTES, None) is None:
         spark.conf.set(_TRANSFER_BYTES, str(BATCH_BYTES * 7 // 8))
-    _ship_library(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Let executors import this library although it is installed only where the job starts."""
-    package = Path(__file__).resolve().parents[1]
-    with _SHIPPING:
-        if spark.sparkContext in _SUPPLIED:
-            return
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
-            for source in package.rglob("*.py"):
-                zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{files.scratch_folder(spark)}/{package.name}-sources.zip"
-        files.write_bytes(spark, path, archive.getvalue())
-        spark.sparkContext.addPyFile(files.full_uri(spark, path))
-        _SUPPLIED.add(spark.sparkContext)
+    ship_library(spark)

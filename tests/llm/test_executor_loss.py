@@ -7,7 +7,16 @@ from tests.support import assert_same_rows, data_folder, rows_of
 
 
 @pytest.mark.parametrize(
-    "query", [queries.best_fit_packing, queries.substring_dedup, queries.bit_packed_tokens]
+    "query",
+    [
+        queries.best_fit_packing,
+        queries.substring_dedup,
+        queries.bit_packed_tokens,
+        queries.near_dedup,
+        queries.source_divergence_audit,
+        queries.suffix_array_dedup,
+        queries.cross_tokenizer_alignment,
+    ],
 )
 def test_results_survive_lost_executors(request, spark, query):
     undisturbed = rows_of(query(spark, data_folder("sf0.001")))

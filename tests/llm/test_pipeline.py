@@ -6,7 +6,7 @@ from martkit.llm.corpus import SCHEMAS
 from martkit.llm.queries import PACKING_TOKENIZER
 from martkit.sources.schemas import as_schema, inline_rows
 from martkit.sources.warehouse import table_path
-from tests.llm.support import odd_documents, prose
+from tests.llm.support import CLASHING_COLUMNS, documents_of, odd_documents, prose
 from tests.llm.test_tokenizing import load
 from tests.support import assert_same_rows
 
@@ -50,3 +50,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch)
 
 def test_a_corpus_of_which_nothing_is_kept_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [(1, None)])).count() == 0
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, tmp_path, name, stage):
+    data_dir, documents = write_corpus(spark, tmp_path, []), documents_of(spark, odd_documents())
+    result = stage(spark, documents, data_dir)
+    if name == "best_fit_packing":
+        result = result.where("piece = 0")
+    else:
+        assert {row[column] for row in result.collect() for column in CLASHING_COLUMNS} == {"mine"}
+    assert result.count() == {"quality_rules": 7, "near_dedup": 9}.get(name, len(odd_documents()))
+    assert stage(spark, documents_of(spark, []), data_dir).count() == 0
