@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns of
-``documents``.
+``documents``, with any further ones that they were given, whatever their names. Texts are read in
+full however long they are, and an empty table gives an empty one.
 """
 
 import uuid
@@ -24,24 +25,36 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of exact and near copies."""
+    """Keep one row, with the smallest id, of each group of exact and near copies.
+
+    Null, empty and blank texts form one group. A null id comes last, and a repeated row stays once.
+    """
     return near_duplicates.keep_originals(docs, near_duplicates.near_duplicate_classes(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table.
+
+    Null and empty texts stay. Each row is judged by its own text, whatever its id.
+    """
     leaks = decontamination.find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     return decontamination.remove_contaminated(docs, leaks)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and bring ``n_chars`` up to date. All documents stay."""
+    """Replace secrets by a placeholder and bring ``n_chars`` up to date.
+
+    All rows stay, repeated ones too. A null text stays null, and so does its ``n_chars``.
+    """
     redacted = secret_scan.redact_secrets(docs, RandomnessModel.train(labelled_samples(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every piece of every document with its token ids and its place in a sequence."""
+    """Return every piece of every document with its token ids and its place in a sequence.
+
+    A null or empty text is one piece with just the end id. Repeated rows are each packed.
+    """
     pieces = packing.cut_pieces(docs, Vocabulary.from_file(tokenizer_path(PACKING_TOKENIZER)))
     return packing.place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
