@@ -1,7 +1,8 @@
 """Prepare a text corpus for training a language model.
 
-The operators take a DataFrame with ``doc_id`` and ``text`` and look at no other column, so extra
-columns may have any name. A null text is an empty one. Reports have one row per input row, also
-where ids are null or repeated, and filters return the input's own columns. An empty input gives an
-empty result. ``queries`` applies each operator to stored tables.
+The operators take a DataFrame with ``doc_id`` and ``text``; the divergence audit reads ``lang`` and
+``source`` instead of the id. They look at no other column, so extra columns may have any name. A
+null text is an empty one. Reports on documents have one row per input row, also where ids are null
+or repeated, and filters return the input's own columns. An empty input gives an empty result.
+``queries`` applies each operator to stored tables.
 """
