@@ -18,7 +18,7 @@ from martkit.sources import files
 from martkit.sources.schemas import inline_rows
 from martkit.sources.tables import Store
 from martkit.sources.warehouse import AS_OF
-from martkit.streaming.running import BatchRecords, keep_running
+from martkit.streaming.running import BatchRecords, catch_up, keep_running
 from martkit.streaming.sinks import LAST_BATCH, for_each_batch, upserting
 from martkit.streaming.sources import FILES_PER_BATCH, table_stream
 
@@ -121,5 +121,5 @@ def live_dashboard(
         logger.info("the dashboard is running")
         while query.isActive and not (stop_file and files.exists(spark, stop_file)):
             time.sleep(interval_seconds)
-        query.processAllAvailable()
+        catch_up(query)
     return dashboard.totals().drop(LAST_BATCH)

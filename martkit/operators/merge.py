@@ -20,6 +20,8 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 IS_REMOVAL = "is_removal"
 
 _PART = "part"
+_SEQUENTIAL_IDS = 2**40
+_SCATTERED_PARTS = 4096
 
 
 def update_where(
@@ -135,9 +137,14 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     return pairs.where(~F.equal_null("old", "new")).withColumn("diff_type", kind)
 
 
-def by_id_block(column: str, block_bits: int = 14, parts: int = 4096) -> Column:
-    """Deal blocks of consecutive ids over partitions, so that recent ids fall into few of them."""
-    return F.pmod(F.shiftright(F.zeroifnull(column), block_bits), F.lit(parts))
+def by_id_block(column: str, block_bits: int = 22) -> Column:
+    """Give each range of ids a partition, whose size is then bounded however the table grows.
+
+    Ids too large to come from a sequence would each get their own, so they share a fixed number.
+    """
+    block = F.shiftright(F.zeroifnull(column), block_bits)
+    is_sequential = F.abs(block) < _SEQUENTIAL_IDS >> block_bits
+    return F.when(is_sequential, block).otherwise(F.pmod(block, _SCATTERED_PARTS))
 
 
 def by_period(column: ColumnOrName, days: int = 7) -> Column:

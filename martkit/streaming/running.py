@@ -143,6 +143,13 @@ def keep_running(
     _refuse_lossy(spark, [flow])
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all that had arrived before this call."""
+    # The first wait may end on a look for input that had already begun.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 class _ProgressRecorder(StreamingQueryListener):
     def __init__(self, flow: Flow, records: BatchRecords) -> None:
         self._flow, self._records = flow, records

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from martkit.jobs.streams import live_dashboard
 from martkit.jobs.streams.dashboard import LiveDashboard
 from martkit.sources.warehouse import table_path
+from martkit.streaming.running import catch_up
 from martkit.streaming.sources import table_stream
 from tests.support import add_file, assert_same_rows
 
@@ -32,7 +33,7 @@ def test_one_query_takes_files_as_they_arrive_and_records_each_batch(spark, tmp_
     def deliver(name, *rows):
         written = Path(table_path(add_file(tmp_path / name, FEED, rows), FEED))
         written.rename(inbox / name)
-        query.processAllAvailable()
+        catch_up(query)
 
     with dashboard.running(table_stream(spark, str(tmp_path), FEED, 10), 0.2) as query:
         assert dashboard.totals().count() == dashboard.metrics().count() == 0
