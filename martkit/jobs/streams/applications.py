@@ -68,12 +68,14 @@ def stream_application_enrichment(
 def match_applications(events: DataFrame, feed: DataFrame, salting: Salting) -> DataFrame:
     """Pair each application with its job's feed messages of the seven days before it.
 
-    Both inputs are streams, or both are stored tables.
+    Both inputs are streams, or both are stored tables. A hot job may owe its rows to copies of one
+    application, so those are dropped only within each input task, and its pairs may repeat.
     """
     applications = (
         APPLICATION_LATENESS.punctual(events.where("event_type = 'apply'"), "applied_at")
         .select("event_id", *_PAIR, "applied_at")
-        .dropDuplicates(["event_id", "applied_at"])
+        .withColumn("copy", F.xxhash64("event_id", salting.one_salt(F.spark_partition_id())))
+        .dropDuplicates(["event_id", "copy", "applied_at"])
     )
     postings = POSTING_LATENESS.punctual(feed, "posted_at").select(*_MESSAGE, "posted_at")
     matches = interval_join(
@@ -83,7 +85,7 @@ def match_applications(events: DataFrame, feed: DataFrame, salting: Salting) ->
         event_clock="applied_at",
         trigger_clock="posted_at",
         within=APPLICATION_WINDOW,
-        spread_by="event_id",
+        spread_by="copy",
         salting=salting,
     )
     return matches.select(

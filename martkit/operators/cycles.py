@@ -30,8 +30,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Each round trims the edges that nothing leads to or from. It then colours every node twice: by
     the first node, in a random order, that reaches it, and by the first that it reaches. Where the
     two agree, the node shares a component with that first one. Edges between different colourings
-    lie on no cycle, so the graph falls apart, and all of its parts go on side by side. A chain of n
-    nodes takes about log n rounds.
+    lie on no cycle, so the graph falls apart, and all of its parts go on side by side.
     """
     links = edges.select("source", "target").where(non_null("source", "target")).distinct()
     links, remaining = materialise_and_measure(links, F.count_if(F.expr("source != target")))
@@ -64,7 +63,8 @@ def _colour(links: DataFrame, size: int, seed: int) -> DataFrame:
     """Give each node the first node that it is ``reached_by``, and the first that it ``reaches``.
 
     In each pass a node takes the least of its own colour, its neighbours' and its colour's colour.
-    The last lets colours leap, so a chain of length n takes a few times log n passes.
+    The last lets colours leap, so a plain chain or cycle of n nodes takes a few times log n passes.
+    At worst, as when a colour enters a long cycle midway, there is one pass per edge of a path.
     """
     both_ways = "stack(2, true, source, target, false, target, source) AS (forward, node, heir)"
     arcs = links.selectExpr(both_ways)

@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -71,6 +72,7 @@ def keyed_state(
 
     Rows with equal ``shards`` share their state. Every row moves the clock, counted or not. None is
     dropped for being behind it, so the logic decides what to do about files that come out of order.
+    It must ignore copies of a row, most of which are dropped before they can crowd one shard.
     Returns the emitted rows, which have the bigint columns ``output``.
     """
     ship_library(stream.sparkSession)
@@ -80,8 +82,10 @@ def keyed_state(
     never_late = F.lit(2**63 - 1).alias("_never_late", metadata=timed.schema["_clock"].metadata)
     # A filter that mentions the clock is not moved below it.
     counted = timed.where(counts | (F.unix_millis("_clock") < 0))
+    rows = counted.select(*named(shards), *named(columns))
     return (
-        counted.select(*named(shards), *named(columns), never_late)
+        rows.mapInArrow(_without_copies, rows.schema)
+        .select("*", never_late)
         .groupBy(*shards)
         .applyInPandasWithState(
             partial(_step_shard, advance=advance, columns=list(columns), output=list(output)),
@@ -93,6 +97,10 @@ def keyed_state(
     )
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.filter(~batch.to_pandas().duplicated().to_numpy()) for batch in batches)
+
+
 def _step_shard(
     shard: tuple,
     chunks: Iterator[pd.DataFrame],

@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import ColumnOrName
 from martkit.operators.joins import salt_count
 from martkit.plans.skew import hot_key_hashes
 from martkit.sources import files
@@ -39,7 +40,7 @@ class Salting:
         """Tell whether a row's key was declared hot."""
         return F.xxhash64(*self.keys).isin(*self.hot) if self.hot else F.lit(False)
 
-    def one_salt(self, spread_by: str) -> Column:
+    def one_salt(self, spread_by: ColumnOrName) -> Column:
         """Choose one of the key's salts by the value of ``spread_by``."""
         return F.pmod(F.hash(spread_by), self._count())
 
