@@ -60,8 +60,10 @@ def audit_sources(
 
 
 def _share(count: str, total: str) -> Column:
-    parts = f"{SCALE} * cast({count} + {PSEUDO_COUNT} AS decimal(20, 0))"
-    return F.expr(f"1 + {parts} div greatest(1, {total} + {PSEUDO_COUNT} * terms)")
+    """Use decimals, which are slow, only for counts whose product would not fit 64 bits."""
+    own, whole = f"({count} + {PSEUDO_COUNT})", f"greatest(1, {total} + {PSEUDO_COUNT} * terms)"
+    narrow, wide = (f"{SCALE}L * {own}::{kind} div {whole}" for kind in ("bigint", "decimal(20)"))
+    return F.expr(f"1 + if({own} < {2**63 // SCALE}, {narrow}, {wide})")
 
 
 def _group_totals(documents: DataFrame, counts: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +19,15 @@ from martkit.llm.arrays import pooled, run_bounds, run_sums
 from martkit.llm.corpus import whole_text
 from martkit.llm.steps import store_step
 from martkit.llm.words import Pieces
-from martkit.llm.workers import Columns, bounds_of, map_partitions
-from martkit.operators.joins import lookup_join
+from martkit.llm.workers import BATCH_BYTES, Columns, bounds_of, even_slices, map_partitions
+from martkit.operators.joins import broadcast_if_small, lookup_join
 
 MIN_DOCUMENTS = 10
 
 # Runs of ASCII letters and of characters beyond ASCII.
 _TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]++"
 # A task adds up this much text before it reports, so the commonest chunk is one row per pool.
-_POOL_BYTES = 16 * 1024**2
+_POOL_BYTES = 32 * 1024**2
 # A long chunk is joined by its hash. The space keeps that from being a chunk itself.
 _CHUNK_KEY = "if(octet_length(chunk) <= 64, chunk, ' ' || sha2(chunk, 256)) AS chunk"
 _CHUNKS = """lang string, chunk string, occurrences bigint, documents int, holders array<bigint>,
@@ -97,9 +98,12 @@ def _common_terms(lexicon: DataFrame, chunks: DataFrame, min_documents: int) ->
     )
     term = ("lang", "term", "lang_count")
     in_doubt = lexicon.join(possible.where("NOT is_certain"), ["term", "lang"])
+    in_doubt = store_step(in_doubt.select("chunk", *term))
+    wanted = broadcast_if_small(in_doubt.select(F.xxhash64("lang", "chunk").alias("name")))
     confirmed = (
         chunks.where(F.col("documents") < min_documents)
         .selectExpr("lang", _CHUNK_KEY, "holders")
+        .join(wanted, F.xxhash64("lang", "chunk") == F.col("name"), "left_semi")
         .join(in_doubt, ["chunk", "lang"])
         .select(*term, F.explode("holders").alias("holder"))
         .groupBy(*term)
@@ -137,8 +141,16 @@ def _count_chunks(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iter
 
 def _chunks_per_document(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """Return the distinct chunks, and how often each chunk occurs in each text, sorted by both."""
-    chunks = Pieces.words(texts)
-    pairs = np.sort(chunks.codes.astype(np.int64) << 32 | chunks.owner)
-    runs = run_bounds(pairs)
-    pairs = pairs[runs[:-1]]
-    return chunks.distinct, (pairs >> 32).astype(np.int32), pairs.astype(np.int32), np.diff(runs)
+    spellings, parts, listed = [], [], 0
+    for first, stop in even_slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
+        chunks = Pieces.words(texts[first:stop])
+        pairs = np.sort((listed + chunks.codes.astype(np.int64)) << 32 | (first + chunks.owner))
+        runs = run_bounds(pairs)
+        parts.append((pairs[runs[:-1]], np.diff(runs).astype(np.int32)))
+        spellings.append(chunks.distinct)
+        listed += len(chunks.distinct)
+    distinct = pa.concat_arrays(spellings).dictionary_encode()
+    pairs, counts = map(np.concatenate, zip(*parts, strict=True))
+    chunk, text = distinct.indices.to_numpy()[pairs >> 32], pairs.astype(np.int32)
+    order = np.argsort(chunk.astype(np.int64) << 32 | text)
+    return distinct.dictionary, chunk[order], text[order], counts[order]
