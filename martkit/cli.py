@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.errors import LoadError
 from martkit.jobs import Job, all_jobs
-from martkit.jobs.incremental.daily import ENVIRONMENTS, load_days
+from martkit.jobs.incremental.daily import ENVIRONMENTS, daily_postings, load_days
 from martkit.jobs.modelling.facts import register_bandings
 from martkit.session import build_session
 from martkit.sources.tables import Store
@@ -64,10 +64,18 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def _load_days(
-    spark: SparkSession, source: str, out_dir: str, day: date, until: date | None, env: str
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    *,
+    day: date,
+    until: date | None,
+    env: str,
+    name: str | None,
 ) -> DataFrame:
     """Load one logical day of postings, or a range of days."""
-    return load_days(Store(spark, out_dir), source, day, until or day, env)
+    target = daily_postings(Store(spark, out_dir), env, name)
+    return load_days(spark, source, target, day, until or day)
 
 
 def _add_load_options(command: argparse.ArgumentParser) -> None:
@@ -76,6 +84,7 @@ def _add_load_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--date", dest="day", required=True, **_OPTION_TYPES[date])
     command.add_argument("--until", help="last day of a range to catch up", **_OPTION_TYPES[date])
     command.add_argument("--env", required=True, choices=ENVIRONMENTS)
+    command.add_argument("--name", help="name of the table in Spark's catalog")
     command.set_defaults(run=_load_days)
 
 

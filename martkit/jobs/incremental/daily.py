@@ -19,21 +19,39 @@ from martkit.operators.timeseries import fill_gaps
 from martkit.plans.skew import find_hot_keys
 from martkit.session import shuffle_partitions
 from martkit.sources import files
-from martkit.sources.tables import Store, Table
-from martkit.sources.warehouse import AS_OF, POSTING_COLUMNS, SCHEMAS, read_table, table_path
+from martkit.sources.catalog import PartitionedTable
+from martkit.sources.tables import Store
+from martkit.sources.warehouse import (
+    AS_OF,
+    POSTING_COLUMNS,
+    POSTING_TYPES,
+    SCHEMAS,
+    read_table,
+    table_path,
+)
 
 ENVIRONMENTS = ("prod", "staging")
 
+_UNDATED_POSTING = """job_id bigint, job_title_short string, salary_year_avg bigint,
+    job_work_from_home boolean, job_location string"""
+
+
+def daily_postings(store: Store, environment: str, name: str | None = None) -> PartitionedTable:
+    """Return an environment's table of postings by day, which SQL readers find under ``name``."""
+    if environment not in ENVIRONMENTS:
+        raise ValueError(f"unknown environment {environment!r}; choose from {ENVIRONMENTS}")
+    folder = f"{environment}/daily_postings"
+    return PartitionedTable(store, folder, _UNDATED_POSTING, "job_posted_date", name)
 
-def load_days(store: Store, source: str, first: date, last: date, environment: str) -> DataFrame:
-    """Replace the days ``first`` to ``last`` of an environment's table from the feed at ``source``.
+
+def load_days(
+    spark: SparkSession, source: str, target: PartitionedTable, first: date, last: date
+) -> DataFrame:
+    """Replace the days ``first`` to ``last`` of ``target`` from the feed at ``source``.
 
     Each day is its own partition and depends only on the rows posted on it, so a range is loaded
     in one pass with the same outcome as day by day. Returns the whole table.
     """
-    spark = store.spark
-    if environment not in ENVIRONMENTS:
-        raise ValueError(f"unknown environment {environment!r}; choose from {ENVIRONMENTS}")
     if first > last:
         raise ValueError(f"the range starts on {first}, after its end on {last}")
     if not files.exists(spark, source):
@@ -42,12 +60,11 @@ def load_days(store: Store, source: str, first: date, last: date, environment: s
     posted = feed.where(F.col("job_posted_date").between(first, last))
     keys = ["job_posted_date", "job_id"]
     latest = keep_last(posted.select(*POSTING, *ARRIVAL_ORDER), keys, ARRIVAL_ORDER)
-    target = store.table(f"{environment}/daily_postings", "job_posted_date")
     target.replace_partitions(
         latest.select(*POSTING).repartitionByRange(shuffle_partitions(spark), *keys),
         days_between(first, last),
     )
-    return target.read()
+    return target.read().select(*POSTING)
 
 
 def audit_days(postings: DataFrame, first: date, last: date) -> DataFrame:
@@ -73,14 +90,24 @@ def daily_catchup_load(
     as_of: date = AS_OF,
     rerun: date = date(2024, 1, 15),
     environment: str = "prod",
+    name: str | None = None,
 ) -> DataFrame:
     """Catch up all days since ``since``, run the day ``rerun`` once more, and audit the result."""
-    store, source = Store(spark, out_dir), table_path(data_dir, "job_postings_feed")
-    load_days(store, source, since, as_of, environment)
-    return audit_days(load_days(store, source, rerun, rerun, environment), since, as_of)
+    source = table_path(data_dir, "job_postings_feed")
+    target = daily_postings(Store(spark, out_dir), environment, name)
+    load_days(spark, source, target, since, as_of)
+    return audit_days(load_days(spark, source, target, rerun, rerun), since, as_of)
+
+
+def postings_with_industry(store: Store, name: str | None = None) -> PartitionedTable:
+    """Return the table of postings by month that backfills write to."""
+    columns = f"job_id bigint, {POSTING_TYPES}, job_industry string"
+    return PartitionedTable(store, "postings_with_industry", columns, "posted_month", name)
 
 
-def backfill_month(target: Table, feed: DataFrame, companies: DataFrame, month: date) -> None:
+def backfill_month(
+    target: PartitionedTable, feed: DataFrame, companies: DataFrame, month: date
+) -> None:
     """Recompute the month that starts on ``month``; it ends up empty if the feed has nothing."""
     posted = F.col("job_posted_date")
     window = feed.where((posted >= month) & (posted < add_months(month, 1)))
@@ -101,12 +128,13 @@ def window_backfill(
     *,
     month: date = date(2024, 1, 1),
     attempts: int = 2,
+    name: str | None = None,
 ) -> DataFrame:
     """Backfill one month of a copy of the fact table with the employer's industry.
 
     Only that month's partition is rewritten. Every attempt after the first changes nothing.
     """
-    target = Store(spark, out_dir).table("postings_with_industry", "posted_month")
+    target = postings_with_industry(Store(spark, out_dir), name)
     fact = read_table(spark, data_dir, "job_postings_fact").select(
         *POSTING,
         F.lit(None).cast("string").alias("job_industry"),

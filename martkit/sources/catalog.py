@@ -1,23 +1,32 @@
 """Tables that SQL readers of any session find in Spark's catalog, under a name that never changes.
 
 Overwriting Parquet in place fails the queries that are reading it, and a failed write loses the old
-rows. So a refresh writes a new folder and then moves the name to it, in one step of the catalog.
+rows. So a load writes a new folder, and the catalog then moves the table or its partitions there.
 A staging table likewise gets a new folder for each run, and empties only what that run put there.
 """
 
+import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martkit.errors import LoadError, SchemaError
+from martkit.errors import DataQualityError, LoadError, SchemaError
 from martkit.sources import files
+from martkit.sources.schemas import as_schema, enforce_schema
 from martkit.sources.tables import Store
 
 _OWNER_NOTE = "Maintained by martkit."
+_LAST_LOAD = "last_load"
+_ACCEPTED = "_ACCEPTED"
+
+
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
 
 
 class _Entry:
@@ -35,12 +44,12 @@ class _Entry:
         session.catalog.refreshTable(self.name)
         return session.table(self.name)
 
-    def _declare(self, schema: StructType) -> None:
+    def _declare(self, schema: StructType, clauses: str = "") -> None:
         """Create the table, or make sure that the one of this name is ours and has this schema."""
         columns = schema.toNullable()
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns.toDDL()}) "
-            f"USING parquet COMMENT '{_OWNER_NOTE}'"
+            f"USING parquet COMMENT '{_OWNER_NOTE}' {clauses}"
         )
         if self._spark.catalog.getTable(self.name).description != _OWNER_NOTE:
             raise LoadError(f"{self.name} belongs to someone else")
@@ -49,9 +58,9 @@ class _Entry:
         if [(column.name, column.dataType) for column in declared] != wanted:
             raise SchemaError(f"{self.name} has other columns than {columns.simpleString()}")
 
-    def _point_at(self, folder: str) -> None:
-        location = re.sub(r"['\\]", r"\\\g<0>", files.qualified_path(self._spark, folder))
-        self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
+    def _point_at(self, folder: str, partition: str = "") -> None:
+        location = _quoted(files.qualified_path(self._spark, folder))
+        self._spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {location}")
 
 
 class CatalogTable(_Entry):
@@ -77,6 +86,103 @@ class CatalogTable(_Entry):
         self._point_at(*self._stored.paths(self._stored.manifest()))
 
 
+class PartitionedTable(_Entry):
+    """A table of ``columns`` and the date ``partition_by``, whose partitions are replaced singly.
+
+    Each load is ordinary partitioned Parquet below ``folder``. The catalog knows which load holds
+    each partition, and prunes them for any reader. A catalog that has missed loads, after a stop
+    or for want of a metastore, is told of them at the next use. The default ``name`` is the
+    folder's, with a tag of its location.
+    """
+
+    def __init__(
+        self, store: Store, folder: str, columns: str, partition_by: str, name: str | None = None
+    ) -> None:
+        self.root = files.qualified_path(store.spark, store.path(folder))
+        self.partition_by = partition_by
+        self._schema = as_schema(f"{columns}, {partition_by} date")
+        tag = hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        super().__init__(store, name or re.sub(r"(?a)\W", "_", f"{folder}_{tag}"))
+
+    def read(self, session: SparkSession | None = None) -> DataFrame:
+        """Read the table by name, as it is now, in this or another ``session``."""
+        self._exchange_partitions()
+        return super().read(session)
+
+    def create_if_missing(self, rows: DataFrame) -> None:
+        """Start the table with ``rows``, undated ones too, unless it has been loaded before."""
+        if not any(self._accepted_loads()):
+            self._accept(self._write_load(rows))
+
+    def replace_partitions(self, rows: DataFrame, dates: Iterable[date]) -> None:
+        """Make ``rows`` the content of the partitions ``dates``, emptying those that get none.
+
+        Other partitions are neither read nor rewritten, and rows that belong there are refused.
+        A reader sees each partition either wholly old or wholly new.
+        """
+        self._exchange_partitions()
+        load, replaced = self._write_load(rows), set(map(str, dates))
+        written = self._partitions_in(load)
+        if strays := written - replaced:
+            raise DataQualityError(f"rows fall outside the replaced partitions: {sorted(strays)}")
+        for value in replaced - written:
+            files.make_folder(self._spark, f"{load}/{self.partition_by}={value}")
+        self._accept(load)
+
+    def _write_load(self, rows: DataFrame) -> str:
+        numbers = (int(load.rpartition("-")[2]) for load in self._loads())
+        load = f"{self.root}/load-{max(numbers, default=0) + 1:08}"
+        enforce_schema(rows, self._schema).write.parquet(load, partitionBy=self.partition_by)
+        return load
+
+    def _accept(self, load: str) -> None:
+        files.write_text(self._spark, f"{load}/{_ACCEPTED}", "")
+        self._exchange_partitions()
+
+    def _exchange_partitions(self) -> None:
+        """Point each partition at the latest accepted load that holds it."""
+        loads = list(self._accepted_loads(after=self._last_known_load()))
+        if not loads:
+            return
+        column, sql = self.partition_by, self._spark.sql
+        latest = {value: load for load in loads for value in self._partitions_in(load)}
+        known = {row.partition for row in sql(f"SHOW PARTITIONS {self.name}").collect()}
+        additions = []
+        for value, load in latest.items():
+            partition, folder = f"PARTITION ({column} = '{value}')", f"{load}/{column}={value}"
+            if f"{column}={value}" in known:
+                self._point_at(folder, partition)
+            else:
+                additions.append(f"{partition} LOCATION {_quoted(folder)}")
+        if additions:
+            sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
+        sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_LAST_LOAD} = {_quoted(loads[-1])})")
+
+    def _last_known_load(self) -> str:
+        """Declare the table, and return the folder of the last load that the catalog knows."""
+        layout = f"PARTITIONED BY ({self.partition_by}) LOCATION {_quoted(self.root)}"
+        no_load = f"{self.root}/"
+        self._declare(self._schema, f"{layout} TBLPROPERTIES ({_LAST_LOAD} = {_quoted(no_load)})")
+        last = self._spark.sql(f"SHOW TBLPROPERTIES {self.name} ({_LAST_LOAD})").first().value
+        if not last.startswith(no_load):
+            raise LoadError(f"{self.name} is stored in another folder than {self.root}")
+        return last
+
+    def _loads(self) -> list[str]:
+        if not files.exists(self._spark, self.root):
+            return []
+        names = files.list_names(self._spark, self.root)
+        return [f"{self.root}/{name}" for name in names if re.fullmatch(r"load-\d{8}", name)]
+
+    def _accepted_loads(self, after: str = "") -> Iterator[str]:
+        later = (load for load in self._loads() if load > after)
+        return (load for load in later if files.exists(self._spark, f"{load}/{_ACCEPTED}"))
+
+    def _partitions_in(self, load: str) -> set[str]:
+        names = files.list_names(self._spark, load)
+        return {name.partition("=")[2] for name in names if "=" in name}
+
+
 class StagingTable(_Entry):
     """A table that holds the rows of one run, and is empty between runs."""
 

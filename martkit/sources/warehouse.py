@@ -23,22 +23,22 @@ POSTING_COLUMNS = (
 MIN_PLAUSIBLE_SALARY = 20_000
 MAX_PLAUSIBLE_SALARY = 500_000
 
-_POSTING = """job_title_short string, salary_year_avg bigint, job_work_from_home boolean,
+POSTING_TYPES = """job_title_short string, salary_year_avg bigint, job_work_from_home boolean,
     job_posted_date date, job_location string"""
 
 SCHEMAS = {
-    "job_postings_fact": f"""job_id bigint, company_id bigint, {_POSTING},
+    "job_postings_fact": f"""job_id bigint, company_id bigint, {POSTING_TYPES},
         salary_currency string, job_source string, job_title string, job_description string,
         job_details string,
         required_skills array<struct<skill_name: string, proficiency_level: string>>,
         load_timestamp timestamp_ntz""",
     "job_postings_feed": f"""feed_id bigint, partition_id bigint, log_offset bigint,
-        job_id bigint, company_id bigint, {_POSTING}, job_source string, job_skills string,
+        job_id bigint, company_id bigint, {POSTING_TYPES}, job_source string, job_skills string,
         event_time timestamp_ntz, load_timestamp timestamp_ntz""",
     "job_postings_raw": """raw_id bigint, source_name string, payload_format string,
         raw_payload string, extracted_at timestamp_ntz, load_id string""",
     "job_change_log": f"""change_id bigint, job_id bigint, operation_type string,
-        changed_at timestamp_ntz, effective_date date, {_POSTING}, actor_type string,
+        changed_at timestamp_ntz, effective_date date, {POSTING_TYPES}, actor_type string,
         actor_id bigint""",
     "candidate_events": """event_id bigint, candidate_id bigint, job_id bigint,
         event_type string, event_timestamp timestamp_ntz, received_at timestamp_ntz""",

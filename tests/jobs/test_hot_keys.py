@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.jobs.incremental.daily import backfill_month
+from martkit.jobs.incremental.daily import backfill_month, postings_with_industry
 from martkit.operators import search
 from martkit.operators.graph import walk_hierarchy
 from martkit.operators.joins import polymorphic_join, union_all
@@ -45,8 +45,9 @@ def test_an_employer_of_a_third_of_a_backfill(spark, skewed, store):
     month = date(2024, 1, 1)
     jobs = skewed.toDF("job_id", "company_id").withColumn("job_posted_date", F.lit(month))
     feed = union_all([inline_rows(spark, [], SCHEMAS["job_postings_feed"]), jobs])
-    target = store.table("backfilled", "month")
-    backfill_month(target, feed, skewed.toDF("company_id", "company_industry"), month)
+    target = postings_with_industry(store)
+    companies = skewed.selectExpr("id AS company_id", "string(key) AS company_industry")
+    backfill_month(target, feed, companies, month)
     assert_even(target.read(), "_metadata.file_path")
 
 

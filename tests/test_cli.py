@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from martkit import cli
+from martkit.jobs.incremental.daily import daily_postings
 from martkit.sources.warehouse import table_path
 from tests.support import assert_same_rows, data_files
 
@@ -25,12 +26,12 @@ def test_sql_sees_the_input_tables_and_bandings(spark, awkward_dir, store):
 def test_rerunning_a_day_replaces_only_that_day(awkward_dir, store):
     source = table_path(awkward_dir, "job_postings_feed")
     command = ["load_days", source, "--out-dir", store.root, "--env", "staging"]
-    table = store.table("staging/daily_postings")
+    table = daily_postings(store, "staging")
     assert cli.main([*command, "--date", "2024-03-28", "--until", "2024-03-31"]) == 0
-    before = table.read()
+    before, files_before = table.read().collect(), set(table.read().inputFiles())
     assert cli.main([*command, "--date", "2024-03-29"]) == 0
     assert_same_rows(table.read(), before)
-    rewritten = set(table.read().inputFiles()) ^ set(before.inputFiles())
+    rewritten = set(table.read().inputFiles()) ^ files_before
     assert rewritten and all("=2024-03-29/" in path for path in rewritten)
 
 
