@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.cycles import shortest_paths, strong_components, with_ends
+from martkit.operators.cycles import strong_components, with_ends
 from martkit.operators.joins import lookup_join
+from martkit.operators.paths import shortest_cycles, shortest_paths, within_components
 from martkit.plans.lineage import materialise
 from martkit.sources.warehouse import read_table
 
@@ -16,9 +17,7 @@ def lineage_cycles_and_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     group of its own. Origins are the members of the groups that nothing else feeds. Each asset gets
     a shortest path from an origin, through the least source wherever there is a choice.
     """
-    steps = read_table(spark, data_dir, "cost_ledger")
-    links = steps.selectExpr("explode_outer(source_assets) AS source", "target_asset AS target")
-    links = materialise(links.distinct())
+    links = materialise(_links(spark, data_dir).select("source", "target").distinct())
     assets = links.selectExpr("explode(array(source, target)) AS node").dropna().distinct()
     edges = links.dropna()
     grouped = materialise(
@@ -41,3 +40,31 @@ def lineage_cycles_and_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.join(shortest_paths(edges, described.where("NOT is_fed")), "node").selectExpr(
         "node AS asset", "cycle_group", "group_size", "on_cycle", "distance", "path"
     )
+
+
+def lineage_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spell out one loop of each circular dependency, and name the link that is easiest to cut.
+
+    The loop is a shortest one through the group's least asset. The weakest link is the one inside
+    the group that the fewest steps have made, and of those the least by source and target.
+    """
+    links = _links(spark, data_dir).dropna(subset=["source", "target"])
+    links = links.groupBy("source", "target").agg(F.count_distinct("ledger_id").alias("steps"))
+    links = materialise(links)
+    inner = materialise(within_components(links, strong_components(links)))
+    groups = inner.groupBy("component").agg(
+        F.count_distinct("source").alias("group_size"),
+        F.count("*").alias("link_count"),
+        F.min(F.struct("steps", "source", "target")).alias("weakest"),
+    )
+    return groups.join(shortest_cycles(inner), "component").selectExpr(
+        *("component AS cycle_group", "group_size", "link_count"),
+        *("size(cycle) - 1 AS loop_length", "array_join(cycle, ' -> ') AS loop"),
+        *(f"weakest.{name} AS weakest_{name}" for name in ("source", "target", "steps")),
+    )
+
+
+def _links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "cost_ledger").selectExpr(
+        "ledger_id", "explode_outer(source_assets) AS source", "target_asset AS target"
+    )

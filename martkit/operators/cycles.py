@@ -1,4 +1,4 @@
-"""Cycles and shortest paths in a directed graph that is given as a table of edges.
+"""The cycles of a directed graph that is given as a table of edges.
 
 Edges have ``source`` and ``target``; those with a null end are ignored, and repeats count once.
 Every step is an aggregate or a join that is written to the shared folder. No part of the graph
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import non_null
-from martkit.operators.graph import shortest_distances, walk_hierarchy
 from martkit.operators.joins import lookup_join, salted_join, union_all
 from martkit.plans.lineage import materialise, materialise_and_measure
 from martkit.plans.skew import find_hot_keys
@@ -124,23 +123,3 @@ def with_ends(
         hubs = find_hot_keys(edges, [end], row_count=edge_count)
         joined = salted_join(joined, values, [end], hubs, other)
     return joined
-
-
-def shortest_paths(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Return every ``node`` that the seeds reach, with its ``distance`` and a shortest ``path``.
-
-    A path runs from a seed to the node. It is that of the node's least predecessor among those that
-    are one step nearer, followed by the node. Only distances are kept during the search, and the
-    paths are put together afterwards by doubling.
-    """
-    distances = materialise(shortest_distances(edges, seeds.select("node")))
-    predecessors = (
-        with_ends(edges, distances, "distance")
-        .where("source_distance + 1 = target_distance")
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.min("source").alias("parent"))
-    )
-    tree = union_all([predecessors, distances.where("distance = 0").select("node")])
-    return walk_hierarchy(tree, "node", "parent").selectExpr(
-        "node", "size(path) - 1 AS distance", "path"
-    )

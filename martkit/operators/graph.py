@@ -15,7 +15,8 @@ from martkit.operators.joins import labelled_union, lookup_join, salted_join
 from martkit.plans.lineage import materialise, materialise_and_measure
 from martkit.plans.skew import find_hot_keys
 
-_LEVELS_PER_MERGE = 12
+# A search rewrites what it has found after this many levels, which keeps its plans short.
+LEVELS_PER_MERGE = 12
 _TILE_BITS = 8
 
 
@@ -85,7 +86,7 @@ def shortest_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         if not size:
             break
         seen = seen.unionByName(frontier)
-        if distance % _LEVELS_PER_MERGE == 0:
+        if distance % LEVELS_PER_MERGE == 0:
             seen = materialise(seen)
     return seen
 

@@ -2,7 +2,9 @@ import random
 from collections import defaultdict
 from itertools import count
 
-from martkit.operators import cycles
+import pytest
+
+from martkit.operators import cycles, graph, paths
 from martkit.plans.skew import HOT_KEY_ROWS_SETTING
 from martkit.session import session_settings
 from martkit.sources.schemas import inline_rows
@@ -13,9 +15,9 @@ def random_graphs():
     """Return thirty graphs from sparse to dense, and a hub with a third of all edges and a tail."""
     chance = random.Random(8)
     links = [
-        (100 * graph + chance.randrange(25), 100 * graph + chance.randrange(25))
-        for graph in range(30)
-        for _ in range(10 + 2 * graph)
+        (100 * part + chance.randrange(25), 100 * part + chance.randrange(25))
+        for part in range(30)
+        for _ in range(10 + 2 * part)
     ]
     spokes = [(-1, 5000 + spoke) for spoke in range(600)]
     tail = [(node, node + 1) for node in range(5599, 5615)]
@@ -46,6 +48,30 @@ def tarjan(links):
     return [row for node in list(successors) if node not in index for row in visit(node)]
 
 
+def breadth_first_paths(links, seeds):
+    found = level = {seed: [seed] for seed in seeds}
+    links = sorted(link for link in links if None not in link)
+    while level:
+        steps = [(source, node) for source, node in links if source in level and node not in found]
+        level = {node: [*found[source], node] for source, node in reversed(steps)}
+        found = found | level
+    return [(node, len(path) - 1, path) for node, path in found.items()]
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """Count the steps that the graph operators store."""
+    counter, measure = count(), cycles.materialise_and_measure
+
+    def count_and_measure(*arguments):
+        next(counter)
+        return measure(*arguments)
+
+    for module in (cycles, graph, paths):
+        monkeypatch.setattr(module, "materialise_and_measure", count_and_measure)
+    return counter
+
+
 def edges_of(spark, links):
     return inline_rows(spark, links, "source int, target int")
 
@@ -56,28 +82,38 @@ def test_components_equal_those_of_tarjans_algorithm(spark):
     assert_same_rows(found, tarjan(random_graphs()))
 
 
-def test_colours_leap_along_a_long_cycle(spark, monkeypatch):
-    links, passes = [*((node, node + 1) for node in range(499)), (499, 0)], count()
-    measure = cycles.materialise_and_measure
-
-    def count_and_measure(*arguments):
-        next(passes)
-        return measure(*arguments)
-
-    monkeypatch.setattr(cycles, "materialise_and_measure", count_and_measure)
+def test_colours_leap_along_a_long_cycle(spark, passes):
+    links = [*((node, node + 1) for node in range(499)), (499, 0)]
     found = cycles.strong_components(edges_of(spark, links))
     assert_same_rows(found, [(node, 0) for node in range(500)])
     assert next(passes) < 70
 
 
 def test_paths_are_shortest_and_go_through_the_least_predecessor(spark):
-    seeds = [100 * graph + node for graph in range(30) for node in (0, 1)] + [-1]
-    paths = level = {seed: [seed] for seed in seeds}
-    links = sorted(link for link in random_graphs() if None not in link)
-    while level:
-        steps = [(source, node) for source, node in links if source in level and node not in paths]
-        level = {node: [*paths[source], node] for source, node in reversed(steps)}
-        paths = paths | level
-    starts = inline_rows(spark, zip(seeds), "node int")
-    found = cycles.shortest_paths(edges_of(spark, links), starts)
-    assert_same_rows(found, [(node, len(path) - 1, path) for node, path in paths.items()])
+    seeds = [100 * part + node for part in range(30) for node in (0, 1)] + [-1]
+    starts = inline_rows(spark, zip([*seeds, -1, None]), "node int")
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "200"}):
+        found = paths.shortest_paths(edges_of(spark, random_graphs()), starts)
+    assert_same_rows(found, breadth_first_paths(random_graphs(), seeds))
+
+
+def test_long_chains_take_few_passes_and_a_later_shortcut_still_wins(spark, passes):
+    chain = [(node, node + 1) for node in range(400)]
+    shortcut = [(0, -1), (-9, -1), (-1, -2), (-9, -2), (-2, 200)]
+    unreached_ring = [(-5, -6), (-6, -5), (-6, 300)]
+    links = [*chain, *shortcut, *unreached_ring]
+    found = paths.shortest_paths(edges_of(spark, links), inline_rows(spark, [(0,)], "node int"))
+    assert_same_rows(found, breadth_first_paths(links, [0]))
+    assert next(passes) < 30
+
+
+def test_each_component_gets_a_shortest_cycle_through_its_least_node(spark):
+    links, expected = random_graphs(), []
+    members = tarjan(links)
+    for least in {component for _, component in members}:
+        ways = breadth_first_paths(links, [least])
+        *_, path = min((size, node, path) for node, size, path in ways if (node, least) in links)
+        expected.append((least, [*path, least]))
+    components = inline_rows(spark, members, "node int, component int")
+    inner = paths.within_components(edges_of(spark, links), components)
+    assert_same_rows(paths.shortest_cycles(inner), expected)
