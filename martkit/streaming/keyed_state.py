@@ -5,7 +5,7 @@ stream's clock, which is the greatest arrival time of the batches before. It say
 to keep, and when to be called again if no further row comes. State without rows is released.
 
 A call from Spark to Python costs far more than a row does. State is therefore kept per shard of
-neighbouring keys, and the logic works on arrays. Only shards with new rows or a due timer are read
+many keys, and the logic works on arrays. Only shards with new rows or a due timer are read
 and written. All columns are whole numbers without nulls, and times are ``ticks``.
 """
 
@@ -54,8 +54,12 @@ def from_ticks(value: ColumnOrName) -> Column:
 
 
 def shard_of_pair(left: str, right: str, block_bits: int = 10) -> Column:
-    """Shard pairs of ids in blocks, so that a hot id on either side is spread by the other."""
-    return F.shiftright(F.col(left).bitwiseXOR(F.col(right)), block_bits)
+    """Deal pairs of ids by their hash, over one shard for each block of ids up to theirs.
+
+    Shards multiply as ids are handed out. Neither a hot id nor ids that rise in step crowd one.
+    """
+    blocks = F.shiftrightunsigned(F.col(left).bitwiseOR(F.col(right)), block_bits)
+    return F.pmod(F.xxhash64(left, right), blocks + 1)
 
 
 def keyed_state(

@@ -3,9 +3,11 @@ from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.jobs.streams import stream_application_timeouts
 from martkit.jobs.streams.timeouts import wait_for_interviews
+from martkit.streaming.keyed_state import shard_of_pair
 from tests.support import add_file, assert_same_rows, state_rows
 
 START, DAY, TICK = datetime(2024, 1, 1), timedelta(days=1), timedelta(microseconds=1)
@@ -43,6 +45,13 @@ def test_a_timer_survives_restarts_and_fires_to_the_microsecond(
     assert not store.table("withdrawn_alerts").exists()
 
 
+@pytest.mark.parametrize("ids", [("id", "id"), ("id", "7L"), ("7L", "id"), ("-id", "id + 1")])
+def test_no_pattern_of_ids_crowds_a_shard(spark, ids):
+    pairs = spark.range(1_000_000).selectExpr(*ids).toDF("candidate_id", "job_id")
+    sizes = pairs.groupBy(shard_of_pair(*pairs.columns)).count()
+    assert sizes.agg(F.max("count")).first()[0] < 10_000
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_logic_matches_a_brute_force_for_any_batches(seed):
     chance, patience, grace = random.Random(seed), 7, 2
