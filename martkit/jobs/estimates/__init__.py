@@ -1,7 +1,7 @@
 """Sketches and predictions."""
 
 from martkit.jobs.estimates.fill_model import quick_fill_prediction
-from martkit.jobs.estimates.frequencies import stored_event_frequencies
+from martkit.jobs.estimates.frequencies import stored_event_frequencies, stored_heavy_hitters
 from martkit.jobs.estimates.salary_model import salary_prediction
 from martkit.jobs.estimates.sketches import (
     approx_candidate_reach,
@@ -18,4 +18,5 @@ __all__ = [
     "quick_fill_prediction",
     "salary_prediction",
     "stored_event_frequencies",
+    "stored_heavy_hitters",
 ]

@@ -1,4 +1,4 @@
-"""How many events any job had in any range of days, from small stored summaries."""
+"""How many events a job had in any range of days, and which had most, from stored summaries."""
 
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from martkit.operators.count_min import CountMin
 from martkit.operators.joins import labelled_union
+from martkit.operators.sketches import heavy_hitters
 from martkit.sources.schemas import inline_rows
-from martkit.sources.tables import Store
+from martkit.sources.tables import Store, Table
 from martkit.sources.warehouse import AS_OF, read_table
 from martkit.streaming.running import drain
 from martkit.streaming.sinks import for_each_batch
@@ -18,16 +19,22 @@ from martkit.streaming.sources import FILES_PER_BATCH, table_stream
 
 ERROR = 0.0005
 CONFIDENCE = 0.999
+# The smallest share of a range's events from which all jobs can be listed.
+LEAST_SHARE = 0.005
 
 
 class DailyFrequencies:
     """One stored Count-Min sketch of the events' ``job_id`` for each day.
 
+    A sketch cannot list its jobs, so each day's leaders are stored beside it. A job that holds some
+    share of a range holds as much of at least one day's load, and is therefore among them.
+
     The first load fixes the sketches' shape from ``error``, and it is stored with them.
     """
 
     def __init__(self, store: Store, error: float = ERROR) -> None:
         self._table = store.table("daily_event_frequencies")
+        self._leaders = store.table("daily_event_leaders")
         stored = self._table.notes().get("shape")
         self.shape = CountMin(**stored) if stored else CountMin.within(error, CONFIDENCE)
 
@@ -40,6 +47,9 @@ class DailyFrequencies:
         if load_no <= self._table.notes().get("load_no", -1):
             return
         dated = events.selectExpr("job_id", "date(event_timestamp) AS event_date").dropna()
+        leaders = heavy_hitters(dated, ["job_id"], LEAST_SHARE, ["event_date"])
+        # The leaders go first, since a retry may store them twice without harm.
+        self._leaders.append(leaders.selectExpr("event_date", "key_value AS job_id"))
         sketches = self.shape.sketch(dated, "job_id", ["event_date"])
         # Files that are sorted by day let a lookup skip those outside its range.
         by_day = sketches.orderBy("event_date", "counter")
@@ -52,10 +62,34 @@ class DailyFrequencies:
 
     def estimate(self, jobs: DataFrame, first: date = date.min, last: date = date.max) -> DataFrame:
         """Add each job's ``approx_events`` from ``first`` to ``last``, and all ``range_events``."""
-        sketches = self._table.read().where(f"event_date BETWEEN DATE '{first}' AND DATE '{last}'")
-        found = self.shape.look_up(sketches, jobs, "job_id")
+        found = self.shape.look_up(_days(self._table, first, last), jobs, "job_id")
         return found.withColumnsRenamed({"estimate": "approx_events", "total": "range_events"})
 
+    def busiest(self, share: float, first: date = date.min, last: date = date.max) -> DataFrame:
+        """Return the estimates of all jobs with over ``share`` of the range's events.
+
+        Jobs that fall short of it by less than the sketches' error may be listed too.
+        """
+        if share < LEAST_SHARE:
+            raise ValueError(f"only jobs with at least {LEAST_SHARE} of the events were stored")
+        leaders = _days(self._leaders, first, last).select("job_id").distinct()
+        is_busy = F.col("approx_events") > share * F.col("range_events")
+        return self.estimate(leaders, first, last).where(is_busy)
+
+
+def _days(table: Table, first: date, last: date) -> DataFrame:
+    return table.read().where(f"event_date BETWEEN DATE '{first}' AND DATE '{last}'")
+
+
+def _ranges(as_of: date, since: date | None) -> dict[str, tuple[date, date]]:
+    if since:
+        return {f"since {since}": (since, as_of)}
+    return {
+        "week": (as_of - timedelta(days=6), as_of),
+        "quarter": (date(as_of.year, as_of.month - (as_of.month - 1) % 3, 1), as_of),
+        "all": (date.min, date.max),
+    }
+
 
 def stored_event_frequencies(
     spark: SparkSession,
@@ -79,12 +113,27 @@ def stored_event_frequencies(
         jobs = inline_rows(spark, zip(job_ids), "job_id bigint")
     else:
         jobs = read_table(spark, data_dir, "job_postings_fact").select("job_id")
-    ranges = {
-        "week": (as_of - timedelta(days=6), as_of),
-        "quarter": (date(as_of.year, as_of.month - (as_of.month - 1) % 3, 1), as_of),
-        "all": (),
-    }
-    if since:
-        ranges = {f"since {since}": (since, as_of)}
+    ranges = _ranges(as_of, since)
     estimates = {name: frequencies.estimate(jobs, *days) for name, days in ranges.items()}
     return labelled_union("range_name", estimates)
+
+
+def stored_heavy_hitters(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    since: date | None = None,
+    share: float = LEAST_SHARE,
+) -> DataFrame:
+    """List the jobs with over ``share`` of a range's events, from the stored daily summaries.
+
+    Summaries, ranges and columns are those of ``stored_event_frequencies``. No such job is missed,
+    whether or not the fact table knows it. Only the events since the last run are read.
+    """
+    frequencies = DailyFrequencies(Store(spark, out_dir))
+    frequencies.catch_up(table_stream(spark, data_dir, "candidate_events", FILES_PER_BATCH))
+    ranges = _ranges(as_of, since)
+    busiest = {name: frequencies.busiest(share, *days) for name, days in ranges.items()}
+    return labelled_union("range_name", busiest)

@@ -50,8 +50,10 @@ def approx_percentiles(
     )
 
 
-def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """Find in one pass the values that hold over ``share`` of a column's non-null rows.
+def heavy_hitters(
+    rows: DataFrame, columns: Sequence[str], share: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """Find in one pass the values that hold over ``share`` of a column's non-null rows in a group.
 
     Returns ``key_column``, ``key_value``, ``approx_rows`` and the exact ``total_rows``. Estimates
     are off by under a quarter of ``share``, and no value below half of ``share`` is reported.
@@ -63,19 +65,19 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> Data
     merge_group = F.spark_partition_id() % _MERGE_GROUPS
     merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
-        rows.unpivot([], list(columns), "key_column", "key_value")
+        rows.unpivot(list(by), list(columns), "key_column", "key_value")
         .dropna()
         .withColumn("merge_group", merge_group)
-        .groupBy("key_column", "merge_group")
+        .groupBy(*by, "key_column", "merge_group")
         .agg(
             F.count("*").alias("rows"),
             F.expr(f"approx_top_k_accumulate(key_value, {tracked}) AS sketch"),
         )
-        .groupBy("key_column")
+        .groupBy(*by, "key_column")
         .agg(
             F.sum("rows").alias("total_rows"),
             F.expr(f"approx_top_k_estimate({merged}, {reported}) AS top"),
         )
-        .select("key_column", F.inline("top").alias("key_value", "approx_rows"), "total_rows")
+        .select(*by, "key_column", F.inline("top").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") > F.col("total_rows") * share * 0.75)
     )

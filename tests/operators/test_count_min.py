@@ -3,8 +3,8 @@ from datetime import date, datetime
 
 import pytest
 
-from martkit.jobs.estimates import stored_event_frequencies
-from martkit.jobs.estimates.frequencies import ERROR, DailyFrequencies
+from martkit.jobs.estimates import stored_event_frequencies, stored_heavy_hitters
+from martkit.jobs.estimates.frequencies import ERROR, LEAST_SHARE, DailyFrequencies
 from martkit.operators import count_min
 from martkit.operators.count_min import CountMin
 from martkit.sources.schemas import inline_rows
@@ -62,3 +62,36 @@ def test_estimates_for_the_sample_come_from_the_sketches_alone(spark):
         assert all(true[job] <= n <= total == true.total() for job, (n, total) in own.items())
         close = sum(n - true[job] <= ERROR * total for job, (n, total) in own.items())
         assert close >= 0.99 * len(jobs)
+
+
+def test_the_busiest_jobs_of_any_range_are_listed_from_two_loads(spark, store):
+    job = """CASE WHEN id % 3 = 0 THEN 0 WHEN id % 101 = 1 THEN -1
+        WHEN id < 2000 AND id % 7 = 0 THEN -2 ELSE id END AS job_id"""
+    day = "make_timestamp_ntz(2024, 3, 1 + int(id div 6000), 0, 0, 0) AS event_timestamp"
+    events, stored = spark.range(60_000).selectExpr("id", job, day), DailyFrequencies(store)
+    for load_no in (0, 1, 1):
+        stored.add(events.where(f"id % 2 = {load_no}"), load_no)
+
+    def busiest(share, *days):
+        return sorted(row.job_id for row in stored.busiest(share, *days).collect())
+
+    assert busiest(0.005) == [-1, 0]
+    assert busiest(0.005, date(2024, 3, 1), date(2024, 3, 2)) == [-2, -1, 0]
+    assert busiest(0.5) == busiest(0.005, date(2025, 1, 1)) == []
+    with pytest.raises(ValueError, match="at least"):
+        stored.busiest(0.004)
+
+
+def test_the_busiest_jobs_of_the_sample_include_all_true_ones(spark):
+    data_dir, since = data_folder("sf0.01"), date(2024, 3, 28)
+    listed = stored_heavy_hitters(spark, data_dir, since=since)
+    assert "candidate_events" not in plan_of(listed)
+    events = run_sql("SELECT job_id, event_timestamp::DATE FROM candidate_events", data_dir)
+    dated = rows_of(events.drop_null())
+    true = Counter(job for job, day in dated if since <= day <= date(2024, 3, 31))
+
+    def holding(share):
+        return {job for job, count in true.items() if count > share * true.total()}
+
+    found = {row.job_id for row in listed.collect()}
+    assert len(found) > 1 and holding(LEAST_SHARE) <= found <= holding(LEAST_SHARE - ERROR)
