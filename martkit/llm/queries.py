@@ -1,12 +1,14 @@
 """Each corpus operator applied, with its production settings, to the tables in ``data_dir``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import (
     decontamination,
+    fixity,
     licenses,
     near_duplicates,
     packing,
@@ -19,11 +21,12 @@ from martkit.llm import (
     token_alignment,
     token_files,
     token_links,
+    warc,
 )
 from martkit.llm.byte_tokenizers import ByteLevelTokenizer, PieceTokenizer
 from martkit.llm.corpus import read_corpus_table
 from martkit.llm.lexicon import ABUSIVE_WORDS, learn_abusive_words
-from martkit.llm.randomness import RandomnessModel, labelled_samples
+from martkit.llm.randomness import model_for
 from martkit.llm.spans import spans_as_text
 from martkit.llm.tokenizing import ID_TYPE, Vocabulary, tokenizer_path
 from martkit.sources.files import exists, scratch_folder
@@ -105,6 +108,22 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_and_audit(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    *,
+    captured: datetime = datetime(2024, 3, 31),
+    in_transit: Callable[[bytes], bytes] = bytes,
+) -> DataFrame:
+    """Archive all pages as 'primary', copy that to 'replica', and list the records that differ."""
+    folder = folder or scratch_folder(spark)
+    primary, replica = f"{folder}/primary", f"{folder}/replica"
+    warc.write_warc(read_corpus_table(spark, data_dir, "pages"), primary, captured)
+    warc.replicate(spark, primary, replica, in_transit)
+    return fixity.audit_replicas(spark, primary, replica)
+
+
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the smallest id among its exact and near copies as its class."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -112,10 +131,12 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "class_id", "is_original")
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_findings(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+) -> DataFrame:
     """Count and list each document's secrets, with a model fitted to the corpus's languages."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    found = secret_scan.find_secrets(documents, RandomnessModel.train(labelled_samples(documents)))
+    found = secret_scan.find_secrets(documents, model_for(documents, model_path))
     return _summarise_spans(found, secret_scan.PATTERN_KINDS)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.columns import let
 from martkit.llm.corpus import id_and_text
+from martkit.sources import files
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 # What generated keys are written in: hexadecimal, base 32, base 36, base 62 and base 64.
@@ -74,6 +75,17 @@ class RandomnessModel:
         return F.aggregate(_transitions(candidate), F.lit(0.0), lambda sum_, at: sum_ + table[at])
 
 
+def model_for(documents: DataFrame, path: str | None = None) -> RandomnessModel:
+    """Fit a model to a corpus and keep it at ``path``, if given; later calls just load it."""
+    spark = documents.sparkSession
+    if path and files.exists(spark, path):
+        return RandomnessModel(tuple(json.loads(files.read_text(spark, path))))
+    model = RandomnessModel.train(labelled_samples(documents))
+    if path:
+        files.replace_text(spark, path, json.dumps(model.log_ratios))
+    return model
+
+
 def _transitions(text: Column) -> Column:
     """Number each step from one character to the next, beginning with the step to the first."""
     characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)

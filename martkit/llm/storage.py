@@ -39,7 +39,9 @@ def create_file(uri: str) -> Iterator[BinaryIO]:
     A task that dies leaves no partial file under that name, and its retry replaces a whole one.
     """
     system, path = _locate(uri)
-    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    folder = path.rpartition("/")[0]
+    system.create_dir(folder)
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
     system.move(draft, path)

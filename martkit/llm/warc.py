@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 from functools import partial
 from itertools import chain
-from urllib.parse import unquote, urlsplit
+from typing import BinaryIO
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -18,6 +19,7 @@ from martkit.sources import files
 from martkit.sources.schemas import as_schema
 
 FILE_BYTES = 1024**3
+COPY_BYTES = 1024**2
 
 # Takes a file's name and its stretches, and yields rows.
 FileReader = Callable[[str, Iterator[warc_format.Stretch]], Iterable[dict]]
@@ -74,12 +76,29 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_files(spark: SparkSession, folder: str, read: FileReader, schema: str) -> DataFrame:
     """Turn each WARC file below ``folder`` into rows. Tasks stream files of any size."""
-    listing = spark.read.load(
-        folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
-    )
-    root = unquote(urlsplit(files.full_uri(spark, folder)).path)
-    scan = partial(_scan_files, root=root, read=read, columns=as_schema(schema).names)
-    return map_partitions(listing.select("_metadata.file_path"), scan, schema)
+    root, columns = files.full_uri(spark, folder), as_schema(schema).names
+    scan = partial(_scan_files, root=root, read=read, columns=columns)
+    return map_partitions(_listing(spark, folder), scan, schema)
+
+
+def replicate(
+    spark: SparkSession, folder: str, target: str, in_transit: Callable[[bytes], bytes] = bytes
+) -> DataFrame:
+    """Copy the WARC files below ``folder`` to the new folder ``target``, and list each ``file``.
+
+    Every ``COPY_BYTES`` pass through ``in_transit``, which may throttle the copy or, for a drill,
+    damage it. A task that runs again copies its files anew.
+    """
+    root, uri = files.full_uri(spark, folder), storage.new_folder(spark, target)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for name, original in _opened(batches, root):
+            with storage.create_file(f"{uri}/{quote(name)}") as stream:
+                while chunk := original.read(COPY_BYTES):
+                    stream.write(in_transit(chunk))
+            yield {"file": [name]}
+
+    return materialise(map_partitions(_listing(spark, folder), copy, "file string"))
 
 
 def describe(stretch: warc_format.Stretch) -> dict:
@@ -93,14 +112,25 @@ def _describe_file(name: str, stretches: Iterator[warc_format.Stretch]) -> Itera
     return ({"file": name, "block": stretch.block, **describe(stretch)} for stretch in stretches)
 
 
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
+    return spark.read.load(folder, "binaryFile", **options).select("_metadata.file_path")
+
+
+def _opened(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[tuple[str, BinaryIO]]:
+    """Open the listed files one after another, each with its name below the URI ``root``."""
+    for uri in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+        path, folder = (unquote(urlsplit(place).path) for place in (uri, root))
+        with storage.open_file(uri) as stream:
+            yield path.removeprefix(folder).lstrip("/"), stream
+
+
 def _scan_files(
     batches: Iterator[pa.RecordBatch], root: str, read: FileReader, columns: list[str]
 ) -> Iterator[Columns]:
-    for uri in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
-        name = unquote(urlsplit(uri).path).removeprefix(root).lstrip("/")
-        with storage.open_file(uri) as stream:
-            for rows in _in_batches(read(name, warc_format.scan(stream, name.endswith(".gz")))):
-                yield {column: [row.get(column) for row in rows] for column in columns}
+    for name, stream in _opened(batches, root):
+        for rows in _in_batches(read(name, warc_format.scan(stream, name.endswith(".gz")))):
+            yield {column: [row.get(column) for row in rows] for column in columns}
 
 
 def _in_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:

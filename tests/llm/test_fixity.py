@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 import shutil
+import zlib
 from datetime import datetime
 from pathlib import Path
 
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from martkit.llm import warc_format
 from martkit.llm.fixity import MerkleTree, audit_replicas, build_tree, locate_differences
-from martkit.llm.warc import read_warc, write_warc
+from martkit.llm.queries import archive_and_audit
+from martkit.llm.warc import read_warc, replicate, write_warc
 from martkit.sources.schemas import inline_rows
 from tests.llm.support import odd_documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_folder
 
 CAPTURED = datetime(2024, 1, 2, 3, 4, 5)
 
@@ -151,3 +153,32 @@ def test_empty_archives_agree(spark, tmp_path):
     assert write_warc(pages, str(tmp_path), CAPTURED).count() == 0
     tree = build_tree(spark, str(tmp_path))
     assert len(tree.root()) == 64 and locate_differences(tree, tree).count() == 0
+
+
+def test_a_replica_has_the_same_bytes_under_the_same_names(spark, tmp_path):
+    (tmp_path / "old archive").mkdir()
+    archive(tmp_path / "old archive" / "50% done", first=[record(1), record(2)])
+    copied = replicate(spark, str(tmp_path / "old archive"), str(tmp_path / "copy"))
+    assert_same_rows(copied, [("50% done/first.warc.gz",)])
+    assert (tmp_path / "copy/50% done/first.warc.gz").read_bytes() == record(1) + record(2)
+
+
+def test_the_audit_of_all_pages_equals_a_comparison_of_their_bytes(
+    spark, tmp_path, failing_executors
+):
+    def damage(chunk: bytes) -> bytes:
+        return bytes(byte ^ (place % 20_011 == 300) for place, byte in enumerate(chunk))
+
+    findings = archive_and_audit(spark, data_folder("sf0.01"), str(tmp_path), in_transit=damage)
+    differing = set()
+    for path in (tmp_path / "primary").glob("*.warc.gz"):
+        ours, theirs, start = path.read_bytes(), (tmp_path / "replica" / path.name).read_bytes(), 0
+        while start < len(ours):
+            member = zlib.decompressobj(wbits=31)
+            member.decompress(ours[start:])
+            stop = len(ours) - len(member.unused_data)
+            if ours[start:stop] != theirs[start:stop]:
+                differing.add((path.name, start, stop - start))
+            start = stop
+    assert differing
+    assert_same_rows(findings.select("file", "offset", "length"), differing)

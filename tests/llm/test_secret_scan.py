@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.queries import secret_findings
-from martkit.llm.randomness import RandomnessModel, labelled_samples
+from martkit.llm.randomness import RandomnessModel, labelled_samples, model_for
 from martkit.llm.secret_scan import MIN_LOG_RATIO, find_secrets, redact_secrets
 from martkit.sources.schemas import inline_rows
 from tests.llm.support import documents_of, odd_documents, sample_documents
@@ -118,3 +118,9 @@ def test_the_sample_matches_brute_force_without_python_or_a_shuffle(spark):
     found = secret_findings(spark, data_folder("sf0.01"))
     assert_same_rows(found, expected)
     assert not re.search("Python|Arrow|Exchange", plan_of(found))
+
+
+def test_a_stored_model_is_reused_without_reading_the_corpus(spark, tmp_path):
+    path = str(tmp_path / "model.json")
+    fitted = model_for(documents_of(spark, [(1, "some ordinary words")]), path)
+    assert model_for(spark.range(1).select(F.raise_error("read").alias("text")), path) == fitted
