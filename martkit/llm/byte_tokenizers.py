@@ -62,16 +62,17 @@ class PieceTokenizer:
 
 @lru_cache(maxsize=2)
 def _load_byte_level(definition: str) -> tuple[ChunkEncoder, pa.Array]:
-    plain = json.loads(definition) | {"added_tokens": []}
+    parsed = json.loads(definition)
     # Visible Latin-1 characters stand for their own byte, and the other bytes follow from U+0100.
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = dict(enumerate(sorted({*range(0x100)} - {*visible}), 0x100))
-    entries = {number: entry for entry, number in plain["model"]["vocab"].items()}
-    spellings = [
-        entries.get(number, "").translate(hidden).encode("latin-1", "ignore")
-        for number in range(max(entries) + 1)
-    ]
-    return JsonEncoder(json.dumps(plain)), pa.array(spellings, pa.large_binary())
+    entries = {
+        number: entry.translate(hidden).encode("latin-1", "ignore")
+        for entry, number in parsed["model"]["vocab"].items()
+    }
+    entries |= {token["id"]: token["content"].encode() for token in parsed["added_tokens"]}
+    spellings = [entries.get(number, b"") for number in range(max(entries) + 1)]
+    return JsonEncoder(definition, special_as_text=True), pa.array(spellings, pa.large_binary())
 
 
 @lru_cache(maxsize=2)

@@ -140,11 +140,12 @@ class ChunkEncoder(ABC):
 class JsonEncoder(ChunkEncoder):
     """Encodes with a definition in the JSON format of the ``tokenizers`` library."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, *, special_as_text: bool = False):
         super().__init__(_splits_between_words(json.loads(definition)))
         # Spark already runs one worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 

@@ -4,6 +4,7 @@ from collections import Counter
 from functools import cache
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -12,7 +13,7 @@ from martkit.llm.byte_tokenizers import ByteLevelTokenizer, PieceTokenizer
 from martkit.llm.queries import PACKING_TOKENIZER, PIECE_TOKENIZER, cross_tokenizer_alignment
 from martkit.llm.token_alignment import align_tokens
 from martkit.llm.token_links import link_counts, score_links
-from martkit.llm.tokenizing import tokenizer_path
+from martkit.llm.tokenizing import ID_TYPE, tokenizer_path
 from tests.llm.support import documents_of, odd_documents, sample_documents
 from tests.support import assert_same_rows, data_folder
 
@@ -97,6 +98,17 @@ def test_a_text_that_is_not_utf8_has_no_tokens(spark):
     assert aligned(documents).select("n_a", "n_b", "groups").first() == (0, 0, "")
 
 
+def test_tokens_that_were_added_to_a_vocabulary_are_used_unless_they_are_special(spark):
+    extended = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    extended.add_special_tokens(["<pad>"])
+    extended.add_tokens(["東京"])
+    b = PieceTokenizer.from_file(tokenizer_path(PIECE_TOKENIZER))
+    documents = documents_of(spark, [(1, "to 東京 <pad> and back")])
+    row = align_tokens(documents, ByteLevelTokenizer(extended.to_str()), b).first()
+    ids = np.frombuffer(row.a_ids, ID_TYPE)
+    assert extended.token_to_id("東京") in ids and extended.token_to_id("<pad>") not in ids
+
+
 def test_the_sample_model_is_encoded_word_by_word():
     assert PieceTokenizer.from_file(tokenizer_path(PIECE_TOKENIZER)).load()[0]._cuts_words
 
