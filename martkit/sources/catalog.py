@@ -101,8 +101,8 @@ class PartitionedTable(_Entry):
         self.root = files.qualified_path(store.spark, store.path(folder))
         self.partition_by = partition_by
         self._schema = as_schema(f"{columns}, {partition_by} date")
-        tag = hashlib.sha256(self.root.encode()).hexdigest()[:12]
-        super().__init__(store, name or re.sub(r"(?a)\W", "_", f"{folder}_{tag}"))
+        self._tag = hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        super().__init__(store, name or re.sub(r"(?a)\W", "_", f"{folder}_{self._tag}"))
 
     def read(self, session: SparkSession | None = None) -> DataFrame:
         """Read the table by name, as it is now, in this or another ``session``."""
@@ -156,17 +156,20 @@ class PartitionedTable(_Entry):
                 additions.append(f"{partition} LOCATION {_quoted(folder)}")
         if additions:
             sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
-        sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_LAST_LOAD} = {_quoted(loads[-1])})")
+        sql(f"ALTER TABLE {self.name} SET {self._noting(loads[-1])}")
 
     def _last_known_load(self) -> str:
         """Declare the table, and return the folder of the last load that the catalog knows."""
         layout = f"PARTITIONED BY ({self.partition_by}) LOCATION {_quoted(self.root)}"
-        no_load = f"{self.root}/"
-        self._declare(self._schema, f"{layout} TBLPROPERTIES ({_LAST_LOAD} = {_quoted(no_load)})")
+        self._declare(self._schema, f"{layout} {self._noting(self.root)}")
         last = self._spark.sql(f"SHOW TBLPROPERTIES {self.name} ({_LAST_LOAD})").first().value
-        if not last.startswith(no_load):
+        if not last.startswith(self._tag):
             raise LoadError(f"{self.name} is stored in another folder than {self.root}")
-        return last
+        return self.root + last.removeprefix(self._tag)
+
+    def _noting(self, load: str) -> str:
+        # The tag stands in for the root, since Spark hides a value that holds 'url' or 'token'.
+        return f"TBLPROPERTIES ({_LAST_LOAD} = '{self._tag}{load.removeprefix(self.root)}')"
 
     def _loads(self) -> list[str]:
         if not files.exists(self._spark, self.root):

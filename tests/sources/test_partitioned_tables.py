@@ -21,7 +21,8 @@ def dated(spark, rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    days = PartitionedTable(Store(spark, str(tmp_path / "Ann's marts")), "days", "n int", "day")
+    store = Store(spark, str(tmp_path / "Ann's hourly marts"))
+    days = PartitionedTable(store, "days", "n int", "day")
     days.create_if_missing(dated(spark, FIRST_ROWS))
     return days
 
