@@ -27,7 +27,7 @@ from martkit.jobs.streams.salary_windows import (
     stream_location_sessions,
     stream_title_salary_windows,
 )
-from martkit.jobs.streams.timeouts import stream_application_timeouts
+from martkit.jobs.streams.timeouts import stream_application_timeouts, stream_waiting_applications
 
 __all__ = [
     "consumer_lag",
@@ -46,4 +46,5 @@ __all__ = [
     "stream_message_dedup",
     "stream_title_salary_windows",
     "stream_versioned_decode",
+    "stream_waiting_applications",
 ]

@@ -1,4 +1,4 @@
-"""Alerts for applications that get no interview in time."""
+"""Alerts for applications that get no interview in time, and the list of those that still wait."""
 
 from datetime import timedelta
 from functools import partial
@@ -14,16 +14,24 @@ from martkit.operators.merge import KeyedTable, by_id_block, missing_from
 from martkit.plans.lineage import cached
 from martkit.sources.tables import Store
 from martkit.streaming.event_time import Lateness, around
-from martkit.streaming.keyed_state import Step, from_ticks, keyed_state, shard_of_pair, ticks
+from martkit.streaming.keyed_state import (
+    Step,
+    from_ticks,
+    kept_rows,
+    keyed_state,
+    shard_of_pair,
+    ticks,
+)
 from martkit.streaming.running import Flow, drain
 from martkit.streaming.salting import Salting
-from martkit.streaming.sinks import for_each_batch
+from martkit.streaming.sinks import checkpoint_of, for_each_batch
 from martkit.streaming.sources import FILES_PER_BATCH, StoredStream
 
 LATENESS = Lateness("event_timestamp", "received_at", timedelta(days=1))
 
 _PAIR = ["candidate_id", "job_id"]
 _EVENT = ["event_id", *_PAIR]
+_KEPT = [*_EVENT, "time", "is_interview"]
 
 
 def wait_for_interviews(
@@ -88,17 +96,14 @@ def raise_alerts(
     own_salt = F.array(salting.one_salt("event_id"))
     salts = F.when(is_interview, salting.all_salts()).otherwise(own_salt)
     durations = {"patience": patience // MICROSECOND, "grace": LATENESS.allowed // MICROSECOND}
+    kept = [*_EVENT, ticks("event_timestamp"), is_interview.cast("bigint")]
     outcomes = keyed_state(
         events.stream,
         partial(wait_for_interviews, **durations),
         arrival_time="received_at",
         counts=(is_application | is_interview) & non_null(*_PAIR) & ~LATENESS.is_late(),
         shards={"shard": shard_of_pair(*_PAIR), "salt": F.explode(salts)},
-        columns={
-            **{name: name for name in _EVENT},
-            "time": ticks("event_timestamp"),
-            "is_interview": is_interview.cast("bigint"),
-        },
+        columns=dict(zip(_KEPT, kept, strict=True)),
         output=[*_EVENT, "time", "is_straggler"],
     ).withColumn("time", from_ticks("time"))
 
@@ -108,13 +113,17 @@ def raise_alerts(
             nearby = around(events.stored(), "event_timestamp", stragglers, "time", patience)
             with cached(nearby.join(stragglers, _PAIR, "left_semi")) as related:
                 withdrawn.append_missing(answered_applications(related, patience), ["event_id"])
-        times = {"applied_at": F.col("time"), "deadline": F.col("time") + interval(patience)}
-        fired = batch.where("is_straggler = 0").withColumns(times).select(*_EVENT, *times)
+        fired = _with_deadline(batch.where("is_straggler = 0"), patience)
         alerts.append_missing(fired, ["event_id"])
 
     return for_each_batch(outcomes, alerts, write)
 
 
+def _with_deadline(applications: DataFrame, patience: timedelta) -> DataFrame:
+    times = {"applied_at": F.col("time"), "deadline": F.col("time") + interval(patience)}
+    return applications.withColumns(times).select(*_EVENT, *times)
+
+
 def set_aside_late(events: DataFrame, table: KeyedTable) -> Flow:
     """Write each event that arrived too late to count, once."""
 
@@ -124,6 +133,37 @@ def set_aside_late(events: DataFrame, table: KeyedTable) -> Flow:
     return for_each_batch(LATENESS.late(events), table, write)
 
 
+class InterviewWatch:
+    """Tracks in ``store`` the applications with no interview within ``patience``, or none yet."""
+
+    def __init__(self, store: Store, patience: timedelta) -> None:
+        self._spark, self._patience = store.spark, patience
+        self._alerts, self._withdrawn, self._late = (
+            KeyedTable(store, name, by_id_block("event_id"))
+            for name in ("application_alerts", "withdrawn_alerts", "late_candidate_events")
+        )
+
+    def catch_up(self, events: StoredStream) -> None:
+        """Process the events that have arrived since the last call, and fire the due timers."""
+        watch = raise_alerts(events, self._alerts, self._withdrawn, self._patience)
+        drain(self._spark, [watch, set_aside_late(events.stream, self._late)])
+
+    def alerts(self) -> DataFrame:
+        """Return the applications whose timer has fired."""
+        return self._unless_withdrawn(self._alerts.read())
+
+    def waiting(self) -> DataFrame:
+        """Return the applications whose timer is running, from the state and without the events."""
+        kept = kept_rows(self._spark, checkpoint_of(self._alerts.root), _KEPT)
+        applications = kept.where("is_interview = 0").withColumn("time", from_ticks("time"))
+        return self._unless_withdrawn(_with_deadline(applications, self._patience))
+
+    def _unless_withdrawn(self, applications: DataFrame) -> DataFrame:
+        if not self._withdrawn.exists():
+            return applications
+        return missing_from(applications, self._withdrawn.read(), ["event_id"])
+
+
 def stream_application_timeouts(
     spark: SparkSession,
     data_dir: str,
@@ -138,14 +178,26 @@ def stream_application_timeouts(
     latest arrival of any event is more than that day past the deadline. Applications that are
     still waiting stay in the state for the next run.
     """
-    store = Store(spark, out_dir)
-    events = StoredStream.of_table(spark, data_dir, "candidate_events", max_files)
-    alerts, withdrawn, late = (
-        KeyedTable(store, name, by_id_block("event_id"))
-        for name in ("application_alerts", "withdrawn_alerts", "late_candidate_events")
-    )
-    watch = raise_alerts(events, alerts, withdrawn, timedelta(days=days))
-    drain(spark, [watch, set_aside_late(events.stream, late)])
-    if not withdrawn.exists():
-        return alerts.read()
-    return missing_from(alerts.read(), withdrawn.read(), ["event_id"])
+    watch = InterviewWatch(Store(spark, out_dir), timedelta(days=days))
+    watch.catch_up(StoredStream.of_table(spark, data_dir, "candidate_events", max_files))
+    return watch.alerts()
+
+
+def stream_waiting_applications(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    days: int = 7,
+    max_files: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Publish the recruiters' work list: applications with neither an interview nor an alert yet.
+
+    Rules and columns are those of ``stream_application_timeouts``. The list is read from the state
+    of the stream, so its cost follows the backlog and not the history. The job has a checkpoint of
+    its own, and can run at any time beside that one.
+    """
+    store = Store(spark, Store(spark, out_dir).path("interview_backlog"))
+    watch = InterviewWatch(store, timedelta(days=days))
+    watch.catch_up(StoredStream.of_table(spark, data_dir, "candidate_events", max_files))
+    return store.table("waiting_applications").overwrite(watch.waiting())

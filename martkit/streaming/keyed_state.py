@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -93,7 +93,7 @@ def keyed_state(
         .groupBy(*shards)
         .applyInPandasWithState(
             partial(_step_shard, advance=advance, columns=list(columns), output=list(output)),
-            outputStructType=", ".join(f"{name} bigint" for name in output),
+            outputStructType=_bigints(output),
             stateStructType="kept binary",
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
@@ -101,6 +101,27 @@ def keyed_state(
     )
 
 
+def kept_rows(spark: SparkSession, checkpoint: str, columns: Sequence[str]) -> DataFrame:
+    """Read the rows that ``keyed_state`` held after the last batch of ``checkpoint``, as a table.
+
+    ``columns`` names the stream's columns in their order. Each task reads one partition of Spark's
+    state store and changes nothing, so the stream may go on meanwhile.
+    """
+    ship_library(spark)
+    shards = spark.read.load(checkpoint, "statestore").select("value.groupState.kept")
+    return shards.mapInArrow(partial(_unpack, columns=list(columns)), _bigints(columns))
+
+
+def _bigints(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} bigint" for name in names)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = np.frombuffer(b"".join(batch["kept"].to_pylist()), np.int64)
+        yield pa.record_batch(list(values.reshape(-1, len(columns)).T), columns)
+
+
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.filter(~batch.to_pandas().duplicated().to_numpy()) for batch in batches)
 

@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.jobs.streams import stream_application_timeouts
-from martkit.jobs.streams.timeouts import wait_for_interviews
+from martkit.jobs.streams import stream_application_timeouts, stream_waiting_applications
+from martkit.jobs.streams.timeouts import InterviewWatch, wait_for_interviews
+from martkit.sources.tables import Store
 from martkit.streaming.keyed_state import shard_of_pair
-from tests.support import add_file, assert_same_rows, state_rows
+from tests.support import add_file, assert_same_rows, plan_of, state_rows
 
 START, DAY, TICK = datetime(2024, 1, 1), timedelta(days=1), timedelta(microseconds=1)
 COLUMNS = ["event_id", "candidate_id", "job_id", "time", "is_interview"]
@@ -45,6 +46,27 @@ def test_a_timer_survives_restarts_and_fires_to_the_microsecond(
     assert not store.table("withdrawn_alerts").exists()
 
 
+def test_the_work_list_follows_the_state_also_for_files_out_of_order(
+    spark, tmp_path, store, few_partitions
+):
+    def run(*events):
+        data_dir = add_file(tmp_path, "candidate_events", events)
+        return stream_waiting_applications(spark, data_dir, store.root)
+
+    def listed(*days):
+        return [(day, day, 7, START + day * DAY, START + (day + 7) * DAY) for day in days]
+
+    applications = [event(day, "apply", day, day * DAY) for day in (0, 1, 1, 2)]
+    forgotten = event(10, "interview", 3, 4 * DAY)
+    assert_same_rows(run(*applications, forgotten, event(11, "view", 9, 8 * DAY)), listed(0, 1, 2))
+
+    out_of_order = [event(day, "apply", day, day * DAY) for day in (3, 4)]
+    assert_same_rows(run(*out_of_order, event(12, "interview", 2, 9 * DAY)), listed(1, 4))
+    watch = InterviewWatch(Store(spark, store.path("interview_backlog")), 7 * DAY)
+    assert_same_rows(watch.alerts(), listed(0))
+    assert "candidate_events.parquet" not in plan_of(watch.waiting())
+
+
 @pytest.mark.parametrize("ids", [("id", "id"), ("id", "7L"), ("7L", "id"), ("-id", "id + 1")])
 def test_no_pattern_of_ids_crowds_a_shard(spark, ids):
     pairs = spark.range(1_000_000).selectExpr(*ids).toDF("candidate_id", "job_id")
