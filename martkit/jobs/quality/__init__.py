@@ -8,7 +8,11 @@ from martkit.jobs.quality.catalogue import (
 )
 from martkit.jobs.quality.data_tests import data_test_suite, schema_contract_check
 from martkit.jobs.quality.feed_health import arrival_delay_profile, log_offset_gaps
-from martkit.jobs.quality.lineage import lineage_cycle_report, lineage_cycles_and_paths
+from martkit.jobs.quality.lineage import (
+    lineage_critical_path,
+    lineage_cycle_report,
+    lineage_cycles_and_paths,
+)
 from martkit.jobs.quality.monitors import (
     baseline_anomalies,
     daily_load_monitor,
@@ -27,6 +31,7 @@ __all__ = [
     "data_test_suite",
     "dataset_version_record",
     "freshness_sla",
+    "lineage_critical_path",
     "lineage_cycle_report",
     "lineage_cycles_and_paths",
     "lineage_impact",

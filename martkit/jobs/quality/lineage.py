@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators.critical_path import critical_path
 from martkit.operators.cycles import strong_components, with_ends
-from martkit.operators.joins import lookup_join
+from martkit.operators.joins import lookup_join, union_all
 from martkit.operators.paths import shortest_cycles, shortest_paths, within_components
 from martkit.plans.lineage import materialise
 from martkit.sources.warehouse import read_table
 
+# A step that claims to have taken longer than a year, or no number of seconds, is a faulty record.
+MAX_STEP_SECONDS = 365 * 24 * 3600
+
 
 def lineage_cycles_and_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the circular dependencies among all assets, and trace each asset back to an origin.
@@ -64,6 +68,27 @@ def lineage_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lineage_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out when a full rebuild can start on each asset, and which assets decide its length.
+
+    An asset takes as long as its slowest successful step, rounded up to seconds, or no time without
+    one. It starts once all its sources are done. The members of a circular dependency are rebuilt
+    in turn as one group, whose figures they share. ``slack_seconds`` is how long a group may
+    overrun without delaying the end, so only speeding up those without slack shortens the rebuild.
+    """
+    is_timed = f"run_status = 'success' AND compute_seconds BETWEEN 0 AND {MAX_STEP_SECONDS}"
+    written = read_table(spark, data_dir, "cost_ledger").selectExpr(
+        "target_asset AS node", f"if({is_timed}, ceil(compute_seconds), 0) AS duration"
+    )
+    links = materialise(_links(spark, data_dir).select("source", "target").distinct())
+    assets = union_all([written, links.selectExpr("source AS node")])
+    return critical_path(assets, links).selectExpr(
+        *("node AS asset", "component AS cycle_group", "duration AS group_seconds"),
+        *("earliest_start AS start_seconds", "slack AS slack_seconds"),
+        *("slack = 0 AS is_critical", "waits_for"),
+    )
+
+
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cost_ledger").selectExpr(
         "ledger_id", "explode_outer(source_assets) AS source", "target_asset AS target"

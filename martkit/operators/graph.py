@@ -20,12 +20,12 @@ LEVELS_PER_MERGE = 12
 _TILE_BITS = 8
 
 
-def walk_hierarchy(rows: DataFrame, node: str, parent: str) -> DataFrame:
+def walk_hierarchy(rows: DataFrame, node: str, parent: str, label: str | None = None) -> DataFrame:
     """Follow each unique ``node`` up through its parents, to any depth.
 
     ``status`` is 'rooted' if that ends at a node without a parent, 'orphan' if it ends at a
     missing node, and 'cycle' if it never ends. For rooted nodes, ``path`` lists the nodes from the
-    root down; otherwise it is null.
+    root down, or their values of ``label``; otherwise it is null.
 
     Every pass lets a node take over the progress of the ancestor it has reached, which doubles
     the distance covered. Depth d therefore takes about log2(d) passes.
@@ -33,7 +33,7 @@ def walk_hierarchy(rows: DataFrame, node: str, parent: str) -> DataFrame:
     start = rows.select(
         F.col(node).alias("node"),
         F.col(parent).alias("ancestor"),
-        F.array(node).alias("path"),
+        F.array(label or node).alias("path"),
         F.when(F.isnull(parent), "rooted").alias("status"),
     )
     unresolved = F.count_if(F.isnull("status"))

@@ -3,7 +3,7 @@
 Edges have ``source`` and ``target``; those with a null end are ignored, and repeats count once.
 
 A search level by level takes one Spark job per edge of the longest path. Most nodes of a deep graph
-have just one way in, though, and lie a fixed number of steps behind a junction. Those chains are
+have just one way in, though, and lie at a fixed distance behind a junction. Those chains are
 followed by doubling, and the search itself goes from junction to junction.
 """
 
@@ -28,7 +28,7 @@ def shortest_paths(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     links = edges.select("source", "target").where("source != target").distinct()
     links, size = materialise_and_measure(links, F.count("*"))
-    distances = materialise(_distances(links, size, seeds.select("node").dropna().distinct()))
+    distances = _distances(links.withColumn("length", F.lit(1)), size, seeds)
     predecessors = (
         with_ends(links, distances, "distance", size)
         .where("source_distance + 1 = target_distance")
@@ -41,6 +41,17 @@ def shortest_paths(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
+def weighted_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Return every ``node`` that the seeds reach, with the least total ``distance`` from one.
+
+    Edges have a whole ``length``. Those without one are ignored, and of repeats the shortest
+    counts. Lengths may be negative, but the search ends only if no cycle adds up to less than zero.
+    """
+    usable = edges.where("source != target AND length IS NOT NULL")
+    links = usable.groupBy("source", "target").agg(F.min("length").alias("length"))
+    return _distances(*materialise_and_measure(links, F.count("*")), seeds)
+
+
 def within_components(edges: DataFrame, components: DataFrame) -> DataFrame:
     """Keep the edges that lie on a cycle, and add their ``component`` of ``strong_components``."""
     return (
@@ -67,18 +78,19 @@ def shortest_cycles(inner_edges: DataFrame) -> DataFrame:
 
 
 def _distances(links: DataFrame, size: int, seeds: DataFrame) -> DataFrame:
+    seeds = seeds.select("node").dropna().distinct()
     chains = materialise(_chains(links, seeds))
     hops = (
         with_ends(links, chains, "place", size)
         .where("target_place.offset = 0")
         .groupBy("source_place.junction", "target")
-        .agg((F.min("source_place.offset") + 1).alias("length"))
+        .agg(F.expr("min(source_place.offset + length) AS length"))
     )
     reached = _search(materialise(hops), size, seeds.toDF("junction"))
     places = chains.select("node", "place.*")
     hubs = find_hot_keys(places, ["junction"], row_count=size)
     placed = salted_join(places, reached, ["junction"], hubs, "node")
-    return placed.selectExpr("node", "distance + offset AS distance")
+    return materialise(placed.selectExpr("node", "distance + offset AS distance"))
 
 
 def _chains(links: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -87,15 +99,17 @@ def _chains(links: DataFrame, seeds: DataFrame) -> DataFrame:
     Seeds are junctions, and so are nodes with several ways in or none. A ring that has no junction
     cannot be reached, and is left out.
     """
-    ends = links.selectExpr("stack(2, target, source, source, NULL) AS (node, parent)")
+    ends = links.selectExpr("stack(2, target, source, length, source, NULL, NULL)")
     has_one_way_in = (F.count("parent") == 1) & (F.count("is_seed") == 0)
     forest = (
-        union_all([ends, seeds.withColumn("is_seed", F.lit(True))])
+        union_all([ends.toDF("node", "parent", "length"), seeds.withColumn("is_seed", F.lit(True))])
         .groupBy("node")
-        .agg(F.when(has_one_way_in, F.min("parent")).alias("parent"))
+        .agg(*(F.when(has_one_way_in, F.min(name)).alias(name) for name in ("parent", "length")))
+        .selectExpr("node", "parent", "struct(node, coalesce(length, 0) AS length) AS step")
     )
-    rooted = walk_hierarchy(forest, "node", "parent").where("status = 'rooted'")
-    return rooted.selectExpr("node", "struct(path[0] AS junction, size(path) - 1 AS offset) place")
+    rooted = walk_hierarchy(forest, "node", "parent", "step").where("status = 'rooted'")
+    offset = "aggregate(path, 0L, (total, step) -> total + step.length)"
+    return rooted.selectExpr("node", f"struct(path[0].node AS junction, {offset} AS offset) place")
 
 
 def _search(hops: DataFrame, size: int, seeds: DataFrame) -> DataFrame:
@@ -105,7 +119,7 @@ def _search(hops: DataFrame, size: int, seeds: DataFrame) -> DataFrame:
         return offers.groupBy("junction").agg(F.min("distance").alias("distance"))
 
     hubs = find_hot_keys(hops, ["junction"], row_count=size)
-    frontier = reached = seeds.withColumn("distance", F.lit(0))
+    frontier = reached = seeds.selectExpr("junction", "0L AS distance")
     is_no_nearer = F.expr("junction = known AND distance >= known_distance")
     for passes in count(1):
         followed = salted_join(hops, frontier, ["junction"], hubs, "target")
