@@ -1,7 +1,11 @@
 """Sketches and predictions."""
 
 from martkit.jobs.estimates.fill_model import quick_fill_prediction
-from martkit.jobs.estimates.frequencies import stored_event_frequencies, stored_heavy_hitters
+from martkit.jobs.estimates.frequencies import (
+    stored_event_concentration,
+    stored_event_frequencies,
+    stored_heavy_hitters,
+)
 from martkit.jobs.estimates.salary_model import salary_prediction
 from martkit.jobs.estimates.sketches import (
     approx_candidate_reach,
@@ -17,6 +21,7 @@ __all__ = [
     "event_heavy_hitters",
     "quick_fill_prediction",
     "salary_prediction",
+    "stored_event_concentration",
     "stored_event_frequencies",
     "stored_heavy_hitters",
 ]

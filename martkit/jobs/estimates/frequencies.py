@@ -1,4 +1,4 @@
-"""How many events a job had in any range of days, and which had most, from stored summaries."""
+"""How the events of any range of days are spread over jobs, from stored summaries."""
 
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martkit.operators.count_min import CountMin
 from martkit.operators.joins import labelled_union
 from martkit.operators.sketches import heavy_hitters
+from martkit.plans.lineage import materialise
 from martkit.sources.schemas import inline_rows
 from martkit.sources.tables import Store, Table
 from martkit.sources.warehouse import AS_OF, read_table
@@ -21,6 +22,7 @@ ERROR = 0.0005
 CONFIDENCE = 0.999
 # The smallest share of a range's events from which all jobs can be listed.
 LEAST_SHARE = 0.005
+PERIODS = {"week": "7 days", "month": "1 month", "quarter": "3 months", "year": "1 year"}
 
 
 class DailyFrequencies:
@@ -76,6 +78,31 @@ class DailyFrequencies:
         is_busy = F.col("approx_events") > share * F.col("range_events")
         return self.estimate(leaders, first, last).where(is_busy)
 
+    def concentration(self, period: str) -> DataFrame:
+        """Compare the sketch of each ``period`` that has events with itself and the one before."""
+        if period not in PERIODS:
+            raise ValueError(f"the period must be one of {', '.join(PERIODS)}")
+        by = ["period_start"]
+        dated = self._table.read().withColumn("period_start", F.trunc("event_date", period))
+        own = materialise(self.shape.merge(dated, by))
+        next_start = F.expr(f"date(period_start + INTERVAL {PERIODS[period]})")
+        previous = own.withColumn("period_start", next_start)
+        alone = self.shape.join_size(own, own, by)
+        before = alone.select(next_start, "pairs").toDF(*by, "previous_pairs")
+        shared = self.shape.join_size(own, previous, by).toDF(*by, "shared_pairs")
+        cosine = "double(coalesce(shared_pairs, 0)) / sqrt(pairs) / sqrt(previous_pairs)"
+        return (
+            self.shape.totals(own, by)
+            .join(alone, by)
+            .join(before, by, "left")
+            .join(shared, by, "left")
+            .selectExpr(
+                *(*by, "total AS events", "pairs AS approx_pairs"),
+                "pow(total, 2) / double(pairs) AS effective_jobs",
+                f"if({cosine} > 1, 1, {cosine}) AS similarity_to_previous",
+            )
+        )
+
 
 def _days(table: Table, first: date, last: date) -> DataFrame:
     return table.read().where(f"event_date BETWEEN DATE '{first}' AND DATE '{last}'")
@@ -137,3 +164,18 @@ def stored_heavy_hitters(
     ranges = _ranges(as_of, since)
     busiest = {name: frequencies.busiest(share, *days) for name, days in ranges.items()}
     return labelled_union("range_name", busiest)
+
+
+def stored_event_concentration(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period: str = "week"
+) -> DataFrame:
+    """Track how much events crowd onto few jobs, and whether those change, from stored sketches.
+
+    ``approx_pairs`` is the size of the join of a period's events with themselves by job, which
+    warns of skew before any such join runs. It is never too low. ``effective_jobs`` is the number
+    of equally busy jobs that would give as many pairs. ``similarity_to_previous`` is the cosine of
+    the jobs' counts in this period and in the one before, or null if that one had no events.
+    """
+    frequencies = DailyFrequencies(Store(spark, out_dir))
+    frequencies.catch_up(table_stream(spark, data_dir, "candidate_events", FILES_PER_BATCH))
+    return frequencies.concentration(period)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import non_null
-from martkit.operators.joins import overall
+from martkit.operators.joins import lookup_join, overall
 
 # A merged sketch of up to this many counters, at 12 bytes each, is sent to every task.
 MAX_BROADCAST_COUNTERS = 2_000_000
@@ -70,5 +70,32 @@ class CountMin:
         estimate = F.when(F.isnull(value), 0).otherwise(least)
         return found.select(*rows.columns, estimate.alias("estimate"), total.alias("total"))
 
+    def join_size(self, left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Estimate, from two tables' sketches, the ``pairs`` of their rows that share a value.
+
+        That is the size of their equi-join, which is never underestimated. With the shape's
+        confidence, it is too high by at most the error times the product of both row counts.
+        Groups are paired by equal values of ``by``, and those that share no counter get no row.
+        """
+        sides = (
+            self.merge(sketches, by).withColumnRenamed("count", name)
+            for name, sketches in {"_left": left, "_right": right}.items()
+        )
+        # A hot value's pairs alone can exceed 64 bits.
+        products = F.sum(F.col("_left").cast("decimal(19)") * F.col("_right")).alias("pairs")
+        by_row = (
+            lookup_join(*sides, [*by, "counter"], "inner")
+            .groupBy(*by, F.expr(f"counter div {self.width}"))
+            .agg(products)
+        )
+        # A row of the grid in which no counters meet proves that no values do.
+        least = F.when(F.count("*") == self.depth, F.min("pairs")).otherwise(0)
+        return by_row.groupBy(*by).agg(least.alias("pairs"))
+
+    def totals(self, sketches: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Return the exact ``total`` of each group's summarised rows."""
+        first_row = sketches.where(F.col("counter") < self.width)
+        return first_row.groupBy(*by).agg(F.sum("count").alias("total"))
+
     def _counter(self, value: str, row: int) -> Column:
         return row * self.width + F.pmod(F.xxhash64(F.lit(row), value), self.width).cast("int")

@@ -1,9 +1,13 @@
-from collections import Counter
-from datetime import date, datetime
+from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from martkit.jobs.estimates import stored_event_frequencies, stored_heavy_hitters
+from martkit.jobs.estimates import (
+    stored_event_concentration,
+    stored_event_frequencies,
+    stored_heavy_hitters,
+)
 from martkit.jobs.estimates.frequencies import ERROR, LEAST_SHARE, DailyFrequencies
 from martkit.operators import count_min
 from martkit.operators.count_min import CountMin
@@ -95,3 +99,63 @@ def test_the_busiest_jobs_of_the_sample_include_all_true_ones(spark):
 
     found = {row.job_id for row in listed.collect()}
     assert len(found) > 1 and holding(LEAST_SHARE) <= found <= holding(LEAST_SHARE - ERROR)
+
+
+def pairs_of(left, right):
+    return sum(count * right[value] for value, count in left.items())
+
+
+def test_a_join_size_is_never_too_low_and_keeps_its_error(spark):
+    shape = CountMin.within(0.01, 0.99)
+    left = [number % 701 if number % 3 else 0 for number in range(6000)]
+    right = [number % 1103 for number in range(4000)]
+    sketches = (
+        shape.sketch(inline_rows(spark, zip([*keys, None]), "key bigint"), "key")
+        for keys in (left, right)
+    )
+    excess = shape.join_size(*sketches).first().pairs - pairs_of(Counter(left), Counter(right))
+    assert 0 < excess <= 6000 * 4000 // 100
+
+
+def test_a_join_size_can_be_zero_or_exceed_64_bits(spark):
+    def sketch(*counters):
+        rows = [(counter, 10**12) for counter in counters]
+        return inline_rows(spark, rows, "counter int, count bigint")
+
+    shape, others = CountMin(width=2, depth=2), [sketch(0, 2), sketch(0, 3), sketch()]
+    sizes = [shape.join_size(sketch(0, 2), other).first().pairs for other in others]
+    assert sizes == [10**24, 0, 0]
+
+
+def test_concentration_compares_only_neighbouring_periods(spark, store):
+    by_month = {1: [1, 1, 2, 2], 2: [1, 2], 3: [3, None], 5: [3]}
+    rows = [(job, datetime(2024, month, 9)) for month, jobs in by_month.items() for job in jobs]
+    stored = DailyFrequencies(store)
+    stored.add(inline_rows(spark, rows, "job_id bigint, event_timestamp timestamp_ntz"), 0)
+    expected = [
+        (1, 4, 8, 2.0, None),
+        (2, 2, 2, 2.0, 1.0),
+        (3, 1, 1, 1.0, 0.0),
+        (5, 1, 1, 1.0, None),
+    ]
+    expected = [(date(2024, month, 1), *figures) for month, *figures in expected]
+    assert_same_rows(stored.concentration("month"), expected)
+    with pytest.raises(ValueError, match="one of week"):
+        stored.concentration("fortnight")
+
+
+def test_the_concentration_of_the_sample_is_close_to_the_true_one(spark):
+    data_dir, weeks = data_folder("sf0.01"), defaultdict(Counter)
+    found = stored_event_concentration(spark, data_dir)
+    assert "candidate_events" not in plan_of(found)
+    events = run_sql("SELECT job_id, event_timestamp::DATE FROM candidate_events", data_dir)
+    for job, day in rows_of(events.drop_null()):
+        weeks[day - timedelta(day.weekday())][job] += 1
+    found = rows_of(found)
+    assert sorted(week for week, *_ in found) == sorted(weeks)
+    for week, total, pairs, _, similarity in found:
+        own, before = weeks[week], weeks.get(week - timedelta(7))
+        assert total == own.total() and 0 <= pairs - pairs_of(own, own) <= ERROR * total**2
+        if before:
+            cosine = pairs_of(own, before) / (pairs_of(own, own) * pairs_of(before, before)) ** 0.5
+            assert similarity == pytest.approx(cosine, abs=0.02)
