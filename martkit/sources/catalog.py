@@ -44,8 +44,11 @@ class _Entry:
         session.catalog.refreshTable(self.name)
         return session.table(self.name)
 
-    def _declare(self, schema: StructType, clauses: str = "") -> None:
-        """Create the table, or make sure that the one of this name is ours and has this schema."""
+    def _declare(self, schema: StructType, clauses: str = "", may_grow: bool = False) -> StructType:
+        """Create the table, or make sure that the one of this name is ours and has this schema.
+
+        A table that ``may_grow`` may still lack the last columns. Those are returned.
+        """
         columns = schema.toNullable()
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns.toDDL()}) "
@@ -55,35 +58,55 @@ class _Entry:
             raise LoadError(f"{self.name} belongs to someone else")
         declared = self._spark.catalog.listColumns(self.name)
         wanted = [(column.name, column.dataType.simpleString()) for column in columns]
-        if [(column.name, column.dataType) for column in declared] != wanted:
+        present = wanted[: len(declared)] if may_grow else wanted
+        if [(column.name, column.dataType) for column in declared] != present:
             raise SchemaError(f"{self.name} has other columns than {columns.simpleString()}")
+        return columns[len(declared) :]
 
     def _point_at(self, folder: str, partition: str = "") -> None:
-        location = _quoted(files.qualified_path(self._spark, folder))
-        self._spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {location}")
+        self._spark.sql(f"ALTER TABLE {self.name} {partition} SET {self._location(folder)}")
+
+    def _location(self, folder: str) -> str:
+        return f"LOCATION {_quoted(files.qualified_path(self._spark, folder))}"
 
 
 class CatalogTable(_Entry):
     """A table that is refreshed as a whole. Readers see all of the old rows or all of the new.
 
-    The store remembers the current folder too, which is all that outlasts a catalog in memory.
+    The store remembers the current folder too, which is all that outlasts a catalog in memory. The
+    entry is external, so whoever drops it takes only the name away and leaves the store's files.
     """
 
     def __init__(self, store: Store, name: str) -> None:
         super().__init__(store, name)
         self._stored = store.table(self.name)
 
-    def refresh(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may derive from this table, its content."""
-        self._declare(rows.schema)
+    def refresh(self, rows: DataFrame, *, add_columns: bool = False) -> None:
+        """Make ``rows``, which may derive from this table, its content.
+
+        With ``add_columns``, they may have further columns after the table's. Any other change of
+        the schema would break its readers' queries, and is refused before anything is written.
+        """
+        empty = f"{self._stored.root}/empty"
+        files.make_folder(self._spark, empty)
+        self._declare(rows.schema, self._location(empty), may_grow=add_columns)
         self._stored.overwrite(rows)
-        self._point_at(*self._stored.paths(self._stored.manifest()))
+        self._show_stored()
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, or give the name back to the content that is stored."""
-        self._declare(rows.schema)
-        self._stored.create_if_missing(rows)
-        self._point_at(*self._stored.paths(self._stored.manifest()))
+        if self._stored.exists():
+            self._show_stored()
+        else:
+            self.refresh(rows)
+
+    def _show_stored(self) -> None:
+        """Bring the entry up to date. Until it has moved, the old rows have null in new columns."""
+        manifest = self._stored.manifest()
+        (folder,) = self._stored.paths(manifest)
+        if added := self._declare(manifest.schema, self._location(folder), may_grow=True):
+            self._spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+        self._point_at(folder)
 
 
 class PartitionedTable(_Entry):

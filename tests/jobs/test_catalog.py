@@ -55,6 +55,28 @@ def test_a_refresh_keeps_the_name_and_spares_running_readers(spark, tmp_path):
         table.refresh(spark.range(1).toDF("renamed"))
 
 
+def test_a_refresh_can_add_columns_but_change_none(spark, store):
+    table, reader = CatalogTable(store, "growing"), spark.newSession()
+    table.refresh(spark.range(2))
+    wider = table.read().selectExpr("id", "array(string(id)) AS tags")
+    with pytest.raises(SchemaError, match="other columns"):
+        table.refresh(wider)
+    with pytest.raises(Exception, match="broken source"):
+        failing = wider.selectExpr("id", "int(raise_error('broken source')) AS lost")
+        table.refresh(failing, add_columns=True)
+    assert table.read(reader).columns == ["id"]
+
+    table.refresh(wider, add_columns=True)
+    for columns in (["id"], ["tags", "id"], ["int(id) AS id", "tags", "1 AS more"]):
+        with pytest.raises(SchemaError, match="other columns"):
+            table.refresh(wider.selectExpr(*columns), add_columns=True)
+    assert_same_rows(table.read(reader), [(0, ["0"]), (1, ["1"])])
+
+    spark.sql("DROP TABLE growing")
+    table.create_if_missing(spark.range(0))
+    assert_same_rows(table.read(reader), [(0, ["0"]), (1, ["1"])])
+
+
 def test_several_inputs_can_be_staged_together(spark, store):
     with StagingTable(store, "gathered").holding(spark.range(1), spark.range(5, 6)) as staged:
         assert_same_rows(staged, [(0,), (5,)])
