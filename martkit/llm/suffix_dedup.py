@@ -22,9 +22,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.functions.columns import all_of
 from martkit.llm.arrays import flat_bytes, places_in, run_bounds, whole_groups
 from martkit.llm.bucket_pointers import sort_suffixes
-from martkit.llm.corpus import id_and_text
+from martkit.llm.corpus import id_and_text, unused_name, whole_text
 from martkit.llm.gram_buckets import fragments_of
 from martkit.llm.steps import store_step
 from martkit.llm.workers import (
@@ -70,6 +71,50 @@ def remove_repeated_bytes(
     of its own whatever its id, so a repeated row loses all. ``max_bucket_bytes`` bounds what a task
     sorts at once, and never changes the result.
     """
+    texts, ranges = _texts_and_repeats(documents, width, max_bucket_bytes)
+    return map_batches(lookup_join(texts, ranges, _TEXT), _cut, _RESULT, sized_by="data")
+
+
+def without_repeats(
+    documents: DataFrame, width: int = REPEAT_BYTES, *, joiner: str = "\n"
+) -> DataFrame:
+    """Return the documents with all their columns, and the repeats cut out of their ``text``.
+
+    The bytes of ``remove_repeated_bytes`` go, and so does the rest of any character that they
+    touch, since the stumps of two characters could otherwise form a third. ``joiner`` stands
+    between the parts that remain. A text without repeats, null included, is unchanged, and one that
+    is repeated throughout becomes empty. Every row is kept.
+    """
+    _, ranges = _texts_and_repeats(documents, width, MAX_BUCKET_BYTES)
+    name = unused_name(documents, "_repeats")
+    found, own = F.col(name), (F.col("doc_id").cast("bigint"), F.xxhash64(whole_text()))
+    is_own = all_of(F.equal_null(key, found[field]) for key, field in zip(own, _TEXT, strict=True))
+    marked = documents.join(ranges.select(F.struct("*").alias(name)), is_own, "left")
+
+    @F.arrow_udf("string")
+    def remainder(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), repeats.to_pylist(), strict=True)
+        joined = [spans and joiner.join(_uncovered(text, spans)) for text, spans in rows]
+        return pa.array(joined, pa.string())
+
+    # Only texts with repeats travel to Python.
+    cut = remainder(F.when(found.isNotNull(), whole_text().cast("binary")), found["ranges"])
+    return marked.withColumn("text", F.coalesce(cut, F.col("text").cast("string"))).drop(name)
+
+
+def _uncovered(text: bytes, ranges: list[dict[str, int]]) -> list[str]:
+    """Return the stretches of whole characters that none of the ``ranges`` touches."""
+    parts, reached = [], 0
+    for span in sorted(ranges, key=lambda span: span["start"]):
+        parts.append(text[reached : span["start"]])
+        reached = max(reached, span["stop"])
+    return list(filter(None, (part.decode(errors="ignore") for part in [*parts, text[reached:]])))
+
+
+def _texts_and_repeats(
+    documents: DataFrame, width: int, max_bucket_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Return all texts as bytes, and for those with repeats the ``ranges``, which may overlap."""
     if width < 1:
         raise ValueError("a repeat needs at least one byte")
     texts = id_and_text(documents).selectExpr(
@@ -77,7 +122,7 @@ def remove_repeated_bytes(
     )
     repeats = _find_repeats(texts, width, width * 2 // 3, max_bucket_bytes)
     ranges = repeats.groupBy(*_TEXT).agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    return map_batches(lookup_join(texts, ranges, _TEXT), _cut, _RESULT, sized_by="data")
+    return texts, ranges
 
 
 def _find_repeats(texts: DataFrame, width: int, slack: int, max_bucket_bytes: int) -> DataFrame:

@@ -1,7 +1,7 @@
 import hashlib
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from martkit.llm import suffix_dedup
 from martkit.llm.bucket_pointers import sort_suffixes
 from martkit.llm.gram_buckets import fragments_of
 from martkit.llm.queries import suffix_array_dedup
-from martkit.llm.suffix_dedup import remove_repeated_bytes
+from martkit.llm.suffix_dedup import remove_repeated_bytes, without_repeats
 from martkit.llm.workers import bounds_of
 from tests.llm.support import documents_of, odd_documents, prose, sample_documents
 from tests.support import assert_same_rows, data_folder
@@ -85,6 +85,31 @@ def test_odd_rows_and_the_edges_of_a_repeat(spark):
     assert_same_rows(remove_repeated_bytes(documents_of(spark, rows)), brute_force(rows, 400))
 
 
+def untouched_characters(text, removed):
+    if text is None:
+        return None
+    gone = {place for span in removed for place in range(span["start"], span["stop"])}
+    bounds = accumulate((len(character.encode()) for character in text), initial=0)
+    stays = [gone.isdisjoint(range(*span)) for span in pairwise(bounds)]
+    runs = (run for kept, run in groupby(range(len(text)), stays.__getitem__) if kept)
+    return "|".join("".join(text[place] for place in run) for run in runs)
+
+
+def test_cleaned_documents_keep_their_columns_and_gain_no_new_character(spark):
+    shared = prose(23, 70)
+    # The first byte of Ã and the last of 京 lie outside the repeat, and together would spell ì.
+    rows = [*odd_documents(), (20, f"one Ã{shared}京 two"), (21, f"Ń{shared}亭"), (22, shared)]
+    documents = documents_of(spark, rows).selectExpr("*", "1 AS _repeats", "2 AS ranges")
+    cleaned = without_repeats(documents, joiner="|")
+    expected = [
+        (doc_id, untouched_characters(text, removed), "mine", 1, 2)
+        for (doc_id, text), (*_, removed, _) in zip(rows, brute_force(rows, 400), strict=True)
+    ]
+    assert cleaned.dtypes == documents.dtypes and expected[-3][1] == "one | two"
+    assert_same_rows(cleaned.select("doc_id", "text", "`a.b`", "_repeats", "ranges"), expected)
+    assert without_repeats(documents_of(spark, [])).count() == 0
+
+
 def test_crowded_buckets_are_split_until_they_fit(spark, monkeypatch, any_skew):
     chance, shared, largest = random.Random(1), prose(1, 30), []
     texts = (
