@@ -1,7 +1,8 @@
 """Count how often the ids of two tokenizers are linked, and score each text's links by that.
 
 The counts say which token of A best stands for a token of B, which is how embeddings and output
-layers are carried over to a new vocabulary.
+layers are carried over to a new vocabulary. The links themselves carry over what is known about
+single tokens of a text, such as labels or loss masks.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from martkit.llm.arrays import flat_bytes, pooled, run_sums
 from martkit.llm.steps import store_step
 from martkit.llm.token_alignment import ENDS_A, ENDS_B
 from martkit.llm.tokenizing import ID_TYPE
-from martkit.llm.workers import Columns, map_partitions
+from martkit.llm.workers import Columns, bounds_of, map_partitions, sized_batches
 
 # The commonest pairs go to every task, at 17 bytes each. The rest are joined by a shuffle.
 MAX_BROADCAST_PAIRS = 1_000_000
@@ -27,6 +28,18 @@ MAX_BROADCAST_PAIRS = 1_000_000
 _LINKED = ("a_ids", "b_ids", "links")
 _SCORES = ("n_best", "count_sum")
 _POOL_BYTES = 8 * 1024**2
+_LINKS_PER_BATCH = 64 * 1024
+_LINK = "doc_id bigint, group_index int, a_index int, b_index int, a_id bigint, b_id bigint"
+
+
+def list_links(alignment: DataFrame) -> DataFrame:
+    """Return one row for each link: its ``doc_id``, ``a_id`` and ``b_id``, and where it lies.
+
+    ``group_index``, ``a_index`` and ``b_index`` count the text's groups and its tokens of A and of
+    B from 0. A text without tokens gives no rows, and a repeated row gives its links again. Nothing
+    is shuffled.
+    """
+    return map_partitions(alignment.select("doc_id", *_LINKED), _list, _LINK)
 
 
 def link_counts(alignment: DataFrame) -> DataFrame:
@@ -100,6 +113,20 @@ def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return ids("a_ids", ENDS_A).astype(np.int64) << 32 | ids("b_ids", ENDS_B), bounds
 
 
+def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in sized_batches(batches, "links", _LINKS_PER_BATCH):
+        (links, bounds), (pairs, _) = flat_bytes(batch["links"]), _pairs(batch)
+        text = np.repeat(np.arange(len(batch)), np.diff(bounds))
+        endings = {"group_index": ENDS_A | ENDS_B, "a_index": ENDS_A, "b_index": ENDS_B}
+        ended = {name: bounds_of(links & ends == ends) for name, ends in endings.items()}
+        yield {
+            "doc_id": batch["doc_id"].take(text),
+            **{name: before[:-1] - before[bounds[text]] for name, before in ended.items()},
+            "a_id": pairs >> 32,
+            "b_id": pairs & 0xFFFFFFFF,
+        }
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     tallies = (pc.value_counts(_pairs(batch)[0]) for batch in batches)
     for pool in pooled(map(pa.RecordBatch.from_struct_array, tallies), _POOL_BYTES):

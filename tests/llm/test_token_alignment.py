@@ -2,7 +2,7 @@ import hashlib
 import random
 from collections import Counter
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from martkit.llm.byte_tokenizers import ByteLevelTokenizer, PieceTokenizer
 from martkit.llm.queries import PACKING_TOKENIZER, PIECE_TOKENIZER, cross_tokenizer_alignment
 from martkit.llm.token_alignment import align_tokens
-from martkit.llm.token_links import link_counts, score_links
+from martkit.llm.token_links import link_counts, list_links, score_links
 from martkit.llm.tokenizing import ID_TYPE, tokenizer_path
 from tests.llm.support import documents_of, odd_documents, sample_documents
 from tests.support import assert_same_rows, data_folder
@@ -85,6 +85,34 @@ def test_odd_rows_match_a_brute_force_however_few_pairs_are_broadcast(spark, max
     assert_same_rows(scored, brute_force(rows))
 
 
+def overlaps_within_groups(doc_id, text):
+    """Compare the byte range of each token of A with that of each token of B in its group."""
+    a, b = libraries()
+
+    def b_size(token):
+        return 1 if b.is_byte(token) else len(b.id_to_piece(token).replace("▁", " ").encode())
+
+    a_first = b_first = 0
+    for group, (a_ids, b_ids) in enumerate(align_plainly(text)[0]):
+        a_spans = pairwise(accumulate((len(a.id_to_token(token)) for token in a_ids), initial=0))
+        b_spans = pairwise(accumulate(map(b_size, b_ids), initial=0))
+        for (left, ours), (right, theirs) in product(enumerate(a_spans), enumerate(b_spans)):
+            if ours[0] < theirs[1] and theirs[0] < ours[1]:
+                yield doc_id, group, a_first + left, b_first + right, a_ids[left], b_ids[right]
+        a_first, b_first = a_first + len(a_ids), b_first + len(b_ids)
+
+
+def test_listed_links_are_the_tokens_whose_bytes_overlap(spark):
+    chance = random.Random(6)
+    texts = ["".join(chance.choices(AWKWARD_BITS, k=8)) for _ in range(100)]
+    rows = [*odd_documents(), (10, "a space mark ▁ is lost"), *enumerate(texts, 100)]
+    listed = list_links(aligned(documents_of(spark, rows))).toArrow().to_pydict()
+    expected = Counter(link for row in rows for link in overlaps_within_groups(*row))
+    assert Counter(zip(*listed.values(), strict=True)) == expected
+    for without_tokens in ([], [(1, None), (2, "")]):
+        assert list_links(aligned(documents_of(spark, without_tokens))).count() == 0
+
+
 def test_the_best_partners_of_a_token_include_ties(spark):
     counts = link_counts(aligned(documents_of(spark, [(1, "東京 2024")]))).collect()
     expected = Counter(align_plainly("東京 2024")[1])
