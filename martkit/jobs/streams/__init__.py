@@ -10,6 +10,7 @@ from martkit.jobs.streams.applications import (
     stream_application_enrichment,
     stream_application_match,
 )
+from martkit.jobs.streams.crawlers import stream_rate_alerts
 from martkit.jobs.streams.dashboard import live_dashboard
 from martkit.jobs.streams.funnel import stream_funnel_state
 from martkit.jobs.streams.loading import (
@@ -44,6 +45,7 @@ __all__ = [
     "stream_last_hour_by_location",
     "stream_location_sessions",
     "stream_message_dedup",
+    "stream_rate_alerts",
     "stream_title_salary_windows",
     "stream_versioned_decode",
     "stream_waiting_applications",

@@ -41,6 +41,7 @@ class Step:
 
 
 Advance = Callable[[pd.DataFrame, pd.DataFrame, int], Step]
+Condense = Callable[[pd.DataFrame], pd.DataFrame]
 
 
 def ticks(time: ColumnOrName) -> Column:
@@ -71,13 +72,17 @@ def keyed_state(
     shards: Mapping[str, Column],
     columns: Mapping[str, ColumnOrName],
     output: Sequence[str],
+    condense: Condense = pd.DataFrame.drop_duplicates,
 ) -> DataFrame:
     """Run ``advance`` on the ``columns`` of the rows for which ``counts`` is true.
 
     Rows with equal ``shards`` share their state. Every row moves the clock, counted or not. None is
     dropped for being behind it, so the logic decides what to do about files that come out of order.
-    It must ignore copies of a row, most of which are dropped before they can crowd one shard.
     Returns the emitted rows, which have the bigint columns ``output``.
+
+    Before the shuffle, ``condense`` picks from each chunk of rows those that the logic can need, so
+    that the others do not crowd one shard. By default it drops copies. It sees only one chunk at a
+    time, so the logic must still ignore what it would drop.
     """
     ship_library(stream.sparkSession)
     tick = F.least(F.greatest(ticks(arrival_time), F.lit(1)), F.lit(_LAST_TICK))
@@ -86,9 +91,9 @@ def keyed_state(
     never_late = F.lit(2**63 - 1).alias("_never_late", metadata=timed.schema["_clock"].metadata)
     # A filter that mentions the clock is not moved below it.
     counted = timed.where(counts | (F.unix_millis("_clock") < 0))
-    rows = counted.select(*named(shards), *named(columns))
+    rows = counted.select(*named({**shards, **columns}))
     return (
-        rows.mapInArrow(_without_copies, rows.schema)
+        rows.mapInArrow(partial(_condensed, condense=condense), rows.schema)
         .select("*", never_late)
         .groupBy(*shards)
         .applyInPandasWithState(
@@ -122,8 +127,8 @@ def _unpack(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[p
         yield pa.record_batch(list(values.reshape(-1, len(columns)).T), columns)
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.filter(~batch.to_pandas().duplicated().to_numpy()) for batch in batches)
+def _condensed(batches: Iterator[pa.RecordBatch], condense: Condense) -> Iterator[pa.RecordBatch]:
+    return (batch.take(condense(batch.to_pandas()).index.to_numpy()) for batch in batches)
 
 
 def _step_shard(
