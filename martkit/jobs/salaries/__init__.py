@@ -1,6 +1,7 @@
 """Reports on pay."""
 
 from martkit.jobs.salaries.distributions import (
+    feed_comparable_postings,
     feed_salary_benchmark,
     median_salary_by_title,
     salary_distribution,
@@ -18,6 +19,7 @@ from martkit.jobs.salaries.trends import (
 )
 
 __all__ = [
+    "feed_comparable_postings",
     "feed_salary_benchmark",
     "median_salary_by_title",
     "month_over_month_salary",

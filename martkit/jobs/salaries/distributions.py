@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martkit.functions.columns import first_match, non_null
 from martkit.functions.numbers import rounded_ratio
 from martkit.jobs.common import SALARY
-from martkit.operators.bands import band_join
+from martkit.operators.bands import band_join, nearest_peers
 from martkit.operators.joins import labelled_union
 from martkit.operators.quantiles import distribution, equal_count_buckets
 from martkit.operators.ranking import (
@@ -147,3 +147,26 @@ def feed_salary_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
         *("feed_id", "job_id", SALARY, "peer_count"),
         *("nearest_id AS nearest_job_id", f"nearest_value - {SALARY} AS salary_diff"),
     )
+
+
+def feed_comparable_postings(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """List for each feed row the ``count`` stored postings of its title that pay most nearly alike.
+
+    They are the closest of the peers that ``feed_salary_benchmark`` counts, and ties go to the
+    smallest id. A feed row without peers is not listed.
+    """
+    columns = ["job_id", "job_title_short", SALARY]
+    comparable = nearest_peers(
+        read_table(spark, data_dir, "job_postings_feed").select("feed_id", *columns),
+        read_table(spark, data_dir, "job_postings_fact"),
+        ["job_title_short"],
+        SALARY,
+        PEER_TOLERANCE,
+        count=count,
+        id_column="job_id",
+        spread_by="feed_id",
+    )
+    return comparable.selectExpr(
+        *("feed_id", "job_id", SALARY, "place"),
+        *("peer_id AS peer_job_id", f"peer_value - {SALARY} AS salary_diff"),
+    )

@@ -20,6 +20,7 @@ from martkit.operators.ordered import (
     last_known,
     next_known,
     previous,
+    running_count,
     running_sum,
 )
 from martkit.operators.ranking import top_n_per_group
@@ -50,11 +51,8 @@ def band_join(
     Adds ``peer_count``, and the ``nearest_id`` and ``nearest_value`` of the closest peer. Of
     equally close ones the smallest id wins.
     """
-    if not 0 <= tolerance <= 1:
-        raise ValueError("the tolerance must be from 0 to 1")
-    own = F.col(value)
+    own, edges = F.col(value), _edges(value, tolerance)
     has_band = non_null(*keys) & (own >= 0)
-    edges = {_LOWER_EDGE: own * F.lit(1 - tolerance), _UPPER_EDGE: own * F.lit(1 + tolerance)}
     others = others.where(has_band).select(*keys, id_column, value)
     levels = _levels(others, keys, value, id_column)
     lookups = {
@@ -83,6 +81,76 @@ def band_join(
     )
 
 
+def nearest_peers(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    tolerance: Decimal,
+    *,
+    count: int,
+    id_column: str,
+    spread_by: str,
+) -> DataFrame:
+    """Repeat each row for its ``count`` closest peers, which are as in ``band_join``.
+
+    Adds ``peer_id``, ``peer_value`` and the ``place`` from 1, by distance and then by id. A row has
+    as many results as it has peers if those are fewer. Each distinct value of the rows gets one
+    shortlist, so the work grows with the square of ``count`` but not with the size of a band.
+    """
+    if count < 1:
+        raise ValueError("at least one peer must be asked for")
+    level, edges = [*keys, value], _edges(value, tolerance)
+    has_band = non_null(*keys) & (F.col(value) >= 0)
+    rows, others = rows.where(has_band), others.where(has_band).select(*level, id_column)
+    # One of a shortlist may be the row itself.
+    listed = count + 1
+    gap = F.abs(F.col("peer_value") - F.col(value))
+    by_closeness = F.sort_array(F.collect_list(F.struct(gap, "peer_id", "peer_value")))
+    shortlists = (
+        _neighbouring_levels(rows, others, keys, value, id_column, listed)
+        .where(F.col("peer_value").between(*edges.values()))
+        .withColumn("peer_id", F.explode("_ids"))
+        .groupBy(*level)
+        .agg(F.slice(by_closeness, 1, listed).alias("_shortlist"))
+    )
+    peers = F.filter("_shortlist", lambda peer: ~F.equal_null(peer["peer_id"], F.col(id_column)))
+    return (
+        lookup_join(rows, shortlists, level, "inner", spread_by=spread_by)
+        .select(*rows.columns, F.posexplode(F.slice(peers, 1, count)).alias("_index", "_peer"))
+        .withColumn("place", F.col("_index") + 1)
+        .select(*rows.columns, "place", "_peer.peer_id", "_peer.peer_value")
+    )
+
+
+def _edges(value: str, tolerance: Decimal) -> dict[int, Column]:
+    if not 0 <= tolerance <= 1:
+        raise ValueError("the tolerance must be from 0 to 1")
+    own = F.col(value)
+    return {_LOWER_EDGE: own * F.lit(1 - tolerance), _UPPER_EDGE: own * F.lit(1 + tolerance)}
+
+
+def _neighbouring_levels(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], value: str, id_column: str, reach: int
+) -> DataFrame:
+    """Pair each distinct value of the rows with the ``reach`` values of the others on either side.
+
+    Each such ``peer_value`` comes with as many of its smallest ``_ids``. The others' values are
+    numbered along the number line, which turns the search for neighbours into an equi-join.
+    """
+    level = [*keys, value]
+    firsts = top_n_per_group(others, level, [id_column], reach).groupBy(*level)
+    asked = rows.select(*level).distinct().withColumn("_is_asked", F.lit(True))
+    points = firsts.agg(F.collect_list(id_column).alias("_ids")).join(asked, level, "full")
+    points, is_level, number = materialise(points), F.isnotnull("_ids"), F.col("_number")
+    ordered = OrderedGroups.of(points, keys, [value])
+    numbered = materialise(ordered.scan(points, _number=running_count(is_level)))
+    wanted = F.explode(F.sequence(number - reach + 1, number + reach)).alias("_number")
+    levels = numbered.where(is_level).drop("_is_asked").withColumnRenamed(value, "peer_value")
+    probes = numbered.where("_is_asked").select(*level, wanted)
+    return lookup_join(probes, levels, [*keys, "_number"], "inner", spread_by=value)
+
+
 def _levels(others: DataFrame, keys: Sequence[str], value: str, id_column: str) -> DataFrame:
     """Collapse tied values, and list who can be nearest from each ``_downward`` or ``_upward``.
 

@@ -1,12 +1,14 @@
 """A key with a third of the rows must not end up in one task, even without Spark's own remedies."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from martkit.jobs.incremental.daily import backfill_month, postings_with_industry
 from martkit.operators import search
+from martkit.operators.bands import nearest_peers
 from martkit.operators.graph import walk_hierarchy
 from martkit.operators.joins import polymorphic_join, union_all
 from martkit.plans.skew import HOT_KEY_ROWS_SETTING
@@ -59,6 +61,13 @@ def test_an_actor_of_a_third_of_the_changes(skewed, hot_kind):
     assert_even(resolved, F.spark_partition_id())
 
 
+def test_a_salary_of_a_third_of_both_sides_of_a_band(skewed):
+    paid = skewed.selectExpr("id", "'Analyst' AS title", "key + 100000 AS salary")
+    options = {"count": 1, "id_column": "id", "spread_by": "id"}
+    peers = nearest_peers(paid, paid, ["title"], "salary", Decimal("0.15"), **options)
+    assert_even(peers, F.spark_partition_id())
+
+
 def test_a_term_of_a_third_of_the_postings(skewed, monkeypatch):
     monkeypatch.setattr(search, "_MAX_COMMON_TERMS", 100)
     postings = skewed.selectExpr("string(key) AS term", "id")

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from martkit.operators.asof import asof_join
-from martkit.operators.bands import band_join
+from martkit.operators.bands import band_join, nearest_peers
 from martkit.sources.schemas import inline_rows
 from tests.support import assert_same_rows
 
@@ -39,6 +39,37 @@ def test_a_band_join_equals_comparing_every_pair(spark, any_skew, tolerance):
     assert_same_rows(joined, expected)
 
 
+@pytest.mark.parametrize(("tolerance", "count"), [("0.15", 3), ("1", 1)])
+def test_the_nearest_peers_equal_sorting_every_pair(spark, any_skew, tolerance, count):
+    chance, keys, share = random.Random(3), ["a", "a", "a", "b", "c", None], Decimal(tolerance)
+    values = [*VALUES, *range(80, 120, 2)]
+    others = [(n, chance.choice(keys), chance.choice(values)) for n in range(90)]
+    drawn = [(chance.randrange(99), chance.choice(keys), own) for own in [*VALUES, *range(60, 140)]]
+    rows = [(n, *row) for n, row in enumerate([*drawn, *others, (None, "a", 100), (1, "d", 100)])]
+    rows += rows[-20:]
+    expected = []
+    for number, own_id, key, own in rows:
+        peers = sorted(
+            (abs(value - own), other_id, value)
+            for other_id, other_key, value in others
+            if None not in (key, own, value) and other_key == key and other_id != own_id
+            if own * (1 - share) <= value <= own * (1 + share) and own >= 0
+        )
+        for place, (_, *peer) in enumerate(peers[:count], 1):
+            expected.append((number, own_id, key, own, place, *peer))
+    listed = nearest_peers(
+        inline_rows(spark, rows, "number int, id int, key string, value bigint"),
+        inline_rows(spark, others, "id int, key string, value bigint"),
+        ["key"],
+        "value",
+        share,
+        count=count,
+        id_column="id",
+        spread_by="number",
+    )
+    assert_same_rows(listed, expected)
+
+
 def test_an_asof_join_takes_no_version_beyond_its_tolerance(spark):
     days = [date(2024, 1, day) for day in (1, 2, 4, 5)]
     rows = inline_rows(spark, [(1, day) for day in days], "key int, day date")
