@@ -15,6 +15,7 @@ from martkit.jobs.modelling.skills import (
     skills_bridge_build,
 )
 from martkit.jobs.modelling.star import (
+    compact_star_load,
     late_employer_placeholders,
     snowflake_salary_by_state,
     star_schema_build,
@@ -24,6 +25,7 @@ from martkit.jobs.modelling.vault import data_vault_load
 __all__ = [
     "banded_fact_model",
     "change_actor_resolution",
+    "compact_star_load",
     "data_vault_load",
     "flat_reporting_table",
     "hiring_milestones",

@@ -1,15 +1,19 @@
 """Star and snowflake schemas of postings."""
 
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.dates import moment
 from martkit.jobs.common import POSTING, SALARY, with_place
 from martkit.operators.checks import ExistsIn, Unique, publish_checked, require
 from martkit.operators.dedup import distinct_values
 from martkit.operators.dimensions import Dimension
 from martkit.operators.joins import union_all
+from martkit.operators.key_map import KeyMap, attach_keys
 from martkit.operators.merge import insert_ignore
 from martkit.operators.timeseries import date_dimension
 from martkit.plans.lineage import materialise
@@ -20,51 +24,103 @@ from martkit.sources.warehouse import read_table
 TITLE = Dimension("job_title_key", ["job_title_short"])
 LOCATION = Dimension("location_key", ["job_location"])
 ARRANGEMENT = Dimension("arrangement_key", ["job_work_from_home", "has_salary"])
+STAR = (TITLE, LOCATION, ARRANGEMENT)
 DATE_KEY = "date_key"
+FACT = "fact_postings"
 
 # The snowflake normalises locations further: a spelling lies in a state, a state in a country.
 STATE = Dimension("state_key", ["country", "state_code"])
 COUNTRY = Dimension("country_key", ["country"])
 
+# Takes flat postings and the distinct values of each dimension of the star, and adds keys to both.
+Keying = Callable[[DataFrame, Sequence[DataFrame]], tuple[DataFrame, list[DataFrame]]]
+
+
+def hashed_keys(flat: DataFrame, values: Sequence[DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
+    """Derive each key from its natural key, which takes neither a join nor anything stored."""
+    keyed = flat.select("*", *(dimension.key_column() for dimension in STAR))
+    return keyed, [dimension.members(own) for dimension, own in zip(STAR, values, strict=True)]
+
+
+def mapped_keys(
+    flat: DataFrame, values: Sequence[DataFrame], *, store: Store, load_no: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Take keys from maps in ``store``. A member stays even if no posting uses it any more."""
+    maps = [KeyMap(store.table(f"{of.key}_map"), of.attributes, of.key) for of in STAR]
+    loads = zip(maps, values, strict=True)
+    run_together(store.spark, *(partial(keys.extend, own, load_no) for keys, own in loads))
+    return attach_keys(flat, maps, spread_by="job_id"), [keys.members() for keys in maps]
+
 
 def split_postings(
-    postings: DataFrame, geocoding: DataFrame
+    postings: DataFrame, geocoding: DataFrame, keying: Keying = hashed_keys
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Return the fact table and, by key column, its dimensions. Undated facts have no date key."""
     flat = postings.select(*POSTING, F.isnotnull(SALARY).alias("has_salary"))
     date_key = F.unix_date("job_posted_date").alias(DATE_KEY)
-    titles, places, arrangements, days = distinct_values(
-        flat, [TITLE.attributes, LOCATION.attributes, ARRANGEMENT.attributes, ["job_posted_date"]]
-    )
+    groups = [*(dimension.attributes for dimension in STAR), ["job_posted_date"]]
+    *values, days = distinct_values(flat, groups)
+    keyed, (titles, places, arrangements) = keying(flat, values)
     dimensions = {
-        TITLE.key: TITLE.members(titles),
-        LOCATION.key: with_place(LOCATION.members(places), geocoding, "city", "country"),
-        ARRANGEMENT.key: ARRANGEMENT.members(arrangements),
+        TITLE.key: titles,
+        LOCATION.key: with_place(places, geocoding, "city", "country"),
+        ARRANGEMENT.key: arrangements,
         DATE_KEY: date_dimension(days, "job_posted_date").select(date_key, "*"),
     }
-    keys = [dimension.key_column() for dimension in (TITLE, LOCATION, ARRANGEMENT)]
-    return flat.select("job_id", *keys, date_key, SALARY), dimensions
+    keys = [dimension.key for dimension in STAR]
+    return keyed.select("job_id", *keys, date_key, SALARY), dimensions
 
 
 def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the postings into a fact table and four dimensions, and return them joined again.
-
-    A dimension is published only if its keys are unique, and the fact only if all its keys exist.
-    """
-    store = Store(spark, out_dir)
+    """Split the postings into a fact table and four dimensions, and return them joined again."""
     fact, dimensions = split_postings(
         read_table(spark, data_dir, "job_postings_fact"),
         read_table(spark, data_dir, "location_geocoding"),
     )
+    return publish_star(Store(spark, out_dir), fact, dimensions)
+
+
+def compact_star_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    reload_at: datetime = datetime(2024, 1, 1),
+) -> DataFrame:
+    """Build the star with keys that run from 1, survive reloads and cannot collide.
+
+    The loads are the postings written before ``reload_at``, and then all of them. Members of the
+    first keep their keys in the second, so extracts of the earlier fact still join. Tables and
+    columns are those of ``star_schema_build``, below the folder 'compact_star'.
+    """
+    store = Store(spark, Store(spark, out_dir).path("compact_star"))
+    postings = read_table(spark, data_dir, "job_postings_fact")
+    geocoding = read_table(spark, data_dir, "location_geocoding")
+
+    def load(rows: DataFrame, load_no: int) -> DataFrame:
+        keying = partial(mapped_keys, store=store, load_no=load_no)
+        return publish_star(store, *split_postings(rows, geocoding, keying))
+
+    # A later run must not show readers the first load again.
+    if not store.table(FACT).exists():
+        load(postings.where(F.col("load_timestamp") < moment(reload_at)), 1)
+    return load(postings, 2)
+
+
+def publish_star(store: Store, fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Store the tables of ``split_postings``, and return the fact resolved through them.
+
+    A dimension is published only if its keys are unique, and the fact only if all its keys exist.
+    """
 
     def publish_dimension(key: str) -> DataFrame:
         table = store.table(f"dim_{key.removesuffix('_key')}")
         return publish_checked(table, dimensions[key], {f"{key}_unique": Unique([key])})
 
-    published = run_together(spark, *(partial(publish_dimension, key) for key in dimensions))
+    published = run_together(store.spark, *(partial(publish_dimension, key) for key in dimensions))
     stored = dict(zip(dimensions, published, strict=True))
     keys_exist = {f"{key}_exists": ExistsIn(key, members) for key, members in stored.items()}
-    table = store.table("fact_postings")
+    table = store.table(FACT)
     staged = table.stage(fact)
     resolved = table.read(staged)
     require(union_all(distinct_values(resolved, [[key] for key in stored])), keys_exist)

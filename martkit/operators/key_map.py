@@ -15,6 +15,7 @@ from martkit.operators.checks import Unique, require
 from martkit.operators.joins import lookup_join
 from martkit.operators.merge import missing_from
 from martkit.plans.lineage import materialise
+from martkit.plans.skew import find_hot_keys
 from martkit.session import shuffle_partitions
 from martkit.sources.tables import Table
 
@@ -63,7 +64,20 @@ class KeyMap:
         require(self.table.read(extended), checks)
         self.table.publish(extended, greatest_key=greatest + self.table.read(staged).count())
 
+    def members(self) -> DataFrame:
+        """Return every key with its natural key."""
+        return self.table.read().select(self.key, *self.natural_key)
+
     def attach(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Add each row's key; null if the map lacks it. Hot keys are salted by the id given."""
-        keys = self.table.read().select(*self.natural_key, self.key)
-        return lookup_join(rows, keys, self.natural_key, spread_by=spread_by)
+        return attach_keys(rows, [self], spread_by)
+
+
+def attach_keys(rows: DataFrame, maps: Sequence[KeyMap], spread_by: str) -> DataFrame:
+    """Add a key from each of the ``maps``. Hot keys are looked for before any join has run."""
+    keyed = rows
+    for keys in maps:
+        hot = find_hot_keys(rows, keys.natural_key)
+        salt_by = spread_by if hot else None
+        keyed = lookup_join(keyed, keys.members(), keys.natural_key, spread_by=salt_by, hot=hot)
+    return keyed

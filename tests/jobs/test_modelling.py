@@ -1,7 +1,15 @@
+from datetime import datetime
+
 from martkit.jobs import modelling
 from martkit.jobs.modelling.vault import JobVault
 from martkit.sources.warehouse import read_table
-from tests.support import assert_matches_sql, assert_same_rows, data_files, data_folder
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    data_folder,
+    write_warehouse,
+)
 
 FLAT_POSTINGS = """
     SELECT job_id, job_title_short, salary_year_avg, job_work_from_home, job_posted_date,
@@ -29,6 +37,20 @@ def test_the_star_resolves_to_the_flat_postings_with_stable_keys(spark, awkward_
     assert calendar.selectExpr("count(*) = max(date_key) - min(date_key) + 1").first()[0]
 
 
+def test_compact_keys_stay_when_members_come_and_go(spark, tmp_path, store, published):
+    def load(name, *locations):
+        posting = {"job_title_short": "Analyst", "load_timestamp": datetime(2023, 1, 1)}
+        rows = [posting | {"job_id": n, "job_location": at} for n, at in enumerate(locations)]
+        data_dir = write_warehouse(tmp_path / name, job_postings_fact=rows)
+        star = modelling.compact_star_load(spark, data_dir, store.root)
+        return star.select("job_location", "location_key")
+
+    assert_same_rows(load("first", "Ulm", None, "Bonn"), [(None, 1), ("Bonn", 2), ("Ulm", 3)])
+    assert_same_rows(load("later", "Ulm", "Aalen"), [("Ulm", 3), ("Aalen", 4)])
+    earlier, _, _ = published["fact_postings"]
+    assert earlier.join(published["dim_location"][-1], "location_key").count() == 3
+
+
 def test_loading_the_vault_in_parts_and_again_equals_loading_it_once(spark, awkward_dir, store):
     feed, vault = read_table(spark, awkward_dir, "job_postings_feed"), JobVault(store)
     vault.load(feed.where("load_timestamp < DATE '2024-03-15'"))
