@@ -148,7 +148,8 @@ def _find_repeats(texts: DataFrame, width: int, slack: int, max_bucket_bytes: in
 def _in_shared_buckets(places: DataFrame) -> DataFrame:
     occurrences = F.sum(F.col("anchors") * F.col("copies")).alias("occurrences")
     shared = places.groupBy("bucket").agg(occurrences).where("occurrences > 1")
-    return store_step(lookup_join(places.drop("anchors"), shared, ["bucket"], "left_semi"))
+    kept = lookup_join(places, shared, ["bucket"], "left_semi", spread_by="text_id")
+    return store_step(kept.drop("anchors"))
 
 
 def _fetch_distinct(texts: DataFrame, places: DataFrame) -> DataFrame:

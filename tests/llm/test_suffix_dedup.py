@@ -14,6 +14,8 @@ from martkit.llm.gram_buckets import fragments_of
 from martkit.llm.queries import suffix_array_dedup
 from martkit.llm.suffix_dedup import remove_repeated_bytes, without_repeats
 from martkit.llm.workers import bounds_of
+from martkit.plans.skew import HOT_KEY_ROWS_SETTING
+from martkit.session import session_settings
 from tests.llm.support import documents_of, odd_documents, prose, sample_documents
 from tests.support import assert_same_rows, data_folder
 
@@ -128,6 +130,21 @@ def test_crowded_buckets_are_split_until_they_fit(spark, monkeypatch, any_skew):
     assert len(largest) == 3 and max(filter(None, largest)) <= 500
 
 
+def test_a_bucket_with_a_third_of_all_places_is_spread_without_adaptive_execution(spark):
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        HOT_KEY_ROWS_SETTING: "1000",
+    }
+    places = spark.range(0, 30_000, 1, 8).selectExpr(
+        "id AS text_id", "if(id % 3 = 0, -1, id div 3) AS bucket", "1 AS anchors", "1 AS copies"
+    )
+    with session_settings(spark, settings):
+        shared = suffix_dedup._in_shared_buckets(places)
+    sizes = [size for _, size in shared.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 4
+
+
 def test_an_empty_table_gives_no_rows_and_a_width_must_be_positive(spark):
     assert remove_repeated_bytes(documents_of(spark, [])).count() == 0
     with pytest.raises(ValueError, match="one byte"):
