@@ -4,10 +4,10 @@ Each iteration is written to the shared folder, so plans stay short and a lost e
 most one step.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import non_null
@@ -19,6 +19,9 @@ from martkit.plans.skew import find_hot_keys
 LEVELS_PER_MERGE = 12
 _TILE_BITS = 8
 
+# Joins the value of an upper stretch of a chain to that of the stretch just below it.
+Combine = Callable[[Column, Column], Column]
+
 
 def walk_hierarchy(rows: DataFrame, node: str, parent: str, label: str | None = None) -> DataFrame:
     """Follow each unique ``node`` up through its parents, to any depth.
@@ -26,6 +29,17 @@ def walk_hierarchy(rows: DataFrame, node: str, parent: str, label: str | None =
     ``status`` is 'rooted' if that ends at a node without a parent, 'orphan' if it ends at a
     missing node, and 'cycle' if it never ends. For rooted nodes, ``path`` lists the nodes from the
     root down, or their values of ``label``; otherwise it is null.
+    """
+    return fold_hierarchy(rows, node, parent, F.array(label or node), F.concat, "path")
+
+
+def fold_hierarchy(
+    rows: DataFrame, node: str, parent: str, value: Column, combine: Combine, name: str
+) -> DataFrame:
+    """Combine, as the column ``name``, the ``value`` of all nodes from the root down to each node.
+
+    ``combine`` must be associative, as a sum, a minimum or a concatenation is. The result is null
+    unless the node's ``status``, which is that of ``walk_hierarchy``, is 'rooted'.
 
     Every pass lets a node take over the progress of the ancestor it has reached, which doubles
     the distance covered. Depth d therefore takes about log2(d) passes.
@@ -33,34 +47,34 @@ def walk_hierarchy(rows: DataFrame, node: str, parent: str, label: str | None =
     start = rows.select(
         F.col(node).alias("node"),
         F.col(parent).alias("ancestor"),
-        F.array(label or node).alias("path"),
+        value.alias("folded"),
         F.when(F.isnull(parent), "rooted").alias("status"),
     )
     unresolved = F.count_if(F.isnull("status"))
     chains, waiting = materialise_and_measure(start, unresolved)
     while waiting:
-        jumped, still_waiting = materialise_and_measure(_jump(chains, waiting), unresolved)
+        jumped, still_waiting = materialise_and_measure(_jump(chains, waiting, combine), unresolved)
         chains = chains.where("status IS NOT NULL").unionByName(jumped)
         # A chain with an end always has a node close enough to it to be resolved in this pass.
         waiting = still_waiting if still_waiting < waiting else 0
     return chains.select(
         F.col("node").alias(node),
         F.coalesce("status", F.lit("cycle")).alias("status"),
-        F.when(F.col("status") == "rooted", F.col("path")).alias("path"),
+        F.when(F.col("status") == "rooted", F.col("folded")).alias(name),
     )
 
 
-def _jump(chains: DataFrame, waiting: int) -> DataFrame:
+def _jump(chains: DataFrame, waiting: int, combine: Combine) -> DataFrame:
     """Extend every unresolved chain by the chain of the ancestor at which it stands."""
-    ancestors = chains.selectExpr("node AS ancestor", "struct(ancestor, path, status) AS above")
+    ancestors = chains.selectExpr("node AS ancestor", "struct(ancestor, folded, status) AS above")
     # Every pass gathers more chains at fewer ancestors.
     unresolved = chains.where("status IS NULL")
     hot = find_hot_keys(unresolved, ["ancestor"], row_count=waiting)
-    return salted_join(unresolved, ancestors, ["ancestor"], hot, "node", "left").selectExpr(
+    return salted_join(unresolved, ancestors, ["ancestor"], hot, "node", "left").select(
         "node",
         "above.ancestor",
-        "concat(above.path, path) AS path",
-        "if(above IS NULL, 'orphan', above.status) AS status",
+        combine(F.col("above.folded"), F.col("folded")).alias("folded"),
+        F.expr("if(above IS NULL, 'orphan', above.status) AS status"),
     )
 
 

@@ -9,11 +9,11 @@ followed by doubling, and the search itself goes from junction to junction.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.cycles import with_ends
-from martkit.operators.graph import LEVELS_PER_MERGE, walk_hierarchy
+from martkit.operators.graph import LEVELS_PER_MERGE, fold_hierarchy, walk_hierarchy
 from martkit.operators.joins import salted_join, union_all
 from martkit.plans.lineage import materialise, materialise_and_measure
 from martkit.plans.skew import find_hot_keys
@@ -99,17 +99,20 @@ def _chains(links: DataFrame, seeds: DataFrame) -> DataFrame:
     Seeds are junctions, and so are nodes with several ways in or none. A ring that has no junction
     cannot be reached, and is left out.
     """
+
+    def behind(upper: Column, lower: Column) -> Column:
+        return upper.withField("offset", upper["offset"] + lower["offset"])
+
     ends = links.selectExpr("stack(2, target, source, length, source, NULL, NULL)")
     has_one_way_in = (F.count("parent") == 1) & (F.count("is_seed") == 0)
     forest = (
         union_all([ends.toDF("node", "parent", "length"), seeds.withColumn("is_seed", F.lit(True))])
         .groupBy("node")
         .agg(*(F.when(has_one_way_in, F.min(name)).alias(name) for name in ("parent", "length")))
-        .selectExpr("node", "parent", "struct(node, coalesce(length, 0) AS length) AS step")
     )
-    rooted = walk_hierarchy(forest, "node", "parent", "step").where("status = 'rooted'")
-    offset = "aggregate(path, 0L, (total, step) -> total + step.length)"
-    return rooted.selectExpr("node", f"struct(path[0].node AS junction, {offset} AS offset) place")
+    step = F.expr("struct(node AS junction, coalesce(length, 0L) AS offset)")
+    places = fold_hierarchy(forest, "node", "parent", step, behind, "place")
+    return places.where("status = 'rooted'").drop("status")
 
 
 def _search(hops: DataFrame, size: int, seeds: DataFrame) -> DataFrame:

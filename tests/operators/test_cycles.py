@@ -107,6 +107,13 @@ def test_long_chains_take_few_passes_and_a_later_shortcut_still_wins(spark, pass
     assert next(passes) < 30
 
 
+def test_distances_along_a_chain_of_fifty_thousand_need_no_paths(spark, passes):
+    chain = spark.range(50_000).selectExpr("id AS source", "id + 1 AS target", "id AS length")
+    found = paths.weighted_distances(chain, spark.range(1).toDF("node"))
+    assert_same_rows(found, [(node, node * (node - 1) // 2) for node in range(50_001)])
+    assert next(passes) < 25
+
+
 def test_each_component_gets_a_shortest_cycle_through_its_least_node(spark):
     links, expected = random_graphs(), []
     members = tarjan(links)
