@@ -1,13 +1,19 @@
 """Count the terms of each language and source by chunk factorization.
 
 A chunk is a run of characters between white space. No term crosses one, so a corpus factors into
-how often each document holds each chunk, and which terms each chunk holds. The first needs no
-pattern matching, and the second is worked out once for each distinct chunk of the whole corpus.
+how often each document holds each chunk, and which terms each chunk holds:
+
+1. Tasks count the chunks of each document, and add those counts up to a tally per chunk.
+2. Spark sorts the tallies of each chunk of the whole corpus together. There the chunk is tokenized,
+   once, and its tallies are handed on to its terms.
+3. Spark adds up the terms' tallies, and counts their distinct documents.
+
+A tally has the count of each source, and lists the documents that hold the chunk or term. Once it
+has enough of those for a term to be kept, they no longer matter and the list is empty.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +21,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.arrays import pooled, run_bounds, run_sums
+from martkit.llm.arrays import flat_bytes, pooled, run_bounds, run_sums
 from martkit.llm.corpus import whole_text
 from martkit.llm.steps import store_step
 from martkit.llm.words import Pieces
-from martkit.llm.workers import BATCH_BYTES, Columns, bounds_of, even_slices, map_partitions
-from martkit.operators.joins import broadcast_if_small, lookup_join
+from martkit.llm.workers import (
+    BATCH_BYTES,
+    Columns,
+    bounds_of,
+    byte_slices,
+    even_slices,
+    map_partitions,
+)
 
 MIN_DOCUMENTS = 10
 
-# Runs of ASCII letters and of characters beyond ASCII.
-_TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]++"
 # A task adds up this much text before it reports, so the commonest chunk is one row per pool.
 _POOL_BYTES = 32 * 1024**2
-# A long chunk is joined by its hash. The space keeps that from being a chunk itself.
-_CHUNK_KEY = "if(octet_length(chunk) <= 64, chunk, ' ' || sha2(chunk, 256)) AS chunk"
-_CHUNKS = """lang string, chunk string, occurrences bigint, documents int, holders array<bigint>,
-    by_source array<struct<source: string, count: bigint>>"""
+_TALLY_POOL_BYTES = 8 * 1024**2
+# A long chunk repeats its tallies for each of its terms, so those are merged in bounded parts.
+_MERGED_ENTRIES = 1024**2
+
+_TALLY = "holders array<bigint>, by_source array<struct<source: string, count: bigint>>"
+_CHUNKS = f"lang string, chunk string, {_TALLY}"
+_TERMS = f"lang string, term string, occurrences bigint, documents int, {_TALLY}"
 
 
 def origin() -> list[Column]:
@@ -50,45 +63,26 @@ def count_terms(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     rows = documents.select(
         *origin(), whole_text().alias("text"), F.monotonically_increasing_id().alias("row")
     )
-    count = partial(_count_chunks, min_documents=min_documents)
-    chunks = store_step(map_partitions(rows, count, _CHUNKS))
-    lexicon = store_step(_tokenize_distinct(chunks))
-    kept = _common_terms(lexicon, chunks, min_documents)
-    terms = lookup_join(lexicon.select("lang", "chunk", "term"), kept, ["lang", "term"], "inner")
+    chunks = map_partitions(rows, partial(_count_chunks, min_documents=min_documents), _CHUNKS)
+    together = chunks.repartition("chunk").sortWithinPartitions(F.xxhash64("chunk"))
+    hand_on = partial(_hand_on_to_terms, min_documents=min_documents)
+    tallies = store_step(map_partitions(together, hand_on, _TERMS))
     return store_step(
-        chunks.selectExpr("lang", _CHUNK_KEY, "by_source")
-        .join(terms, ["chunk", "lang"])
+        tallies.join(_common_terms(tallies, min_documents), ["term", "lang"])
         .select("lang", "term", "lang_count", F.inline("by_source"))
         .groupBy("lang", "source", "term", "lang_count")
         .agg(F.sum("count").alias("count"))
     )
 
 
-def _tokenize_distinct(chunks: DataFrame) -> DataFrame:
-    """Return a row for each term of a chunk and each language, with the chunk's totals there."""
-    lowered = F.translate("chunk", ascii_uppercase, ascii_lowercase)
-    return (
-        chunks.repartition("chunk")
-        .groupBy("chunk", "lang")
-        .agg(*(F.sum(name).alias(name) for name in ("occurrences", "documents")))
-        .groupBy("chunk")
-        .agg(F.collect_list(F.struct("lang", "occurrences", "documents")).alias("totals"))
-        .select(F.expr(_CHUNK_KEY), "totals", F.regexp_extract_all(lowered, F.lit(_TERM), 0))
-        .toDF("chunk", "totals", "terms")
-        .select("chunk", "totals", F.explode_outer("terms").alias("term"))
-        .where("term IS NOT NULL")
-        .select("chunk", "term", F.inline("totals"))
-    )
-
-
-def _common_terms(lexicon: DataFrame, chunks: DataFrame, min_documents: int) -> DataFrame:
+def _common_terms(tallies: DataFrame, min_documents: int) -> DataFrame:
     """Return the terms that enough distinct documents hold, with their ``lang_count``.
 
-    A document may hold a term in several chunks, so the chunks' numbers of documents give only
-    bounds. Where those leave it open, all of the term's chunks are rare and list their holders.
+    A document may be in several tallies of a term, so their numbers of documents give only bounds.
+    Where those leave it open, all of the term's tallies are small and list their holders.
     """
     possible = store_step(
-        lexicon.groupBy("lang", "term")
+        tallies.groupBy("lang", "term")
         .agg(
             F.sum("occurrences").alias("lang_count"),
             (F.max("documents") >= min_documents).alias("is_certain"),
@@ -97,14 +91,9 @@ def _common_terms(lexicon: DataFrame, chunks: DataFrame, min_documents: int) ->
         .where(F.col("at_most") >= min_documents)
     )
     term = ("lang", "term", "lang_count")
-    in_doubt = lexicon.join(possible.where("NOT is_certain"), ["term", "lang"])
-    in_doubt = store_step(in_doubt.select("chunk", *term))
-    wanted = broadcast_if_small(in_doubt.select(F.xxhash64("lang", "chunk").alias("name")))
     confirmed = (
-        chunks.where(F.col("documents") < min_documents)
-        .selectExpr("lang", _CHUNK_KEY, "holders")
-        .join(wanted, F.xxhash64("lang", "chunk") == F.col("name"), "left_semi")
-        .join(in_doubt, ["chunk", "lang"])
+        tallies.where(F.col("documents") < min_documents)
+        .join(possible.where("NOT is_certain"), ["term", "lang"])
         .select(*term, F.explode("holders").alias("holder"))
         .groupBy(*term)
         .agg(F.count_distinct("holder").alias("documents"))
@@ -117,10 +106,7 @@ def _count_chunks(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iter
     for pool in pooled(batches, _POOL_BYTES):
         pool = pool.sort_by([("lang", "ascending"), ("source", "ascending")])
         spellings, chunk, document, count = _chunks_per_document(pool["text"])
-        lang, source = (
-            pool[name].dictionary_encode().indices.to_numpy()[document]
-            for name in ("lang", "source")
-        )
+        lang, source = (_codes(pool[name])[document] for name in ("lang", "source"))
         of_lang, of_source = run_bounds(chunk, lang), run_bounds(chunk, lang, source)
         documents = np.diff(of_lang)
         is_rare = documents < min_documents
@@ -132,8 +118,6 @@ def _count_chunks(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iter
         yield {
             "lang": pool["lang"].take(document[of_lang[:-1]]),
             "chunk": spellings.take(chunk[of_lang[:-1]]),
-            "occurrences": run_sums(count, of_lang),
-            "documents": documents,
             "holders": pa.ListArray.from_arrays(bounds_of(documents * is_rare), holders),
             "by_source": pa.ListArray.from_arrays(np.searchsorted(of_source, of_lang), by_source),
         }
@@ -154,3 +138,83 @@ def _chunks_per_document(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndar
     chunk, text = distinct.indices.to_numpy()[pairs >> 32], pairs.astype(np.int32)
     order = np.argsort(chunk.astype(np.int64) << 32 | text)
     return distinct.dictionary, chunk[order], text[order], counts[order]
+
+
+def _hand_on_to_terms(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[Columns]:
+    """Join tallies that are sorted by chunk to their chunk's terms, and merge those of a term."""
+    for pool, chunk, terms in _tokenized_once(pooled(filter(len, batches), _TALLY_POOL_BYTES)):
+        spelled = terms.flatten().dictionary_encode()
+        joined = pa.LargeListArray.from_arrays(terms.offsets, spelled.indices).take(chunk)
+        row, term = pc.list_parent_indices(joined).to_numpy(), joined.flatten().to_numpy()
+        key = term.astype(np.int64) << 32 | _codes(pool["lang"])[row]
+        order, tallies = np.argsort(key), pool.drop_columns("chunk")
+        entries = sum(pool[name].value_lengths().to_numpy() for name in ("holders", "by_source"))
+        for first, stop in even_slices(entries[row[order]], _MERGED_ENTRIES):
+            part = order[first:stop]
+            bounds = run_bounds(key[part])
+            merged = _merge(tallies.take(row[part]), bounds, min_documents)
+            yield {"term": spelled.dictionary.take(term[part[bounds[:-1]]]), **merged}
+
+
+def _tokenized_once(
+    pools: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, pa.Array, pa.Array]]:
+    """Add to each pool its rows' numbers among its distinct chunks, and those chunks' terms.
+
+    A chunk whose rows run on from the pool before brings its terms along.
+    """
+    last_chunk = last_terms = None
+    for pool in pools:
+        chunks = pool["chunk"].dictionary_encode()
+        known = [last_terms] if chunks.dictionary[0] == last_chunk else []
+        terms = pa.concat_arrays([*known, _tokenize(chunks.dictionary[len(known) :])])
+        last_chunk, last_terms = chunks.dictionary[-1], terms[-1:]
+        yield pool, chunks.indices, terms
+
+
+def _tokenize(chunks: pa.Array) -> pa.Array:
+    """List each chunk's terms. All bytes of a non-ASCII character lie beyond ASCII."""
+    data, bounds = flat_bytes(pc.ascii_lower(chunks))
+    is_letter = (data > 0x7F) | (data >= ord("a")) & (data <= ord("z"))
+    follows_letter = np.append(False, is_letter)
+    follows_letter[bounds] = False
+    opens = is_letter & ~follows_letter[:-1]
+    terms = byte_slices(data[is_letter], np.flatnonzero(np.append(opens[is_letter], True)))
+    of_chunk = np.searchsorted(np.flatnonzero(opens), bounds)
+    return pa.LargeListArray.from_arrays(of_chunk, terms.view(pa.large_string()))
+
+
+def _merge(tallies: pa.RecordBatch, bounds: np.ndarray, min_documents: int) -> Columns:
+    """Make one tally of those between each two ``bounds``, with ``documents`` up to enough."""
+    group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+    def distinct(lists: pa.Array, values: pa.Array) -> tuple[np.ndarray, ...]:
+        """Order entries by group and value; give the bounds of values, and of groups in those."""
+        owner = group[pc.list_parent_indices(lists).to_numpy()]
+        pairs = owner << 32 | _codes(values)
+        order = np.argsort(pairs)
+        runs = run_bounds(pairs[order])
+        return order, runs, bounds_of(np.bincount(owner[runs[:-1]], minlength=len(bounds) - 1))
+
+    listed = tallies["holders"].flatten()
+    order, runs, of_group = distinct(tallies["holders"], listed)
+    has_enough = run_sums(tallies["holders"].value_lengths().to_numpy() == 0, bounds) > 0
+    documents = np.diff(of_group)
+    is_rare = ~has_enough & (documents < min_documents)
+    holders = listed.take(order[runs[:-1]][np.repeat(is_rare, documents)])
+
+    sources, counts = map(tallies["by_source"].flatten().field, ("source", "count"))
+    order, runs, of_group = distinct(tallies["by_source"], sources)
+    sources, counts = sources.take(order[runs[:-1]]), run_sums(counts.to_numpy()[order], runs)
+    by_source = pa.StructArray.from_arrays([sources, counts], ["source", "count"])
+    return {
+        "lang": tallies["lang"].take(bounds[:-1]),
+        "occurrences": run_sums(counts, of_group),
+        "documents": np.where(is_rare, documents, min_documents),
+        "holders": pa.ListArray.from_arrays(bounds_of(documents * is_rare), holders),
+        "by_source": pa.ListArray.from_arrays(of_group, by_source),
+    }
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy()

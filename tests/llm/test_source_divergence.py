@@ -3,11 +3,12 @@ import re
 from collections import Counter, defaultdict
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from martkit.jobs import equivalent_sql
-from martkit.llm import source_divergence
+from martkit.llm import source_divergence, term_counts
 from martkit.llm.queries import source_divergence_audit
 from martkit.llm.source_divergence import audit_sources
 from martkit.llm.term_counts import count_terms
@@ -81,6 +82,29 @@ def test_a_document_counts_once_however_many_of_its_chunks_hold_a_term(spark):
     assert_same_rows(counts.select("term", "count", "lang_count"), [("enough", 4, 4)])
 
 
+def test_a_chunk_is_tokenized_once_however_its_tallies_are_cut(monkeypatch):
+    tokenized, tokenize = [], term_counts._tokenize
+
+    def record_and_tokenize(chunks):
+        tokenized.extend(chunks.to_pylist())
+        return tokenize(chunks)
+
+    monkeypatch.setattr(term_counts, "_tokenize", record_and_tokenize)
+    monkeypatch.setattr(term_counts, "_TALLY_POOL_BYTES", 1)
+    monkeypatch.setattr(term_counts, "_MERGED_ENTRIES", 5)
+    chunks = [*["To-to,É"] * 5, *["42"] * 4, "(to)", "é"]
+    tally = {"lang": "en", "by_source": [{"source": "web", "count": 2}]}
+    rows = [tally | {"chunk": chunk, "holders": [row]} for row, chunk in enumerate(chunks)]
+    counts, holders = Counter(), defaultdict(set)
+    for part in term_counts._hand_on_to_terms(pa.Table.from_pylist(rows).to_batches(2), 10):
+        for row in pa.table(part).to_pylist():
+            counts[row["term"]] += row["by_source"][0]["count"]
+            holders[row["term"]].update(row["holders"])
+    assert tokenized == ["To-to,É", "42", "(to)", "é"]
+    assert counts == {"to": 22, "É": 10, "é": 2}
+    assert holders == {"to": {*range(5), 9}, "É": {*range(5)}, "é": {10}}
+
+
 def test_shares_stay_exact_for_counts_in_the_trillions(spark):
     counts = inline_rows(spark, [(10**13, 3 * 10**13, 7)], "count long, total long, terms long")
     share = counts.select(source_divergence._share("count", "total")).first()[0]
