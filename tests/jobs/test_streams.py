@@ -82,7 +82,7 @@ def test_jobs_resume_over_new_files_with_the_result_of_one_pass(spark, tmp_path,
             results = list(pool.map(run, jobs))
     for job, result in zip(jobs, results, strict=True):
         assert_job_matches_sql(job, result, whole)
-    assert len(ALL_JOBS) == 14
+    assert len(ALL_JOBS) == 15
 
 
 def test_producers_pause_while_more_than_two_batches_wait(spark, tmp_path, published):
