@@ -3,7 +3,7 @@
 Suffixes start in the buckets of their first q bytes, and each has a pointer to its bucket. A bucket
 whose suffixes agree on d bytes is refined by sorting them on the pointers found d bytes further on.
 Those pointers are updated in place, so every level of the recursion sees twice as far as the last.
-A bucket of one suffix is final and is not touched again.
+A bucket whose suffixes all find the same pointer, as most do inside a repeat, needs no sorting.
 """
 
 import numpy as np
@@ -23,33 +23,37 @@ def sort_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]
     known = min(depth, _GRAM_BYTES)
     padded = np.concatenate([data, np.zeros(_GRAM_BYTES, np.uint8)])
     grams = np.ndarray(len(data), ">u8", padded, strides=[1]) >> 8 * (_GRAM_BYTES - known)
-    suffixes, pointers = np.arange(len(data)), np.empty(len(data), np.int64)
-    shared = _split_buckets(suffixes, pointers, np.arange(len(data)), grams)
-    _refine(suffixes, pointers, shared, known, depth)
-    return suffixes, pointers
-
-
-def _refine(
-    suffixes: np.ndarray, pointers: np.ndarray, places: np.ndarray, known: int, depth: int
-) -> None:
-    """Refine the buckets at ``places`` of the array, whose suffixes agree on ``known`` bytes."""
-    if known == depth or not len(places):
-        return
-    # The last step overlaps what is known, so that nothing beyond the depth is compared.
-    offset = min(known, depth - known)
-    members = suffixes[places]
-    keys = pointers[members] * len(pointers) + pointers.take(members + offset, mode="clip")
-    shared = _split_buckets(suffixes, pointers, places, keys)
-    _refine(suffixes, pointers, shared, known + offset, depth)
-
-
-def _split_buckets(
-    suffixes: np.ndarray, pointers: np.ndarray, places: np.ndarray, keys: np.ndarray
-) -> np.ndarray:
-    """Give each key a bucket within ``places``, and return the places of the shared buckets."""
-    order = np.argsort(keys)
-    suffixes[places] = members = suffixes[places][order]
-    bounds = run_bounds(keys[order])
-    sizes = np.diff(bounds)
-    pointers[members] = np.repeat(places[bounds[:-1]], sizes)
-    return places[np.repeat(sizes > 1, sizes)]
+    buckets = _Buckets(len(data))
+    buckets.split(np.arange(len(data)), grams)
+    buckets.refine(known, depth)
+    return buckets.suffixes, buckets.pointers
+
+
+class _Buckets:
+    """A suffix array in the making, with the bucket of each suffix and of each of its places."""
+
+    def __init__(self, size: int) -> None:
+        self.suffixes = np.arange(size)
+        self.pointers, self._bucket_at = np.zeros((2, size), np.int64)
+
+    def refine(self, known: int, depth: int) -> None:
+        """Refine buckets whose suffixes agree on ``known`` bytes until they agree on ``depth``."""
+        if known == depth:
+            return
+        # The last step overlaps what is known, so that nothing beyond the depth is compared.
+        offset = min(known, depth - known)
+        bucket, later = self._bucket_at, self.pointers.take(self.suffixes + offset, mode="clip")
+        differences = np.flatnonzero((bucket[1:] == bucket[:-1]) & (later[1:] != later[:-1]))
+        is_mixed = np.zeros(len(bucket), bool)
+        is_mixed[bucket.take(differences)] = True
+        places = np.flatnonzero(is_mixed.take(bucket))
+        self.split(places, bucket.take(places) * len(bucket) + later.take(places))
+        self.refine(known + offset, depth)
+
+    def split(self, places: np.ndarray, keys: np.ndarray) -> None:
+        """Sort the suffixes at ``places`` by their ``keys``, and give each key a bucket there."""
+        order = np.argsort(keys)
+        self.suffixes[places] = members = self.suffixes.take(places.take(order))
+        bounds = run_bounds(keys.take(order))
+        starts = np.repeat(places.take(bounds[:-1]), np.diff(bounds))
+        self.pointers[members] = self._bucket_at[places] = starts
