@@ -16,6 +16,7 @@ from martkit.sources.tables import Store
 from martkit.streaming.event_time import Lateness, around
 from martkit.streaming.keyed_state import (
     Step,
+    declared_shards,
     from_ticks,
     kept_rows,
     keyed_state,
@@ -92,7 +93,10 @@ def raise_alerts(
     """
     is_interview = F.col("event_type") == "interview"
     is_application = F.col("event_type") == "apply"
-    salting = Salting.declared(alerts.root, events.stored().where(is_application), _PAIR)
+    counts = (is_application | is_interview) & non_null(*_PAIR) & ~LATENESS.is_late()
+    stored = events.stored()
+    shards = declared_shards(stored.sparkSession, alerts.root, stored.where(counts).count)
+    salting = Salting.declared(alerts.root, stored.where(is_application), _PAIR)
     own_salt = F.array(salting.one_salt("event_id"))
     salts = F.when(is_interview, salting.all_salts()).otherwise(own_salt)
     durations = {"patience": patience // MICROSECOND, "grace": LATENESS.allowed // MICROSECOND}
@@ -101,8 +105,8 @@ def raise_alerts(
         events.stream,
         partial(wait_for_interviews, **durations),
         arrival_time="received_at",
-        counts=(is_application | is_interview) & non_null(*_PAIR) & ~LATENESS.is_late(),
-        shards={"shard": shard_of_pair(*_PAIR), "salt": F.explode(salts)},
+        counts=counts,
+        shards={"shard": shard_of_pair(*_PAIR, shards), "salt": F.explode(salts)},
         columns=dict(zip(_KEPT, kept, strict=True)),
         output=[*_EVENT, "time", "is_straggler"],
     ).withColumn("time", from_ticks("time"))

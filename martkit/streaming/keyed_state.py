@@ -21,9 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from martkit.errors import LoadError
 from martkit.functions.columns import ColumnOrName, as_column, named
 from martkit.functions.dates import MICROSECOND, interval, moment, to_instant
 from martkit.plans.shipping import ship_library
+from martkit.sources import files
+from martkit.streaming.sinks import checkpoint_of
+
+MIN_SHARDS = 128
+# Enough rows to outweigh a call to Python, and few enough for a stream to grow many times over.
+ROWS_PER_SHARD = 2**15
 
 # Spark's timers count milliseconds from 1970. Taking each for a microsecond since 1900 makes them
 # as exact as timestamps, for arrival times up to the year 2190.
@@ -54,13 +61,26 @@ def from_ticks(value: ColumnOrName) -> Column:
     return moment(_ORIGIN) + interval(MICROSECOND) * as_column(value)
 
 
-def shard_of_pair(left: str, right: str, block_bits: int = 10) -> Column:
-    """Deal pairs of ids by their hash, over one shard for each block of ids up to theirs.
+def shard_of_pair(left: str, right: str, shards: int = MIN_SHARDS) -> Column:
+    """Deal pairs of ids evenly over ``shards``, however large, sparse or hot the ids are."""
+    return F.pmod(F.xxhash64(left, right), F.lit(shards))
+
+
+def declared_shards(
+    spark: SparkSession, folder: str, count_rows: Callable[[], int], at_least: int = MIN_SHARDS
+) -> int:
+    """Return the number of shards of the stream that feeds ``folder``.
 
-    Shards multiply as ids are handed out. Neither a hot id nor ids that rise in step crowd one.
+    A key's state stays in its shard. So the first run sizes the shards by ``count_rows``, and their
+    number holds for as long as the checkpoint is used.
     """
-    blocks = F.shiftrightunsigned(F.col(left).bitwiseOR(F.col(right)), block_bits)
-    return F.pmod(F.xxhash64(left, right), blocks + 1)
+    path = f"{folder}/shard_count"
+    if not files.exists(spark, path):
+        if files.exists(spark, f"{checkpoint_of(folder)}/state"):
+            raise LoadError(f"the shards of {folder} are not known; rebuild in a new folder")
+        files.make_folder(spark, folder)
+        files.replace_text(spark, path, str(max(at_least, count_rows() // ROWS_PER_SHARD)))
+    return int(files.read_text(spark, path))
 
 
 def keyed_state(

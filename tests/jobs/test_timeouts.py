@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.errors import LoadError
 from martkit.jobs.streams import stream_application_timeouts, stream_waiting_applications
 from martkit.jobs.streams.timeouts import InterviewWatch, wait_for_interviews
 from martkit.sources.tables import Store
-from martkit.streaming.keyed_state import shard_of_pair
+from martkit.streaming.keyed_state import MIN_SHARDS, ROWS_PER_SHARD, declared_shards, shard_of_pair
 from tests.support import add_file, assert_same_rows, plan_of, state_rows
 
 START, DAY, TICK = datetime(2024, 1, 1), timedelta(days=1), timedelta(microseconds=1)
@@ -74,6 +75,22 @@ def test_no_pattern_of_ids_crowds_a_shard(spark, ids):
     assert sizes.agg(F.max("count")).first()[0] < 10_000
 
 
+def test_large_sparse_ids_share_their_shards(spark, tmp_path, store, few_partitions):
+    applications = [event(number, "apply", number * 10**12, DAY) for number in range(400)]
+    data_dir = add_file(tmp_path, "candidate_events", applications)
+    assert stream_application_timeouts(spark, data_dir, store.root).count() == 0
+    assert 0 < state_rows(spark, store.path("application_alerts")) <= MIN_SHARDS
+
+
+def test_shards_follow_the_rows_of_the_first_run(spark, tmp_path):
+    assert declared_shards(spark, f"{tmp_path}/small", lambda: 0) == MIN_SHARDS
+    assert declared_shards(spark, f"{tmp_path}/large", lambda: 900 * ROWS_PER_SHARD) == 900
+    assert declared_shards(spark, f"{tmp_path}/large", lambda: 5000 * ROWS_PER_SHARD) == 900
+    (tmp_path / "unknown/_checkpoint/state").mkdir(parents=True)
+    with pytest.raises(LoadError, match="rebuild"):
+        declared_shards(spark, f"{tmp_path}/unknown", lambda: 0)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_logic_matches_a_brute_force_for_any_batches(seed):
     chance, patience, grace = random.Random(seed), 7, 2
