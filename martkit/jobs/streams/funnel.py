@@ -28,7 +28,14 @@ from martkit.operators.ordered import OrderedGroups, last_known, previous
 from martkit.plans.lineage import materialise
 from martkit.sources.tables import Store, Table
 from martkit.streaming.event_time import Lateness
-from martkit.streaming.keyed_state import Step, from_ticks, keyed_state, shard_of_pair, ticks
+from martkit.streaming.keyed_state import (
+    Step,
+    declared_shards,
+    from_ticks,
+    keyed_state,
+    shard_of_pair,
+    ticks,
+)
 from martkit.streaming.running import Flow, drain
 from martkit.streaming.salting import Salting
 from martkit.streaming.sinks import for_each_batch
@@ -96,7 +103,7 @@ def _time_of(event_type: str) -> Column:
 
 
 def track_episodes(
-    events: DataFrame, episodes: KeyedTable, set_aside: Table, is_tracked: Column
+    events: DataFrame, episodes: KeyedTable, set_aside: Table, is_tracked: Column, shards: int
 ) -> Flow:
     """Keep the ``episodes`` of the tracked events current; list the pairs that have stragglers."""
     time = ticks("event_timestamp")
@@ -106,7 +113,7 @@ def track_episodes(
         partial(follow_episodes, **{name: span // MICROSECOND for name, span in durations.items()}),
         arrival_time="received_at",
         counts=_counts() & is_tracked,
-        shards={"shard": shard_of_pair(*_PAIR)},
+        shards={"shard": shard_of_pair(*_PAIR, shards)},
         columns={
             **{name: name for name in (*_PAIR, "event_id")},
             "episode_start": time,
@@ -174,10 +181,11 @@ def stream_funnel_state(
     episodes = KeyedTable(store, "funnel_episodes", by_period("episode_start"))
     set_aside = store.table("funnel_pairs_set_aside")
     counted = events.stored().where(_counts())
+    shards = declared_shards(spark, episodes.root, counted.count)
     salting = Salting.declared(episodes.root, counted, _PAIR)
     if salting.hot:
         set_aside.create_if_missing(counted.where(salting.is_hot()).select(*_PAIR).distinct())
-    drain(spark, [track_episodes(events.stream, episodes, set_aside, ~salting.is_hot())])
+    drain(spark, [track_episodes(events.stream, episodes, set_aside, ~salting.is_hot(), shards)])
     if not set_aside.exists():
         return episodes.read()
     pairs = set_aside.read()

@@ -2,7 +2,8 @@
 
 The logic is a function of three things: the rows that it has kept, the rows that are new, and the
 stream's clock, which is the greatest arrival time of the batches before. It says what to emit, what
-to keep, and when to be called again if no further row comes. State without rows is released.
+to keep, and when to be called again if no further row comes. State without rows is released. If the
+new rows' own arrival makes that call due, it follows at once, so a backlog never enters the state.
 
 A call from Spark to Python costs far more than a row does. State is therefore kept per shard of
 many keys, and the logic works on arrays. Only shards with new rows or a due timer are read
@@ -36,6 +37,7 @@ ROWS_PER_SHARD = 2**15
 # as exact as timestamps, for arrival times up to the year 2190.
 _ORIGIN = datetime(1900, 1, 1)
 _LAST_TICK = (2**63 - 1) // 1000
+_ARRIVED = "_arrived"
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,7 @@ def keyed_state(
     never_late = F.lit(2**63 - 1).alias("_never_late", metadata=timed.schema["_clock"].metadata)
     # A filter that mentions the clock is not moved below it.
     counted = timed.where(counts | (F.unix_millis("_clock") < 0))
-    rows = counted.select(*named({**shards, **columns}))
+    rows = counted.select(*named({**shards, **columns, _ARRIVED: tick}))
     return (
         rows.mapInArrow(partial(_condensed, condense=condense), rows.schema)
         .select("*", never_late)
@@ -164,13 +166,17 @@ def _step_shard(
         return pd.DataFrame(values.reshape(-1, len(columns)), columns=columns)
 
     kept = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
-    new = np.concatenate([chunk[columns].to_numpy(np.int64) for chunk in chunks])
+    new = np.concatenate([chunk[[*columns, _ARRIVED]].to_numpy(np.int64) for chunk in chunks])
     now = state.getCurrentWatermarkMs()
-    step = advance(as_rows(kept), as_rows(new), now)
+    new, latest = as_rows(new[:, :-1]), int(new[:, -1].max(initial=now))
+    step = advance(as_rows(kept), new, now)
+    emitted = [step.emit]
+    if len(step.keep) and max(step.wake_after, now) < latest:
+        step = advance(as_rows(step.keep[columns].to_numpy(np.int64)), new[:0], latest)
+        emitted.append(step.emit)
     if len(step.keep):
         state.update((step.keep[columns].to_numpy(np.int64).tobytes(),))
         state.setTimeoutTimestamp(max(int(step.wake_after), now, 1))
     elif state.exists:
         state.remove()
-    if len(step.emit):
-        yield step.emit[output].astype(np.int64)
+    yield from (rows[output].astype(np.int64) for rows in emitted if len(rows))

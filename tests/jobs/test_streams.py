@@ -7,6 +7,7 @@ import pytest
 
 from martkit.jobs import streams
 from martkit.operators.merge import KeyedTable
+from martkit.streaming.keyed_state import MIN_SHARDS
 from tests.awkward_data import AwkwardData
 from tests.support import (
     add_file,
@@ -207,3 +208,18 @@ def test_a_consumer_that_has_caught_up_reads_nothing_again(spark, awkward_dir, s
 
     assert sum(row.resumed_rows for row in resume().collect()) == 400
     assert_same_rows(resume().select("offset_lag", "resumed_rows"), [(0, 0)] * 3)
+
+
+def test_a_backlog_with_large_sparse_ids_leaves_little_funnel_state(spark, tmp_path, store):
+    views = [
+        {"event_id": number, "candidate_id": number * 10**12, "job_id": 7, "event_type": "view"}
+        | dict.fromkeys(["event_timestamp", "received_at"], START + timedelta(days=8 * number))
+        for number in range(40)
+    ]
+    recent = [views[-1] | {"event_id": -n, "candidate_id": n * 10**9} for n in range(1, 1500)]
+    data_dir = add_file(tmp_path, EVENTS, views + recent)
+    assert streams.stream_funnel_state(spark, data_dir, store.root).count() == len(views + recent)
+    first = spark.read.load(store.path("funnel_episodes/_checkpoint"), "statestore", batchId=0)
+    shards, size = first.selectExpr("count(*)", "sum(length(value.groupState.kept))").first()
+    bytes_per_span = 9 * 8
+    assert shards <= MIN_SHARDS and size == (len(recent) + 1) * bytes_per_span
