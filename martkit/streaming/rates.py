@@ -12,6 +12,7 @@ the earliest that was written holds.
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from martkit.operators.ranking import top_n_per_group
 from martkit.plans.lineage import materialise
 from martkit.sources.tables import Table
 from martkit.streaming.event_time import Lateness, around
-from martkit.streaming.keyed_state import Step, from_ticks, keyed_state, shard_of_pair, ticks
+from martkit.streaming.keyed_state import Step, declared_shards, from_ticks, keyed_state, ticks
 from martkit.streaming.running import Flow
 from martkit.streaming.sinks import LAST_BATCH, for_each_batch
 from martkit.streaming.sources import StoredStream
@@ -33,8 +34,8 @@ from martkit.streaming.sources import StoredStream
 _GROUP = ["key", "period_start"]
 _ORDER = ["time", "id"]
 _ROW = [*_GROUP, *_ORDER]
-# Few of a shard's keys are active in one period, so it can stand for many.
-_SHARD_BITS = 16
+# Every period has shards of its own, so each needs only a few.
+_MIN_SHARDS_PER_PERIOD = 2
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,9 @@ class RateLimit:
         a file that was read out of order, its key's alert is worked out from the stored events.
         """
         columns = self._columns()
-        shard = shard_of_pair(self.key, self.key, _SHARD_BITS)
+        busiest = partial(self._rows_of_busiest_period, events)
+        shards = declared_shards(log.spark, log.root, busiest, _MIN_SHARDS_PER_PERIOD)
+        shard = F.pmod(F.xxhash64(columns["key"]), F.lit(shards))
         outcomes = keyed_state(
             events.stream,
             self.advance,
@@ -137,6 +140,10 @@ class RateLimit:
     def _stored_rows(self, events: DataFrame) -> DataFrame:
         return events.where(self._counts()).select(*named(self._columns()))
 
+    def _rows_of_busiest_period(self, events: StoredStream) -> int:
+        periods = self._stored_rows(events.stored()).groupBy("period_start").count()
+        return periods.agg(F.max("count")).first()[0] or 0
+
     def _stored_breaches(self, rows: DataFrame) -> DataFrame:
         rows, is_inside = materialise(rows.distinct()), F.expr("time >= period_start")
         firsts = top_n_per_group(rows.where(is_inside), _GROUP, _ORDER, self.limit + 1)

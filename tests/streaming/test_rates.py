@@ -120,6 +120,14 @@ def test_a_burst_across_midnight_is_seen_at_once_and_its_state_expires(spark, tm
     assert_same_rows(spark.read.parquet(store.path("late_rate_events")).select("event_id"), [(-3,)])
 
 
+def test_large_sparse_keys_share_the_shards_of_their_period(spark, tmp_path, store):
+    events = [event(number, number // 2 * 10**12, HOUR) for number in range(200)]
+    data_dir = add_file(tmp_path, "candidate_events", events)
+    alerts = stream_rate_alerts(spark, data_dir, store.root, max_events=1)
+    assert_same_rows(alerts.select("event_id"), zip(range(1, 200, 2)))
+    assert state_rows(spark, store.path("rate_alerts")) == 4
+
+
 def test_a_batch_that_fails_after_its_write_is_logged_once(spark, tmp_path, store, monkeypatch):
     data_dir = add_file(tmp_path, "candidate_events", [event(n, 1, HOUR) for n in range(11)])
     publish = Table.publish
