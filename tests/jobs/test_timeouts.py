@@ -82,6 +82,14 @@ def test_large_sparse_ids_share_their_shards(spark, tmp_path, store, few_partiti
     assert 0 < state_rows(spark, store.path("application_alerts")) <= MIN_SHARDS
 
 
+def test_a_work_list_of_large_sparse_ids_takes_few_shards(spark, tmp_path, store, few_partitions):
+    applications = [event(number, "apply", -number * 10**12, DAY) for number in range(400)]
+    data_dir = add_file(tmp_path, "candidate_events", applications)
+    waiting = stream_waiting_applications(spark, data_dir, store.root)
+    assert_same_rows(waiting.select("event_id"), zip(range(400)))
+    assert state_rows(spark, store.path("interview_backlog/application_alerts")) <= MIN_SHARDS
+
+
 def test_shards_follow_the_rows_of_the_first_run(spark, tmp_path):
     assert declared_shards(spark, f"{tmp_path}/small", lambda: 0) == MIN_SHARDS
     assert declared_shards(spark, f"{tmp_path}/large", lambda: 900 * ROWS_PER_SHARD) == 900
