@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.cycles import strong_components, with_ends
-from martkit.operators.joins import lookup_join, overall
+from martkit.operators.joins import lookup_join, overall, shuffled
 from martkit.operators.paths import weighted_distances
 from martkit.plans.lineage import materialise
 from martkit.session import run_together
@@ -33,14 +33,14 @@ def critical_path(tasks: DataFrame, edges: DataFrame) -> DataFrame:
     tasks = materialise(tasks.dropna(subset="node").groupBy("node").agg(longest))
     edges = with_ends(edges.select("source", "target"), tasks, "duration")
     edges = materialise(edges.select("source", "target").distinct())
-    members = tasks.join(strong_components(edges), "node", "left")
+    members = tasks.join(shuffled(strong_components(edges)), "node", "left")
     members = materialise(members.withColumn("component", F.coalesce("component", "node")))
     components = members.groupBy(F.col("component").alias("node"))
     components = materialise(components.agg(F.sum("duration").alias("duration")))
     links = with_ends(edges, members, "component").select("source_component", "target_component")
     links = materialise(links.toDF("source", "target").where("source != target").distinct())
     timed = _timed(components, links).withColumnRenamed("node", "component")
-    return lookup_join(members.drop("duration"), timed, ["component"], spread_by="node")
+    return lookup_join(members.drop("duration"), shuffled(timed), ["component"], spread_by="node")
 
 
 def _timed(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def _timed(nodes: DataFrame, links: DataFrame) -> DataFrame:
     searches = (partial(_work_before, nodes, arcs) for arcs in (links, backward))
     before, after = run_together(nodes.sparkSession, *searches)
     spans = materialise(
-        nodes.join(before.toDF("node", "start"), "node")
-        .join(after.toDF("node", "rest"), "node")
+        nodes.join(shuffled(before.toDF("node", "start")), "node")
+        .join(shuffled(after.toDF("node", "rest")), "node")
         .selectExpr("node", "duration", "rest", "struct(start, start + duration AS stop) AS span")
     )
     awaited = (
@@ -60,12 +60,13 @@ def _timed(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
     start = F.col("span.start").alias("earliest_start")
     slack = (overall(spans, F.max("span.stop")) - F.expr("span.stop + rest")).alias("slack")
-    return spans.join(awaited, "node", "left").select("node", "duration", start, slack, "waits_for")
+    timed = spans.join(shuffled(awaited), "node", "left")
+    return timed.select("node", "duration", start, slack, "waits_for")
 
 
 def _work_before(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each node the greatest total duration of the nodes on a way that leads to it."""
     entered = links.select(F.col("target").alias("node")).distinct()
     negated = with_ends(links, nodes, "duration").withColumn("length", -F.col("source_duration"))
-    distances = weighted_distances(negated, nodes.join(entered, "node", "left_anti"))
+    distances = weighted_distances(negated, nodes.join(shuffled(entered), "node", "left_anti"))
     return distances.selectExpr("node", "-distance AS work")

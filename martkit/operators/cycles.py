@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import non_null
-from martkit.operators.joins import lookup_join, salted_join, union_all
+from martkit.operators.joins import lookup_join, salted_join, shuffled, union_all
 from martkit.plans.lineage import materialise, materialise_and_measure
 from martkit.plans.skew import find_hot_keys
 
@@ -50,8 +50,8 @@ def _trim(links: DataFrame, size: int) -> tuple[DataFrame, int]:
     while size:
         entered = links.select(F.col("target").alias("source")).distinct()
         left = links.select(F.col("source").alias("target")).distinct()
-        inner = lookup_join(links, entered, ["source"], "left_semi")
-        inner = lookup_join(inner, left, ["target"], "left_semi")
+        inner = lookup_join(links, shuffled(entered), ["source"], "left_semi")
+        inner = lookup_join(inner, shuffled(left), ["target"], "left_semi")
         before, (links, size) = size, materialise_and_measure(inner, F.count("*"))
         if before - size < _WORTH_TRIMMING * before:
             break
@@ -85,8 +85,8 @@ def _colour(links: DataFrame, size: int, seed: int) -> DataFrame:
         offers = union_all(
             [
                 colours.selectExpr("forward", "node AS heir", "colour", "colour AS earlier"),
-                salted_join(arcs, colours.where("is_new"), _NODE, hubs, "heir"),
-                salted_join(followers, colours, _NODE, leaders, "heir"),
+                salted_join(arcs, shuffled(colours.where("is_new")), _NODE, hubs, "heir"),
+                salted_join(followers, shuffled(colours), _NODE, leaders, "heir"),
             ]
         ).drop("node", "is_new")
     return colours.groupBy("node").agg(
@@ -99,7 +99,8 @@ def _named_components(members: DataFrame, size: int) -> DataFrame:
     groups = members.groupBy("reaches").agg(F.min("node"), F.count("*"))
     groups = groups.toDF("reaches", "component", "nodes").where("nodes > 1")
     giants = find_hot_keys(members, ["reaches"], row_count=size)
-    return salted_join(members, groups, ["reaches"], giants, "node").select("node", "component")
+    named = salted_join(members, shuffled(groups), ["reaches"], giants, "node")
+    return named.select("node", "component")
 
 
 def _undecided(links: DataFrame, colours: DataFrame, size: int) -> DataFrame:
@@ -121,5 +122,5 @@ def with_ends(
     for end, other in (("source", "target"), ("target", "source")):
         values = nodes.select("node", column).toDF(end, f"{end}_{column}")
         hubs = find_hot_keys(edges, [end], row_count=edge_count)
-        joined = salted_join(joined, values, [end], hubs, other)
+        joined = salted_join(joined, shuffled(values), [end], hubs, other)
     return joined

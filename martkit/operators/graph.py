@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import non_null
-from martkit.operators.joins import labelled_union, lookup_join, salted_join
+from martkit.operators.joins import labelled_union, lookup_join, salted_join, shuffled
 from martkit.plans.lineage import materialise, materialise_and_measure
 from martkit.plans.skew import find_hot_keys
 
@@ -70,7 +70,7 @@ def _jump(chains: DataFrame, waiting: int, combine: Combine) -> DataFrame:
     # Every pass gathers more chains at fewer ancestors.
     unresolved = chains.where("status IS NULL")
     hot = find_hot_keys(unresolved, ["ancestor"], row_count=waiting)
-    return salted_join(unresolved, ancestors, ["ancestor"], hot, "node", "left").select(
+    return salted_join(unresolved, shuffled(ancestors), ["ancestor"], hot, "node", "left").select(
         "node",
         "above.ancestor",
         combine(F.col("above.folded"), F.col("folded")).alias("folded"),

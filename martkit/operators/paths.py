@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators.cycles import with_ends
 from martkit.operators.graph import LEVELS_PER_MERGE, fold_hierarchy, walk_hierarchy
-from martkit.operators.joins import salted_join, union_all
+from martkit.operators.joins import salted_join, shuffled, union_all
 from martkit.plans.lineage import materialise, materialise_and_measure
 from martkit.plans.skew import find_hot_keys
 
@@ -89,7 +89,7 @@ def _distances(links: DataFrame, size: int, seeds: DataFrame) -> DataFrame:
     reached = _search(materialise(hops), size, seeds.toDF("junction"))
     places = chains.select("node", "place.*")
     hubs = find_hot_keys(places, ["junction"], row_count=size)
-    placed = salted_join(places, reached, ["junction"], hubs, "node")
+    placed = salted_join(places, shuffled(reached), ["junction"], hubs, "node")
     return materialise(placed.selectExpr("node", "distance + offset AS distance"))
 
 
@@ -125,9 +125,10 @@ def _search(hops: DataFrame, size: int, seeds: DataFrame) -> DataFrame:
     frontier = reached = seeds.selectExpr("junction", "0L AS distance")
     is_no_nearer = F.expr("junction = known AND distance >= known_distance")
     for passes in count(1):
-        followed = salted_join(hops, frontier, ["junction"], hubs, "target")
+        followed = salted_join(hops, shuffled(frontier), ["junction"], hubs, "target")
         offers = least(followed.selectExpr("target AS junction", "distance + length AS distance"))
-        nearer = offers.join(reached.toDF("known", "known_distance"), is_no_nearer, "left_anti")
+        known = shuffled(reached.toDF("known", "known_distance"))
+        nearer = offers.join(known, is_no_nearer, "left_anti")
         frontier, changed = materialise_and_measure(nearer, F.count("*"))
         if not changed:
             break

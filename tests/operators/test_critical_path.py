@@ -2,13 +2,15 @@ import random
 from collections import Counter
 from functools import cache
 
+from pyspark.sql import DataFrameWriter
+
 from martkit.operators.critical_path import critical_path
 from martkit.operators.paths import weighted_distances
 from martkit.plans.skew import HOT_KEY_ROWS_SETTING
 from martkit.session import session_settings
 from martkit.sources.schemas import inline_rows
 from tests.operators.test_cycles import tarjan
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def relax_until_stable(links, seeds):
@@ -82,3 +84,18 @@ def test_starts_and_slack_equal_those_of_a_recursion(spark):
     found = rows_of(found)
     assert_same_rows(found, time_recursively(durations | {6: 0, 7: 0}, links))
     assert {(3, 2, 50, 10, 0, 1), (4, 4, 45, 10, 5, 1), (5, 5, 0, 60, 0, 2)} <= set(found)
+
+
+def test_no_step_broadcasts_a_part_of_the_graph(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    tasks = spark.range(4).selectExpr("id AS node", "1 AS duration")
+    links = inline_rows(spark, [(0, 1), (1, 2), (2, 1), (2, 3), (0, 3)], "source long, target long")
+    found = critical_path(tasks, links)
+    assert_same_rows(found.select("node", "earliest_start"), [(0, 0), (1, 1), (2, 1), (3, 3)])
+    assert plans and not any("Broadcast" in plan for plan in [*plans, plan_of(found)])
