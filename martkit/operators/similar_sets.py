@@ -10,13 +10,20 @@ Ganesan, 2005). For a short set these are nearly all of its subsets, and for a l
 MinHash samples.
 """
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import let, non_null
+from martkit.functions.columns import non_null
 from martkit.operators.joins import lookup_join
 from martkit.operators.ranking import top_n_per_group
 from martkit.plans.lineage import materialise
+from martkit.plans.shipping import ship_library
 from martkit.session import shuffle_partitions
 
 ORDERS = 48
@@ -41,53 +48,101 @@ def most_similar(
     members = top_n_per_group(sets, ["items"], [entity], n + 1).groupBy("items")
     classes = members.agg(F.collect_list(entity).alias("members"))
     classes = materialise(classes.repartition(shuffle_partitions(links.sparkSession)))
-    shared = F.size(F.array_intersect("items", "other_items"))
-    similarity = shared / (F.size("items") + F.size("other_items") - shared)
-    partners = (
-        _candidates(classes, n + 1, threshold, orders)
-        .select("items", "members", shared.alias("shared"), similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .distinct()
-        .select("items", "shared", "similarity", F.explode("members").alias("other"))
-    )
-    best = top_n_per_group(partners, ["items"], [F.desc("similarity"), "other"], n + 1)
-    partner = F.struct("place", "other", "shared", "similarity")
-    lists = best.groupBy("items").agg(F.sort_array(F.collect_list(partner)).alias("partners"))
+    lists = _best_partners(_candidates(classes, n + 1, threshold, orders), n + 1, threshold)
+    lists = classes.select("items", _set_name()).join(lists, "name").drop("name")
     others = F.slice(F.filter("partners", lambda one: one["other"] != F.col(entity)), 1, n)
     return (
         lookup_join(sets, lists, ["items"], "inner", spread_by=entity)
         .select(entity, F.posexplode(others))
-        .selectExpr(entity, "pos + 1 AS place", "col.other", "col.shared", "col.similarity")
+        .selectExpr(entity, "pos + 1", "col.other", "col.shared", "-col.rank")
+        .toDF(entity, "place", "other", "shared", "similarity")
+    )
+
+
+def _set_name() -> Column:
+    """Name a distinct set by its first member, which sorts far faster than its items do."""
+    return F.array_min("members").alias("name")
+
+
+def _best_partners(candidates: DataFrame, kept: int, threshold: float) -> DataFrame:
+    """Give each set's ``name`` its best ``partners``, whose ``rank`` is minus the similarity."""
+    # Spark would repeat a plain expression at each of its uses, but evaluates a generator once.
+    shared = F.explode_outer(F.array(F.size(F.array_intersect("items", "other_items"))))
+    similarity = F.expr("shared / (size(items) + size(other_items) - shared)")
+    partners = F.sort_array(F.collect_set(F.struct("rank", "other", "shared")))
+    return (
+        candidates.withColumn("shared", shared)
+        .where(similarity >= threshold)
+        .select("name", "shared", (-similarity).alias("rank"), F.explode("members").alias("other"))
+        .repartition("name")
+        .groupBy("name")
+        .agg(F.slice(partners, 1, kept).alias("partners"))
     )
 
 
 def _candidates(classes: DataFrame, kept: int, threshold: float, orders: int) -> DataFrame:
     """Pair each set's ``items`` with its own and some ``other_items``, and their ``members``."""
-    size = F.size("items")
-    signed = materialise(classes.withColumn("subset", F.explode(_subsets(threshold, orders))))
+    size, other_size = F.size("items"), F.size("other_items")
+    signed = materialise(_with_subsets(classes, threshold, orders))
+    signed = signed.selectExpr("items", "members", "explode(subsets) AS subset")
     # Short sets would crowd out the only partners of long ones, so each scale keeps its own.
     scaled = signed.withColumn("scale", F.ceil(F.log2(F.greatest(size, F.lit(_MOST_SIGNED)))))
     order = [size, F.xxhash64("subset", "items")]
     smallest = top_n_per_group(scaled, ["subset", "scale"], order, kept)
-    smallest = smallest.selectExpr("subset", "items AS other_items", "members")
-    signers = signed.select("items", "subset")
-    pairs = lookup_join(signers, smallest, ["subset"], "inner", spread_by="items").drop("subset")
-    return pairs.unionByName(classes.withColumn("other_items", F.col("items")))
-
-
-def _subsets(threshold: float, orders: int) -> Column:
-    """Name the distinct subsets that open a set's ``items`` in each of the random orders."""
-    size = F.size("items")
-    lengths = F.sequence(
-        F.least(F.ceil(size * threshold).cast("int"), F.lit(_FEWEST_SIGNED)),
-        F.least(size, F.lit(_MOST_SIGNED)),
+    # Spark takes the size of the sets for that of their subsets, and might broadcast them.
+    smallest = smallest.selectExpr("subset", "items AS other_items", "members").hint("merge")
+    signers = signed.select(_set_name(), "items", "subset")
+    pairs = (
+        lookup_join(signers, smallest, ["subset"], "inner", spread_by="name")
+        .where(F.least(size, other_size) / F.greatest(size, other_size) >= threshold)
+        .where(F.col("name") != F.array_min("members"))
+        .drop("subset")
     )
+    return pairs.unionByName(classes.select("*", _set_name(), F.col("items").alias("other_items")))
+
+
+def _with_subsets(classes: DataFrame, threshold: float, orders: int) -> DataFrame:
+    """Name the distinct ``subsets`` that open a set's ``items`` in each of the random orders."""
+
+    def lots(item: Column) -> Column:
+        return F.array(*(F.xxhash64(F.lit(seed + 1), item) for seed in range(orders)))
+
+    ship_library(classes.sparkSession)
+    drawn = classes.select("items", "members", F.flatten(F.transform("items", lots)).alias("lots"))
+    schema = classes.selectExpr("items", "members", "array(items) AS subsets").schema.toNullable()
+    opened = drawn.mapInArrow(partial(_openings, threshold=threshold, orders=orders), schema)
+    return opened.withColumn("subsets", F.transform("subsets", lambda one: F.xxhash64(one)))
+
+
+def _openings(
+    batches: Iterator[pa.RecordBatch], threshold: float, orders: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["items"].value_lengths().to_numpy()
+        for size in np.unique(sizes).tolist():
+            sets = batch.filter(sizes == size)
+            lots = sets["lots"].flatten().to_numpy().reshape(len(sets), size, orders)
+            shortest = min(math.ceil(size * threshold), _FEWEST_SIGNED)
+            subsets = _first_items(sets["items"].flatten(), lots, shortest)
+            yield pa.record_batch([*sets.columns[:2], subsets], ["items", "members", "subsets"])
+
 
-    def openings(order: Column) -> Column:
-        return F.transform(lengths, lambda n: F.xxhash64(F.sort_array(F.slice(order, 1, n))))
+def _first_items(items: pa.Array, lots: np.ndarray, shortest: int) -> pa.Array:
+    """List the distinct openings of sets of one size, given ``lots`` by set, item and order."""
 
-    def in_order(seed: Column) -> Column:
-        keyed = F.transform("items", lambda one: F.struct(F.xxhash64(seed, one), one.alias("item")))
-        return let(F.sort_array(keyed)["item"], openings)
+    def nested(values: pa.Array, counts: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.append(0, counts.cumsum()), values)
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(orders)), in_order)))
+    count, size, _ = lots.shape
+    places = lots.argsort(axis=1, kind="stable")[:, :_MOST_SIGNED]
+    # The sum of a random number per item tells subsets apart, whatever their order.
+    sums = np.random.default_rng(0).integers(2**64, size=size, dtype=np.uint64)[places].cumsum(1)
+    by_sum = sums.argsort(axis=2)
+    is_new = np.ones(sums.shape, bool)
+    is_new[..., 1:] = np.diff(np.take_along_axis(sums, by_sum, axis=2)) != 0
+    is_new[:, : shortest - 1] = False
+    owner, last, _ = np.nonzero(is_new)
+    is_taken = np.arange(places.shape[1]) <= last[:, None]
+    chosen = np.sort(np.where(is_taken, places[owner, :, by_sum[is_new]], size))
+    taken = items.take((chosen + size * owner[:, None])[is_taken])
+    return nested(nested(taken, last + 1), np.bincount(owner, minlength=count))

@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from martkit.jobs.market import similar_jobs_by_skills
 from martkit.operators import similar_sets
 from martkit.operators.similar_sets import most_similar
@@ -49,6 +51,28 @@ def test_comparisons_grow_with_the_sets_not_with_their_pairs(spark):
     assert comparisons(1000) <= 2.1 * comparisons(500)
 
 
+def test_a_set_meets_itself_once_and_no_set_of_a_hopeless_size(spark):
+    sets = [([1, 2, 3, 4], [1]), ([1], [2]), ([1, 2, 3], [3]), (list(range(1, 10)), [4])]
+    classes = inline_rows(spark, sets, "items array<int>, members array<int>")
+    pairs = similar_sets._candidates(classes, 6, 0.5, similar_sets.ORDERS)
+    sizes = rows_of(pairs.selectExpr("size(items)", "size(other_items)"))
+    assert sorted(own for own, other in sizes if own == other) == [1, 3, 4, 9]
+    assert {(own, other) for own, other in sizes if own != other} == {(3, 4), (4, 3)}
+
+
+@pytest.mark.parametrize("item", ["one", "string(one)"])
+def test_subsets_are_the_first_items_of_each_order(spark, item):
+    items = f"sort_array(transform(sequence(1L, id), one -> {item})) AS items"
+    classes = spark.range(1, 71).selectExpr(items, "array(id) AS members")
+    openings = """array_distinct(flatten(transform(sequence(1, 5), seed -> transform(
+        sequence(least(int(ceil(size(items) / 2)), 3), least(size(items), 8)),
+        n -> xxhash64(sort_array(slice(
+            sort_array(transform(items, one -> struct(xxhash64(seed, one), one AS item))).item, 1, n
+        )))))))"""
+    signed = similar_sets._with_subsets(classes, 0.5, 5)
+    assert signed.where(f"sort_array(subsets) = sort_array({openings})").count() == 70
+
+
 def test_the_sample_gets_nearly_its_ideal_lists(spark):
     links = read_table(spark, data_folder("sf0.01"), "skills_job_dim")
     found = similar_jobs_by_skills(spark, data_folder("sf0.01"))
