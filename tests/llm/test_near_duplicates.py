@@ -165,6 +165,31 @@ def test_alignments_grow_with_a_crowd_of_reordered_texts_not_with_its_pairs(spar
     assert totals[1] < min(2.5 * totals[0], 600 * OrderMinHash.bands)
 
 
+def test_no_link_is_lost_in_a_crowd_that_shares_boilerplate(spark):
+    chance, endings = random.Random(7), [prose(seed, 60) for seed in range(100, 200)]
+    endings += [replaced(ending, 2 / 3, chance) for ending in endings]
+    texts = [f"{prose(4, 140)} {ending}" for ending in endings]
+    classes = near_duplicate_classes(documents_of(spark, enumerate(texts)))
+    assert_same_rows(classes.select("doc_id", "class_id"), [(n, n % 100) for n in range(200)])
+
+
+def test_links_that_the_estimate_of_the_bags_rejects_are_still_found(spark, monkeypatch):
+    monkeypatch.setattr(OrderMinHash, "max_bag_distance", lambda _: -1)
+    chance = random.Random(8)
+    seeds = [0, 0, 1, 1, 1, *[2] * 20, 3]
+    documents = list(enumerate(replaced(prose(seed, 80), 0.02, chance) for seed in seeds))
+    classes = near_duplicate_classes(documents_of(spark, documents))
+    assert_same_rows(classes.select("doc_id", "class_id"), brute_force(documents).items())
+
+
+@settings(max_examples=500, deadline=None)
+@given(*[st.lists(st.sampled_from([0, 1, 2, 2**32 - 1]), max_size=12)] * 2, st.integers(1, 10))
+def test_similar_texts_always_pass_the_screen(left, right, tenths):
+    longest, method = max(len(left), len(right)), OrderMinHash(similarity=tenths / 10)
+    if 10 * edit_distance(left, right) <= (10 - tenths) * longest:
+        assert method.may_be_similar(np.array(left, np.uint32), np.array(right, np.uint32))
+
+
 def test_odd_rows_get_classes_and_one_row_of_each_stays(spark):
     long_copy = edited(prose(6, 60_000), 30, random.Random(3))
     documents = documents_of(spark, [*odd_documents(), (20, long_copy), (21, "ONE")])
