@@ -1,5 +1,6 @@
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -90,6 +91,19 @@ def test_a_work_list_of_large_sparse_ids_takes_few_shards(spark, tmp_path, store
     assert state_rows(spark, store.path("interview_backlog/application_alerts")) <= MIN_SHARDS
 
 
+def test_a_batch_writes_one_file_per_block_of_ids_not_one_per_task(spark, tmp_path, store):
+    blocks = 5
+    expired = [event(n % blocks * 10**9 + n, "apply", n, 0 * DAY) for n in range(400)]
+    data_dir = add_file(tmp_path, "candidate_events", [*expired, event(400, "apply", 1, 9 * DAY)])
+    waiting = stream_waiting_applications(spark, data_dir, store.root)
+    assert_same_rows(waiting.select("event_id"), [(400,)])
+    alerts = Store(spark, store.path("interview_backlog")).table("application_alerts")
+    assert alerts.read().count() == len(expired)
+    folders = alerts.paths(alerts.manifest())
+    assert len(folders) >= blocks
+    assert [len(list(Path(folder).glob("*.parquet"))) for folder in folders] == [1] * len(folders)
+
+
 def test_shards_follow_the_rows_of_the_first_run(spark, tmp_path):
     assert declared_shards(spark, f"{tmp_path}/small", lambda: 0) == MIN_SHARDS
     assert declared_shards(spark, f"{tmp_path}/large", lambda: 900 * ROWS_PER_SHARD) == 900
