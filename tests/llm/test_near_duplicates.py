@@ -12,7 +12,9 @@ from martkit.llm import near_duplicates
 from martkit.llm.alignment import banded_distance, within_edits
 from martkit.llm.components import connected_components
 from martkit.llm.near_duplicates import keep_originals, near_duplicate_classes
-from martkit.llm.order_minhash import OrderMinHash
+from martkit.llm.order_minhash import OrderMinHash, word_names
+from martkit.llm.word_overlap import overlapping_pairs, rarest_places
+from martkit.llm.word_parity import close_pairs
 from martkit.sources.schemas import inline_rows
 from tests.llm.support import documents_of, odd_documents, prose, words_of
 from tests.support import assert_same_rows
@@ -173,6 +175,76 @@ def test_no_link_is_lost_in_a_crowd_that_shares_boilerplate(spark):
     assert_same_rows(classes.select("doc_id", "class_id"), [(n, n % 100) for n in range(200)])
 
 
+def test_a_crowd_is_paired_by_its_own_words_not_by_its_boilerplate(spark, monkeypatch):
+    counts, passing = [], near_duplicates._passing
+
+    def count_and_test(pairs, *arguments):
+        counts.append(pairs.count())
+        return passing(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_passing", count_and_test)
+    monkeypatch.setattr(near_duplicates, "_SCREENED_BUCKET", 8, raising=False)
+    monkeypatch.setattr(OrderMinHash, "max_bag_distance", lambda _: -1)
+    # The vocabulary is so small that any two endings have several words in common.
+    chance, vocabulary = random.Random(9), prose(9, 600).split()
+    texts = [" ".join([prose(4, 90), *chance.choices(vocabulary, k=110)]) for _ in range(200)]
+    texts += [replaced(text, 0.05, chance) for text in texts[:20]]
+    classes = near_duplicate_classes(documents_of(spark, enumerate(texts)))
+    assert_same_rows(classes.select("doc_id", "class_id"), [(n, n % 200) for n in range(220)])
+    assert max(counts) < len(texts)
+
+
+@pytest.mark.parametrize("tenths", [3, 8, 10])
+def test_neither_parities_nor_rare_pieces_lose_a_similar_pair(spark, tenths):
+    chance, method = random.Random(tenths), OrderMinHash(similarity=tenths / 10)
+    texts = []
+    for length in (1, 2, 5, 16, 33, 64):
+        original = " ".join(chance.choices(prose(length, 1 + length // 2).split(), k=length))
+        texts += [edited(original, n // 2 % length, chance) for n in range(20)]
+    sketches, (names, bounds) = method.sketch(pa.array(texts)), word_names(pa.array(texts))
+    words, parities = np.split(names, bounds[1:-1]), sketches.parities.to_pylist()
+    buckets = [chance.sample(range(6), 3) for _ in texts]
+    rows = [
+        (bytes([n]), n % 7, len(own), own.tobytes(), parities[n], buckets[n])
+        for n, own in enumerate(words)
+    ]
+    columns = ["node", "component", "length", "words", "parity", "buckets"]
+    nodes = spark.createDataFrame(rows, columns)
+
+    def listed(pairs):
+        return [tuple(sorted(node[0] for node in pair)) for pair in pairs.collect()]
+
+    def is_similar(left, right):
+        return 10 * edit_distance(left, right) <= (10 - tenths) * max(len(left), len(right))
+
+    across = {(a, b) for a, b in combinations(range(len(texts)), 2) if (a - b) % 7}
+    similar = {(a, b) for a, b in across if is_similar(texts[a].split(), texts[b].split())}
+    meeting = {(a, b) for a, b in across if {*buckets[a]} & {*buckets[b]}}
+    screened = listed(close_pairs(nodes, method))
+    assert similar & meeting <= set(screened) < meeting and len(screened) == len(set(screened))
+    overlapping = listed(overlapping_pairs(nodes.select("node", "component", "words"), method))
+    assert similar and similar <= set(overlapping) < across
+
+
+def test_a_text_that_repeats_the_boilerplate_does_not_meet_the_crowd(spark):
+    texts = [f"{prose(4, 50)} {prose(seed, 45)}" for seed in range(10, 40)]
+    names, bounds = word_names(pa.array(["", *texts, f"{prose(4, 50)} {prose(4, 50)}"]))
+    rows = [(bytes([n]), n, own.tobytes()) for n, own in enumerate(np.split(names, bounds[1:-1]))]
+    crowd = spark.createDataFrame(rows, ["node", "component", "words"])
+    assert overlapping_pairs(crowd, OrderMinHash()).count() == 0
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.data(), st.integers(1, 20))
+def test_a_text_picks_more_pieces_than_edits_and_none_overlap(data, length):
+    spread = [data.draw(st.integers(1, 4)) for _ in range(2 * length - 1)]
+    edits = data.draw(st.integers(0, length - 1))
+    places = rarest_places(np.array(spread), edits)
+    pairs = places[places >= length] - length
+    covered = [*places[places < length], *pairs, *(pairs + 1)]
+    assert len(places) > edits and len(covered) == len(set(covered))
+
+
 def test_links_that_the_estimate_of_the_bags_rejects_are_still_found(spark, monkeypatch):
     monkeypatch.setattr(OrderMinHash, "max_bag_distance", lambda _: -1)
     chance = random.Random(8)
