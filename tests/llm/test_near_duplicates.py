@@ -145,6 +145,20 @@ def test_large_related_families_need_few_alignments(spark, alignments):
     assert alignments[0] < len(texts) and sum(alignments[1:]) < len(texts)
 
 
+def test_a_family_of_near_copies_makes_one_pair_per_copy(spark, monkeypatch):
+    counts, nodes_of = [], near_duplicates._nodes_of
+
+    def count_pairs(pairs):
+        counts.append(pairs.count())
+        return nodes_of(pairs)
+
+    monkeypatch.setattr(near_duplicates, "_nodes_of", count_pairs)
+    texts = [f"{prose(1, 150)} w{number}" for number in range(300)]
+    classes = near_duplicate_classes(documents_of(spark, enumerate(texts)))
+    assert_same_rows(classes.select("doc_id", "class_id"), [(n, 0) for n in range(300)])
+    assert sum(counts) < 1.1 * len(texts)
+
+
 def test_copies_with_up_to_a_fifth_of_their_words_replaced_are_found(spark):
     chance = random.Random(4)
     originals = [prose(seed, 150) for seed in range(150)]
