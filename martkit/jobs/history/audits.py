daily_open_snapshot: write the days without sorting them

Symptom: Each task held every snapshot row it produced before writing any, so larger change logs spilled to disk.
Evidence: The write stage turns 183,215 entries into 5,273,633 daily rows and sorted them all by month, taking 152 MB in one task; no other stage took over 19 MB.
Fix: Rows stream into one open file per month, and these files share the memory of one Parquet row group. Periods of more than 16 months keep the sort.
Effect: at 1 GB of input CPU 322 -> 259 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 810 -> 75 MB; at 6 GB of input CPU 973 -> 752 s, shuffle 1.18 -> 1.18 GB, spill 2.66 -> 0.00 GB, read 0.61 -> 0.47 GB, longest task 58 -> 37 s, peak JVM execution memory of a task 2064 -> 235 MB; with hot keys, at 1 GB of input CPU 308 -> 255 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 642 -> 75 MB.

@@ -13,7 +13,7 @@ from martkit.operators.history import daily_snapshots
 from martkit.operators.joins import lookup_join
 from martkit.operators.merge import KeyedTable, by_id_block, missing_from
 from martkit.plans.lineage import materialise
-from martkit.sources.tables import Store, Table
+from martkit.sources.tables import Store, Table, unsorted_writes
 from martkit.sources.warehouse import AS_OF, read_table
 
 HIGH_PAY = 150_000
@@ -110,7 +110,10 @@ def daily_open_snapshot(
     """
     snapshots = daily_snapshots(read_change_log(spark, data_dir), since, as_of)
     table = Store(spark, out_dir).table("open_postings_daily", "month_start")
-    stored = table.overwrite(snapshots.withColumn("month_start", month_start("snapshot_date")))
+    months = 12 * (as_of.year - since.year) + as_of.month - since.month + 1
+    # A task turns each entry into a row per day, which is far more than it has room to sort.
+    with unsorted_writes(spark, months):
+        stored = table.overwrite(snapshots.withColumn("month_start", month_start("snapshot_date")))
     month_end = F.col("snapshot_date") == F.least(F.last_day("month_start"), F.lit(as_of))
     return stored.groupBy("month_start", "job_title_short").agg(
         F.count("*").alias("job_days"),

@@ -8,6 +8,7 @@ every write goes to a new folder of ordinary Parquet, and readers see it only on
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
@@ -16,9 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martkit.errors import DataQualityError, SchemaError
+from martkit.session import session_settings
 from martkit.sources import files
 from martkit.sources.schemas import inline_rows, mismatched_columns
 
+# Every open Parquet file has buffers of its own, which Spark cannot spill.
+MAX_OPEN_FILES = 16
+_DEFAULT_ROW_GROUP_BYTES = 128 * 1024**2
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -158,6 +164,24 @@ def _partition_value(folder: str) -> str | None:
     return unquote(partition[0].partition("=")[2]) if partition else None
 
 
+def unsorted_writes(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Let the writes of a block pass their rows straight to one open file per partition.
+
+    Otherwise each task holds all its rows in order to sort them by partition. The open files share
+    the memory of one row group. Writes of more than ``MAX_OPEN_FILES`` partitions keep the sort.
+    """
+    if not 0 < partitions <= MAX_OPEN_FILES:
+        return nullcontext()
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    row_group_bytes = hadoop.getLong("parquet.block.size", _DEFAULT_ROW_GROUP_BYTES)
+    settings = {
+        # Spark goes back to sorting as soon as this many files are open.
+        "spark.sql.maxConcurrentOutputFileWriters": str(partitions + 1),
+        "parquet.block.size": str(row_group_bytes // partitions),
+    }
+    return session_settings(spark, settings)
+
+
 class Store:
     """A folder of tables. Without ``root`` it is scratch space that ends with the application."""
 

@@ -2,15 +2,17 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martkit.errors import DataQualityError, SchemaError
+from martkit.session import session_settings
 from martkit.sources.files import shared_folder
 from martkit.sources.schemas import enforce_schema, inline_rows
-from martkit.sources.tables import Store
-from tests.support import assert_same_rows
+from martkit.sources.tables import Store, unsorted_writes
+from tests.support import assert_same_rows, data_files
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -62,6 +64,19 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert Store(spark).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_unsorted_writes_share_one_row_group_between_their_files(spark, store):
+    table, row_group_bytes = store.table("interleaved", "part"), 400_000
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("xxhash64(id) AS x", "id % 4 AS part")
+    with session_settings(spark, {"parquet.block.size": str(row_group_bytes)}):
+        with unsorted_writes(spark, 4):
+            table.overwrite(rows)
+        assert spark.conf.get("parquet.block.size") == str(row_group_bytes)
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    footers = [pq.read_metadata(file) for file in data_files(table.root)]
+    assert [footer.num_rows for footer in footers] == [50_000] * 4
+    assert all(footer.row_group(0).total_byte_size < row_group_bytes / 3 for footer in footers)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
