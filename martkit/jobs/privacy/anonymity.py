@@ -1,14 +1,16 @@
 """How easily shared postings can be told apart by their ordinary columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.jobs.common import SALARY
 from martkit.operators.joins import lookup_join, union_all
-from martkit.operators.metrics import cube
+from martkit.operators.metrics import Grain, cube
 from martkit.plans.lineage import materialise
+from martkit.plans.skew import find_hot_keys
+from martkit.session import shuffle_partitions
 from martkit.sources.schemas import inline_rows
 from martkit.sources.tables import Store
 from martkit.sources.warehouse import read_table
@@ -16,29 +18,76 @@ from martkit.sources.warehouse import read_table
 QUASI_IDENTIFIERS = ("job_title_short", SALARY, "job_location", "job_posted_date")
 
 
+def _add_up(groups: DataFrame, subsets: Mapping[int, Grain]) -> DataFrame:
+    """Return the ``group_size`` of every group of each numbered ``subset`` of columns.
+
+    Unlike grouping sets, this leaves a column that all subsets have as it is, so ``groups`` that
+    are partitioned by that column are not shuffled again.
+    """
+
+    def key(column: str) -> Column:
+        numbers = [number for number, subset in subsets.items() if column in subset]
+        if len(numbers) == len(subsets):
+            return F.col(column)
+        return F.when(F.col("subset").isin(numbers), F.col(column))
+
+    columns = dict.fromkeys(column for subset in subsets.values() for column in subset)
+    return (
+        groups.withColumn("subset", F.explode(F.lit(list(subsets))))
+        .groupBy("subset", *map(key, columns))
+        .agg(F.sum("group_size").alias("group_size"))
+        .select("subset", "group_size")
+    )
+
+
+def _add_up_sharing(
+    groups: DataFrame, subsets: Mapping[int, Grain], column: str, row_count: int
+) -> DataFrame:
+    """Add up ``subsets`` that all have ``column``, with one shuffle of ``groups`` by it.
+
+    A hot value would fill one task, so its rows are spread by the whole key of each subset.
+    """
+    # A task holds each group twice, as a partial and as a final sum, so it gets half the rows.
+    tasks = 2 * shuffle_partitions(groups.sparkSession)
+    hot = find_hot_keys(groups, [column], row_count=row_count)
+    if hot is None:
+        return _add_up(groups.repartition(tasks, column), subsets)
+    ordinary = groups.where(~hot.is_hot).repartition(tasks, column)
+    return _add_up(ordinary, subsets).union(_add_up(groups.where(hot.is_hot), subsets))
+
+
 def anonymity_by_subset(groups: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     """Measure k-anonymity for every non-empty subset of ``columns``.
 
-    ``groups`` has the ``group_size`` of each combination of all columns, and the coarser groups
-    are added up from those.
+    ``groups`` is a stored table with one row and ``group_size`` per combination of all columns.
+    The coarser groups are added up from those. Subsets that end in the same column share a
+    shuffle, so columns with many values should come last.
     """
-    subsets, size = cube(columns)[:-1], F.col("group_size")
-    name = F.concat_ws(",", *(F.when(F.grouping(column) == 0, column) for column in columns))
-    sizes = groups.groupingSets(subsets, *columns).agg(
-        name.alias("column_set"), F.sum(size).alias("group_size")
-    )
+    subsets, size, row_count = cube(columns)[:-1], F.col("group_size"), groups.count()
+
+    def ending_in(*last: str) -> dict[int, Grain]:
+        coarser = enumerate(subsets[1:], 1)
+        return {number: subset for number, subset in coarser if subset[-1] in last}
+
+    sizes = [groups.select(F.lit(0).alias("subset"), size)]
+    sizes += [_add_up_sharing(groups, ending_in(last), last, row_count) for last in columns[2:]]
+    # The subsets of the first two columns are too few and too coarse to gain from that.
+    if remaining := ending_in(*columns[:2]):
+        sizes.append(_add_up(groups, remaining))
     # These rows have no size. They keep a subset in the report even if there are no groups.
-    names = [(",".join(subset),) for subset in subsets]
-    listed = inline_rows(groups.sparkSession, names, "column_set string")
+    listed = inline_rows(groups.sparkSession, [(n,) for n in range(len(subsets))], "subset int")
+    names = F.lit([",".join(subset) for subset in subsets])
     return (
-        union_all([sizes, listed])
-        .groupBy("column_set")
+        union_all([*sizes, listed])
+        .groupBy("subset")
         .agg(
+            names[F.col("subset")].alias("column_set"),
             F.count(size).alias("group_count"),
             F.min(size).alias("smallest_group"),
             F.count_if(size == 1).alias("unique_rows"),
             F.sum(F.when(size < k, size).otherwise(0)).alias("exposed_rows"),
         )
+        .drop("subset")
     )
 
 
